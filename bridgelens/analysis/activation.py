@@ -59,7 +59,9 @@ def funnel(
     )
 
 
-def waits(wallets: DataFrame, transactions: DataFrame, percentiles: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
+def waits(
+    wallets: DataFrame, transactions: DataFrame, percentiles: tuple[int, ...] = (50, 90, 99)
+) -> DataFrame:
     """Exact percentiles of the seconds from a bridger's first deposit to its next transaction."""
     time, first = F.col("block_time"), F.col(_FIRST)
     seconds = F.when(time >= first, F.unix_seconds(time) - F.unix_seconds(first))

@@ -77,7 +77,9 @@ def _join_signature(transactions: DataFrame, signatures: DataFrame, how: str) ->
     return salted_join(transactions, signatures, ["function_name"], spread_by, how)
 
 
-def unclassified(transactions: DataFrame, settings: Settings = DEFAULTS, count: int = 100) -> DataFrame:
+def unclassified(
+    transactions: DataFrame, settings: Settings = DEFAULTS, count: int = 100
+) -> DataFrame:
     """The most used functions that no rule covers, by name without case and arguments."""
     stem = F.lower(F.trim(F.substring_index("function_name", "(", 1)))
     has_no_rule = F.col("activity_bucket") == labels.UNCLASSIFIED
@@ -109,7 +111,9 @@ def unclassified(transactions: DataFrame, settings: Settings = DEFAULTS, count:
     )
 
 
-def rule_changes(transactions: DataFrame, rules: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def rule_changes(
+    transactions: DataFrame, rules: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How transactions would move between buckets under a proposed rule table.
 
     Rules become constants in the plan, a block at a time, so a table of any length can be tried

@@ -11,7 +11,9 @@ from bridgelens.models.users import by_sender
 from bridgelens.settings import DEFAULTS, Settings
 
 
-def history(deposits: DataFrame, transactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def history(
+    deposits: DataFrame, transactions: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The churn flag replayed on the first of every month, from what had happened by then.
 
     Segments are those of the time as well, so a wallet can move from Retail to Whale.
@@ -49,7 +51,9 @@ def history(deposits: DataFrame, transactions: DataFrame, settings: Settings = D
     )
 
 
-def survival(bridgers: DataFrame, transactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def survival(
+    bridgers: DataFrame, transactions: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The Kaplan-Meier curve of each segment, in days from first deposit to last sign of life.
 
     Wallets that have not churned by the as-of date are censored: they count as at risk up to

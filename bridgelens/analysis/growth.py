@@ -53,7 +53,9 @@ def level_transitions(transactions: DataFrame, settings: Settings = DEFAULTS) ->
     stays = F.lead(month).over(timeline) == month + 1
 
     arriving = F.struct(month, F.col("sent_before"), sent)
-    lapsing = F.struct((month + 1).alias("month"), sent.alias("sent_before"), F.lit(0).alias("sent"))
+    lapsing = F.struct(
+        (month + 1).alias("month"), sent.alias("sent_before"), F.lit(0).alias("sent")
+    )
     steps = F.when(F.col("stays"), F.array(arriving)).otherwise(F.array(arriving, lapsing))
     moves = (
         transactions.groupBy("from_address", month_number("block_time").alias("month"))
@@ -125,7 +127,9 @@ def user_cube(dimension: DataFrame) -> DataFrame:
     )
 
 
-def around_milestones(milestones: DataFrame, bridgers: DataFrame, transactions: DataFrame) -> DataFrame:
+def around_milestones(
+    milestones: DataFrame, bridgers: DataFrame, transactions: DataFrame
+) -> DataFrame:
     """New bridgers, active wallets and transactions in the months before, of and after an event."""
     arrivals = bridgers.groupBy(month_number("first_bridge_date").alias("month")).agg(
         F.count("*").alias("new_bridgers")

@@ -108,7 +108,9 @@ def visits(transactions: DataFrame, pause_minutes: int = 30) -> DataFrame:
     return summarise(of_others).unionByName(summarise(of_busy)).drop("visit")
 
 
-def session_pairs(deposits: DataFrame, transactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def session_pairs(
+    deposits: DataFrame, transactions: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Bridgers by the session in which they mostly deposit and that in which they mostly act."""
     bridging = sessions.trading_sessions(deposits, settings).select(
         "user_address", F.col("dominant_session").alias("bridge_session"), "total_eth_volume"

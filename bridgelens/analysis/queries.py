@@ -24,49 +24,68 @@ from bridgelens.sources.workspace import Workspace
 LAST_REPORT = date(2025, 11, 1)
 
 
-def streak_retention(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def streak_retention(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Bridgers active in every single month since they bridged."""
     data = Dataset(spark, data_dir)
     return retention.streaks(bridgers(data.deposits, settings), data.transactions, settings)
 
 
-def retention_heatmap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def retention_heatmap(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The retention triangle for a dashboard, with pooled totals."""
     data = Dataset(spark, data_dir)
     return retention.heatmap(bridgers(data.deposits, settings), data.transactions, settings)
 
 
-def weekly_retention(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def weekly_retention(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Retention of weekly cohorts, week by week."""
     data = Dataset(spark, data_dir)
     return retention.weekly(bridgers(data.deposits, settings), data.transactions)
 
 
-def retention_by_first_bucket(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def retention_by_first_bucket(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Retention by what a wallet did first after bridging."""
     data = Dataset(spark, data_dir)
     return retention.by_first_bucket(bridgers(data.deposits, settings), data.transactions, settings)
 
 
-def retention_restatement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, reported_on: date = LAST_REPORT) -> DataFrame:
+def retention_restatement(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    reported_on: date = LAST_REPORT,
+) -> DataFrame:
     """How rows that were loaded late changed figures that had already been reported."""
     data = Dataset(spark, data_dir)
     return retention.restatement(data.deposits, data.transactions, reported_on, settings)
 
 
-def activation_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def activation_funnel(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Bridgers that transacted, came back on another day, and bridged again."""
     data = Dataset(spark, data_dir)
     return activation.funnel(data.deposits, data.transactions, settings)
 
 
-def time_to_first_activity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def time_to_first_activity(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How long bridgers take from their first deposit to their first transaction."""
     data = Dataset(spark, data_dir)
     return activation.waits(bridgers(data.deposits, settings), data.transactions)
 
 
-def pass_through_wallets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def pass_through_wallets(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Which bridgers left again within a week and never came back."""
     data = Dataset(spark, data_dir)
     return activation.pass_throughs(data.deposits, data.transactions, settings)
@@ -83,7 +102,9 @@ def growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.accounting(Dataset(spark, data_dir).transactions)
 
 
-def activity_level_transitions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def activity_level_transitions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Moves between activity levels from one month to the next."""
     return growth.level_transitions(Dataset(spark, data_dir).transactions, settings)
 
@@ -100,7 +121,9 @@ def user_base_cube(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return growth.user_cube(with_lifecycle(bridgers(data.deposits, settings), lifetime, settings))
 
 
-def milestone_impact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def milestone_impact(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each product milestone beside the growth and traffic around it."""
     data = Dataset(spark, data_dir)
     events = parse_milestones(data.table("milestone_lines"))
@@ -129,12 +152,16 @@ def wallet_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.window_counts(Dataset(spark, data_dir).deposits)
 
 
-def daily_bridge_volume(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def daily_bridge_volume(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The daily series of deposits, new bridgers and ETH."""
     return volume.daily(Dataset(spark, data_dir).deposits, settings)
 
 
-def bridge_concentration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def bridge_concentration(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How far a few wallets dominate the bridged volume."""
     return volume.concentration(bridgers(Dataset(spark, data_dir).deposits, settings))
 
@@ -154,7 +181,9 @@ def wallet_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.ledger(Dataset(spark, data_dir).transactions)
 
 
-def bucket_transitions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def bucket_transitions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Which kind of activity follows which."""
     return journeys.bucket_steps(Dataset(spark, data_dir).transactions, settings)
 
@@ -164,7 +193,9 @@ def activity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.visits(Dataset(spark, data_dir).transactions)
 
 
-def session_agreement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def session_agreement(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Whether bridgers transact at the time of day at which they bridge."""
     data = Dataset(spark, data_dir)
     return journeys.session_pairs(data.deposits, data.transactions, settings)
@@ -181,12 +212,16 @@ def gas_spend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
     return calls.fees(Dataset(spark, data_dir).transactions, settings)
 
 
-def unclassified_functions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def unclassified_functions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The hundred functions for which a new bucket rule would pay off most."""
     return calls.unclassified(Dataset(spark, data_dir).transactions, settings)
 
 
-def rule_change_impact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def rule_change_impact(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """What the proposed bucket rules would change."""
     data = Dataset(spark, data_dir)
     return calls.rule_changes(data.transactions, data.table("bucket_rules"), settings)

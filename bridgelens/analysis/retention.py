@@ -19,14 +19,18 @@ from bridgelens.settings import DEFAULTS, Settings
 _WEEK_MICROS = 7 * 86_400 * 10**6
 
 
-def streaks(bridgers: DataFrame, transactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def streaks(
+    bridgers: DataFrame, transactions: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The bridgers that were active in every month from their cohort month to each offset."""
     rate = percent(F.col("streak_users"), F.col("cohort_size"))
     counts = retention.retention_counts(bridgers, transactions, settings)
     return counts.select(*CELL, "cohort_size", "streak_users", rate.alias("streak_rate"))
 
 
-def heatmap(bridgers: DataFrame, transactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def heatmap(
+    bridgers: DataFrame, transactions: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The retention triangle, with a column per offset and pooled rows labelled All.
 
     A cohort enters a column only if it has reached that offset, so that young cohorts do not
@@ -73,7 +77,9 @@ def weekly(bridgers: DataFrame, transactions: DataFrame, weeks: int = 52) -> Dat
     )
 
 
-def by_first_bucket(bridgers: DataFrame, transactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def by_first_bucket(
+    bridgers: DataFrame, transactions: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Retention by the bucket of a bridger's first transaction after bridging, None without one."""
     order = ["block_time", "tx_hash"]
     sent = _since_first_deposit(bridgers, transactions)
@@ -94,7 +100,9 @@ def by_first_bucket(bridgers: DataFrame, transactions: DataFrame, settings: Sett
     )
 
 
-def restatement(deposits: DataFrame, transactions: DataFrame, reported_on: date, settings: Settings = DEFAULTS) -> DataFrame:
+def restatement(
+    deposits: DataFrame, transactions: DataFrame, reported_on: date, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Retention up to a date as it was known on that date, beside what late rows made of it."""
     settings = replace(settings, end_date=reported_on)
     happened = F.col("block_time") < midnight(reported_on)

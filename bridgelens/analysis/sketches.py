@@ -69,10 +69,12 @@ def month_overlaps(transactions: DataFrame) -> DataFrame:
     )
 
 
-def amount_quantiles(deposits: DataFrame, transactions: DataFrame, percentiles: tuple[int, ...] = (10, 50, 90, 99)) -> DataFrame:
+def amount_quantiles(
+    deposits: DataFrame, transactions: DataFrame, percentiles: tuple[int, ...] = (10, 50, 90, 99)
+) -> DataFrame:
     """Percentiles of deposit size, non-zero transaction value and gas price, by month and All."""
     month, value = month_number("block_time").alias("month"), F.col("value_eth").cast("double")
-    of_deposits = deposits.select(month, F.lit("deposit_eth").alias("metric"), value.alias("amount"))
+    of_deposits = deposits.select(month, F.lit("deposit_eth"), value)
     of_transactions = transactions.select(
         month,
         F.when(value > 0, value).alias("tx_value_eth"),
@@ -80,7 +82,7 @@ def amount_quantiles(deposits: DataFrame, transactions: DataFrame, percentiles:
     ).unpivot("month", None, "metric", "amount")
     fractions = [percentile / 100 for percentile in percentiles]
     return (
-        of_deposits.unionByName(of_transactions)
+        of_transactions.union(of_deposits)
         .where(F.col("amount").isNotNull())
         .groupingSets([["metric", "month"], ["metric"]], "metric", "month")
         .agg(

@@ -73,7 +73,8 @@ def rounded_decimal(text: Column, data_type: str) -> Column:
     """Decimal or scientific text rounded half up to `data_type`; null if it is not or won't fit."""
     # The cast gives up on extreme exponents even where the value is plainly zero.
     negligible = F.abs(text.try_cast("double")) < 1e-40
-    return F.when(has_form(text, NUMBER), F.when(negligible, "0").otherwise(text)).try_cast(data_type)
+    number = F.when(negligible, "0").otherwise(text)
+    return F.when(has_form(text, NUMBER), number).try_cast(data_type)
 
 
 def _shift_point(integer: Column, places: int, data_type: str) -> Column:

@@ -19,7 +19,9 @@ def address_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return funding.influence(Dataset(spark, data_dir).transactions)
 
 
-def whale_fund_reach(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def whale_fund_reach(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How many payments away from the nearest whale each address is."""
     data = Dataset(spark, data_dir)
     return funding.whale_reach(users.bridgers(data.deposits, settings), data.transactions)

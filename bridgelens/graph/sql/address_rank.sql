@@ -19,7 +19,9 @@ ranks AS (
         0.15 / n + 0.85 * (coalesce(received, 0) + sum(if(is_sink, score, 0)) OVER () / n)
     FROM ranks
     LEFT JOIN (
-        SELECT dst, sum(score * share) AS received FROM ranks JOIN edges ON src = address GROUP BY dst
+        SELECT dst, sum(score * share) AS received
+        FROM ranks JOIN edges ON src = address
+        GROUP BY dst
     ) ON dst = address
     WHERE step < 20
 )

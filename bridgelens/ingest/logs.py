@@ -14,7 +14,7 @@ from bridgelens.functions.labels import first_label
 from bridgelens.functions.numbers import HEX, has_form, hex_to_long, hex_to_wide, wei_to_eth
 from bridgelens.functions.text import empty_as_null, from_list_literal
 from bridgelens.ingest.blocks import BlockRange
-from bridgelens.operators.rows import REASON, Screened
+from bridgelens.operators.rows import REASON, Screened, require_columns
 from bridgelens.schemas import DEPOSIT
 from bridgelens.settings import DEFAULTS, Settings
 
@@ -30,7 +30,6 @@ _HEX_COLUMNS = {
     "log_index": "log_index",
     "tx_index": "tx_index",
 }
-REQUIRED_COLUMNS = ("tx_hash", "topics", "payload", *_HEX_COLUMNS.values())
 
 
 def bridge_events(
@@ -108,6 +107,7 @@ def decode_logs(logs: DataFrame, keep: Sequence[str] = ()) -> Screened:
     Args:
         keep: further columns of `logs` that the deposits should carry.
     """
+    require_columns(logs, ["tx_hash", "topics", "payload", *_HEX_COLUMNS.values()])
     numbers = F.struct(*(hex_column(name).alias(name) for name in _HEX_COLUMNS))
     number = F.col("_numbers")
     block_time = from_epoch(number["unix_time"])

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from bridgelens import schemas
 from bridgelens.ingest import blocks, logs, transactions, wallets
 from bridgelens.ingest.blocks import BlockRange
-from bridgelens.operators.lineage import materialize
 from bridgelens.operators.rows import conform, union_all
 from bridgelens.plans import extract, transform
 from bridgelens.settings import DEFAULTS, Settings
@@ -41,21 +40,27 @@ def page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return of_logs.unionByName(pages.outcomes(data.table("tx_pages"), "transactions"))
 
 
-def filter_event_logs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def filter_event_logs(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The raw logs of the bridge's deposit event within the window's block range."""
     data = Dataset(spark, data_dir)
     span = blocks.window_blocks(data.table("chain_blocks"), settings.base_network, settings)
     return logs.bridge_events(data.table("raw_logs"), settings, span)
 
 
-def extract_bridge_logs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def extract_bridge_logs(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Write the raw log files from the landed pages, and return what they hold."""
     workspace = Workspace.scratch(spark)
     extract.extract_logs(Dataset(spark, data_dir), workspace, settings)
     return transform.read_raw_logs(spark, workspace.raw_logs)
 
 
-def extract_wallet_transactions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def extract_wallet_transactions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Write the raw transaction files of all tracked wallets, and return what they hold."""
     data, workspace = Dataset(spark, data_dir), Workspace.scratch(spark)
     extract.extract_transactions(data, data.deposits, workspace, settings)
@@ -85,7 +90,7 @@ def decode_bridge_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first raw row of every transaction hash, with the number of its copies."""
-    return transactions.first_copies(Dataset(spark, data_dir).table("raw_txs"), ["row_no"])
+    return transactions.first_copies(Dataset(spark, data_dir).table("raw_txs"))
 
 
 def coerce_tx_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +123,7 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed lines of the delivered files, typed; malformed ones are quarantined."""
     delivery = exports.delivery_from_texts(Dataset(spark, data_dir).table("tx_exports"))
-    lines = exports.screen_lines(materialize(exports.parse_lines(delivery.lines)))
+    lines = exports.screen_lines(exports.parse_lines(delivery.lines)).stored()
     Workspace.scratch(spark).quarantine("malformed_lines").replace(lines.rejected)
     return lines.accepted
 
@@ -129,12 +134,16 @@ def seed_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     return Workspace.scratch(spark).milestones.replace(milestones)
 
 
-def block_by_date(spark: SparkSession, data_dir: str, first: date = FIRST_INDEXED, last: date = LAST_INDEXED) -> DataFrame:
+def block_by_date(
+    spark: SparkSession, data_dir: str, first: date = FIRST_INDEXED, last: date = LAST_INDEXED
+) -> DataFrame:
     """The closest blocks on either side of every midnight, per network."""
     return blocks.blocks_by_date(Dataset(spark, data_dir).table("chain_blocks"), first, last)
 
 
-def block_range_chunks(spark: SparkSession, data_dir: str, span: BlockRange = BASE_WINDOW) -> DataFrame:
+def block_range_chunks(
+    spark: SparkSession, data_dir: str, span: BlockRange = BASE_WINDOW
+) -> DataFrame:
     """Backfill coverage: the deposits held for each request chunk of a block range."""
     return blocks.chunk_coverage(Dataset(spark, data_dir).deposits, span)
 
@@ -144,14 +153,21 @@ def unique_wallets(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return wallets.tracked_wallets(Dataset(spark, data_dir).deposits, settings)
 
 
-def wallet_transactions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, span: BlockRange = TARGET_WINDOW) -> DataFrame:
+def wallet_transactions(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    span: BlockRange = TARGET_WINDOW,
+) -> DataFrame:
     """What every tracked wallet sent or received within a block range."""
     data = Dataset(spark, data_dir)
     tracked = wallets.tracked_wallets(data.deposits, settings)
     return wallets.histories(data.transactions, tracked, span)
 
 
-def wallet_fetch_backlog(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def wallet_fetch_backlog(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Where a stopped extraction has to resume, for every tracked wallet."""
     data = Dataset(spark, data_dir)
     tracked = wallets.tracked_wallets(data.deposits, settings)

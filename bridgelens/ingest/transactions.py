@@ -9,8 +9,8 @@ from bridgelens.functions.dates import from_epoch
 from bridgelens.functions.labels import first_label
 from bridgelens.functions.numbers import DIGITS, has_form, lenient_integer, wei_to_eth, wei_to_gwei
 from bridgelens.functions.text import empty_as_null, stripped
-from bridgelens.operators.rows import REASON, Screened, conform, first_per_key
-from bridgelens.schemas import TRANSACTION
+from bridgelens.operators.rows import REASON, Screened, conform, first_per_key, require_columns
+from bridgelens.schemas import ARRIVAL, TRANSACTION
 
 NUMBER_COLUMNS = (
     "block_number", "time_stamp", "value_wei", "gas_price", "gas_used", "nonce",
@@ -21,19 +21,22 @@ _OPTIONAL_COLUMNS = ("is_error", "receipt_status", "method_id", "function_name")
 _CAN_OVERFLOW = ("block_number", "value_eth", "gas_price_gwei", "gas_used_int", "nonce_int")
 
 
-def first_copies(raw: DataFrame, arrival: Sequence[str]) -> DataFrame:
+def first_copies(raw: DataFrame) -> DataFrame:
     """The first row of every hash, with the number of its `copies`. Empty and null are one hash.
 
-    A transaction is listed under both its wallets and again in every rerun. Call data, the bulk
+    A transaction is listed under both its wallets and again in every rerun. First means by
+    `row_no`, by place in the pages, or without either by place in the files. Call data, the bulk
     of a raw row, is left behind before the shuffle. Status and method columns may be absent.
-
-    Args:
-        arrival: the columns that give the order in which the rows were extracted.
     """
+    arrival = [name for name in ARRIVAL if name in raw.columns]
+    if not arrival:
+        place = {"source_file": F.input_file_name(), "source_row": F.monotonically_increasing_id()}
+        raw, arrival = raw.withColumns(place), list(place)
+
     used = (*_TEXT_COLUMNS, *NUMBER_COLUMNS)
-    required = [*arrival, *(name for name in used if name not in _OPTIONAL_COLUMNS)]
+    require_columns(raw, (name for name in used if name not in _OPTIONAL_COLUMNS))
     order = {name: kind for name, kind in raw.dtypes if name in arrival}
-    slim = conform(raw, {**order, **dict.fromkeys(used, "string")}, required=required)
+    slim = conform(raw, {**order, **dict.fromkeys(used, "string")})
     keyed = slim.withColumn("tx_hash", empty_as_null(F.col("tx_hash")))
     return first_per_key(keyed, ["tx_hash"], arrival, copies=F.count("*"))
 
@@ -73,6 +76,6 @@ def coerce(raw: DataFrame, keep: Sequence[str] = ()) -> Screened:
     return Screened.split(judged, [*keep, "_typed.*"], raw.columns)
 
 
-def normalize(raw: DataFrame, arrival: Sequence[str] = ("row_no",)) -> Screened:
+def normalize(raw: DataFrame) -> Screened:
     """Deduplicate, then convert. A later copy does not stand in for a rejected first one."""
-    return coerce(first_copies(raw, arrival))
+    return coerce(first_copies(raw))

@@ -100,10 +100,10 @@ def fetch_backlog(wallets: DataFrame, transaction_pages: DataFrame) -> DataFrame
         F.min(F.when(reached & F.col("is_last"), F.col("held"))).alias("held_at_end"),
     )
     complete, pages_reached = F.col("held_at_end").isNotNull(), F.col("pages_reached")
-    state = first_label([(pages_reached.isNull(), "not_started"), (complete, "complete")], "unfinished")
+    states = [(pages_reached.isNull(), "not_started"), (complete, "complete")]
     return wallets.join(progress, "wallet", "left").select(
         "wallet",
-        state.alias("fetch_state"),
+        first_label(states, "unfinished").alias("fetch_state"),
         F.when(~complete, F.coalesce(pages_reached, F.lit(0)) + 1).cast("int").alias("next_page"),
         F.coalesce("held_at_end", "held_so_far", F.lit(0)).alias("records_held"),
     )

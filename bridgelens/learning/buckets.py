@@ -26,7 +26,9 @@ def _shape() -> Column:
     return F.struct(gas_step.alias("gas_step"), pays.alias("pays"))
 
 
-def predict_buckets(transactions: DataFrame, cutoff: date, settings: Settings = DEFAULTS) -> DataFrame:
+def predict_buckets(
+    transactions: DataFrame, cutoff: date, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Predict the bucket of every call from `cutoff` on, from the named calls before it.
 
     The model is naive Bayes over two witnesses: the call's shape and its sender's habits.

@@ -19,7 +19,13 @@ _RECENT_DAYS = (14, 45, 120)
 _LONGEST_SILENCE = 1_000
 
 
-def predict_churn(deposits: DataFrame, transactions: DataFrame, cutoff: date, settings: Settings = DEFAULTS, months: int = 3) -> DataFrame:
+def predict_churn(
+    deposits: DataFrame,
+    transactions: DataFrame,
+    cutoff: date,
+    settings: Settings = DEFAULTS,
+    months: int = 3,
+) -> DataFrame:
     """The probability that each bridger sends nothing in the `months` from `cutoff` on.
 
     A logistic regression learns from the same question asked at earlier dates whose answers were
@@ -61,8 +67,10 @@ def _fit(examples: DataFrame) -> Column:
     return 1 / (1 + F.exp(-(sum(terms) + model.intercept)))
 
 
-def _snapshots(deposits: DataFrame, transactions: DataFrame, dates: Column, months: int) -> DataFrame:
-    """Per date and wallet that had bridged by then: its `inputs`, and `label` 1 if it went quiet."""
+def _snapshots(
+    deposits: DataFrame, transactions: DataFrame, dates: Column, months: int
+) -> DataFrame:
+    """Per date and wallet that had bridged by then: `inputs`, and `label` 1 if it went quiet."""
     age, past = F.col("age"), F.col("age") > 0
 
     def seen_from_each_date(rows: DataFrame, total: Column) -> GroupedData:

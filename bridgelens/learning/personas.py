@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bridgelens.functions.labels import bucket_labels
 from bridgelens.models.staging import with_bucket
 from bridgelens.models.users import by_sender
-from bridgelens.operators.lineage import materialize, materialize_counted
+from bridgelens.operators.lineage import materialize, materialize_measured
 from bridgelens.settings import DEFAULTS, Settings
 
 
@@ -21,7 +21,13 @@ class Personas(NamedTuple):
     centres: DataFrame
 
 
-def find_personas(transactions: DataFrame, settings: Settings = DEFAULTS, count: int = 6, min_transactions: int = 10, starts: int = 3) -> Personas:
+def find_personas(
+    transactions: DataFrame,
+    settings: Settings = DEFAULTS,
+    count: int = 6,
+    min_transactions: int = 10,
+    starts: int = 3,
+) -> Personas:
     """Cluster wallets by the share of their transactions in each activity bucket.
 
     k-means finds only a local optimum, so the best of several starts is kept. A persona's centre
@@ -30,14 +36,15 @@ def find_personas(transactions: DataFrame, settings: Settings = DEFAULTS, count:
     buckets = bucket_labels(settings)
     total = F.count("*")
     shares = (F.count_if(F.col("activity_bucket") == bucket) / total for bucket in buckets)
-    profiles, wallet_count = materialize_counted(
+    profiles, found = materialize_measured(
         by_sender(with_bucket(transactions, settings))
         .groupBy("user_address")
         .agg(total.alias("tx_count"), F.array(*shares).alias("profile"))
-        .where(F.col("tx_count") >= min_transactions)
+        .where(F.col("tx_count") >= min_transactions),
+        varied=F.min("profile") != F.max("profile"),
     )
     profile = F.col("profile")
-    if wallet_count:
+    if found["varied"]:
         points = profiles.withColumn("features", array_to_vector(profile))
         k_means = KMeans(k=count, maxIter=40, tol=1e-3, predictionCol="persona")
         fits = (k_means.setSeed(seed).fit(points) for seed in range(starts))

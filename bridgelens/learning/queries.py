@@ -15,7 +15,12 @@ from bridgelens.sources.workspace import Workspace
 TRAINING_CUTOFF = date(2025, 11, 1)
 
 
-def churn_prediction(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def churn_prediction(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    cutoff: date = TRAINING_CUTOFF,
+) -> DataFrame:
     """Each bridger's chance of staying silent for three months, beside what it then did."""
     data = Dataset(spark, data_dir)
     return churn.predict_churn(data.deposits, data.transactions, cutoff, settings)
@@ -28,17 +33,26 @@ def wallet_personas(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return found.wallets
 
 
-def infer_buckets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def infer_buckets(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    cutoff: date = TRAINING_CUTOFF,
+) -> DataFrame:
     """A predicted activity bucket for every recent call, named or not."""
     return buckets.predict_buckets(Dataset(spark, data_dir).transactions, cutoff, settings)
 
 
-def recommend_contracts(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def recommend_contracts(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
     """Ten contracts for each wallet that it has not used yet."""
     return recommendations.recommend(Dataset(spark, data_dir).transactions, cutoff)
 
 
-def retention_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def retention_forecast(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each segment's retention projected two years out."""
     data = Dataset(spark, data_dir)
     matrix = retention_matrix(bridgers(data.deposits, settings), data.transactions, settings)
@@ -51,7 +65,9 @@ def bot_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return bots.score_wallets(data.deposits, data.transactions)
 
 
-def organic_retention(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def organic_retention(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The retention matrix without the wallets that look automated or farmed."""
     data = Dataset(spark, data_dir)
     scores = bots.score_wallets(data.deposits, data.transactions)

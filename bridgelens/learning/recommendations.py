@@ -17,7 +17,9 @@ _POINTS = 10**6
 _POSITIONS_PER_ROW = 1_000
 
 
-def recommend(transactions: DataFrame, cutoff: date, count: int = 10, neighbours: int = 30) -> DataFrame:
+def recommend(
+    transactions: DataFrame, cutoff: date, count: int = 10, neighbours: int = 30
+) -> DataFrame:
     """Offer every wallet `count` contracts that it had not called before `cutoff`.
 
     Each contract of a wallet votes for its closest `neighbours`, weighted by the cosine

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bridgelens.models import activity, publish, retention, sessions, staging, users
 from bridgelens.models.retention import CELL, OFFSET
 from bridgelens.models.users import COHORT_AND_SEGMENT
-from bridgelens.session import scratch_path
+from bridgelens.scratch import scratch_path
 from bridgelens.settings import DEFAULTS, Settings
 from bridgelens.sources.dataset import Dataset
 
@@ -21,7 +21,9 @@ def stage_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.staged_transactions(Dataset(spark, data_dir).transactions)
 
 
-def categorize_functions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def categorize_functions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every transaction with the activity bucket of its function signature."""
     return staging.categorized_transactions(Dataset(spark, data_dir).transactions, settings)
 
@@ -38,11 +40,14 @@ def segment_users(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def volume_rank(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The league table of every cohort by bridged volume."""
-    ranked = segment_users(spark, data_dir, settings)
-    return ranked.select("cohort_month", "volume_rank_in_cohort", "user_address", "total_bridged_eth")
+    return segment_users(spark, data_dir, settings).select(
+        "cohort_month", "volume_rank_in_cohort", "user_address", "total_bridged_eth"
+    )
 
 
-def monthly_activity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def monthly_activity(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each sender's activity per month."""
     return activity.monthly_activity(Dataset(spark, data_dir).transactions, settings)
 
@@ -69,7 +74,9 @@ def churn_flags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     return wallets.select("user_address", "last_active_month", "is_churned")
 
 
-def engagement_status(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def engagement_status(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each bridger's place in the lifecycle."""
     wallets = _lifecycles(Dataset(spark, data_dir), settings)
     return wallets.select("user_address", "user_segment", "active_months", "engagement_status")
@@ -83,7 +90,9 @@ def user_dimension(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return publish.publish_mart("user_dimension", mart, scratch_path(spark, "marts"))
 
 
-def cohort_retention(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def cohort_retention(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Publish the retention matrix by cohort, segment and months since bridging."""
     data = Dataset(spark, data_dir)
     bridgers = users.bridgers(data.deposits, settings)
@@ -109,7 +118,9 @@ def month0_baseline(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return started.select(*COHORT_AND_SEGMENT, "month0_active_users")
 
 
-def activation_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def activation_counts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Bridgers other than the bridge itself that were active in their cohort month."""
     counts = _retention_counts(Dataset(spark, data_dir), settings)
     activated = counts.where((F.col(OFFSET) == 0) & (F.col("activated_users") > 0))
@@ -122,13 +133,17 @@ def returning_users(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return counts.where(F.col("active_users") > 0).select(*CELL, "active_users")
 
 
-def cumulative_retention(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def cumulative_retention(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Bridgers active in their cohort month and in at least N more months, for every offset N."""
     counts = _retention_counts(Dataset(spark, data_dir), settings)
     return counts.where(F.col("month0_active_users") > 0).select(*CELL, "cumulative_users")
 
 
-def relative_activity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def relative_activity(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each bridger's active months, counted from its cohort month."""
     data = Dataset(spark, data_dir)
     return retention.relative_activity(users.bridgers(data.deposits, settings), data.transactions)
@@ -155,7 +170,9 @@ def bucket_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return activity.bucket_counts(data.transactions, bridgers, settings)
 
 
-def activity_buckets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def activity_buckets(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Publish the mart of activity buckets, with each row's share of its month."""
     data = Dataset(spark, data_dir)
     bridgers = users.bridgers(data.deposits, settings)
@@ -181,13 +198,17 @@ def session_stats(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return sessions.session_stats(staging.in_window(Dataset(spark, data_dir).deposits, settings))
 
 
-def trading_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def trading_sessions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Publish the mart of each bridger's trading sessions."""
     mart = sessions.trading_sessions(Dataset(spark, data_dir).deposits, settings)
     return publish.publish_mart("trading_sessions", mart, scratch_path(spark, "marts"))
 
 
-def materialize_marts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def materialize_marts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Publish all ten models and list what they hold."""
     data = Dataset(spark, data_dir)
     folder = scratch_path(spark, "marts")

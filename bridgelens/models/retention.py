@@ -38,7 +38,7 @@ def month_bits(time: Column | str, settings: Settings) -> Column:
 
 
 def active_offsets(bits: Column, cohort: Column, settings: Settings) -> Column:
-    """The sorted offsets, from 0 to the horizon, of `month_bits` after the month number `cohort`."""
+    """The months of `month_bits` as sorted offsets from a month number, up to the horizon."""
     start = cohort - _followed_months(settings).start
     return F.filter(every_offset(settings), lambda offset: has_bit(bits, start + offset))
 
@@ -59,11 +59,10 @@ def with_offsets(
 ) -> DataFrame:
     """Add `offsets`: the months after its cohort month in which a bridger sent a transaction."""
     months = _followed_months(settings)
+    start, stop = (midnight(first_day_of(month)) for month in (months.start, months.stop))
     time = F.col("block_time")
-    followed = transactions.where(
-        (time >= midnight(first_day_of(months.start))) & (time < midnight(first_day_of(months.stop)))
-    )
-    activity = by_sender(followed).groupBy("user_address").agg(month_bits(time, settings).alias("_bits"))
+    followed = by_sender(transactions).where((time >= start) & (time < stop))
+    activity = followed.groupBy("user_address").agg(month_bits(time, settings).alias("_bits"))
     return (
         bridgers.withColumn("_cohort", month_number("first_bridge_date"))
         .join(activity, "user_address", "left")
@@ -113,6 +112,7 @@ def retention_matrix(
     Rates are percentages of the whole cohort. At offset 0 all three are the activation rate.
     """
     bridge_month = F.col(OFFSET) == 0
+    metric = F.when(bridge_month, "activation_rate").otherwise("retention_rate")
 
     def rate(later_users: Column | None) -> Column:
         users = F.when(bridge_month, F.col("activated_users")).otherwise(later_users)
@@ -127,7 +127,7 @@ def retention_matrix(
             "month0_active_users",
             "active_users",
             "cumulative_users",
-            F.when(bridge_month, "activation_rate").otherwise("retention_rate").alias("metric_type"),
+            metric.alias("metric_type"),
             rate(None).alias("activation_rate"),
             rate(F.col("active_users")).alias("retention_rate"),
             rate(F.col("cumulative_users")).alias("cumulative_retention_rate"),
@@ -140,7 +140,8 @@ def retention_matrix(
 
 def relative_activity(bridgers: DataFrame, transactions: DataFrame) -> DataFrame:
     """One row per bridger and active month from its cohort month on, without a horizon."""
-    months = by_sender(transactions).groupBy("user_address").agg(active_month_numbers().alias("months"))
+    wallets = by_sender(transactions).groupBy("user_address")
+    months = wallets.agg(active_month_numbers().alias("months"))
     month = F.col("month")
     return (
         bridgers.join(months, "user_address")

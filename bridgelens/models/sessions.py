@@ -18,16 +18,10 @@ def with_session(rows: DataFrame) -> DataFrame:
 def session_stats(rows: DataFrame) -> DataFrame:
     """Per sender of deposits or transactions: count and ETH in each session and in total."""
     during = {name: F.col("trading_session") == name for name in SESSION_HOURS}
-    return (
-        by_sender(with_session(rows))
-        .groupBy("user_address")
-        .agg(
-            *(F.count_if(test).alias(f"{name}_tx_count") for name, test in during.items()),
-            F.count("*").alias("total_tx_count"),
-            *(eth_total("value_eth", test).alias(f"{name}_eth_volume") for name, test in during.items()),
-            eth_total("value_eth").alias("total_eth_volume"),
-        )
-    )
+    during["total"] = F.lit(True)
+    counts = (F.count_if(during[name]).alias(f"{name}_tx_count") for name in during)
+    volumes = (eth_total("value_eth", during[name]).alias(f"{name}_eth_volume") for name in during)
+    return by_sender(with_session(rows)).groupBy("user_address").agg(*counts, *volumes)
 
 
 def session_profiles(rows: DataFrame) -> DataFrame:

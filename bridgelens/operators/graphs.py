@@ -118,7 +118,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     )
     best = _shortest_paths(links, sources)
 
-    anchors, roots = best.toDF("root", "root_hops", "source"), hot_keys(relays, ["root"], edge_count)
+    anchors = best.toDF("root", "root_hops", "source")
+    roots = hot_keys(relays, ["root"], edge_count)
     relayed = salted_join(relays, anchors, ["root"], ["node"], hot=roots)
     return best.union(relayed.select("node", F.col("root_hops") + F.col("hops"), "source"))
 

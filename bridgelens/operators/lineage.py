@@ -1,17 +1,11 @@
 """Keeping intermediate results in a way that survives the loss of an executor."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from bridgelens.session import scratch_path
-from bridgelens.sources.files import locate
-
-_written_in_scope: ContextVar[list[str] | None] = ContextVar("written_in_scope", default=None)
+from bridgelens.scratch import scratch_path
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -26,12 +20,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
-    if (written := _written_in_scope.get()) is not None:
-        written.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, /, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and also return aggregates that were computed while writing."""
     watched, observation = observed(rows, **measures)
     return materialize(watched), observation.get
@@ -48,17 +42,3 @@ def observed(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observa
     observation = Observation()
     named = (measure.alias(name) for name, measure in measures.items())
     return rows.observe(observation, *named), observation
-
-
-@contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, at the end of a block, the folders that `materialize` itself made inside it."""
-    written: list[str] = []
-    token = _written_in_scope.set(written)
-    try:
-        yield
-    finally:
-        _written_in_scope.reset(token)
-        for path in written:
-            file_system, location = locate(spark, path)
-            file_system.delete(location, True)

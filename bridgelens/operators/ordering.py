@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bridgelens.operators.lineage import materialize
-from bridgelens.operators.skew import hot_keys, is_hot
+from bridgelens.operators.skew import HotKeys, hot_keys, is_hot
 
 
 def with_running(
@@ -23,7 +23,7 @@ def with_running(
     sums_before: Mapping[str, str] | None = None,
     previous: Mapping[str, str] | None = None,
     descending: bool = False,
-    hot: Sequence[int] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add running values along each key's rows.
 
@@ -44,24 +44,22 @@ def with_running(
     hot = hot_keys(rows, key) if hot is None else hot
     direction = F.desc if descending else F.asc
 
+    # Each new column starts as a copy of its source, and an opening row holds its balance.
+    sources = {name: F.col(source) for name, source in {**sums, **sums_before, **previous}.items()}
     sliced = rows.withColumns(
-        {"_slice": F.when(is_hot(key, hot), slice_by), "_opening": F.lit(False)}
+        {**sources, "_slice": F.when(is_hot(key, hot), slice_by), "_opening": F.lit(False)}
     )
     openings = _opening_rows(
-        sliced.where(is_hot(key, hot)),
-        key,
-        order,
-        summed=sorted({*sums.values(), *sums_before.values()}),
-        carried=sorted(set(previous.values())),
-        descending=descending,
+        sliced.where(is_hot(key, hot)), key, order, [*sums, *sums_before], [*previous], descending
     )
-    in_slice = Window.partitionBy(*key, "_slice").orderBy(F.desc("_opening"), *map(direction, order))
+    opening_first = [F.desc("_opening"), *map(direction, order)]
+    in_slice = Window.partitionBy(*key, "_slice").orderBy(*opening_first)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = in_slice.rowsBetween(Window.unboundedPreceding, -1)
     running = {
-        **{name: F.sum(source).over(so_far) for name, source in sums.items()},
-        **{name: F.sum(source).over(earlier) for name, source in sums_before.items()},
-        **{name: F.last(source, True).over(earlier) for name, source in previous.items()},
+        **{name: F.sum(name).over(so_far) for name in sums},
+        **{name: F.sum(name).over(earlier) for name in sums_before},
+        **{name: F.last(name, True).over(earlier) for name in previous},
     }
     return (
         sliced.unionByName(openings, allowMissingColumns=True)
@@ -106,9 +104,11 @@ def with_position(
     """Add `position`, each row's place in its group counted from 1, and `group_size`.
 
     The rows are range-partitioned on the whole sort key, which balances the tasks however large
-    a group or a run of equal values is, provided that the order ends in a unique column. Group
-    columns must not be null. Range bounds come from a sample, so the sorted rows are written
-    down once before they are counted.
+    a group or a run of equal values is, provided that the order ends in a unique column. Range
+    bounds come from a sample, so the sorted rows are written down once before they are counted.
+
+    Args:
+        group: non-null columns with a bounded number of values, such as months and labels.
     """
     ranged = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
     frozen = materialize(
@@ -116,7 +116,8 @@ def with_position(
             {"_run": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
     )
-    runs = run_offsets(frozen, group, "_run", "_serial")
+    # A new run starts only with a new partition or group, which bounds the broadcast.
+    runs = F.broadcast(run_offsets(frozen, group, "_run", "_serial"))
     return (
         frozen.join(runs, [*group, "_run"])
         .withColumn("position", F.col("_serial") + F.col("offset"))
@@ -124,19 +125,14 @@ def with_position(
     )
 
 
-def run_offsets(
-    rows: DataFrame, group: Sequence[str], run: str, serial: str, *aggregates: Column
-) -> DataFrame:
+def run_offsets(rows: DataFrame, group: Sequence[str], run: str, serial: str) -> DataFrame:
     """One row per run of a group, with the `offset` that turns serial numbers into positions.
 
     Args:
         run: a column that orders the runs of a group.
         serial: a column of consecutive numbers within each run, starting anywhere.
-        aggregates: further values to compute for each run in the same pass.
     """
-    runs = rows.groupBy(*group, run).agg(
-        F.count("*").alias("_rows"), F.max(serial).alias("_last"), *aggregates
-    )
+    runs = rows.groupBy(*group, run).agg(F.count("*").alias("_rows"), F.max(serial).alias("_last"))
     in_group = Window.partitionBy(*group)
     return runs.withColumns(
         {

@@ -1,13 +1,14 @@
 """Shaping, combining and deduplicating rows."""
 
 import json
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bridgelens.operators.lineage import materialize
 from bridgelens.schemas import Schema, ddl
 
 REASON = "reject_reason"
@@ -17,17 +18,16 @@ class MissingColumnsError(ValueError):
     """An input lacks columns that the job cannot do without."""
 
 
-def conform(
-    rows: DataFrame,
-    schema: Schema,
-    renames: Mapping[str, str] | None = None,
-    required: Collection[str] = (),
-) -> DataFrame:
-    """Rename, cast and order columns to fit a schema: extras are dropped, absent ones are null."""
-    source_of = {(renames or {}).get(name, name): name for name in rows.columns}
-    missing = [name for name in required if name not in source_of]
+def require_columns(rows: DataFrame, columns: Iterable[str]) -> None:
+    """Raise an error that names all of the columns that are absent."""
+    missing = [name for name in columns if name not in rows.columns]
     if missing:
         raise MissingColumnsError(f"missing columns {missing}; found {rows.columns}")
+
+
+def conform(rows: DataFrame, schema: Schema, renames: Mapping[str, str] | None = None) -> DataFrame:
+    """Rename, cast and order columns to fit a schema: extras are dropped, absent ones are null."""
+    source_of = {(renames or {}).get(name, name): name for name in rows.columns}
     return rows.select(
         *(
             (F.col(source_of[name]) if name in source_of else F.lit(None)).cast(kind).alias(name)
@@ -86,17 +86,27 @@ def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
 class Screened:
     """The rows that a step let through, and those that it turned away with a `reject_reason`."""
 
-    accepted: DataFrame
-    rejected: DataFrame
+    rows: DataFrame
 
     @classmethod
     def split(cls, rows: DataFrame, accepted: Sequence[str], rejected: Sequence[str]) -> "Screened":
         """Divide rows by their `reject_reason`, and choose the columns of either side."""
-        reason = F.col(REASON)
-        return cls(
-            where_computed(rows, reason.isNull()).select(*accepted),
-            where_computed(rows, reason.isNotNull()).select(*rejected, REASON),
-        )
+        refusal = F.when(F.col(REASON).isNotNull(), F.struct(*rejected, REASON))
+        return cls(rows.select(*accepted, refusal.alias("_rejected")))
+
+    @property
+    def accepted(self) -> DataFrame:
+        """The rows without a reason for rejection."""
+        return where_computed(self.rows, F.col("_rejected").isNull()).drop("_rejected")
+
+    @property
+    def rejected(self) -> DataFrame:
+        """The other rows, with their reason."""
+        return where_computed(self.rows, F.col("_rejected").isNotNull()).select("_rejected.*")
+
+    def stored(self) -> "Screened":
+        """Run the step once, for a job that reads both sides."""
+        return Screened(materialize(self.rows))
 
 
 def fill_gaps(series: DataFrame, step: str) -> DataFrame:

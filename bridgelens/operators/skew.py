@@ -5,46 +5,54 @@ do. Adaptive execution cannot split a join whose other side was just aggregated
 which is the usual shape here, so the hot keys are salted explicitly.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bridgelens.session import shuffle_partitions
 
+# The hash of each hot key, with the number of parts into which a join splits its rows.
+HotKeys = Mapping[int, int]
+
 _SAMPLE_FRACTION = 0.02
 _MIN_SAMPLED_ROWS = 10
 _MAX_HOT_KEYS = 2000
+_PARTS_PER_PARTITION = 4
 _ROWS_FOR_ONE_TASK = 100_000
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str], row_count: int | None = None) -> list[int]:
-    """Hashes of the most frequent values of `key`, null included, estimated from a sample.
+def hot_keys(rows: DataFrame, key: Sequence[str], row_count: int | None = None) -> HotKeys:
+    """The most frequent values of `key`, null included, estimated from a sample.
 
-    With P shuffle partitions it returns the top P keys, 2,000 at most, so that no other key holds
-    more than an average partition does. The list only chooses how work is divided: results are
-    the same whatever it holds.
+    The n-th most frequent key holds at most 1/n of the rows. So with P shuffle partitions only
+    the top P keys (2,000 at most) can exceed an average partition, and the n-th needs parts in
+    proportion to P/n. This only chooses how work is divided: results never depend on it.
 
     Args:
         row_count: the number of rows, if known. A frame that is light work for a single task
             is not sampled, which shortens the last steps of an iteration.
     """
     if row_count is not None and row_count < _ROWS_FOR_ONE_TASK:
-        return []
-    most = min(shuffle_partitions(rows.sparkSession), _MAX_HOT_KEYS)
+        return {}
+    partitions = shuffle_partitions(rows.sparkSession)
     frequent = (
         rows.select(*key)
         .sample(_SAMPLE_FRACTION, seed=0)
-        .groupBy(F.xxhash64(*key).alias("key_hash"))
+        .groupBy(F.xxhash64(*key))
         .count()
         .where(F.col("count") >= _MIN_SAMPLED_ROWS)
         .orderBy(F.desc("count"))
-        .limit(most)
+        .limit(min(partitions, _MAX_HOT_KEYS))
     )
-    return [row.key_hash for row in frequent.collect()]
+    return {
+        key_hash: min(math.ceil(_PARTS_PER_PARTITION * partitions / place), sampled)
+        for place, (key_hash, sampled) in enumerate(frequent.collect(), start=1)
+    }
 
 
-def is_hot(key: Sequence[str], hot: Sequence[int]) -> Column:
+def is_hot(key: Sequence[str], hot: HotKeys) -> Column:
     """Whether a row's key is one of those that `hot_keys` found."""
     return F.xxhash64(*key).isin(*hot) if hot else F.lit(False)
 
@@ -55,9 +63,9 @@ def salted_join(
     key: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    hot: Sequence[int] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """An equi join in which the rows of each hot key are spread over all partitions.
+    """An equi join in which the rows of each hot key are spread over many partitions.
 
     Only the rows of `other` that belong to a hot key are replicated.
 
@@ -79,14 +87,19 @@ def salted_join(
 
 
 def with_salt(
-    rows: DataFrame, key: Sequence[str], spread_by: Sequence[str], hot: Sequence[int]
+    rows: DataFrame, key: Sequence[str], spread_by: Sequence[str], hot: HotKeys
 ) -> DataFrame:
-    """Add `salt`: one of as many values as there are partitions for hot keys, 0 for the rest."""
-    salt = F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_partitions(rows.sparkSession)))
-    return rows.withColumn("salt", F.when(is_hot(key, hot), salt.cast("int")).otherwise(0))
+    """Add `salt`: the part of its hot key that a row falls into, and 0 for all other keys."""
+    salt = F.pmod(F.hash(*spread_by), _parts(key, hot))
+    return rows.withColumn("salt", F.when(is_hot(key, hot), salt).otherwise(0))
 
 
-def with_every_salt(rows: DataFrame, key: Sequence[str], hot: Sequence[int]) -> DataFrame:
+def with_every_salt(rows: DataFrame, key: Sequence[str], hot: HotKeys) -> DataFrame:
     """Repeat each row for every `salt` that `with_salt` can give to its key."""
-    last = F.when(is_hot(key, hot), shuffle_partitions(rows.sparkSession) - 1).otherwise(0)
+    last = F.when(is_hot(key, hot), _parts(key, hot) - 1).otherwise(0)
     return rows.withColumn("salt", F.explode(F.sequence(F.lit(0), last)))
+
+
+def _parts(key: Sequence[str], hot: HotKeys) -> Column:
+    entries = (F.lit(value) for entry in hot.items() for value in entry)
+    return F.create_map(*entries)[F.xxhash64(*key)] if hot else F.lit(1)

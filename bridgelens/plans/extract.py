@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bridgelens.ingest import blocks, logs, wallets
-from bridgelens.operators.lineage import materialize_measured, observed
+from bridgelens.operators.lineage import materialize, materialize_counted, observed
 from bridgelens.settings import DEFAULTS, Settings
 from bridgelens.sources import pages
-from bridgelens.sources.csv_files import read_csv, write_csv
+from bridgelens.sources.csv_files import write_csv
 from bridgelens.sources.dataset import Dataset
 from bridgelens.sources.workspace import Workspace
 
@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 def extract_logs(data: Dataset, workspace: Workspace, settings: Settings = DEFAULTS) -> dict:
     """Write the bridge's events between the two dates, and set the failed pages aside."""
     span = blocks.window_blocks(data.table("chain_blocks"), settings.base_network, settings)
-    opened = pages.open_log_pages(data.table("log_pages"))
+    opened = materialize(pages.open_log_pages(data.table("log_pages")))
 
     events = logs.bridge_events(pages.log_records(opened), settings, span)
     events, written = observed(events, rows=F.count("*"))
@@ -40,20 +40,18 @@ def extract_transactions(
 ) -> dict:
     """Write the histories of the wallets in the decoded `deposits`, and set failed pages aside."""
     span = blocks.window_blocks(data.table("chain_blocks"), settings.target_network, settings)
-    tracked, listed = materialize_measured(
-        wallets.tracked_wallets(deposits, settings), wallets_tracked=F.count("*")
-    )
-    opened = pages.open_transaction_pages(wallets.tracked_pages(data.table("tx_pages"), tracked))
+    tracked, tracked_count = materialize_counted(wallets.tracked_wallets(deposits, settings))
+    requested = wallets.tracked_pages(data.table("tx_pages"), tracked)
+    opened = materialize(pages.open_transaction_pages(requested))
 
     records = wallets.records_in_range(pages.transaction_records(opened), span)
     write_csv(records, workspace.raw_transactions)
-    written = read_csv(data.spark, workspace.raw_transactions, {"wallet": "string"}).agg(
-        F.count_distinct("wallet").alias("wallets_with_transactions"), F.count("*").alias("rows")
-    )
+    active_count, rows = records.agg(F.count_distinct("wallet"), F.count("*")).first()
 
     report = {
-        **listed,
-        **written.first().asDict(),
+        "wallets_tracked": tracked_count,
+        "wallets_with_transactions": active_count,
+        "rows": rows,
         "failed_pages": workspace.set_aside("transaction_pages", pages.failed_pages(opened)),
     }
     log.info("extracted transactions: %s", report)

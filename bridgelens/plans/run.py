@@ -46,7 +46,10 @@ def load(deposits: str, transactions: str, workspace: Workspace) -> DataFrame:
 
 
 def check_models(
-    deposits: DataFrame, transactions: DataFrame, workspace: Workspace, settings: Settings = DEFAULTS
+    deposits: DataFrame,
+    transactions: DataFrame,
+    workspace: Workspace,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Test the views over the two tables and the marts that the workspace holds."""
     views = publish.build_views(deposits, transactions, settings)
@@ -67,7 +70,9 @@ def steps(data: Dataset, out: Workspace, settings: Settings) -> dict[str, Callab
         "extract logs": lambda: extract.extract_logs(data, out, settings),
         "decode logs": lambda: transform.process_logs(out.raw_logs, out),
         "validate logs": lambda: validate_logs(out.raw_logs, out.processed_deposits, out),
-        "extract transactions": lambda: extract.extract_transactions(data, decoded(), out, settings),
+        "extract transactions": lambda: extract.extract_transactions(
+            data, decoded(), out, settings
+        ),
         "normalize transactions": lambda: transform.process_transactions(out.raw_transactions, out),
         "validate transactions": lambda: validate_transactions(
             out.raw_transactions, out.processed_transactions, out

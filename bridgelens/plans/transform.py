@@ -9,17 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bridgelens import schemas
-from bridgelens.functions.measures import count_total, eth_total
+from bridgelens.functions.measures import count_total
 from bridgelens.ingest import logs, transactions
-from bridgelens.operators.lineage import materialize_measured, observed
-from bridgelens.operators.rows import conform
+from bridgelens.operators.lineage import observed
 from bridgelens.sources import exports
 from bridgelens.sources.csv_files import SECONDS, read_rows, write_csv
 from bridgelens.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-_ARRIVAL_COLUMNS = {"row_no": "bigint", **schemas.PLACE_IN_PAGE}
 # Other header names that processed deposit files may use.
 _DEPOSIT_HEADER_NAMES = {"timestamp": "unix_time", "datetime": "block_time"}
 
@@ -31,7 +29,7 @@ def read_raw_logs(spark: SparkSession, path: str) -> DataFrame:
 
 def read_raw_transactions(spark: SparkSession, path: str) -> DataFrame:
     """Raw transactions as text, with their arrival order if the files record it."""
-    schema = {**_ARRIVAL_COLUMNS, **schemas.RAW_TRANSACTION}
+    schema = {**schemas.ARRIVAL, **schemas.RAW_TRANSACTION}
     return read_rows(spark, path, schema, schemas.TRANSACTION_FIELDS)
 
 
@@ -47,12 +45,11 @@ def read_processed_transactions(spark: SparkSession, path: str) -> DataFrame:
 
 def process_logs(source: str, workspace: Workspace) -> dict:
     """Decode the raw logs at `source` into the processed deposit files, quarantining the rest."""
-    raw = read_raw_logs(workspace.spark, source)
-    decoded = logs.decode_logs(conform(raw, dict(raw.dtypes), required=logs.REQUIRED_COLUMNS))
+    decoded = logs.decode_logs(read_raw_logs(workspace.spark, source)).stored()
     deposits, written = observed(
         decoded.accepted,
         rows=F.count("*"),
-        total_eth=eth_total("value_eth"),
+        total_eth=F.try_sum("value_eth"),
         first_time=F.date_format(F.min("block_time"), SECONDS),
         last_time=F.date_format(F.max("block_time"), SECONDS),
     )
@@ -65,23 +62,17 @@ def process_logs(source: str, workspace: Workspace) -> dict:
 
 def process_transactions(source: str, workspace: Workspace) -> dict:
     """Normalize the raw rows at `source` into the processed transaction files."""
-    raw = read_raw_transactions(workspace.spark, source)
-    arrival = [name for name in _ARRIVAL_COLUMNS if name in raw.columns]
-    if not arrival:
-        place = {"source_file": F.input_file_name(), "source_row": F.monotonically_increasing_id()}
-        raw, arrival = raw.withColumns(place), list(place)
-
-    kept, counts = materialize_measured(
-        transactions.first_copies(raw, arrival),
+    kept, counts = observed(
+        transactions.first_copies(read_raw_transactions(workspace.spark, source)),
         raw_rows=count_total("copies"),
         duplicates_removed=count_total(F.col("copies") - 1),
     )
-    typed = transactions.coerce(kept)
+    typed = transactions.coerce(kept).stored()
     processed = typed.accepted.withColumnsRenamed(exports.HEADER_OF_COLUMN)
+    processed, written = observed(processed, rows=F.count("*"))
     write_csv(processed, workspace.processed_transactions, SECONDS)
 
     rejected = workspace.set_aside("raw_transactions", typed.rejected)
-    rows = counts["raw_rows"] - counts["duplicates_removed"] - rejected
-    report = {**counts, "rejected": rejected, "rows": rows}
+    report = {**counts.get, **written.get, "rejected": rejected}
     log.info("normalized transactions: %s", report)
     return report

@@ -39,7 +39,7 @@ class Audit:
         return Audit(self.checks, table.replace(self.findings))
 
     def report(self) -> DataFrame:
-        """One row per check, also if it found nothing, with the verdict on all as `suite_passed`."""
+        """One row per check, also if it found nothing, and the verdict as `suite_passed`."""
         schema = {"check_name": "string", "severity": "string"}
         listed = literal_rows(self.findings.sparkSession, schema, self.checks)
         found = self.findings.groupBy("check_name").agg(F.sum("violations").alias("violations"))
@@ -68,13 +68,15 @@ def _findings(rows: DataFrame, shown: Sequence[str], name: Column, violations: C
 
 
 def _single(check: Check, violating: DataFrame, violations: Column | int = 1) -> Audit:
-    return Audit((check,), _findings(violating, violating.columns, F.lit(check.name), F.lit(violations)))
+    findings = _findings(violating, violating.columns, F.lit(check.name), F.lit(violations))
+    return Audit((check,), findings)
 
 
 def row_tests(rows: DataFrame, tests: Mapping[Check, Column]) -> Audit:
     """Find the rows for which a test is true, with one pass for all the tests."""
     broken = F.array_compact(F.array(*(F.when(test, check.name) for check, test in tests.items())))
-    violating = rows.where(reduce(operator.or_, tests.values())).withColumn("_check", F.explode(broken))
+    breaks_any = reduce(operator.or_, tests.values())
+    violating = rows.where(breaks_any).withColumn("_check", F.explode(broken))
     return Audit(tuple(tests), _findings(violating, rows.columns, F.col("_check"), F.lit(1)))
 
 

@@ -40,22 +40,21 @@ class Constraints:
             check_key: switch off for rows that are unique by construction, to save a pass.
         """
         marked, rules = self._marked(rows, check_key)
-        return Screened.split(marked.withColumn(REASON, _described(rules)), rows.columns, rows.columns)
+        judged = marked.withColumn(REASON, _described(rules))
+        return Screened.split(judged, rows.columns, rows.columns)
 
     def violations(self, rows: DataFrame, check_key: bool = True) -> DataFrame:
         """One row per row and broken rule, with the row's key."""
         marked, rules = self._marked(rows, check_key)
-        broken = (
-            F.when(test, F.struct(F.lit(rule).alias("rule_name"), F.lit(column).alias("column_name")))
-            for (rule, column), test in rules.items()
-        )
-        listed = F.inline(F.array_compact(F.array(*broken)))
+        broken = (F.when(test, F.struct(*map(F.lit, rule))) for rule, test in rules.items())
+        listed = F.inline(F.array_compact(F.array(*broken))).alias("rule_name", "column_name")
         return marked.select(F.lit(self.table).alias("table_name"), *self.key, listed)
 
     def _row_rules(self) -> dict[tuple[str, str], Column]:
-        nulls = {("not_null", name): F.col(name).isNull() for name in self.not_null}
-        lengths = {("max_length", name): F.length(name) > most for name, most in self.max_length.items()}
-        return nulls | lengths
+        rules = {("not_null", name): F.col(name).isNull() for name in self.not_null}
+        for name, most in self.max_length.items():
+            rules["max_length", name] = F.length(name) > most
+        return rules
 
     def _marked(self, rows: DataFrame, check_key: bool) -> tuple[DataFrame, dict]:
         rules = self._row_rules()
@@ -78,7 +77,14 @@ def _described(rules: Mapping[tuple[str, str], Column]) -> Column:
 DEPOSITS = Constraints(
     table="deposits",
     key=schemas.DEPOSIT_KEY,
-    not_null=(*schemas.DEPOSIT_KEY, "block_number", "unix_time", "block_time", "from_address", "value_eth"),
+    not_null=(
+        *schemas.DEPOSIT_KEY,
+        "block_number",
+        "unix_time",
+        "block_time",
+        "from_address",
+        "value_eth",
+    ),
     max_length={
         "tx_hash": HASH_LENGTH,
         "message_hash": HASH_LENGTH,

@@ -46,7 +46,13 @@ def expectations(settings: Settings = DEFAULTS) -> dict[str, Expectations]:
     return {
         "stage_deposits": Expectations(
             unique=["unique_message_hash"],
-            not_null=["transaction_hash", "unique_message_hash", "from_address", "value_eth", "block_timestamp"],
+            not_null=[
+                "transaction_hash",
+                "unique_message_hash",
+                "from_address",
+                "value_eth",
+                "block_timestamp",
+            ],
         ),
         "stage_transactions": Expectations(
             unique=["transaction_hash"],
@@ -111,6 +117,6 @@ def run_model_tests(
         _audit(name, models[name], expected) for name, expected in expectations(settings).items()
     )
     report = audit.stored_in(workspace.table("reports/model_tests_findings")).report()
-    parts = F.split("check_name", "/")
-    names = (parts[at].alias(name) for at, name in enumerate(["model_name", "test_name", "column_name"]))
+    parts = enumerate(["model_name", "test_name", "column_name"])
+    names = (F.split("check_name", "/")[at].alias(name) for at, name in parts)
     return workspace.report("model_tests", report.select(*names, "violations", "passed"))

@@ -39,7 +39,8 @@ def repeats(rows: DataFrame, key: Sequence[str], ignore: Collection[str] = ()) -
         .groupBy(*key)
         .agg(F.count("*").alias("copies"), F.count_distinct("digest").alias("versions"))
         .where(copies > 1)
-        .select(*key, copies, (copies - 1).alias("surplus"), versions, (versions > 1).alias("conflicting"))
+        .select(*key, copies, (copies - 1).alias("surplus"), versions)
+        .withColumn("conflicting", versions > 1)
     )
 
 
@@ -50,7 +51,8 @@ def number_forms(raw: DataFrame, columns: Sequence[str] = NUMBER_COLUMNS) -> Dat
     return (
         raw.unpivot("row_no", list(columns), "column_name", "value")
         .withColumn("text", stripped(F.col("value")))
-        .groupBy("column_name", first_label([(text.isNull(), "missing"), *forms], "junk").alias("value_form"))
+        .withColumn("value_form", first_label([(text.isNull(), "missing"), *forms], "junk"))
+        .groupBy("column_name", "value_form")
         .agg(
             F.count("*").alias("row_count"),
             F.min("row_no").alias("first_row_no"),
@@ -63,7 +65,7 @@ def counter_gaps(deposits: DataFrame, transactions: DataFrame) -> DataFrame:
     """The runs of numbers that are missing from the bridge's and from each sender's counter."""
     sequence = ["sequence_kind", "owner_address"]
     bridge = deposits.select(F.lit("bridge"), F.lit("*"), "nonce")
-    senders = transactions.select(F.lit("wallet"), "from_address", F.col("nonce_int").cast("bigint"))
+    senders = transactions.select(F.lit("wallet"), "from_address", "nonce_int")
     counters = bridge.union(senders).toDF(*sequence, "nonce").where(F.col("nonce").isNotNull())
 
     nonce, before = F.col("nonce"), F.col("before")

@@ -28,7 +28,8 @@ def _normalized(data: Dataset) -> DataFrame:
 
 
 def _by_table(results: Mapping[str, DataFrame]) -> DataFrame:
-    return union_all(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in results.items())
+    named = (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in results.items())
+    return union_all(named)
 
 
 def validate_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +82,9 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls in the essential columns of both processed extracts."""
     data, tests = Dataset(spark, data_dir), checks.null_tests(suites.ESSENTIAL_COLUMNS)
-    processed = {"deposits": _decoded(data), "transactions": _normalized(data)}
-    return _by_table({name: checks.row_tests(rows, tests).report() for name, rows in processed.items()})
+    deposits = checks.row_tests(_decoded(data), tests)
+    transactions = checks.row_tests(_normalized(data), tests)
+    return _by_table({"deposits": deposits.report(), "transactions": transactions.report()})
 
 
 def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +95,9 @@ def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_table({"deposits": deposits.report(), "transactions": transactions.report()})
 
 
-def check_accepted_values(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def check_accepted_values(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Segment and engagement labels of bridgers that the dashboards do not know."""
     data = Dataset(spark, data_dir)
     lifetime = activity.lifetime_activity(data.transactions)
@@ -115,7 +119,9 @@ def check_retention(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return checks.row_tests(matrix, tests).report()
 
 
-def check_whale_threshold(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def check_whale_threshold(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The invariant that every whale lies above the threshold."""
     bridgers = users.bridgers(Dataset(spark, data_dir).deposits, settings)
     tests = {Check(name): test for name, test in model_tests.segment_invariants(settings).items()}
@@ -126,8 +132,8 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that occur more than once in the raw extracts, harmless or conflicting."""
     data = Dataset(spark, data_dir)
     logs = profiling.repeats(data.table("raw_logs"), schemas.DEPOSIT_KEY)
-    transactions = profiling.repeats(data.table("raw_txs"), ["tx_hash"], ignore=["row_no", "wallet"])
-    return _by_table({"raw_logs": logs, "raw_txs": transactions})
+    histories = profiling.repeats(data.table("raw_txs"), ["tx_hash"], ignore=["row_no", "wallet"])
+    return _by_table({"raw_logs": logs, "raw_txs": histories})
 
 
 def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:

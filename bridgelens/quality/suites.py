@@ -53,12 +53,13 @@ def lost_transactions(raw: DataFrame, transactions: DataFrame) -> Audit:
 def audit_logs(raw: DataFrame, processed: DataFrame) -> Audit:
     """Check decoded deposits for lost rows, repeated keys, nulls and ranges."""
     deposits = conform(processed, schemas.DEPOSIT)
+    tests = checks.null_tests(ESSENTIAL_COLUMNS) | deposit_range_tests()
     return checks.combine(
         [
             checks.required_columns(processed, ESSENTIAL_COLUMNS),
             lost_logs(raw, deposits),
             checks.no_surplus_rows(Check("duplicate_key"), deposits, schemas.DEPOSIT_KEY),
-            checks.row_tests(deposits, checks.null_tests(ESSENTIAL_COLUMNS) | deposit_range_tests()),
+            checks.row_tests(deposits, tests),
         ]
     )
 

@@ -1,7 +1,5 @@
-"""Session set-up, and scratch space that every executor can reach."""
+"""Session set-up."""
 
-import tempfile
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -18,6 +16,8 @@ TUNING_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Keeps one sketch per day or month in a hash table; the default sorts from 128 groups on.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # The decoders generate long methods, and the JVM compiles none above 8,000 bytes.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -47,18 +47,3 @@ def is_local(spark: SparkSession) -> bool:
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session splits a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path below the shared folder that `spark.checkpoint.dir` names.
-
-    A local session without that setting gets a temporary folder. A cluster must name one,
-    because a folder on one machine is lost with it and invisible to the others.
-    """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if shared is None and not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="bridgelens-"))
-    return f"{context.getCheckpointDir()}/{label}-{uuid.uuid4().hex}"

@@ -4,10 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bridgelens import schemas
 from bridgelens.session import prepare
+from bridgelens.sources import files
+from bridgelens.sources.workspace import Workspace
 
 
 class Dataset:
-    """The input tables below one folder, read with their declared schemas."""
+    """The input tables below one folder, read with their declared schemas.
+
+    The folder may also be a workspace, whose loaded tables then serve as deposits and transactions.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = prepare(spark)
@@ -19,6 +24,8 @@ class Dataset:
 
     def table(self, table: str) -> DataFrame:
         """One of the tables in `schemas.TABLES`."""
+        if not files.exists(self.spark, self.path(table)):
+            return self._loaded(table)
         return self.spark.read.schema(schemas.ddl(schemas.TABLES[table])).parquet(self.path(table))
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -41,3 +48,10 @@ class Dataset:
     def transactions(self) -> DataFrame:
         """The warehouse table of transactions on the target chain."""
         return self.table("wallet_txs")
+
+    def _loaded(self, table: str) -> DataFrame:
+        workspace = Workspace(self.spark, self.folder)
+        loaded = {"bridge_deposits": workspace.deposits, "wallet_txs": workspace.transactions}
+        if table not in loaded or not loaded[table].exists():
+            raise FileNotFoundError(f"input not found: {self.path(table)}")
+        return loaded[table].read()

@@ -7,17 +7,17 @@ numbered lines and each line is matched to the header of its own file.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bridgelens.functions.labels import first_label
 from bridgelens.functions.numbers import INTEGER, has_form, rounded_decimal
 from bridgelens.functions.text import empty_as_null
-from bridgelens.operators.lineage import materialize
-from bridgelens.operators.ordering import run_offsets, with_position
+from bridgelens.operators.ordering import with_position
 from bridgelens.operators.rows import REASON, Screened
+from bridgelens.operators.skew import salted_join
 from bridgelens.schemas import TRANSACTION
-from bridgelens.sources import files
+from bridgelens.sources.text_files import read_lines
 
 # Header names in processed transaction files that differ from the table's column names.
 HEADER_NAMES = {
@@ -55,27 +55,13 @@ def delivery_from_texts(texts: DataFrame) -> Delivery:
 
 def delivery_from_folder(spark: SparkSession, folder: str) -> Delivery:
     """The files of a folder, numbered from 1 by name. A large file is read by many tasks."""
-    text = materialize(
-        spark.read.text(files.require(spark, folder), lineSep="\n").select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.regexp_replace("value", r"\r\z", "").alias("line_text"),
-        )
-    )
-    paths = text.select("file_path").distinct()
-    listed = with_position(paths, [], ["file_path"]).select(F.col("position").alias("file_id"), "file_path")
-
-    opening_line = F.min_by("line_text", "serial").alias("opening_line")
-    header = F.first("opening_line").over(Window.partitionBy("file_path").orderBy("block"))
-    blocks = (
-        run_offsets(text, ["file_path"], "block", "serial", opening_line)
-        .withColumn("header", header)
-        .join(listed, "file_path")
-        .select("file_path", "block", "file_id", "offset", _layout(F.col("header")).alias("layout"))
+    lines = read_lines(spark, folder)
+    headers = lines.where(F.col("line_no") == 1).select("file_path", "line_text")
+    listed = with_position(headers, [], ["file_path"]).select(
+        F.col("position").alias("file_id"), "file_path", _layout(F.col("line_text")).alias("layout")
     )
-    numbered = text.join(blocks, ["file_path", "block"])
-    return Delivery(listed, _data_lines(numbered.withColumn("line_no", F.col("serial") + F.col("offset"))))
+    numbered = salted_join(lines, listed, ["file_path"], ["line_no"])
+    return Delivery(listed.drop("layout"), _data_lines(numbered))
 
 
 def _data_lines(numbered: DataFrame) -> DataFrame:
@@ -139,6 +125,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def screen_lines(parsed: DataFrame) -> Screened:
-    """Divide `parse_lines` into transactions and malformed lines, both with file and line number."""
+    """Divide `parse_lines` into transactions and malformed lines, with file and line number."""
     place = ["file_id", "line_no"]
     return Screened.split(parsed, [*place, *TRANSACTION], [*place, "line_text"])

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from bridgelens.session import is_local, scratch_path
+from bridgelens.scratch import scratch_path
+from bridgelens.session import is_local
 
 CONF_PREFIX = "spark.bridgelens.jdbc."
 _LOAD_ATTEMPTS = 3
@@ -31,27 +32,29 @@ class Database:
 
     @classmethod
     def configured(cls, spark: SparkSession) -> "Database":
-        """The database at `spark.bridgelens.jdbc.url`, with the other settings of that prefix.
-
-        A local session without one gets a new embedded database, which only its process can see.
-        """
+        """The database at `spark.bridgelens.jdbc.url`, with the other settings of that prefix."""
         properties = {
             key.removeprefix(CONF_PREFIX): value
             for key, value in spark.conf.getAll.items()
             if key.startswith(CONF_PREFIX)
         }
-        if "url" in properties:
-            limits = [name for name in ("connections", "decimal_digits") if name in properties]
-            numbers = {name: int(properties.pop(name)) for name in limits}
-            return cls(properties.pop("url"), properties, **numbers)
-        if not is_local(spark):
+        if "url" not in properties:
             raise RuntimeError(f"set {CONF_PREFIX}url to a database that all executors can reach")
-        return cls.embedded(spark)
+        limits = [name for name in ("connections", "decimal_digits") if name in properties]
+        numbers = {name: int(properties.pop(name)) for name in limits}
+        return cls(properties.pop("url"), properties, **numbers)
 
     @classmethod
-    def embedded(cls, spark: SparkSession) -> "Database":
-        """A new Derby database inside a local session's process, for trying things out."""
+    def configured_or_embedded(cls, spark: SparkSession) -> "Database":
+        """Like `configured`, but a local session without one gets a new embedded database.
+
+        That is Derby inside the session's own process, so the executors of a cluster could not
+        see it.
+        """
+        if spark.conf.get(f"{CONF_PREFIX}url", None) or not is_local(spark):
+            return cls.configured(spark)
         folder = scratch_path(spark, "database").removeprefix("file:")
+        spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}.log")
         return cls(f"jdbc:derby:{folder};create=true", decimal_digits=_DERBY_DECIMAL_DIGITS)
 
     def load(self, rows: DataFrame, table: str) -> int:
@@ -79,7 +82,10 @@ class Database:
         reader = self._reader(spark).options(dbtable=table, fetchsize=10_000)
         if low is not None:
             reader = reader.options(
-                partitionColumn=split_on, lowerBound=low, upperBound=high, numPartitions=self.connections
+                partitionColumn=split_on,
+                lowerBound=low,
+                upperBound=high,
+                numPartitions=self.connections,
             )
         return reader.load()
 

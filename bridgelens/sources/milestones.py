@@ -1,14 +1,20 @@
 """The product calendar, a CSV file that is kept by hand."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bridgelens.functions.numbers import has_form
 from bridgelens.functions.text import empty_as_null
+from bridgelens.sources.text_files import read_lines
 
 _FIELDS = ("event_month", "feature", "description")
 
 
+def read_milestones(spark: SparkSession, path: str) -> DataFrame:
+    """The calendar in a file."""
+    return parse_milestones(read_lines(spark, path))
+
+
 def parse_milestones(lines: DataFrame) -> DataFrame:
     """One row per line that starts with a valid yyyy-MM month.
 
@@ -16,6 +22,6 @@ def parse_milestones(lines: DataFrame) -> DataFrame:
     its first two commas only.
     """
     parts = F.split("line_text", ",", len(_FIELDS))
-    fields = (empty_as_null(F.trim(F.get(parts, at))).alias(name) for at, name in enumerate(_FIELDS))
+    fields = {name: empty_as_null(F.trim(F.get(parts, at))) for at, name in enumerate(_FIELDS)}
     dated = has_form(F.col("event_month"), "[0-9]{4}-(?:0[1-9]|1[0-2])")
-    return lines.select("line_no", *fields).where(dated)
+    return lines.withColumns(fields).select("line_no", *fields).where(dated)

@@ -27,7 +27,7 @@ def open_pages(
     nothing_found: Sequence[str] = (NO_LOGS, NO_TRANSACTIONS),
     trust_body: bool = False,
 ) -> DataFrame:
-    """Add each page's `outcome`, its `records` if it was delivered, and an API's `error_text`.
+    """Replace each page's body by its `outcome`, its delivered `records` and any `error_text`.
 
     Args:
         record: the fields to read from each record; without any, records can only be counted.
@@ -37,10 +37,11 @@ def open_pages(
     # The parser ignores text after a value, so the body is wrapped in a list that must end right.
     wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",0]")))
     envelopes = "array<struct<status: variant, message: string>>"
+    records = f"array<struct<{ddl(record or {})}>>"
     parsed = pages.withColumn("_json", wrapped).withColumns(
         {
             "_items": F.try_variant_get("_json", "$", envelopes),
-            "_list": F.try_variant_get("_json", "$[0].result", f"array<struct<{ddl(record or {})}>>"),
+            "_list": F.try_variant_get("_json", "$[0].result", records),
         }
     )
     envelope = F.when(F.array_size("_items") == 2, F.get("_items", 0))
@@ -55,7 +56,7 @@ def open_pages(
     )
     outcome = F.col("outcome")
     return parsed.withColumn("outcome", _outcome(nothing_found, trust_body)).select(
-        *pages.columns,
+        *pages.drop("body").columns,
         outcome,
         F.when(outcome == DELIVERED, F.col("_list")).alias("records"),
         F.when(outcome == API_ERROR, F.coalesce("_text", "_message")).alias("error_text"),
@@ -117,7 +118,7 @@ def record_count() -> Column:
 
 def failed_pages(opened: DataFrame) -> DataFrame:
     """The requests that failed, with what is needed to repeat them."""
-    return where_computed(opened, has_failed()).drop("body", "records")
+    return where_computed(opened, has_failed()).drop("records")
 
 
 def outcomes(pages: DataFrame, kind: str) -> DataFrame:

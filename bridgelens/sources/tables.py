@@ -93,8 +93,8 @@ class Table:
 
     def publish(self, written: Written, keep: Sequence[str] = (), batch: str | None = None) -> None:
         """Make the written folders, and the current ones in `keep`, the table's contents."""
-        folders = [*keep, *written.folders]
-        self._journal.add({"schema": written.schema.jsonValue(), "folders": folders, "batch": batch})
+        schema, folders = written.schema.jsonValue(), [*keep, *written.folders]
+        self._journal.add({"schema": schema, "folders": folders, "batch": batch})
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Replace the contents, and return them as stored."""
@@ -109,7 +109,7 @@ class Table:
     def matching(
         self, rows: DataFrame, key: Sequence[str], months: Collection[str] | None = None
     ) -> DataFrame:
-        """The stored rows that share a key with `rows`. A small batch shuffles none of the table."""
+        """The stored rows that share a key with `rows`; for few keys, without a shuffle."""
         return self.read(months).join(rows.select(*key), list(key), "left_semi")
 
     def upsert(

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bridgelens.operators.lineage import observed
-from bridgelens.session import prepare, scratch_path
+from bridgelens.scratch import scratch_path
+from bridgelens.session import prepare
 from bridgelens.sources.tables import Table
 
 

@@ -5,7 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from bridgelens.operators.lineage import materialize, scratch_scope
+from bridgelens.operators.lineage import materialize
+from bridgelens.scratch import scratch_scope
 from bridgelens.settings import DEFAULTS, Settings
 from bridgelens.sources.dataset import Dataset
 from bridgelens.sources.tables import Table
@@ -27,7 +28,13 @@ class StreamJob(ABC):
 
     name: str
 
-    def __init__(self, data: Dataset, workspace: Workspace, settings: Settings = DEFAULTS, files_per_batch: int | None = None):
+    def __init__(
+        self,
+        data: Dataset,
+        workspace: Workspace,
+        settings: Settings = DEFAULTS,
+        files_per_batch: int | None = None,
+    ):
         self.data = data
         self.workspace = workspace
         self.settings = settings

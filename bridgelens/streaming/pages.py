@@ -25,7 +25,7 @@ class TransactionIngest(StreamJob):
     name = "transactions"
 
     def changes(self) -> DataFrame:
-        return pages.open_transaction_pages(self.source("tx_pages")).drop("body")
+        return pages.open_transaction_pages(self.source("tx_pages"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         label = str(batch_id)
@@ -50,7 +50,7 @@ class DepositIngest(StreamJob):
     name = "deposits"
 
     def changes(self) -> DataFrame:
-        return pages.open_log_pages(self.source("log_pages")).drop("body")
+        return pages.open_log_pages(self.source("log_pages"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         label, key = str(batch_id), schemas.DEPOSIT_KEY

@@ -17,7 +17,9 @@ def checkpointed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return TransactionIngest(Dataset(spark, data_dir), Workspace.scratch(spark)).catch_up()
 
 
-def stream_decode_deposits(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_decode_deposits(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The latest version of every deposit in the landed log pages."""
     return DepositIngest(Dataset(spark, data_dir), Workspace.scratch(spark), settings).catch_up()
 
@@ -32,7 +34,9 @@ def stream_lifetime_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return LifetimeActivity(Dataset(spark, data_dir), Workspace.scratch(spark)).catch_up()
 
 
-def stream_whale_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_whale_alerts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """An alert for each wallet that became a whale, and another if it became a mega whale."""
     return WhaleAlerts(Dataset(spark, data_dir), Workspace.scratch(spark), settings).catch_up()
 
@@ -42,6 +46,8 @@ def stream_activation(spark: SparkSession, data_dir: str) -> DataFrame:
     return Activations(Dataset(spark, data_dir), Workspace.scratch(spark)).catch_up()
 
 
-def stream_cohort_retention(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_cohort_retention(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The live retention counts."""
     return LiveRetention(Dataset(spark, data_dir), Workspace.scratch(spark), settings).catch_up()

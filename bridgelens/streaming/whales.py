@@ -8,7 +8,7 @@ from bridgelens.models.staging import in_window
 from bridgelens.models.users import by_sender
 from bridgelens.operators.ordering import with_running
 from bridgelens.operators.rows import first_per_key, union_all
-from bridgelens.operators.skew import hot_keys
+from bridgelens.operators.skew import HotKeys, hot_keys
 from bridgelens.schemas import ETH
 from bridgelens.sources.tables import KeyedTable
 from bridgelens.streaming.job import StreamJob
@@ -49,7 +49,7 @@ class WhaleAlerts(StreamJob):
     def result(self) -> DataFrame:
         return self.table("alerts").read()
 
-    def _crossings(self, entries: DataFrame, hot: list[int]) -> DataFrame:
+    def _crossings(self, entries: DataFrame, hot: HotKeys) -> DataFrame:
         running = with_running(
             entries,
             ["user_address"],

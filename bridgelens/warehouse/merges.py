@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bridgelens import schemas
+from bridgelens.functions.labels import first_label
 from bridgelens.operators.lineage import materialize
 from bridgelens.operators.rows import REASON, first_per_key, last_per_key
 from bridgelens.operators.skew import salted_join
@@ -85,13 +86,13 @@ def _merge(
     table.create({**schema, "loaded_at": "timestamp"})
     stored = table.matching(source, key).select(*key, F.struct(*schema).alias("stored"))
     replaced, left_alone = actions
-    action = F.when(F.col("stored").isNull(), "inserted").when(replaces, replaced).otherwise(left_alone)
+    action = first_label([(F.col("stored").isNull(), "inserted"), (replaces, replaced)], left_alone)
     decided = materialize(
         source.join(stored, list(key), "left").select(
             *schema, action.alias(ACTION), F.col("stored.block_time").alias("stored_time")
         )
     )
-    outdated = decided.where(F.col(ACTION) == replaced).select(F.col("stored_time").alias("block_time"))
+    outdated = decided.where(F.col(ACTION) == replaced).select("stored_time").toDF("block_time")
     changes = stamped(decided.where(F.col(ACTION) != left_alone), schema)
     table.upsert(changes, key, months=table.months_of(outdated))
     return decided.select(*key, ACTION)

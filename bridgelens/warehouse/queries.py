@@ -1,5 +1,6 @@
 """The loads as queries over a data folder. Each works in a scratch workspace of its own."""
 
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from bridgelens import schemas
 from bridgelens.ingest.logs import decode_logs
 from bridgelens.ingest.transactions import normalize
 from bridgelens.operators.rows import union_all
-from bridgelens.sources import exports, files
+from bridgelens.sources import exports
 from bridgelens.sources.csv_files import read_csv
 from bridgelens.sources.dataset import Dataset
 from bridgelens.sources.jdbc import Database
@@ -21,8 +22,10 @@ FIRST_INCREMENTAL_LOAD = date(2025, 12, 1)
 def table_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the input tables the folder holds, and how many rows each has."""
     data = Dataset(spark, data_dir)
-    present = {name for name in schemas.TABLES if files.exists(spark, data.path(name))}
-    contents = {name: data.table(name) if name in present else None for name in schemas.TABLES}
+    contents = dict.fromkeys(schemas.TABLES)
+    for name in contents:
+        with suppress(FileNotFoundError):
+            contents[name] = data.table(name)
     return loads.describe_tables(spark, contents)
 
 
@@ -75,9 +78,11 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, workspace.exported_transactions, schemas.TRANSACTION)
 
 
-def jdbc_roundtrip(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+def jdbc_roundtrip(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
     """Load both tables into a database, and return the control totals of what it then holds."""
-    data, database = Dataset(spark, data_dir), database or Database.configured(spark)
+    data, database = Dataset(spark, data_dir), database or Database.configured_or_embedded(spark)
     totals = []
     for name in ("bridge_deposits", "wallet_txs"):
         database.load(data.table(name), name)

@@ -11,13 +11,18 @@ from bridgelens.functions.dates import first_day_of, midnight, month_label, mont
 from bridgelens.models.activity import monthly_measures
 from bridgelens.models.users import by_sender
 from bridgelens.operators.lineage import materialize
-from bridgelens.operators.skew import hot_keys, salted_join
+from bridgelens.operators.skew import HotKeys, hot_keys, salted_join
 from bridgelens.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 KEY = ["user_address", "activity_month"]
-_FIGURES = ("transaction_count", "active_days", "unique_contracts_interacted", "total_eth_transacted")
+_FIGURES = (
+    "transaction_count",
+    "active_days",
+    "unique_contracts_interacted",
+    "total_eth_transacted",
+)
 _INITIAL = 0
 
 
@@ -55,7 +60,7 @@ def refresh_monthly(transactions: DataFrame, table: Table, initial_before: date)
     return [batch.label for batch in pending]
 
 
-def _touched_rows(rows: DataFrame, batch: int, months: list[int], hot: list[int]) -> DataFrame:
+def _touched_rows(rows: DataFrame, batch: int, months: list[int], hot: HotKeys) -> DataFrame:
     """All rows up to a batch of the wallet-months in which that batch has a row."""
     time = F.col("block_time")
     in_reach = rows.where(

@@ -2,11 +2,14 @@
 
 import math
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from bridgelens import schemas
 from bridgelens.definitions import definition
@@ -58,3 +61,38 @@ def assert_matches_definition(frame: DataFrame, name: str, folder: str | Path) -
     """The frame holds what the SQL definition of that name gives on a data folder."""
     with connect(folder) as connection:
         assert_same_rows(frame.toArrow(), connection.sql(definition(name)).to_arrow_table())
+
+
+@contextmanager
+def session_conf(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
+    """Change settings of the shared session for the length of a block."""
+    before = {key: spark.conf.get(key) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def query(folder: str | Path, sql: str) -> list[tuple]:
+    """The rows of a DuckDB query over a data folder."""
+    with connect(folder) as connection:
+        return connection.sql(sql).fetchall()
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_after(patch: pytest.MonkeyPatch, owner: object, name: str, calls: int) -> None:
+    """Let a function run `calls` times, and raise `Stopped` from then on."""
+    original, allowed = getattr(owner, name), iter(range(calls))
+
+    def limited(*args, **kwargs):
+        if next(allowed, None) is None:
+            raise Stopped
+        return original(*args, **kwargs)
+
+    patch.setattr(owner, name, limited)
