@@ -4,6 +4,8 @@ Amounts in wei pass 2^64 at about 18.4 ETH and lose digits as doubles long befor
 are read into 38-digit decimals. No expression here raises: what does not fit becomes null.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,7 +13,6 @@ from bridgelens.schemas import ETH, GWEI
 
 WIDE_INTEGER = "decimal(38,0)"
 _MAX_DIGITS = 38
-_MAX_WIDE_HEX = f"{10**_MAX_DIGITS - 1:032x}"
 
 # The forms that a number can take, as regular expressions.
 HEX = "0[xX][0-9a-fA-F]*"
@@ -26,18 +27,34 @@ def has_form(text: Column, form: str) -> Column:
     return text.rlike(rf"\A(?:{form})\z")
 
 
+def _bare_hex(text: Column) -> Column:
+    """0x-hex text with its x turned into one more leading zero; null without the prefix."""
+    return F.when(text.substr(1, 2).isin("0x", "0X"), F.overlay(text, F.lit("0"), 2))
+
+
+def _is_hex_below(digits: Column, limit: int) -> Column:
+    """Compares the digits as bytes, so any length will do; null if they are not hex."""
+    width, zero = F.octet_length(digits) + 16, F.lit(b"\0")
+    return F.lpad(F.unhex(digits), width, zero) < F.lpad(F.lit(limit.to_bytes(16)), width, zero)
+
+
 def hex_to_long(text: Column) -> Column:
     """0x-hex text as a bigint. A bare `0x` is 0; anything else that does not fit is null."""
-    fits = has_form(text, "0[xX]0*+[0-7]?[0-9a-fA-F]{0,15}")
-    return F.when(fits, F.conv(F.overlay(text, F.lit("0"), 2), 16, 10).cast("bigint"))
+    digits = _bare_hex(text)
+    return F.when(_is_hex_below(digits, 2**63), F.conv(digits, 16, 10).cast("bigint"))
 
 
 def hex_to_wide(text: Column) -> Column:
-    """0x-hex text as a 38-digit integer, read in two 64-bit halves; null if it does not fit."""
-    digits = F.lower(F.right(F.concat(F.lit("0" * 32), F.substr(text, F.lit(3))), F.lit(32)))
-    high, low = (F.conv(digits.substr(at, 16), 16, 10).cast("decimal(20,0)") for at in (1, 17))
-    fits = has_form(text, "0[xX]0*+[0-9a-fA-F]{0,32}") & (digits <= _MAX_WIDE_HEX)
-    return F.when(fits, high * F.lit(str(2**64)).cast("decimal(20,0)") + low)
+    """0x-hex text as a 38-digit integer, if need be in two halves; null if it does not fit."""
+
+    def half(digits: Column) -> Column:
+        return F.conv(digits, 16, 10).cast("decimal(20,0)")
+
+    digits = _bare_hex(text)
+    high, low = F.left(digits, F.length(digits) - 16), digits.substr(-16, 16)
+    joined = half(high) * F.lit(Decimal(2**64)) + half(low)
+    narrow, wide = _is_hex_below(digits, 2**64), _is_hex_below(digits, 10**_MAX_DIGITS)
+    return F.when(narrow, half(digits)).when(wide, joined)
 
 
 def _truncated(number: Column) -> Column:

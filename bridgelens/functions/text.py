@@ -4,8 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WHITE_SPACE = " \t\n\r\f\v"
-_QUOTED = "(?:'[^']*+'|\"[^\"]*+\")"
-_LIST_LITERAL = rf"\A\s*\[\s*(?:{_QUOTED}\s*(?:,\s*{_QUOTED}\s*)*+(?:,\s*)?)?\]\s*\z"
 
 
 def empty_as_null(text: Column) -> Column:
@@ -26,5 +24,6 @@ def to_list_literal(items: Column) -> Column:
 
 def from_list_literal(text: Column) -> Column:
     """The strings of a list literal with single or double quotes; null if the text is not one."""
-    items = F.regexp_extract_all(text, F.lit("(?s)(['\"])(.*?)\\1"), 2)
-    return F.when(text.rlike(_LIST_LITERAL), items)
+    # The parser ignores text after a value, so the list is wrapped in one that must end right.
+    lists = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<array<string>>")
+    return F.get(lists, 0)

@@ -46,10 +46,9 @@ def bridge_events(
     return logs.where(wanted)
 
 
-def hex_column(name: str) -> Column:
-    """A deposit's integer column, read from its raw hex text. Missing text is 0."""
-    text = F.coalesce(empty_as_null(F.col(_HEX_COLUMNS[name])), F.lit("0x"))
-    return hex_to_long(text).try_cast(DEPOSIT[name])
+def hex_field(text: Column) -> Column:
+    """The number in a raw log's hex field, where missing text is 0."""
+    return hex_to_long(F.coalesce(empty_as_null(text), F.lit("0x")))
 
 
 def with_topics(logs: DataFrame) -> DataFrame:
@@ -60,7 +59,7 @@ def with_topics(logs: DataFrame) -> DataFrame:
         return empty_as_null(F.get("_topics", index))
 
     def address(index: int) -> Column:
-        return F.concat(F.lit("0x"), F.lower(F.right(topic(index), F.lit(40))))
+        return F.concat(F.lit("0x"), F.lower(F.substr(topic(index), F.lit(-40))))
 
     decoded = {
         "from_address": address(1),
@@ -108,14 +107,12 @@ def decode_logs(logs: DataFrame, keep: Sequence[str] = ()) -> Screened:
         keep: further columns of `logs` that the deposits should carry.
     """
     require_columns(logs, ["tx_hash", "topics", "payload", *_HEX_COLUMNS.values()])
-    numbers = F.struct(*(hex_column(name).alias(name) for name in _HEX_COLUMNS))
-    number = F.col("_numbers")
-    block_time = from_epoch(number["unix_time"])
-    computed = {
-        "tx_hash": empty_as_null(F.col("tx_hash")),
-        "block_time": block_time,
-        **{name: number[name] for name in _HEX_COLUMNS},
+    number = {
+        name: F.get("_numbers", index).try_cast(DEPOSIT[name])
+        for index, name in enumerate(_HEX_COLUMNS)
     }
+    block_time = from_epoch(number["unix_time"])
+    computed = {"tx_hash": empty_as_null(F.col("tx_hash")), "block_time": block_time, **number}
     deposit = F.struct(*(computed.get(name, F.col(name)).alias(name) for name in DEPOSIT))
     faults = [
         (~F.col("topics_readable"), "bad topics"),
@@ -125,7 +122,7 @@ def decode_logs(logs: DataFrame, keep: Sequence[str] = ()) -> Screened:
     ]
     judged = (
         with_payload(with_topics(logs))
-        .withColumn("_numbers", numbers)
+        .withColumn("_numbers", F.transform(F.array(*_HEX_COLUMNS.values()), hex_field))
         .withColumns({"_deposit": deposit, REASON: first_label(faults)})
     )
     return Screened.split(judged, ["_deposit.*", *keep], logs.columns)

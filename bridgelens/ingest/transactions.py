@@ -12,10 +12,16 @@ from bridgelens.functions.text import empty_as_null, stripped
 from bridgelens.operators.rows import REASON, Screened, conform, first_per_key, require_columns
 from bridgelens.schemas import ARRIVAL, TRANSACTION
 
-NUMBER_COLUMNS = (
-    "block_number", "time_stamp", "value_wei", "gas_price", "gas_used", "nonce",
-    "is_error", "receipt_status",
+_LENIENT_COLUMNS = (
+    "block_number",
+    "value_wei",
+    "gas_price",
+    "gas_used",
+    "nonce",
+    "is_error",
+    "receipt_status",
 )
+NUMBER_COLUMNS = ("time_stamp", *_LENIENT_COLUMNS)
 _TEXT_COLUMNS = ("tx_hash", "from_address", "to_address", "method_id", "function_name")
 _OPTIONAL_COLUMNS = ("is_error", "receipt_status", "method_id", "function_name")
 _CAN_OVERFLOW = ("block_number", "value_eth", "gas_price_gwei", "gas_used_int", "nonce_int")
@@ -50,26 +56,25 @@ def coerce(raw: DataFrame, keep: Sequence[str] = ()) -> Screened:
     Args:
         keep: further columns of `raw` that the transactions should carry.
     """
-    texts = {f"_{name}_text": stripped(F.col(name)) for name in NUMBER_COLUMNS}
-    numbers = {f"_{name}": lenient_integer(F.col(f"_{name}_text")) for name in NUMBER_COLUMNS}
-    epoch = F.col("_time_stamp_text")
+    number = {name: F.get("_numbers", index) for index, name in enumerate(_LENIENT_COLUMNS)}
+    texts = F.transform(F.array(*_LENIENT_COLUMNS), stripped)
+    epoch = stripped(F.col("time_stamp"))
     typed = {
         **{name: empty_as_null(F.col(name)) for name in _TEXT_COLUMNS},
         "from_address": F.lower(empty_as_null(F.col("from_address"))),
         "to_address": F.lower(empty_as_null(F.col("to_address"))),
         "block_time": from_epoch(F.when(has_form(epoch, DIGITS), epoch).try_cast("bigint")),
-        "block_number": F.col("_block_number").try_cast("bigint"),
-        "value_eth": wei_to_eth(F.col("_value_wei")),
-        "gas_price_gwei": wei_to_gwei(F.col("_gas_price")),
-        "gas_used_int": F.col("_gas_used").try_cast("bigint"),
-        "nonce_int": F.col("_nonce").try_cast("int"),
-        "is_error": ~F.col("_is_error").eqNullSafe(0),
-        "tx_status": ~F.col("_receipt_status").eqNullSafe(0),
+        "block_number": number["block_number"].try_cast("bigint"),
+        "value_eth": wei_to_eth(number["value_wei"]),
+        "gas_price_gwei": wei_to_gwei(number["gas_price"]),
+        "gas_used_int": number["gas_used"].try_cast("bigint"),
+        "nonce_int": number["nonce"].try_cast("int"),
+        "is_error": ~number["is_error"].eqNullSafe(0),
+        "tx_status": ~number["receipt_status"].eqNullSafe(0),
     }
     overflows = ((F.col("_typed")[name].isNull(), f"{name} too large") for name in _CAN_OVERFLOW)
     judged = (
-        raw.withColumns(texts)
-        .withColumns(numbers)
+        raw.withColumn("_numbers", F.transform(texts, lenient_integer))
         .withColumn("_typed", F.struct(*(typed[name].alias(name) for name in TRANSACTION)))
         .withColumn(REASON, first_label(overflows))
     )

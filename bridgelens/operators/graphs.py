@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from bridgelens.operators.lineage import materialize, materialize_counted, materialize_measured
 from bridgelens.operators.rows import first_per_key, union_all
 from bridgelens.operators.skew import hot_keys, salted_join, with_every_salt, with_salt
+from bridgelens.session import shuffle_partitions
+
+_LINKS_PER_TASK = 50_000
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -177,8 +180,9 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         )
 
     # The cache keeps the links partitioned for the join, so that only the scores are shuffled.
-    inner = with_salt(materialize(inner), ["src"], ["dst"], hubs)
-    inner = inner.repartition("src", "salt").persist()
+    inner, link_count = materialize_counted(inner)
+    parts = min(link_count // _LINKS_PER_TASK + 1, shuffle_partitions(edges.sparkSession))
+    inner = with_salt(inner, ["src"], ["dst"], hubs).repartition(parts, "src", "salt").persist()
     try:
         base, gained = 1 / node_count, 0.0
         gains = edges.select("src", F.lit(0.0).alias("gain")).limit(0)

@@ -70,8 +70,7 @@ def salted_join(
     Only the rows of `other` that belong to a hot key are replicated.
 
     Args:
-        rows: the skewed side.
-        other: the other side; its key columns must have the same types.
+        rows, other: the skewed side and the other one.
         spread_by: columns of `rows` that vary within a key. Hashing them, and not drawing
             random numbers, sends a row to the same place when a lost task runs again.
         how: inner, left, left_semi or left_anti.
@@ -79,6 +78,8 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the replicated rows")
+    if any(dict(rows.dtypes)[name] != dict(other.dtypes)[name] for name in key):
+        raise TypeError(f"{key} must have the same types on both sides to hash alike")
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return rows.join(other, list(key), how)

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from bridgelens.models import publish
+from bridgelens.operators.lineage import materialize
 from bridgelens.plans import extract, transform
 from bridgelens.quality import model_tests, suites
 from bridgelens.settings import DEFAULTS, Settings
@@ -20,19 +21,16 @@ log = logging.getLogger(__name__)
 def validate_logs(raw: str, processed: str, workspace: Workspace) -> DataFrame:
     """Reconcile the processed deposit files with the raw ones, and return the stored report."""
     spark = workspace.spark
-    audit = suites.audit_logs(
-        transform.read_raw_logs(spark, raw), transform.read_processed_deposits(spark, processed)
-    )
+    deposits = materialize(transform.read_processed_deposits(spark, processed))
+    audit = suites.audit_logs(transform.read_raw_logs(spark, raw), deposits)
     return suites.run_suite("log_validation", audit, workspace)
 
 
 def validate_transactions(raw: str, processed: str, workspace: Workspace) -> DataFrame:
     """Reconcile the processed transaction files with the raw ones, and return the stored report."""
     spark = workspace.spark
-    audit = suites.audit_transactions(
-        transform.read_raw_transactions(spark, raw),
-        transform.read_processed_transactions(spark, processed),
-    )
+    transactions = materialize(transform.read_processed_transactions(spark, processed))
+    audit = suites.audit_transactions(transform.read_raw_transactions(spark, raw), transactions)
     return suites.run_suite("transaction_validation", audit, workspace)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bridgelens import schemas
 from bridgelens.functions.text import empty_as_null
-from bridgelens.ingest.logs import hex_column
+from bridgelens.ingest.logs import hex_field
 from bridgelens.operators.rows import conform
 from bridgelens.quality import checks
 from bridgelens.quality.checks import WARNING, Audit, Check
@@ -40,7 +40,7 @@ def _raw_hash() -> Column:
 
 def lost_logs(raw: DataFrame, deposits: DataFrame) -> Audit:
     """Every raw log should have become one deposit."""
-    raw_keys = raw.select(_raw_hash(), hex_column("log_index").alias("log_index"))
+    raw_keys = raw.select(_raw_hash(), hex_field(F.col("log_index")).alias("log_index"))
     return checks.row_counts(Check("row_count"), raw_keys, deposits.select(*schemas.DEPOSIT_KEY))
 
 

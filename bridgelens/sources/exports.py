@@ -72,9 +72,8 @@ def _data_lines(numbered: DataFrame) -> DataFrame:
 def _fields(line: Column) -> Column:
     """A line's fields, quotes included; null if its quotes are not in order."""
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        has_form(line, f"{_FIELD}(?:,{_FIELD})*+"), fields
-    )
+    in_order = has_form(line, f"{_FIELD}(?:,{_FIELD})*+")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(in_order, fields)
 
 
 def _layout(header: Column) -> Column:
@@ -102,13 +101,8 @@ def _typed(text: Column, data_type: str) -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every data line with the table's columns, and a `reject_reason` if it is malformed."""
-    texts = F.struct(
-        *(
-            _unquoted(F.get("fields", F.get("layout.places", index))).alias(name)
-            for index, name in enumerate(TRANSACTION)
-        )
-    )
-    text = F.col("text")
+    texts = F.transform("layout.places", lambda place: _unquoted(F.get("fields", place)))
+    text = {name: F.get("texts", index) for index, name in enumerate(TRANSACTION)}
     faults = [
         (F.col("fields").isNull(), "unclosed quote"),
         (~F.array_size("fields").eqNullSafe(F.col("layout.width")), "wrong number of fields"),
@@ -116,7 +110,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ]
     return (
         lines.withColumn("fields", _fields(F.col("line_text")))
-        .withColumn("text", texts)
+        .withColumn("texts", texts)
         .withColumns({name: _typed(text[name], kind) for name, kind in TRANSACTION.items()})
         .withColumn(REASON, first_label(faults))
         .withColumn("line_text", F.when(F.col(REASON).isNotNull(), F.col("line_text")))

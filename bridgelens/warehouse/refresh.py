@@ -3,11 +3,12 @@
 import logging
 from datetime import date
 from itertools import dropwhile
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bridgelens.functions.dates import first_day_of, midnight, month_label, month_number
+from bridgelens.functions.dates import midnight
 from bridgelens.models.activity import monthly_measures
 from bridgelens.models.users import by_sender
 from bridgelens.operators.lineage import materialize
@@ -23,67 +24,75 @@ _FIGURES = (
     "unique_contracts_interacted",
     "total_eth_transacted",
 )
-_INITIAL = 0
+_INITIAL = "initial"
+
+
+class _Batch(NamedTuple):
+    """The transactions that were loaded in one period. Times are epoch microseconds."""
+
+    first_loaded: int
+    last_loaded: int
+    name: str
+    rows: int
+    months: list[str]
+
+    @property
+    def label(self) -> str:
+        """How the batch is recorded. It includes the size, so a grown batch counts as new."""
+        return f"{self.name} ({self.rows} rows)"
 
 
 def refresh_monthly(transactions: DataFrame, table: Table, initial_before: date) -> list[str]:
-    """Apply the batches that the table has not seen, oldest first, and return their labels.
+    """Apply the batches that the table has not seen, oldest first, and return their names.
 
     All rows loaded before `initial_before` form the first batch, and every later month of
     `loaded_at` forms another. Distinct counts cannot be added up, so a batch recomputes the
     wallet-months that it touches from all their rows so far; repeating it changes nothing.
-    A batch is recorded with its row count, so one that has grown since is applied again.
     """
-    is_initial = F.col("loaded_at") < midnight(initial_before)
-    rows = by_sender(transactions).withColumns(
-        {
-            "batch": F.when(is_initial, _INITIAL).otherwise(month_number("loaded_at")),
-            "month": month_number("block_time"),
-        }
-    )
-    label = F.format_string("%s (%d rows)", _batch_name(F.col("batch")), F.count("*"))
-    listed = rows.groupBy("batch").agg(label.alias("label"), F.collect_set("month").alias("months"))
+    rows = by_sender(transactions).withColumn("activity_month", month_of("block_time"))
     applied = set(table.batches())
-    pending = list(dropwhile(lambda batch: batch.label in applied, sorted(listed.collect())))
+    pending = list(dropwhile(lambda batch: batch.label in applied, _batches(rows, initial_before)))
 
-    hot = hot_keys(rows, ["user_address"]) if pending else []
+    table.create(dict(_summarise(rows, _INITIAL).dtypes))
+    busy = hot_keys(rows, ["user_address"]) if pending else {}
     for batch in pending:
-        if table.exists():
-            summary = materialize(_summarise(_touched_rows(rows, batch.batch, batch.months, hot)))
-            months = {f"{first_day_of(month):%Y-%m}" for month in batch.months}
-            table.upsert(summary, KEY, months, batch.label)
+        so_far = rows.where(F.col("loaded_at") <= F.timestamp_micros(F.lit(batch.last_loaded)))
+        if table.folders():
+            summary = materialize(_summarise(_touched_by(batch, so_far, busy), batch.name))
+            table.upsert(summary, KEY, batch.months, batch.label)
         else:
-            table.replace(_summarise(rows.where(F.col("batch") == batch.batch)), batch.label)
+            table.replace(_summarise(so_far, batch.name), batch.label)
         log.info("monthly activity: applied %s", batch.label)
-    if not table.exists():
-        table.replace(_summarise(rows))
-    return [batch.label for batch in pending]
+    return [batch.name for batch in pending]
 
 
-def _touched_rows(rows: DataFrame, batch: int, months: list[int], hot: HotKeys) -> DataFrame:
-    """All rows up to a batch of the wallet-months in which that batch has a row."""
-    time = F.col("block_time")
-    in_reach = rows.where(
-        (time >= midnight(first_day_of(min(months)))) & F.col("month").isin(months)
+def _batches(rows: DataFrame, initial_before: date) -> list[_Batch]:
+    loaded = F.col("loaded_at")
+    name = F.when(loaded < midnight(initial_before), _INITIAL).otherwise(month_of(loaded))
+    listed = rows.groupBy(name.alias("name")).agg(
+        F.unix_micros(F.min(loaded)).alias("first_loaded"),
+        F.unix_micros(F.max(loaded)).alias("last_loaded"),
+        F.count("*").alias("rows"),
+        F.collect_set("activity_month").alias("months"),
     )
-    touched = in_reach.where(F.col("batch") == batch).groupBy("user_address")
-    touched = touched.agg(F.collect_set("month").alias("touched_months"))
-    so_far = in_reach.where(F.col("batch") <= batch)
-    joined = salted_join(so_far, touched, ["user_address"], ["block_time"], hot=hot)
-    return joined.where(F.array_contains("touched_months", F.col("month")))
+    return sorted(_Batch(**batch.asDict()) for batch in listed.collect())
 
 
-def _summarise(rows: DataFrame) -> DataFrame:
-    measures = monthly_measures()
-    return (
-        rows.groupBy("user_address", F.col("month").alias("activity_month"))
-        .agg(
-            *(measures[name].alias(name) for name in _FIGURES),
-            _batch_name(F.max("batch")).alias("last_batch"),
-        )
-        .withColumn("activity_month", month_label(F.col("activity_month")))
+def _touched_by(batch: _Batch, rows: DataFrame, busy: HotKeys) -> DataFrame:
+    """All rows of the wallet-months in which the batch has one."""
+    earliest = F.lit(min(batch.months)).cast("timestamp")
+    in_its_months = F.col("activity_month").isin(batch.months)
+    rows = rows.where(in_its_months & (F.col("block_time") >= earliest))
+    touched = (
+        rows.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(batch.first_loaded)))
+        .groupBy("user_address")
+        .agg(F.collect_set("activity_month").alias("touched_months"))
     )
+    joined = salted_join(rows, touched, ["user_address"], ["block_time"], hot=busy)
+    return joined.where(F.array_contains("touched_months", F.col("activity_month")))
 
 
-def _batch_name(batch: Column) -> Column:
-    return F.when(batch == _INITIAL, "initial").otherwise(month_label(batch))
+def _summarise(rows: DataFrame, batch_name: str) -> DataFrame:
+    measures = monthly_measures()
+    figures = (measures[name].alias(name) for name in _FIGURES)
+    return rows.groupBy(*KEY).agg(*figures, F.lit(batch_name).alias("last_batch"))

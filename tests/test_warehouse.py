@@ -117,11 +117,11 @@ def test_a_stopped_refresh_resumes_and_a_grown_batch_is_applied_again(
         refresh.refresh_monthly(so_far, table, INCREMENTAL_FROM)
 
     resumed = refresh.refresh_monthly(so_far, table, INCREMENTAL_FROM)
-    assert [label[:7] for label in resumed] == ["2026-01", "2026-02"]
+    assert resumed == ["2026-01", "2026-02"]
     assert refresh.refresh_monthly(so_far, table, INCREMENTAL_FROM) == []
 
     untouched = table.read(["2025-02"]).inputFiles()
-    assert refresh.refresh_monthly(everything, table, INCREMENTAL_FROM)[0].startswith("2026-02")
+    assert refresh.refresh_monthly(everything, table, INCREMENTAL_FROM)[0] == "2026-02"
     assert table.read(["2025-02"]).inputFiles() == untouched
     assert_matches_definition(table.read(), "refresh_monthly_activity", awkward_dir)
 
