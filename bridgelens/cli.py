@@ -48,12 +48,15 @@ _ARGUMENTS = {
     "data": {"help": "the folder of input tables"},
     "path": {"help": "the file or folder to read"},
     "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "one of: %(choices)s"},
+    "statement": {"help": "for example: SELECT * FROM cohort_retention"},
     "job": {"choices": sorted(STREAMS)},
     "initial_before": {"type": date.fromisoformat, "help": "earlier loads form the first batch"},
     "--data": {"help": "a folder of input tables to read in place of the workspace's warehouse"},
     "--raw": {"help": "raw CSV or Parquet to read in place of the workspace's"},
     "--deposits": {"help": "processed deposits to read in place of the workspace's"},
     "--transactions": {"help": "processed transactions to read in place of the workspace's"},
+    "--marts": {"action": "store_true", "help": "load the four marts in place of the two tables"},
+    "--database": {"help": "a database of the catalog in which the marts are listed as tables"},
     "--interval": {"help": "keep running, with a batch this often, such as '10 minutes'"},
     "--files-per-batch": {"type": int, "help": "the most landed files that one batch takes"},
 }
@@ -201,19 +204,33 @@ def export_csv(call: Call) -> None:
     loads.export_transactions(call.data.transactions, call.out)
 
 
-@command("--data")
+@command("--data", "--marts")
 def export_jdbc(call: Call) -> None:
     """Load both tables into the database that spark.bridgelens.jdbc.url names."""
     database = Database.configured(call.spark)
-    for name in ("bridge_deposits", "wallet_txs"):
-        log.info("%s: %d rows loaded", name, database.load(call.data.table(name), name))
+    if call.args.marts:
+        tables = publish.read_marts(call.spark, call.out.marts)
+    else:
+        tables = {name: call.data.table(name) for name in ("bridge_deposits", "wallet_txs")}
+    for name, rows in tables.items():
+        log.info("%s: %d rows loaded", name, database.load(rows, name))
 
 
-@command("--data")
+@command("--data", "--database")
 def build_marts(call: Call) -> None:
     """Publish the four marts."""
     data = call.data
     publish.publish_models(data.deposits, data.transactions, call.out.marts, call.settings)
+    if call.args.database:
+        publish.share_marts(call.spark, call.out.marts, call.args.database)
+
+
+@command("statement", "--data")
+def sql(call: Call) -> None:
+    """Run a Spark SQL statement over the six views and the published marts."""
+    data = call.data
+    publish.open_models(data.deposits, data.transactions, call.out.marts, call.settings)
+    _show(call.spark.sql(call.args.statement))
 
 
 @command("--data")

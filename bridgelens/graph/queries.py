@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bridgelens.graph import funding, usage
+from bridgelens.graph import communities, funding, usage
 from bridgelens.models import users
 from bridgelens.settings import DEFAULTS, Settings
 from bridgelens.sources.dataset import Dataset
@@ -45,4 +45,4 @@ def similar_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wallet_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wallets and contracts divided into communities that use the same applications."""
-    return usage.communities(Dataset(spark, data_dir).transactions)
+    return communities.find_communities(Dataset(spark, data_dir).transactions)

@@ -1,14 +1,16 @@
-"""Which wallets call which contracts: related contracts, look-alike wallets and communities."""
+"""Which wallets call which contracts: related contracts and look-alike wallets."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bridgelens.functions.kinds import is_call
 from bridgelens.operators import overlap
-from bridgelens.operators.lineage import materialize, materialize_counted, materialize_measured
-from bridgelens.operators.rows import last_per_key
+from bridgelens.operators.lineage import materialize, materialize_counted
+from bridgelens.operators.ordering import with_position
 from bridgelens.operators.skew import hot_keys, salted_join
 
 
@@ -18,20 +20,53 @@ def contract_usage(transactions: DataFrame) -> DataFrame:
     return calls.toDF("wallet", "contract").distinct()
 
 
-def related_contracts(usage: DataFrame, count: int) -> DataFrame:
-    """For each contract of the stored `contract_usage`, those that share the most users with it."""
-    return overlap.top_overlaps(usage.toDF("member", "owner"), count)
+@dataclass(frozen=True)
+class Catalogue:
+    """Contract usage with the contracts numbered from 1, which makes pairs of them cheap.
+
+    Attributes:
+        contracts: `number`, `contract` and its number of `users`; there are `size` of them.
+        usage: `wallet` and `number`; there are `usage_rows` of them.
+    """
+
+    contracts: DataFrame
+    size: int
+    usage: DataFrame
+    usage_rows: int
+
+    @classmethod
+    def of(cls, transactions: DataFrame, order: Sequence[Column | str]) -> "Catalogue":
+        """Number the called contracts in an order of `users` and `contract`."""
+        usage, rows = materialize_counted(contract_usage(transactions))
+        users = usage.groupBy("contract").agg(F.count("*").alias("users"))
+        ranked = with_position(users, [], order).withColumnRenamed("position", "number")
+        contracts, size = materialize_counted(ranked.select("number", "contract", "users"))
+        popular = hot_keys(usage, ["contract"], rows)
+        numbered = salted_join(usage, contracts, ["contract"], ["wallet"], hot=popular)
+        return cls(contracts, size, materialize(numbered.select("wallet", "number")), rows)
+
+    def related(self, count: int) -> DataFrame:
+        """For each contract number `a`, the `count` others `b` that share the most users with it.
+
+        Also returns `shared`, `rank`, and `contract_a`, `users_a`, `contract_b` and `users_b`.
+        """
+        best = overlap.top_overlaps(self.usage.toDF("member", "owner"), count)
+        best, rows = materialize_counted(best)
+        of_a, of_b = (self.contracts.toDF(end, f"contract_{end}", f"users_{end}") for end in "ab")
+        favourites = hot_keys(best, ["b"], rows)
+        return salted_join(best, of_b, ["b"], ["a"], hot=favourites).join(of_a, "a")
 
 
 def affinities(transactions: DataFrame, count: int = 5) -> DataFrame:
     """Each contract's closest others by shared users, with the Jaccard similarity of the two."""
     shared = F.col("shared")
-    return related_contracts(materialize(contract_usage(transactions)), count).select(
-        F.col("a").alias("contract_address"),
+    related = Catalogue.of(transactions, order=["contract"]).related(count)
+    return related.select(
+        F.col("contract_a").alias("contract_address"),
         F.col("rank").alias("affinity_rank"),
-        F.col("b").alias("related_address"),
+        F.col("contract_b").alias("related_address"),
         shared.alias("shared_wallets"),
-        (shared / (F.col("size_a") + F.col("size_b") - shared)).alias("jaccard"),
+        (shared / (F.col("users_a") + F.col("users_b") - shared)).alias("jaccard"),
     )
 
 
@@ -42,73 +77,3 @@ def look_alikes(
     usage = materialize(contract_usage(transactions)).toDF("owner", "member")
     pairs = overlap.similar_sets(usage, min_contracts, threshold)
     return pairs.toDF("wallet_a", "wallet_b", "shared_contracts", "jaccard")
-
-
-def communities(transactions: DataFrame, min_gain: float = 0.005) -> DataFrame:
-    """Divide wallets and contracts into communities with more calls inside than chance gives.
-
-    Contracts and wallets take turns in joining the community that raises the bipartite
-    modularity most (Barber, 2007). One side moves while the other stands still, so the moves are
-    independent of each other. It stops when a turn of both gains less than `min_gain`.
-
-    Returns one row per `address` and `node_kind`. A community is named after the contract from
-    which it grew.
-    """
-    links, link_count = _links_with_degrees(transactions)
-    hubs = {side: hot_keys(links, [side], link_count) for side in ("wallet", "contract")}
-
-    def move(side: str, other: str, standing: DataFrame) -> tuple[DataFrame, float]:
-        """The best community for every node of one side, and the modularity that results."""
-        degree = f"{side}_degree"
-        volumes = standing.groupBy("community").agg(F.sum(f"{other}_degree").alias("volume"))
-        large = hot_keys(standing, ["community"], link_count)
-        placed = salted_join(standing, volumes, ["community"], [other], hot=large)
-        placed = placed.select(other, "community", "volume")
-        by_chance = F.col("volume") / link_count * F.col(degree)
-        options = (
-            salted_join(links, placed, [other], [side], hot=hubs[other])
-            .groupBy(side, degree, "community", "volume")
-            .agg((F.count("*") - by_chance).alias("surplus"))
-            .drop("volume")
-        )
-        best = last_per_key(options, [side], ["surplus", "community"])
-        moved, total = materialize_measured(best, surplus=F.sum("surplus"))
-        return moved, (total["surplus"] or 0.0) / link_count
-
-    # A wallet starts at a contract that is neither obscure nor used by everybody.
-    users = F.col("contract_degree")
-    fit = F.least(users, link_count / users).alias("fit")
-    seeds = links.select("wallet", "wallet_degree", F.col("contract").alias("community"), fit)
-    wallets, reached = materialize(last_per_key(seeds, ["wallet"], ["fit", "community"])), 0.0
-    while True:
-        contracts, _ = move("contract", "wallet", wallets)
-        wallets, modularity = move("wallet", "contract", contracts)
-        if modularity - reached < min_gain:
-            return _describe_communities(wallets, contracts, link_count)
-        reached = modularity
-
-
-def _links_with_degrees(transactions: DataFrame) -> tuple[DataFrame, int]:
-    usage, link_count = materialize_counted(contract_usage(transactions))
-    links = usage
-    for side, other in (("wallet", "contract"), ("contract", "wallet")):
-        degrees = usage.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
-        hubs = hot_keys(usage, [side], link_count)
-        links = salted_join(links, degrees, [side], [other], hot=hubs)
-    return materialize(links), max(link_count, 1)
-
-
-def _describe_communities(wallets: DataFrame, contracts: DataFrame, link_count: int) -> DataFrame:
-    nodes = (
-        wallets.select("wallet", F.lit("wallet"), "community", "wallet_degree")
-        .union(contracts.select("contract", F.lit("contract"), "community", "contract_degree"))
-        .toDF("address", "node_kind", "community_id", "links")
-    )
-    is_wallet = F.col("node_kind") == "wallet"
-    sizes = nodes.groupBy("community_id").agg(
-        F.count_if(is_wallet).alias("community_wallets"),
-        F.count_if(~is_wallet).alias("community_contracts"),
-    )
-    large = hot_keys(nodes, ["community_id"], link_count)
-    sized = salted_join(nodes, sizes, ["community_id"], ["address"], hot=large)
-    return sized.select(*nodes.columns, "community_wallets", "community_contracts")

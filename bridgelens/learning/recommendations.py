@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bridgelens.functions.dates import midnight
-from bridgelens.graph.usage import contract_usage, related_contracts
+from bridgelens.functions.measures import count_total
+from bridgelens.graph.usage import Catalogue
 from bridgelens.operators.lineage import materialize_counted
-from bridgelens.operators.ordering import top_per_group, with_position
+from bridgelens.operators.ordering import top_per_group
 from bridgelens.operators.rows import union_all
 from bridgelens.operators.skew import hot_keys, salted_join
 
 # Similarities are added up as whole points, so that the order of summing cannot change a ranking.
 _POINTS = 10**6
-_POSITIONS_PER_ROW = 1_000
+_OFFERS_PER_ROW = 1_000
 
 
 def recommend(
@@ -27,42 +28,46 @@ def recommend(
     linear in the usage, as no wallet is scored against the whole catalogue.
     """
     known = transactions.where(F.col("block_time") < midnight(cutoff))
-    usage, rows = materialize_counted(contract_usage(known))
-    cosine = F.col("shared") / F.sqrt("size_a") / F.sqrt("size_b")
-    similar = related_contracts(usage, neighbours).select("a", "b", F.ceil(cosine * _POINTS))
-    similar = similar.toDF("contract", "offer", "points")
-    popular = hot_keys(usage, ["contract"], rows)
-    votes = salted_join(usage, similar, ["contract"], ["wallet"], hot=popular).drop("contract")
-    used = usage.toDF("wallet", "offer").withColumn("used", F.lit(True))
+    chart = Catalogue.of(known, order=[F.desc("users"), "contract"])
+    used = chart.usage.withColumn("used", F.lit(True))
 
     # Popularity is worth less than one point, so it only orders what the votes leave equal.
-    points = F.coalesce(F.sum("points"), F.lit(0)) + F.coalesce(0.5 / F.min("position"), F.lit(0.0))
+    score = (count_total("points") + 0.5 / F.col("number")) / _POINTS
     offers = (
-        union_all([votes, _popular_offers(usage, count, rows), used])
-        .groupBy("wallet", "offer")
-        .agg((points / _POINTS).alias("score"), F.count("used").alias("used"))
+        union_all([_votes(chart, neighbours), _popular_offers(chart, count), used])
+        .groupBy("wallet", "number")
+        .agg(score.alias("score"), F.count("used").alias("used"))
         .where(F.col("used") == 0)
     )
-    return top_per_group(offers, ["wallet"], [F.desc("score"), "offer"], count, "rec_rank").select(
+    best = top_per_group(offers, ["wallet"], [F.desc("score"), "number"], count, "rec_rank")
+    best, rows = materialize_counted(best)
+    favourites = hot_keys(best, ["number"], rows)
+    return salted_join(best, chart.contracts, ["number"], ["wallet"], hot=favourites).select(
         F.col("wallet").alias("user_address"),
         "rec_rank",
-        F.col("offer").alias("contract_address"),
+        F.col("contract").alias("contract_address"),
         "score",
     )
 
 
-def _popular_offers(usage: DataFrame, count: int, usage_rows: int) -> DataFrame:
+def _votes(chart: Catalogue, neighbours: int) -> DataFrame:
+    """The `points` that each contract of a `wallet` gives to the `number` of each neighbour."""
+    cosine = F.col("shared") / F.sqrt("users_a") / F.sqrt("users_b")
+    similar = chart.related(neighbours).select("a", "b", F.ceil(cosine * _POINTS).alias("points"))
+    voters = chart.usage.toDF("wallet", "a")
+    popular = hot_keys(voters, ["a"], chart.usage_rows)
+    votes = salted_join(voters, similar, ["a"], ["wallet"], hot=popular)
+    return votes.select("wallet", F.col("b").alias("number"), "points")
+
+
+def _popular_offers(chart: Catalogue, count: int) -> DataFrame:
     """For each wallet, enough of the most used contracts that `count` of them must be new to it."""
-    users = usage.groupBy(F.col("contract").alias("offer")).count()
-    chart = with_position(users, [], [F.desc("count"), "offer"]).select("position", "offer")
     first, last = F.col("first"), F.col("last")
-    stretch = F.sequence(first, F.least(last, first + (_POSITIONS_PER_ROW - 1)))
-    wanted = (
-        usage.groupBy("wallet")
-        .agg((F.count("*") + count).alias("last"))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_POSITIONS_PER_ROW))))
+    stretch = F.sequence(first, F.least(last, first + (_OFFERS_PER_ROW - 1)))
+    return (
+        chart.usage.groupBy("wallet")
+        .agg(F.least(F.count("*") + count, F.lit(chart.size)).alias("last"))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_OFFERS_PER_ROW))))
         .repartition("wallet", first)
-        .select("wallet", F.explode(stretch).alias("position"))
+        .select("wallet", F.explode(stretch).alias("number"))
     )
-    leading = hot_keys(wanted, ["position"], usage_rows)
-    return salted_join(wanted, chart, ["position"], ["wallet"], hot=leading)

@@ -68,9 +68,7 @@ def publish_models(
     }
     for name, mart in marts.items():
         models[name] = publish_mart(name, mart, folder)
-    for name, model in models.items():
-        model.createOrReplaceTempView(name)
-    return models
+    return _registered(models)
 
 
 def read_marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -78,6 +76,34 @@ def read_marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: Table(spark, f"{folder}/{name}").read() for name in LAYERS["marts"]}
 
 
+def open_models(
+    deposits: DataFrame, transactions: DataFrame, folder: str, settings: Settings = DEFAULTS
+) -> dict[str, DataFrame]:
+    """Register all ten models in a later session, with the marts as they were last published."""
+    views = build_views(deposits, transactions, settings)
+    return _registered(views | read_marts(deposits.sparkSession, folder))
+
+
+def _registered(models: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    for name, model in models.items():
+        model.createOrReplaceTempView(name)
+    return models
+
+
+def share_marts(spark: SparkSession, folder: str, database: str) -> None:
+    """Point a database of the catalog at the published marts, for dashboards and other readers."""
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
+    for name in LAYERS["marts"]:
+        table, shared = Table(spark, f"{folder}/{name}"), f"{database}.{name}"
+        (current,) = table.folders()
+        location = f"{table.path}/{current}"
+        if spark.catalog.tableExists(shared):
+            spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [shared, location])
+            spark.catalog.refreshTable(shared)
+        else:
+            spark.catalog.createTable(shared, location, "parquet", table.read().schema)
+
+
 def inventory(models: Mapping[str, DataFrame]) -> DataFrame:
     """One row per model: its layer, kind, rows and, where it has an address, distinct wallets."""
 

@@ -55,7 +55,7 @@ def top_overlaps(memberships: DataFrame, count: int, narrow_limit: int = NARROW_
     A wide member, such as a bot that calls every contract, can raise a pair's count by one, so
     it is looked up just for the pairs that could still reach the top with its help.
 
-    Returns `a`, `b`, `shared`, `rank`, `size_a` and `size_b`.
+    Returns `a`, `b`, `shared` and `rank`.
     """
     breadth = memberships.groupBy("member").agg(F.count("*").alias("breadth"))
     wide_members, wide_count = materialize_counted(breadth.where(F.col("breadth") > narrow_limit))
@@ -67,12 +67,7 @@ def top_overlaps(memberships: DataFrame, count: int, narrow_limit: int = NARROW_
     else:
         overlaps = _narrow_overlaps(memberships)
 
-    enough = overlaps.where(F.col("shared") >= _MIN_SHARED)
-    best, rows = materialize_counted(_best(enough, "a", count))
-    sizes = memberships.groupBy("owner").count()
-    sized = best.join(sizes.toDF("a", "size_a"), "a")
-    popular = hot_keys(best, ["b"], rows)
-    return salted_join(sized, sizes.toDF("b", "size_b"), ["b"], ["a"], hot=popular)
+    return _best(overlaps.where(F.col("shared") >= _MIN_SHARED), "a", count)
 
 
 def _narrow_overlaps(narrow: DataFrame) -> DataFrame:
@@ -176,8 +171,12 @@ def similar_sets(memberships: DataFrame, min_size: int, threshold: Fraction) ->
     kinds = sets.groupBy("kind", "size").agg(
         F.min("owner").alias("owner"), F.count("*").alias("owners")
     )
-    of_kind = salted_join(memberships, kinds, ["owner"], ["member"])
-    of_kind = materialize(of_kind.select(F.col("kind").alias("owner"), "size", "member"))
+    # Keeping a set's members together lets its MinHashes be finished before they are shuffled.
+    of_kind = materialize(
+        salted_join(memberships, kinds, ["owner"], ["member"])
+        .select(F.col("kind").alias("owner"), "size", "member")
+        .hint("rebalance", "owner")
+    )
 
     candidates, pair_count = materialize_counted(_band_candidates(of_kind, set_count, threshold))
     shared, either = F.col("shared"), F.col("size_a") + F.col("size_b") - F.col("shared")

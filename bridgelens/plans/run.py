@@ -50,9 +50,8 @@ def check_models(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Test the views over the two tables and the marts that the workspace holds."""
-    views = publish.build_views(deposits, transactions, settings)
-    marts = publish.read_marts(workspace.spark, workspace.marts)
-    return model_tests.run_model_tests(views | marts, workspace, settings)
+    models = publish.open_models(deposits, transactions, workspace.marts, settings)
+    return model_tests.run_model_tests(models, workspace, settings)
 
 
 def steps(data: Dataset, out: Workspace, settings: Settings) -> dict[str, Callable[[], object]]:

@@ -85,9 +85,9 @@ class Table:
         if self.month_column is None:
             rows.write.parquet(target)
             return Written(rows.schema, [folder])
-        # Rebalancing gathers a small month into one file and splits a large one over many tasks.
-        by_month = rows.withColumn(MONTH, self._month()).hint("rebalance", MONTH)
-        by_month.write.partitionBy(MONTH).parquet(target)
+        # The writer sorts each task's rows by month anyway; by time too, filters can skip more.
+        dated = rows.withColumn(MONTH, self._month()).sortWithinPartitions(MONTH, self.month_column)
+        dated.write.partitionBy(MONTH).parquet(target)
         months = files.subfolders(self.spark, target)
         return Written(rows.schema, [f"{folder}/{month}" for month in months])
 

@@ -66,14 +66,17 @@ def assert_matches_definition(frame: DataFrame, name: str, folder: str | Path) -
 @contextmanager
 def session_conf(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
     """Change settings of the shared session for the length of a block."""
-    before = {key: spark.conf.get(key) for key in conf}
+    before = {key: spark.conf.get(key, None) for key in conf}
     for key, value in conf.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def query(folder: str | Path, sql: str) -> list[tuple]:

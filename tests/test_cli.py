@@ -6,8 +6,9 @@ from bridgelens import cli
 from bridgelens.models import publish
 from bridgelens.plans import extract, run
 from bridgelens.sources.dataset import Dataset
+from bridgelens.sources.jdbc import CONF_PREFIX, Database
 from tests import builders as build
-from tests.support import Stopped, assert_matches_definition, stop_after, tuples
+from tests.support import Stopped, assert_matches_definition, session_conf, stop_after, tuples
 
 
 @pytest.fixture
@@ -76,6 +77,24 @@ def test_settings_reach_the_marts_and_their_tests(spark, workspace, invoke, tmp_
     assert invoke("check-models", "--data", data, "--whale-eth", 4) == cli.CHECK_FAILED
 
 
+def test_marts_can_be_read_by_sql_in_the_catalog_and_in_a_database(spark, invoke, tmp_path, capsys):
+    for wallet in "ab":
+        data = build.write_tables(tmp_path, bridge_deposits=[build.deposit(wallet)], wallet_txs=[])
+        assert invoke("build-marts", "--data", data, "--database", "shared") == 0
+    dimension = spark.table("shared.user_dimension")
+    assert tuples(dimension, "user_address") == [("a",), ("b",)]
+
+    statement = "SELECT count(*) || ' wallets' FROM user_cohorts NATURAL JOIN user_dimension"
+    assert invoke("sql", statement, "--data", data) == 0
+    assert "2 wallets" in capsys.readouterr().out
+
+    database = Database.configured_or_embedded(spark)
+    connection = {f"{CONF_PREFIX}url": database.url, f"{CONF_PREFIX}decimal_digits": "31"}
+    with session_conf(spark, connection):
+        assert invoke("export-jdbc", "--marts") == 0
+    assert tuples(database.read(spark, "user_dimension", "active_months")) == tuples(dimension)
+
+
 def test_increments_build_up_the_warehouse(workspace, invoke, tmp_path):
     extracts = {"raw_txs": [build.raw_transaction()], "raw_logs": [build.raw_log()]}
     data = build.write_tables(tmp_path, **extracts)

@@ -8,7 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from bridgelens.graph import queries, usage
+from bridgelens.graph import communities, queries
 from bridgelens.operators import graphs, overlap
 from tests.builders import call, frame
 from tests.support import assert_matches_definition, records, stop_after, tuples
@@ -129,7 +129,7 @@ def test_planted_communities_are_found_despite_a_contract_that_all_use(spark):
         for wallet in (f"{group}{number}" for number in range(40)):
             own = random.choices(range(10), weights=range(10, 0, -1), k=7)
             calls += [call(wallet, f"{group}-app{app}") for app in own] + [call(wallet, "router")]
-    nodes = records(usage.communities(frame(spark, "wallet_txs", calls)))
+    nodes = records(communities.find_communities(frame(spark, "wallet_txs", calls)))
 
     wallets = [node for node in nodes if node["node_kind"] == "wallet"]
     assert len(wallets) == 160 and all(node["community_wallets"] == 40 for node in wallets)
