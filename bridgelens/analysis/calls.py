@@ -22,7 +22,7 @@ _RULES_PER_PASS = 200
 
 
 def leading_contracts(bridgers: DataFrame, transactions: DataFrame, count: int = 10) -> DataFrame:
-    """The contracts with the most users in each month and segment; Unknown is for non-bridgers."""
+    """Each month's and segment's top contracts by distinct callers; non-bridgers are Unknown."""
     calls = by_sender(transactions.where(is_call())).withColumns(
         {"month": month_number("block_time"), "contract_address": F.col("to_address")}
     )

@@ -27,7 +27,10 @@ LAST_REPORT = date(2025, 11, 1)
 def streak_retention(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Bridgers active in every single month since they bridged."""
+    """Bridgers active in every single month since they bridged.
+
+    The strictest reading of loyalty: one silent month ends a streak.
+    """
     data = Dataset(spark, data_dir)
     return retention.streaks(bridgers(data.deposits, settings), data.transactions, settings)
 
@@ -35,7 +38,10 @@ def streak_retention(
 def retention_heatmap(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The retention triangle for a dashboard, with pooled totals."""
+    """Retention with one column per month of age, and rows that pool cohorts and segments.
+
+    It has the shape that a heat map plots; months that have not come yet are null.
+    """
     data = Dataset(spark, data_dir)
     return retention.heatmap(bridgers(data.deposits, settings), data.transactions, settings)
 
@@ -43,7 +49,10 @@ def retention_heatmap(
 def weekly_retention(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Retention of weekly cohorts, week by week."""
+    """Retention of weekly cohorts, week by week.
+
+    Most wallets leave within their first month, which monthly figures cannot resolve.
+    """
     data = Dataset(spark, data_dir)
     return retention.weekly(bridgers(data.deposits, settings), data.transactions)
 
@@ -51,7 +60,10 @@ def weekly_retention(
 def retention_by_first_bucket(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Retention by what a wallet did first after bridging."""
+    """Retention split by the kind of a bridger's first transaction.
+
+    It shows which ways in are worth promoting.
+    """
     data = Dataset(spark, data_dir)
     return retention.by_first_bucket(bridgers(data.deposits, settings), data.transactions, settings)
 
@@ -62,7 +74,10 @@ def retention_restatement(
     settings: Settings = DEFAULTS,
     reported_on: date = LAST_REPORT,
 ) -> DataFrame:
-    """How rows that were loaded late changed figures that had already been reported."""
+    """Retention as it was known on a reporting date, beside its final figures.
+
+    It explains why today's numbers differ from those in an old report.
+    """
     data = Dataset(spark, data_dir)
     return retention.restatement(data.deposits, data.transactions, reported_on, settings)
 
@@ -70,7 +85,10 @@ def retention_restatement(
 def activation_funnel(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Bridgers that transacted, came back on another day, and bridged again."""
+    """How many bridgers took each of four steps, from a first deposit to a repeated one.
+
+    The largest drop shows where onboarding loses people.
+    """
     data = Dataset(spark, data_dir)
     return activation.funnel(data.deposits, data.transactions, settings)
 
@@ -78,7 +96,10 @@ def activation_funnel(
 def time_to_first_activity(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How long bridgers take from their first deposit to their first transaction."""
+    """Percentiles of the wait between arriving and acting, per cohort and segment.
+
+    Long waits mean funds that were parked and not put to use.
+    """
     data = Dataset(spark, data_dir)
     return activation.waits(bridgers(data.deposits, settings), data.transactions)
 
@@ -86,36 +107,54 @@ def time_to_first_activity(
 def pass_through_wallets(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Which bridgers left again within a week and never came back."""
+    """Each bridger's exits in its first week, and whether it was ever seen again.
+
+    A wallet that only used the chain as a corridor was never a user to retain.
+    """
     data = Dataset(spark, data_dir)
     return activation.pass_throughs(data.deposits, data.transactions, settings)
 
 
 def deposit_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The activity that follows each deposit."""
+    """For each deposit, the transactions that its sender made before the next one.
+
+    It shows whether topping up leads to use.
+    """
     data = Dataset(spark, data_dir)
     return activation.attribution(data.deposits, data.transactions)
 
 
 def growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New, retained, resurrected and lapsed wallets per month."""
+    """New, retained, resurrected and lapsed wallets per month.
+
+    A flat number of active wallets can hide heavy turnover.
+    """
     return growth.accounting(Dataset(spark, data_dir).transactions)
 
 
 def activity_level_transitions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Moves between activity levels from one month to the next."""
+    """How many wallets step up, step down or drop out between consecutive months.
+
+    It shows whether heavy users fade gradually or leave at once.
+    """
     return growth.level_transitions(Dataset(spark, data_dir).transactions, settings)
 
 
 def rolling_active_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact daily, 7-day and 30-day active wallets, and stickiness."""
+    """For every date, the exact number of wallets active that day, that week and that month.
+
+    Weeks and months are the last 7 and 30 days. The ratio of day to month measures habit.
+    """
     return growth.rolling_actives(Dataset(spark, data_dir).transactions)
 
 
 def user_base_cube(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Totals of the user base for every setting of a dashboard's filters."""
+    """Totals of the user base for every setting of a dashboard's filters.
+
+    With these stored, a dashboard never has to read per-wallet rows.
+    """
     data = Dataset(spark, data_dir)
     lifetime = lifetime_activity(data.transactions)
     return growth.user_cube(with_lifecycle(bridgers(data.deposits, settings), lifetime, settings))
@@ -124,132 +163,209 @@ def user_base_cube(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def milestone_impact(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each product milestone beside the growth and traffic around it."""
+    """Each product milestone beside the growth and traffic around it.
+
+    A first look at whether a launch moved anything; it does not prove a cause.
+    """
     data = Dataset(spark, data_dir)
     events = parse_milestones(data.table("milestone_lines"))
     return growth.around_milestones(events, bridgers(data.deposits, settings), data.transactions)
 
 
 def churn_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Churn as it would have been reported at the start of each month."""
+    """Churn as it would have been reported at the start of each month.
+
+    The user dimension holds only today's flag, and this supplies the trend.
+    """
     data = Dataset(spark, data_dir)
     return churn.history(data.deposits, data.transactions, settings)
 
 
 def churn_survival(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """How long bridgers stay active, allowing for those that still are."""
+    """The share of each segment that is still active after any number of days.
+
+    Wallets that have not left yet are allowed for, so young cohorts do not bias it.
+    """
     data = Dataset(spark, data_dir)
     return churn.survival(bridgers(data.deposits, settings), data.transactions, settings)
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number, ETH total and time range of all deposits."""
+    """The number, ETH total and time range of all deposits.
+
+    A quick test of plausibility after a load.
+    """
     return volume.summary(Dataset(spark, data_dir).deposits)
 
 
 def wallet_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deposits and wallets overall and in the first and last 360 days."""
+    """One row that compares the deposit table's opening and closing 360 days with the whole.
+
+    Its wallet counts tell how many histories a download for either period would need.
+    """
     return volume.window_counts(Dataset(spark, data_dir).deposits)
 
 
 def daily_bridge_volume(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The daily series of deposits, new bridgers and ETH."""
+    """The bridge's traffic for every date of the window, with weekly and cumulative ETH.
+
+    Dates without deposits are present as zeros, so it can be plotted as it is.
+    """
     return volume.daily(Dataset(spark, data_dir).deposits, settings)
 
 
 def bridge_concentration(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How far a few wallets dominate the bridged volume."""
+    """The share of the volume that the largest wallets hold, and its Gini coefficient.
+
+    Volume that rests on a few wallets can vanish with them.
+    """
     return volume.concentration(bridgers(Dataset(spark, data_dir).deposits, settings))
 
 
 def tier_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Which tier each bridger held when."""
+    """Which tier each bridger held from when to when.
+
+    Today's tier would credit a whale with what it did while it was still small.
+    """
     return volume.tier_periods(Dataset(spark, data_dir).deposits, settings)
 
 
+def activity_by_tier_held(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Monthly wallets, transactions and ETH by the tier that the sender held at the time.
+
+    Unlike in the bucket mart, past months do not shift when a wallet deposits more.
+    """
+    data = Dataset(spark, data_dir)
+    return volume.activity_in_tiers(volume.tier_periods(data.deposits, settings), data.transactions)
+
+
 def ordered_preview(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
-    """A look at the transaction table: its earliest rows in chain order."""
+    """A look at the transaction table: its earliest rows in chain order.
+
+    The order is total, so the same rows come back every time.
+    """
     return journeys.earliest(Dataset(spark, data_dir).transactions, count)
 
 
 def wallet_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sender's transactions in chain order, with pauses and running volume."""
+    """Each transaction with its number, pause and running ETH in its sender's history.
+
+    It reads like an account statement.
+    """
     return journeys.ledger(Dataset(spark, data_dir).transactions)
 
 
 def bucket_transitions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Which kind of activity follows which."""
+    """How often each activity bucket leads to each other, with Start and End as steps too.
+
+    It shows what wallets begin with, and what they do last before they go quiet.
+    """
     return journeys.bucket_steps(Dataset(spark, data_dir).transactions, settings)
 
 
 def activity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each wallet's visits, split by pauses of half an hour."""
+    """Each wallet's sittings: runs of transactions less than thirty minutes apart.
+
+    Ten transactions in one sitting say less about loyalty than ten sittings do.
+    """
     return journeys.visits(Dataset(spark, data_dir).transactions)
 
 
 def session_agreement(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Whether bridgers transact at the time of day at which they bridge."""
+    """Bridgers by the time of day at which they deposit and at which they transact.
+
+    Where the two agree, the session is a more credible hint at a wallet's region.
+    """
     data = Dataset(spark, data_dir)
     return journeys.session_pairs(data.deposits, data.transactions, settings)
 
 
 def top_contracts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The ten contracts with the most users in each month and segment."""
+    """A monthly top ten of contracts by distinct callers, for each segment.
+
+    It names the applications that draw whales, and those that draw everybody else.
+    """
     data = Dataset(spark, data_dir)
     return calls.leading_contracts(bridgers(data.deposits, settings), data.transactions)
 
 
 def gas_spend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The fees that wallets pay, per month and activity bucket."""
+    """ETH spent on gas by month and bucket, with the part and the rate of failures.
+
+    Paying for failed transactions is a likely reason to leave.
+    """
     return calls.fees(Dataset(spark, data_dir).transactions, settings)
 
 
 def unclassified_functions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The hundred functions for which a new bucket rule would pay off most."""
+    """The hundred functions for which a new bucket rule would pay off most.
+
+    The cumulative share tells how many rules are worth writing.
+    """
     return calls.unclassified(Dataset(spark, data_dir).transactions, settings)
 
 
 def rule_change_impact(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """What the proposed bucket rules would change."""
+    """How many transactions the proposed rules would move from each bucket to each other.
+
+    A change can be judged before it rewrites the history of the bucket mart.
+    """
     data = Dataset(spark, data_dir)
     return calls.rule_changes(data.transactions, data.table("bucket_rules"), settings)
 
 
 def backfill_function_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Signatures for unnamed calls, taken from named ones with the same selector."""
+    """The likeliest signature of each unnamed call, judged by others with its selector.
+
+    With a signature, such a call can be given a bucket.
+    """
     return calls.recovered_names(Dataset(spark, data_dir).transactions)
 
 
 def approx_active_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of each day's wallets, and estimate longer periods from the stored ones."""
+    """Store a sketch of each day's wallets, and estimate longer periods from the stored ones.
+
+    Any further period can then be answered without reading a transaction.
+    """
     daily = sketches.daily_wallet_sketches(Dataset(spark, data_dir).transactions)
     stored = Workspace.scratch(spark).table("summaries/daily_wallets").replace(daily)
     return sketches.active_wallets(stored)
 
 
 def approx_month_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of the wallets that any two months have in common."""
+    """An estimate of the wallets that any two months have in common.
+
+    A cheap view of retention that covers all senders and not only bridgers.
+    """
     return sketches.month_overlaps(Dataset(spark, data_dir).transactions)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of amounts and gas prices, for checking thresholds against the data."""
+    """Estimated percentiles of amounts and gas prices, by month and overall.
+
+    They show whether the tier thresholds still divide the wallets sensibly.
+    """
     data = Dataset(spark, data_dir)
     return sketches.amount_quantiles(data.deposits, data.transactions)
 
 
 def heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bots and routers that dominate each month's traffic."""
+    """The addresses that send or receive about 1% or more of a month's transactions.
+
+    One bot or router can make a month look busy.
+    """
     return sketches.heavy_addresses(Dataset(spark, data_dir).transactions)

@@ -59,7 +59,7 @@ def _since_first_deposit(bridgers: DataFrame, transactions: DataFrame) -> DataFr
 
 
 def weekly(bridgers: DataFrame, transactions: DataFrame, weeks: int = 52) -> DataFrame:
-    """Weekly cohorts, followed in seven-day periods from each wallet's own first deposit."""
+    """Retention by calendar week of arrival; a wallet's own weeks start at its first deposit."""
     first = F.col("first_bridge_timestamp")
     cohort_week = F.trunc(F.to_date(first), "week").alias("cohort_week")
     elapsed = F.unix_micros("block_time") - F.unix_micros(first)

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bridgelens.functions import labels
-from bridgelens.functions.dates import days, hour_number
+from bridgelens.functions.dates import days, hour_number, month_label, month_number
 from bridgelens.functions.measures import count_total, eth_or_zero, eth_total, quotient
 from bridgelens.models.staging import in_window
-from bridgelens.models.users import by_sender, cohorts
+from bridgelens.models.users import by_sender, cohorts, join_sender
 from bridgelens.operators.ordering import with_position, with_running
 from bridgelens.operators.skew import hot_keys
 from bridgelens.settings import DEFAULTS, Settings
@@ -137,3 +137,23 @@ def tier_periods(deposits: DataFrame, settings: Settings = DEFAULTS) -> DataFram
         F.col("total").alias("total_at_entry"),
         valid_to.isNull().alias("is_current"),
     )
+
+
+def activity_in_tiers(periods: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Monthly activity by the tier that `tier_periods` gave the sender at the time of sending."""
+    time = F.col("block_time")
+    # Totals only grow, so a wallet has at most one period per tier.
+    entries = F.collect_list(F.struct("valid_from", "user_tier")).alias("entries")
+    ladders = periods.groupBy("user_address").agg(entries)
+    held = F.array_max(F.filter("entries", lambda entry: entry["valid_from"] <= time))["user_tier"]
+    return (
+        join_sender(transactions, ladders, ["entries"], "left")
+        .withColumn("user_tier", F.coalesce(held, F.lit(labels.UNKNOWN)))
+        .groupBy(month_number(time).alias("activity_month"), "user_tier")
+        .agg(
+            F.count_distinct("user_address").alias("wallets"),
+            F.count("*").alias("tx_count"),
+            eth_total("value_eth").alias("transacted_eth"),
+        )
+        .withColumn("activity_month", month_label(F.col("activity_month")))
+    )

@@ -9,40 +9,61 @@ from bridgelens.sources.dataset import Dataset
 
 
 def wallet_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wallets that fund one another, grouped into likely single owners."""
+    """Every wallet with the group of wallets that it is tied to by payments and deposits.
+
+    Such a group often has one owner, so counting groups gives a lower bound on people.
+    """
     data = Dataset(spark, data_dir)
     return funding.owner_clusters(data.deposits, data.transactions)
 
 
 def address_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every address's influence in the transaction graph."""
+    """Every address's PageRank in the graph of who sends to whom.
+
+    Unlike a count, it is hard to inflate with a wallet that just sends a lot.
+    """
     return funding.influence(Dataset(spark, data_dir).transactions)
 
 
 def whale_fund_reach(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How many payments away from the nearest whale each address is."""
+    """How many payments away from the nearest whale each address is.
+
+    It shows whether large deposits circulate or stay where they are.
+    """
     data = Dataset(spark, data_dir)
     return funding.whale_reach(users.bridgers(data.deposits, settings), data.transactions)
 
 
 def funding_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the ETH of each address that never bridged came from."""
+    """Where the first ETH of each address that never bridged came from.
+
+    One depositor behind many such addresses is a distributor or a farm.
+    """
     data = Dataset(spark, data_dir)
     return funding.funding_trails(data.deposits, data.transactions)
 
 
 def contract_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each contract, the five others that share the most users with it."""
+    """Each contract's five closest companions, by the wallets that call both.
+
+    Contracts that are used together belong to one application or compete for one audience.
+    """
     return usage.affinities(Dataset(spark, data_dir).transactions)
 
 
 def similar_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of wallets that call nearly the same contracts."""
+    """Pairs of wallets whose sets of contracts overlap by 80% or more.
+
+    People rarely agree that closely, but copies of one script do.
+    """
     return usage.look_alikes(Dataset(spark, data_dir).transactions)
 
 
 def wallet_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wallets and contracts divided into communities that use the same applications."""
+    """Every wallet and contract with the community in which most of its calls stay.
+
+    Communities are the chain's audiences, found without any labels.
+    """
     return communities.find_communities(Dataset(spark, data_dir).transactions)

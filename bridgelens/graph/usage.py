@@ -73,7 +73,7 @@ def affinities(transactions: DataFrame, count: int = 5) -> DataFrame:
 def look_alikes(
     transactions: DataFrame, min_contracts: int = 8, threshold: Fraction = Fraction(4, 5)
 ) -> DataFrame:
-    """Pairs of wallets that call nearly the same contracts, as scripts for a campaign do."""
+    """The pairs of wallets with enough contracts whose sets reach a Jaccard similarity."""
     usage = materialize(contract_usage(transactions)).toDF("owner", "member")
     pairs = overlap.similar_sets(usage, min_contracts, threshold)
     return pairs.toDF("wallet_a", "wallet_b", "shared_contracts", "jaccard")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bridgelens import schemas
-from bridgelens.ingest import blocks, logs, transactions, wallets
+from bridgelens.ingest import backlog, blocks, logs, transactions, wallets
 from bridgelens.ingest.blocks import BlockRange
 from bridgelens.operators.rows import conform, union_all
 from bridgelens.plans import extract, transform
@@ -23,18 +23,27 @@ FIRST_INDEXED, LAST_INDEXED = date(2024, 10, 1), date(2026, 2, 16)
 
 
 def ingest_log_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every log record that the landed pages delivered, of any contract and event."""
+    """Every log record that the landed pages delivered, of any contract and event.
+
+    Shows what was downloaded before anything is filtered or decoded.
+    """
     return pages.log_records(pages.open_log_pages(Dataset(spark, data_dir).table("log_pages")))
 
 
 def ingest_tx_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every transaction record that the landed pages delivered, of any wallet and block."""
+    """Every transaction record that the landed pages delivered, of any wallet and block.
+
+    Each row keeps its page and place, so that it can be traced to its download.
+    """
     landed = Dataset(spark, data_dir).table("tx_pages")
     return pages.transaction_records(pages.open_transaction_pages(landed))
 
 
 def page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What came of every request, so that a failed download does not pass for an empty one."""
+    """One verdict per request: delivered, empty, or one of three kinds of failure.
+
+    Without it, a download that failed looks just like one that found nothing.
+    """
     data = Dataset(spark, data_dir)
     of_logs = pages.outcomes(data.table("log_pages"), "logs")
     return of_logs.unionByName(pages.outcomes(data.table("tx_pages"), "transactions"))
@@ -43,7 +52,10 @@ def page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_event_logs(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The raw logs of the bridge's deposit event within the window's block range."""
+    """The raw logs of the bridge's deposit event within the window's block range.
+
+    An extract may also hold other contracts' events, which would decode into false deposits.
+    """
     data = Dataset(spark, data_dir)
     span = blocks.window_blocks(data.table("chain_blocks"), settings.base_network, settings)
     return logs.bridge_events(data.table("raw_logs"), settings, span)
@@ -52,7 +64,10 @@ def filter_event_logs(
 def extract_bridge_logs(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Write the raw log files from the landed pages, and return what they hold."""
+    """Write the raw log files from the landed pages, and return what they hold.
+
+    These files are the unaltered record of the bridge's events that later steps can be rerun from.
+    """
     workspace = Workspace.scratch(spark)
     extract.extract_logs(Dataset(spark, data_dir), workspace, settings)
     return transform.read_raw_logs(spark, workspace.raw_logs)
@@ -61,52 +76,76 @@ def extract_bridge_logs(
 def extract_wallet_transactions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Write the raw transaction files of all tracked wallets, and return what they hold."""
+    """Write the raw transaction files of all tracked wallets, and return what they hold.
+
+    Only wallets that have bridged matter for retention, so other pages are left out.
+    """
     data, workspace = Dataset(spark, data_dir), Workspace.scratch(spark)
     extract.extract_transactions(data, data.deposits, workspace, settings)
     return transform.read_raw_transactions(spark, workspace.raw_transactions)
 
 
 def decode_log_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sender, recipient and message hash in every raw log's topics."""
+    """The sender, recipient and message hash in every raw log's topics.
+
+    Rows are marked and not dropped, which helps in finding out why logs were rejected.
+    """
     return logs.with_topics(Dataset(spark, data_dir).table("raw_logs")).select(
         "tx_hash", "log_index", "from_address", "to_address", "message_hash", "topics_readable"
     )
 
 
 def decode_log_payload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fee, value and nonce in every raw log's payload."""
+    """The fee, value and nonce in every raw log's payload.
+
+    As with the topics, unreadable rows stay in the result and are marked.
+    """
     return logs.with_payload(Dataset(spark, data_dir).table("raw_logs")).select(
         "tx_hash", "log_index", "fee_eth", "value_eth", "nonce", "payload_readable"
     )
 
 
 def decode_bridge_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the processed deposit files from the raw logs, and return what they hold."""
+    """Write the processed deposit files from the raw logs, and return what they hold.
+
+    Hex becomes addresses, times and ETH that is exact to the wei; the rest goes to quarantine.
+    """
     workspace = Workspace.scratch(spark)
     transform.process_logs(Dataset(spark, data_dir).path("raw_logs"), workspace)
     return transform.read_processed_deposits(spark, workspace.processed_deposits)
 
 
 def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first raw row of every transaction hash, with the number of its copies."""
+    """The first raw row of every transaction hash, with the number of its copies.
+
+    Histories overlap, and every copy that stayed would count as more activity.
+    """
     return transactions.first_copies(Dataset(spark, data_dir).table("raw_txs"))
 
 
 def coerce_tx_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw transaction row that fits the table's types, converted, repeats included."""
+    """Every raw transaction row that fits the table's types, converted, repeats included.
+
+    Its `row_no` lets a converted value be set beside the text that it came from.
+    """
     return transactions.coerce(Dataset(spark, data_dir).table("raw_txs"), keep=["row_no"]).accepted
 
 
 def normalize_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the processed transaction files from the raw extract, and return what they hold."""
+    """Write the processed transaction files from the raw extract, and return what they hold.
+
+    The result has one typed row per hash and is ready to be validated and loaded.
+    """
     workspace = Workspace.scratch(spark)
     transform.process_transactions(Dataset(spark, data_dir).path("raw_txs"), workspace)
     return transform.read_processed_transactions(spark, workspace.processed_transactions)
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw extract and the records of the landed pages as one table, repeats included."""
+    """The raw extract and the records of the landed pages as one table, repeats included.
+
+    A column that only one of the two has is null for the other.
+    """
     batches = {
         "extract": Dataset(spark, data_dir).table("raw_txs"),
         "pages": ingest_tx_pages(spark, data_dir),
@@ -115,13 +154,19 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deposits in the layout of the transaction table, to read both chains as one ledger."""
+    """Deposits in the layout of the transaction table.
+
+    The two can then be appended to each other and read as one ledger of both chains.
+    """
     deposits = Dataset(spark, data_dir).deposits
     return conform(deposits, schemas.STORED_TRANSACTION, {"gas_used": "gas_used_int"})
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The well-formed lines of the delivered files, typed; malformed ones are quarantined."""
+    """The well-formed lines of the delivered files, typed; malformed ones are quarantined.
+
+    Suppliers order and omit columns as they please, so each file is read by its own header.
+    """
     delivery = exports.delivery_from_texts(Dataset(spark, data_dir).table("tx_exports"))
     lines = exports.screen_lines(exports.parse_lines(delivery.lines)).stored()
     Workspace.scratch(spark).quarantine("malformed_lines").replace(lines.rejected)
@@ -129,7 +174,10 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seed_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the product calendar as a table."""
+    """Store the product calendar as a table.
+
+    Reports use it to put launches and campaigns next to the figures.
+    """
     milestones = parse_milestones(Dataset(spark, data_dir).table("milestone_lines"))
     return Workspace.scratch(spark).milestones.replace(milestones)
 
@@ -137,19 +185,28 @@ def seed_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
 def block_by_date(
     spark: SparkSession, data_dir: str, first: date = FIRST_INDEXED, last: date = LAST_INDEXED
 ) -> DataFrame:
-    """The closest blocks on either side of every midnight, per network."""
+    """The closest blocks on either side of every midnight, per network.
+
+    Explorers are asked for block ranges, while people think in dates.
+    """
     return blocks.blocks_by_date(Dataset(spark, data_dir).table("chain_blocks"), first, last)
 
 
 def block_range_chunks(
     spark: SparkSession, data_dir: str, span: BlockRange = BASE_WINDOW
 ) -> DataFrame:
-    """Backfill coverage: the deposits held for each request chunk of a block range."""
+    """The deposits held for each request chunk of a block range, and their running total.
+
+    An empty chunk, or one at the explorer's limit, points to a hole in a backfill.
+    """
     return blocks.chunk_coverage(Dataset(spark, data_dir).deposits, span)
 
 
 def unique_wallets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The tracked wallets: everyone who has bridged since the start date."""
+    """The tracked wallets: everyone who has bridged since the start date.
+
+    This is the list for which a downloader has to fetch histories.
+    """
     return wallets.tracked_wallets(Dataset(spark, data_dir).deposits, settings)
 
 
@@ -159,7 +216,10 @@ def wallet_transactions(
     settings: Settings = DEFAULTS,
     span: BlockRange = TARGET_WINDOW,
 ) -> DataFrame:
-    """What every tracked wallet sent or received within a block range."""
+    """The incoming and outgoing transactions of each tracked wallet, between two blocks.
+
+    Where a table of the whole chain exists, this replaces one download per wallet.
+    """
     data = Dataset(spark, data_dir)
     tracked = wallets.tracked_wallets(data.deposits, settings)
     return wallets.histories(data.transactions, tracked, span)
@@ -168,7 +228,20 @@ def wallet_transactions(
 def wallet_fetch_backlog(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Where a stopped extraction has to resume, for every tracked wallet."""
+    """For every tracked wallet, the next page to request, or none if its history is whole.
+
+    A downloader that was interrupted can go on from here.
+    """
     data = Dataset(spark, data_dir)
     tracked = wallets.tracked_wallets(data.deposits, settings)
-    return wallets.fetch_backlog(tracked, data.table("tx_pages"))
+    return backlog.wallet_backlog(tracked, data.table("tx_pages"))
+
+
+def log_fetch_backlog(
+    spark: SparkSession, data_dir: str, span: BlockRange = BASE_WINDOW
+) -> DataFrame:
+    """The stretches of the window's blocks that no completed request for logs covers.
+
+    Deposits in them are missing until they are requested again.
+    """
+    return backlog.log_backlog(Dataset(spark, data_dir).table("log_pages"), span)

@@ -1,22 +1,17 @@
-"""The wallets whose histories are tracked, and how far their extraction has got."""
+"""The wallets whose histories are tracked, and the selection of those histories."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bridgelens.functions.dates import midnight
 from bridgelens.functions.labels import first_label
-from bridgelens.functions.measures import quotient
 from bridgelens.functions.numbers import DIGITS, has_form
 from bridgelens.ingest.blocks import BlockRange
-from bridgelens.operators.lineage import materialize
-from bridgelens.operators.ordering import with_running
 from bridgelens.operators.rows import MissingColumnsError
 from bridgelens.operators.skew import salted_join
 from bridgelens.settings import DEFAULTS, Settings
-from bridgelens.sources import pages
 
 _SENDER_COLUMNS = ("_from", "from_address", "from")
-_PAGES_PER_SLICE = 10_000
 
 
 def tracked_wallets(deposits: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -63,47 +58,3 @@ def histories(transactions: DataFrame, wallets: DataFrame, span: BlockRange) ->
         )
     )
     return salted_join(listed, wallets, ["wallet"], ["tx_hash"], "left_semi")
-
-
-def fetch_backlog(wallets: DataFrame, transaction_pages: DataFrame) -> DataFrame:
-    """Per wallet: whether its history is complete, or else which page to request next.
-
-    Pages count from 1 for as long as each has a good attempt, of which the latest is used. The
-    first such page that is not full ends the history.
-    """
-    page_no = F.col("page_no")
-    attempt = F.struct("page_id", pages.record_count().alias("records"), "page_size")
-    good = ~pages.has_failed() & (page_no >= 1)
-    latest = materialize(
-        pages.open_pages(transaction_pages, nothing_found=[pages.NO_TRANSACTIONS])
-        .groupBy("wallet", "page_no")
-        .agg(F.max(F.when(good, attempt)).alias("attempt"))
-        .select(
-            "wallet",
-            "page_no",
-            F.col("attempt").isNotNull().cast("int").alias("good"),
-            F.col("attempt.records").alias("records"),
-            (F.col("attempt.records") < F.col("attempt.page_size")).alias("is_last"),
-        )
-    )
-    walked = with_running(
-        latest,
-        ["wallet"],
-        ["page_no"],
-        slice_by=quotient(page_no, _PAGES_PER_SLICE),
-        sums={"good_pages": "good", "held": "records"},
-    )
-    reached = (F.col("good") == 1) & (F.col("good_pages") == page_no)
-    progress = walked.groupBy("wallet").agg(
-        F.count_if(reached).alias("pages_reached"),
-        F.max(F.when(reached, F.col("held"))).alias("held_so_far"),
-        F.min(F.when(reached & F.col("is_last"), F.col("held"))).alias("held_at_end"),
-    )
-    complete, pages_reached = F.col("held_at_end").isNotNull(), F.col("pages_reached")
-    states = [(pages_reached.isNull(), "not_started"), (complete, "complete")]
-    return wallets.join(progress, "wallet", "left").select(
-        "wallet",
-        first_label(states, "unfinished").alias("fetch_state"),
-        F.when(~complete, F.coalesce(pages_reached, F.lit(0)) + 1).cast("int").alias("next_page"),
-        F.coalesce("held_at_end", "held_so_far", F.lit(0)).alias("records_held"),
-    )

@@ -15,12 +15,13 @@ from bridgelens.graph.funding import funding_trails
 from bridgelens.models.users import by_sender
 from bridgelens.operators.lineage import materialize_counted
 from bridgelens.operators.ordering import with_running
-from bridgelens.operators.overlap import fingerprint
+from bridgelens.operators.overlap import band_buckets, band_length
 from bridgelens.operators.skew import hot_keys, salted_join
 
 BOT_THRESHOLD = 0.5
 _MIN_PAUSES = 8
-_MIN_CONTRACTS_FOR_TWINS = 5
+_MIN_CONTRACTS_TO_COMPARE = 8
+_BANDS = 12
 _QUICK_SECONDS = 5
 # The most that each kind of sign can contribute alone. Funding needs a second sign to flag.
 _WEIGHTS = {"timing_score": 0.9, "funding_score": 0.45, "call_score": 0.9}
@@ -68,22 +69,26 @@ def _funding(deposits: DataFrame, transactions: DataFrame) -> DataFrame:
 
 
 def _calls(transactions: DataFrame) -> DataFrame:
-    """Exactly the same contracts as other wallets, or the same few contracts over and over."""
-    habits = (
-        by_sender(transactions.where(is_call()))
-        .groupBy("user_address", "to_address")
-        .count()
+    """Nearly the same contracts as other wallets, or the same few contracts over and over.
+
+    Look-alikes are counted as the sharers of a wallet's MinHash buckets, so no pairs are formed.
+    """
+    calls = by_sender(transactions.where(is_call()))
+    usage = calls.groupBy("user_address", F.col("to_address").alias("member")).count()
+    usage, rows = materialize_counted(usage.hint("rebalance", "user_address"))
+    habits = usage.groupBy("user_address").agg(
+        F.count("*").alias("contracts"), F.avg("count").alias("repeats")
+    )
+    varied = habits.where(F.col("contracts") >= _MIN_CONTRACTS_TO_COMPARE).select("user_address")
+    buckets = band_buckets(usage.drop("count"), _BANDS, band_length(rows))
+    alike = (
+        _with_group_size(buckets.join(varied, "user_address"), "bucket", "sharers")
         .groupBy("user_address")
-        .agg(
-            F.count("*").alias("contracts"),
-            F.avg("count").alias("repeats"),
-            fingerprint("to_address").alias("kind"),
-        )
+        .agg((F.avg("sharers") - 1).alias("look_alikes"))
     )
-    twins = F.when(F.col("contracts") >= _MIN_CONTRACTS_FOR_TWINS, F.col("alike") - 1)
-    score = F.greatest(_ramp(twins, 0, 2), _ramp("repeats", 10, 100))
-    habits = _with_group_size(habits, "kind", "alike")
-    return habits.select("user_address", score.alias("call_score"))
+    score = F.greatest(_ramp("look_alikes", 0.1, 1.0), _ramp("repeats", 10, 100))
+    compared = habits.join(alike, "user_address", "left")
+    return compared.select("user_address", score.alias("call_score"))
 
 
 def score_wallets(deposits: DataFrame, transactions: DataFrame) -> DataFrame:

@@ -21,13 +21,19 @@ def churn_prediction(
     settings: Settings = DEFAULTS,
     cutoff: date = TRAINING_CUTOFF,
 ) -> DataFrame:
-    """Each bridger's chance of staying silent for three months, beside what it then did."""
+    """Each bridger's chance of staying silent for three months, beside what it then did.
+
+    Incentives can then go to the wallets that are about to leave.
+    """
     data = Dataset(spark, data_dir)
     return churn.predict_churn(data.deposits, data.transactions, cutoff, settings)
 
 
 def wallet_personas(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each regular wallet's behavioural persona; the personas' centres are stored as a report."""
+    """Each regular wallet's behavioural persona; the personas' centres are stored as a report.
+
+    Personas split users by what they do, where segments split them by what they hold.
+    """
     found = personas.find_personas(Dataset(spark, data_dir).transactions, settings)
     Workspace.scratch(spark).report("persona_centres", found.centres)
     return found.wallets
@@ -39,28 +45,40 @@ def infer_buckets(
     settings: Settings = DEFAULTS,
     cutoff: date = TRAINING_CUTOFF,
 ) -> DataFrame:
-    """A predicted activity bucket for every recent call, named or not."""
+    """A predicted activity bucket for every recent call, named or not.
+
+    Unnamed calls gain a bucket, and the named ones show how often the guess is right.
+    """
     return buckets.predict_buckets(Dataset(spark, data_dir).transactions, cutoff, settings)
 
 
 def recommend_contracts(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Ten contracts for each wallet that it has not used yet."""
+    """Ten contracts for each wallet that it has not used yet.
+
+    A fitting next application is a reason to stay.
+    """
     return recommendations.recommend(Dataset(spark, data_dir).transactions, cutoff)
 
 
 def retention_forecast(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each segment's retention projected two years out."""
+    """Each segment's retention projected two years out.
+
+    Planning needs a horizon beyond the months that have been observed.
+    """
     data = Dataset(spark, data_dir)
     matrix = retention_matrix(bridgers(data.deposits, settings), data.transactions, settings)
     return forecast.decay_curves(matrix, settings)
 
 
 def bot_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How automated or farmed each sender looks, by its timing, funding and calls."""
+    """How automated or farmed each sender looks, from 0 to 1, with the signs behind it.
+
+    Scripts are active month after month, and flatter any retention figure.
+    """
     data = Dataset(spark, data_dir)
     return bots.score_wallets(data.deposits, data.transactions)
 
@@ -68,7 +86,10 @@ def bot_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def organic_retention(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The retention matrix without the wallets that look automated or farmed."""
+    """The retention matrix without the wallets that look automated or farmed.
+
+    Its distance from the published matrix is the part of retention that is not people.
+    """
     data = Dataset(spark, data_dir)
     scores = bots.score_wallets(data.deposits, data.transactions)
     people = bots.without_bots(bridgers(data.deposits, settings), scores)

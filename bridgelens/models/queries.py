@@ -12,34 +12,52 @@ from bridgelens.sources.dataset import Dataset
 
 
 def stage_deposits(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Deposits inside the analysis window, under standard column names."""
+    """The window's deposits, with the column names that analysts use.
+
+    The place to start for SQL on deposits.
+    """
     return staging.staged_deposits(Dataset(spark, data_dir).deposits, settings)
 
 
 def stage_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All transactions, under standard column names."""
+    """All transactions, with the column names that analysts use.
+
+    It has no window, because activity before and after the window counts too.
+    """
     return staging.staged_transactions(Dataset(spark, data_dir).transactions)
 
 
 def categorize_functions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Every transaction with the activity bucket of its function signature."""
+    """Every transaction with the activity bucket of its function signature.
+
+    Buckets such as Swapping or NFT turn thousands of functions into a few kinds of use.
+    """
     return staging.categorized_transactions(Dataset(spark, data_dir).transactions, settings)
 
 
 def user_cohorts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each bridger's cohort month, deposit count and volume."""
+    """Each bridger's cohort month, deposit count and volume.
+
+    Wallets that arrived in the same month can be compared at the same age.
+    """
     return users.cohorts(Dataset(spark, data_dir).deposits, settings)
 
 
 def segment_users(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each bridger's segment, tier and rank by volume."""
+    """Each bridger's segment, tier and rank by volume.
+
+    Large and small depositors behave differently, so most reports are split by these.
+    """
     return users.ranked_segments(Dataset(spark, data_dir).deposits, settings)
 
 
 def volume_rank(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The league table of every cohort by bridged volume."""
+    """The league table of every cohort by bridged volume.
+
+    It names the wallets behind a cohort's total.
+    """
     return segment_users(spark, data_dir, settings).select(
         "cohort_month", "volume_rank_in_cohort", "user_address", "total_bridged_eth"
     )
@@ -48,18 +66,27 @@ def volume_rank(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 def monthly_activity(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each sender's activity per month."""
+    """Each sender's transactions, days, recipients, ETH and failures per month.
+
+    The wallet-month is the unit in which engagement is measured.
+    """
     return activity.monthly_activity(Dataset(spark, data_dir).transactions, settings)
 
 
 def activity_levels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The intensity label of every wallet-month."""
+    """The intensity label of every wallet-month.
+
+    It separates wallets that barely count as active from heavy users.
+    """
     monthly = monthly_activity(spark, data_dir, settings)
     return monthly.select("user_address", "activity_month", "transaction_count", "activity_level")
 
 
 def lifetime_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sender's activity over its whole history."""
+    """Each sender's activity over its whole history.
+
+    Churn and engagement are judged from these figures.
+    """
     return activity.lifetime_activity(Dataset(spark, data_dir).transactions)
 
 
@@ -69,7 +96,10 @@ def _lifecycles(data: Dataset, settings: Settings) -> DataFrame:
 
 
 def churn_flags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Whether each bridger had churned on the as-of date."""
+    """Whether each bridger had churned on the as-of date.
+
+    A list to win wallets back from, without building the whole user dimension.
+    """
     wallets = _lifecycles(Dataset(spark, data_dir), settings)
     return wallets.select("user_address", "last_active_month", "is_churned")
 
@@ -77,13 +107,19 @@ def churn_flags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 def engagement_status(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each bridger's place in the lifecycle."""
+    """Each bridger's place in the lifecycle.
+
+    It runs from wallets that only bridged to whales that stayed.
+    """
     wallets = _lifecycles(Dataset(spark, data_dir), settings)
     return wallets.select("user_address", "user_segment", "active_months", "engagement_status")
 
 
 def user_dimension(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Publish the master table of bridgers."""
+    """Publish the mart with everything that is known about each bridger, one row per wallet.
+
+    Other marts and dashboards join to it for cohort, segment and churn.
+    """
     data = Dataset(spark, data_dir)
     segments = users.ranked_segments(data.deposits, settings)
     mart = users.user_dimension(segments, activity.lifetime_activity(data.transactions), settings)
@@ -93,7 +129,10 @@ def user_dimension(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def cohort_retention(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Publish the retention matrix by cohort, segment and months since bridging."""
+    """Publish the retention mart: how much of each cohort and segment is active month by month.
+
+    It answers the central question of whether wallets stay after bridging.
+    """
     data = Dataset(spark, data_dir)
     bridgers = users.bridgers(data.deposits, settings)
     mart = retention.retention_matrix(bridgers, data.transactions, settings)
@@ -106,13 +145,19 @@ def _retention_counts(data: Dataset, settings: Settings) -> DataFrame:
 
 
 def cohort_sizes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Bridgers per cohort and segment."""
+    """Bridgers per cohort and segment.
+
+    The denominator of every retention rate.
+    """
     bridgers = users.bridgers(Dataset(spark, data_dir).deposits, settings)
     return bridgers.groupBy(*COHORT_AND_SEGMENT).agg(F.count("*").alias("cohort_size"))
 
 
 def month0_baseline(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Bridgers active in their cohort month, per cohort and segment that has any."""
+    """Bridgers active in their cohort month, per cohort and segment that has any.
+
+    Only these wallets can count as retained later.
+    """
     counts = _retention_counts(Dataset(spark, data_dir), settings)
     started = counts.where((F.col(OFFSET) == 0) & (F.col("month0_active_users") > 0))
     return started.select(*COHORT_AND_SEGMENT, "month0_active_users")
@@ -121,14 +166,20 @@ def month0_baseline(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def activation_counts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Bridgers other than the bridge itself that were active in their cohort month."""
+    """Bridgers other than the bridge itself that were active in their cohort month.
+
+    The numerator of the activation rate.
+    """
     counts = _retention_counts(Dataset(spark, data_dir), settings)
     activated = counts.where((F.col(OFFSET) == 0) & (F.col("activated_users") > 0))
     return activated.select(*COHORT_AND_SEGMENT, "activated_users")
 
 
 def returning_users(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Bridgers active both in their cohort month and at each offset."""
+    """Of the bridgers active in their cohort month, those active again at each offset.
+
+    The numerator of the retention rate.
+    """
     counts = _retention_counts(Dataset(spark, data_dir), settings)
     return counts.where(F.col("active_users") > 0).select(*CELL, "active_users")
 
@@ -136,7 +187,10 @@ def returning_users(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def cumulative_retention(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Bridgers active in their cohort month and in at least N more months, for every offset N."""
+    """Bridgers active in their cohort month and in at least N more months, for every offset N.
+
+    Unlike a streak, it forgives pauses.
+    """
     counts = _retention_counts(Dataset(spark, data_dir), settings)
     return counts.where(F.col("month0_active_users") > 0).select(*CELL, "cumulative_users")
 
@@ -144,27 +198,39 @@ def cumulative_retention(
 def relative_activity(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each bridger's active months, counted from its cohort month."""
+    """Each bridger's active months, counted from its cohort month.
+
+    The rows behind the matrix, for finding the wallets in one of its cells.
+    """
     data = Dataset(spark, data_dir)
     return retention.relative_activity(users.bridgers(data.deposits, settings), data.transactions)
 
 
 def activity_spans(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """How long and in how many months each activated bridger stayed active."""
+    """How long and in how many months each activated bridger stayed active.
+
+    Few months over a long span mark an occasional user.
+    """
     data = Dataset(spark, data_dir)
     bridgers = users.bridgers(data.deposits, settings)
     return retention.activity_spans(bridgers, data.transactions, settings)
 
 
 def enrich_activity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every transaction with its bucket and its sender's segment and tier, for drilling down."""
+    """Every transaction with its bucket and its sender's segment and tier.
+
+    The rows behind the bucket mart, for drilling down into one of its figures.
+    """
     data = Dataset(spark, data_dir)
     bridgers = users.bridgers(data.deposits, settings)
     return activity.enriched_transactions(data.transactions, bridgers, settings)
 
 
 def bucket_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Transactions and wallets per month, activity bucket, segment and tier."""
+    """How many transactions and wallets each bucket had, by month, segment and tier.
+
+    The bucket mart before shares are added.
+    """
     data = Dataset(spark, data_dir)
     bridgers = users.bridgers(data.deposits, settings)
     return activity.bucket_counts(data.transactions, bridgers, settings)
@@ -173,7 +239,10 @@ def bucket_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def activity_buckets(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Publish the mart of activity buckets, with each row's share of its month."""
+    """Publish the mart of what wallets do: each bucket's counts and its part of the month.
+
+    It shows which kinds of use carry the chain, and for which classes of wallet.
+    """
     data = Dataset(spark, data_dir)
     bridgers = users.bridgers(data.deposits, settings)
     mart = activity.activity_buckets(data.transactions, bridgers, settings)
@@ -181,7 +250,10 @@ def activity_buckets(
 
 
 def tag_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every deposit inside the window with its UTC hour and trading session."""
+    """Every deposit inside the window with its UTC hour and trading session.
+
+    The rows behind the session mart.
+    """
     deposits = users.by_sender(staging.in_window(Dataset(spark, data_dir).deposits, settings))
     return sessions.with_session(deposits).select(
         "tx_hash",
@@ -194,14 +266,20 @@ def tag_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 
 def session_stats(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each bridger's deposits and ETH per trading session."""
+    """Each bridger's deposits and ETH per trading session.
+
+    The session mart before shares and the dominant session are added.
+    """
     return sessions.session_stats(staging.in_window(Dataset(spark, data_dir).deposits, settings))
 
 
 def trading_sessions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Publish the mart of each bridger's trading sessions."""
+    """Publish the mart of the hours in which each bridger deposits.
+
+    Wallets are anonymous, and the time of day is a hint at where their owners live.
+    """
     mart = sessions.trading_sessions(Dataset(spark, data_dir).deposits, settings)
     return publish.publish_mart("trading_sessions", mart, scratch_path(spark, "marts"))
 
@@ -209,7 +287,10 @@ def trading_sessions(
 def materialize_marts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Publish all ten models and list what they hold."""
+    """Publish all ten models and list what they hold.
+
+    One call brings everything that analysts query up to date.
+    """
     data = Dataset(spark, data_dir)
     folder = scratch_path(spark, "marts")
     models = publish.publish_models(data.deposits, data.transactions, folder, settings)

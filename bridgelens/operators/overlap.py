@@ -20,9 +20,9 @@ _MIN_SHARED = 2
 _MISS_CHANCE = 0.001
 
 
-def fingerprint(member: str) -> Column:
+def _fingerprint() -> Column:
     """Aggregate: 128 bits that are equal for groups with the same distinct members."""
-    halves = (F.bit_xor(F.xxhash64(F.lit(seed), member)).alias(f"half_{seed}") for seed in (1, 2))
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "member")).alias(half) for half in ("high", "low"))
     return F.struct(*halves)
 
 
@@ -98,7 +98,7 @@ def _add_wide_members(overlaps: DataFrame, wide: DataFrame, count: int) -> DataF
         wide.groupBy("owner")
         .agg(
             F.count("*").alias("size"),
-            fingerprint("member").alias("kind"),
+            _fingerprint().alias("kind"),
             F.max(F.struct("breadth", "member"))["member"].alias("widest"),
         )
         .join(floors, "owner", "left")
@@ -165,7 +165,7 @@ def similar_sets(memberships: DataFrame, min_size: int, threshold: Fraction) ->
     """
     sets, set_count = materialize_counted(
         memberships.groupBy("owner")
-        .agg(F.count("*").alias("size"), fingerprint("member").alias("kind"))
+        .agg(F.count("*").alias("size"), _fingerprint().alias("kind"))
         .where(F.col("size") >= min_size)
     )
     kinds = sets.groupBy("kind", "size").agg(
@@ -200,21 +200,30 @@ def similar_sets(memberships: DataFrame, min_size: int, threshold: Fraction) ->
 
 def _band_candidates(of_kind: DataFrame, set_count: int, threshold: Fraction) -> DataFrame:
     """The pairs of sets of comparable size that agree in all the MinHashes of some band."""
-    # More sets mean more chance agreements, so bands get longer, and more of them are needed.
-    hashes = max(4, math.ceil(math.log10(set_count + 1)) + 1)
+    hashes = band_length(set_count)
     agreement = min(float(threshold) ** hashes, 1 - _MISS_CHANCE)
     bands = math.ceil(math.log(_MISS_CHANCE) / math.log(1 - agreement))
 
-    minima = (F.min(F.xxhash64("token", "band", F.lit(index))) for index in range(hashes))
-    buckets = materialize(
-        of_kind.withColumn("token", F.xxhash64("member"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("owner", "size", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-        .drop("band")
-    )
+    buckets = materialize(band_buckets(of_kind, bands, hashes))
     one, other = buckets.toDF("a", "size_a", "bucket"), buckets.toDF("b", "size_b", "bucket")
     smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
     comparable = smaller * threshold.denominator >= larger * threshold.numerator
     met = salted_join(one, other, ["bucket"], ["a"])
     return met.where((F.col("a") < F.col("b")) & comparable).drop("bucket").distinct()
+
+
+def band_length(set_count: int) -> int:
+    """The MinHashes per band. More sets mean more chance agreements, and so need longer bands."""
+    return max(4, math.ceil(math.log10(set_count + 1)) + 1)
+
+
+def band_buckets(memberships: DataFrame, bands: int, hashes: int) -> DataFrame:
+    """One `bucket` per set and band. Sets with similarity J share it with a chance of J^hashes."""
+    minima = (F.min(F.xxhash64("token", "band", F.lit(index))) for index in range(hashes))
+    return (
+        memberships.withColumn("token", F.xxhash64("member"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy(*memberships.drop("member").columns, "band")
+        .agg(F.xxhash64(*minima).alias("bucket"))
+        .drop("band")
+    )

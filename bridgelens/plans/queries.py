@@ -10,7 +10,10 @@ from bridgelens.sources.workspace import Workspace
 
 
 def full_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Carry the landed pages through every step, and return the published retention matrix."""
+    """Carry the landed pages through every step, and return the published retention matrix.
+
+    This is the scheduled job; `run-all` does the same in a workspace that it can resume.
+    """
     workspace = Workspace.scratch(spark)
     run.run_all(Dataset(spark, data_dir), workspace, settings)
     return publish.read_marts(spark, workspace.marts)["cohort_retention"]

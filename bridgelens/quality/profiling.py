@@ -1,4 +1,4 @@
-"""Looking into an extract: repeated keys, forms of numbers and gaps in counters."""
+"""Looking into an extract: repeated keys, forms of numbers, gaps in counters and late rows."""
 
 from collections.abc import Collection, Sequence
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bridgelens.functions import numbers
+from bridgelens.functions.dates import month_label, month_number
 from bridgelens.functions.labels import first_label
+from bridgelens.functions.measures import percent
 from bridgelens.functions.text import stripped
 from bridgelens.ingest.transactions import NUMBER_COLUMNS
 from bridgelens.operators.ordering import with_running
@@ -83,3 +85,20 @@ def counter_gaps(deposits: DataFrame, transactions: DataFrame) -> DataFrame:
         (nonce - 1).alias("last_missing"),
         (nonce - before - 1).alias("missing_count"),
     )
+
+
+def delays(rows: DataFrame, usual_days: int = 1) -> DataFrame:
+    """Per month of a warehouse table: the rows that took over `usual_days` to be loaded."""
+    delay = F.datediff("loaded_at", "block_time")
+    late = F.count_if(delay > usual_days)
+    return (
+        rows.groupBy(month_number("block_time").alias("block_month"))
+        .agg(
+            F.count("*").alias("row_count"),
+            late.alias("late_rows"),
+            percent(late, F.count("*")).alias("late_pct"),
+            F.max(delay).alias("longest_delay_days"),
+            F.max("loaded_at").alias("last_loaded_at"),
+        )
+        .withColumn("block_month", month_label(F.col("block_month")))
+    )

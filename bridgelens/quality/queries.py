@@ -33,28 +33,40 @@ def _by_table(results: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def validate_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the decoded deposits with the raw logs, and give one verdict."""
+    """Eight checks of the decoded deposits against their raw logs, with an overall verdict.
+
+    Run before a load, it shows whether decoding lost, doubled or garbled rows.
+    """
     data = Dataset(spark, data_dir)
     audit = suites.audit_logs(data.table("raw_logs"), materialize(_decoded(data)))
     return suites.run_suite("log_validation", audit, Workspace.scratch(spark))
 
 
 def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the clean transactions with the raw extract, and give one verdict."""
+    """Nine checks of the clean transactions against their raw rows, with an overall verdict.
+
+    Dropped repeats are expected; any other lost row is an error.
+    """
     data = Dataset(spark, data_dir)
     audit = suites.audit_transactions(data.table("raw_txs"), materialize(_normalized(data)))
     return suites.run_suite("transaction_validation", audit, Workspace.scratch(spark))
 
 
 def model_contracts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Publish the models and run every column test and invariant on them."""
+    """Publish the models and run every column test and invariant on them.
+
+    Dashboards rely on unique keys, filled columns and known labels; this says whether they hold.
+    """
     data, workspace = Dataset(spark, data_dir), Workspace.scratch(spark)
     models = publish.publish_models(data.deposits, data.transactions, workspace.marts, settings)
     return model_tests.run_model_tests(models, workspace, settings)
 
 
 def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The processed rows that the warehouse tables would refuse, once for each broken rule."""
+    """The processed rows that the warehouse tables would refuse, once for each broken rule.
+
+    It is a dry run of a load, and also stores the counts per table and rule.
+    """
     data, workspace = Dataset(spark, data_dir), Workspace.scratch(spark)
     found = [
         constraints.DEPOSITS.violations(materialize(_decoded(data).distinct())),
@@ -66,7 +78,10 @@ def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows of each raw extract were lost in processing."""
+    """How many rows of each raw extract were lost in processing.
+
+    One of the validation checks, on its own.
+    """
     data = Dataset(spark, data_dir)
     deposits = suites.lost_logs(data.table("raw_logs"), _decoded(data))
     transactions = suites.lost_transactions(data.table("raw_txs"), _normalized(data))
@@ -74,13 +89,19 @@ def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message hashes that several deposits of the warehouse claim."""
+    """The message hashes that several deposits of the warehouse claim.
+
+    Each bridge message should have been recorded exactly once.
+    """
     hashes = Dataset(spark, data_dir).deposits.select("message_hash").dropna()
     return checks.repeated_keys(hashes, ["message_hash"])
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls in the essential columns of both processed extracts."""
+    """Nulls in the essential columns of both processed extracts.
+
+    A row without a hash, sender or amount cannot be loaded or attributed.
+    """
     data, tests = Dataset(spark, data_dir), checks.null_tests(suites.ESSENTIAL_COLUMNS)
     deposits = checks.row_tests(_decoded(data), tests)
     transactions = checks.row_tests(_normalized(data), tests)
@@ -88,7 +109,10 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Negative amounts and unlikely block numbers in both processed extracts."""
+    """Negative amounts and unlikely block numbers in both processed extracts.
+
+    They usually mean that a field was misread or that the wrong chain was asked.
+    """
     data = Dataset(spark, data_dir)
     deposits = checks.row_tests(_decoded(data), suites.deposit_range_tests())
     transactions = checks.row_tests(_normalized(data), suites.transaction_range_tests())
@@ -98,7 +122,10 @@ def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_accepted_values(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Segment and engagement labels of bridgers that the dashboards do not know."""
+    """Segment and engagement labels of bridgers that are not on the known lists.
+
+    A dashboard's filters would silently hide such wallets.
+    """
     data = Dataset(spark, data_dir)
     lifetime = activity.lifetime_activity(data.transactions)
     wallets = users.with_lifecycle(users.bridgers(data.deposits, settings), lifetime, settings)
@@ -111,7 +138,10 @@ def check_accepted_values(
 
 
 def check_retention(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The invariants of the retention matrix."""
+    """The invariants of the retention matrix.
+
+    No cell may have more active wallets than its cohort, or a rate outside 0 to 100.
+    """
     data = Dataset(spark, data_dir)
     bridgers = users.bridgers(data.deposits, settings)
     matrix = retention.retention_matrix(bridgers, data.transactions, settings)
@@ -122,14 +152,20 @@ def check_retention(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def check_whale_threshold(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The invariant that every whale lies above the threshold."""
+    """The invariant that every whale lies above the threshold.
+
+    It guards the segmentation against changes to its rules.
+    """
     bridgers = users.bridgers(Dataset(spark, data_dir).deposits, settings)
     tests = {Check(name): test for name, test in model_tests.segment_invariants(settings).items()}
     return checks.row_tests(bridgers, tests).report()
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys that occur more than once in the raw extracts, harmless or conflicting."""
+    """Repeated keys of the raw extracts, with their numbers of copies and of versions.
+
+    Equal copies are harmless, but where they differ it matters which one is kept.
+    """
     data = Dataset(spark, data_dir)
     logs = profiling.repeats(data.table("raw_logs"), schemas.DEPOSIT_KEY)
     histories = profiling.repeats(data.table("raw_txs"), ["tx_hash"], ignore=["row_no", "wallet"])
@@ -137,11 +173,26 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forms that numbers take in the raw transactions; missing, blank and junk become 0."""
+    """How often each numeric raw field is hex, plain, fractional, scientific, absent or junk.
+
+    Absent and junk values are read as 0, so this is where a change of format would show.
+    """
     return profiling.number_forms(Dataset(spark, data_dir).table("raw_txs"))
 
 
 def nonce_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bridge messages and wallet transactions that the extraction missed."""
+    """The runs of numbers that are missing from the bridge's and from each sender's counter.
+
+    Counters never skip on chain, so every gap stands for rows that were not extracted.
+    """
     data = Dataset(spark, data_dir)
     return profiling.counter_gaps(data.deposits, data.transactions)
+
+
+def load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table and month: how many rows were loaded late, and how late at worst.
+
+    It tells how long a month's figures may still move.
+    """
+    data, names = Dataset(spark, data_dir), ("bridge_deposits", "wallet_txs")
+    return _by_table({name: profiling.delays(data.table(name)) for name in names})

@@ -14,19 +14,24 @@ from bridgelens.sources.files import locate
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return named
+    if not is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="bridgelens-"))
+    return context.getCheckpointDir()
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique path below the shared folder that `spark.checkpoint.dir` names.
 
     A local session without that setting gets a temporary folder. A cluster must name one,
     because a folder on one machine is lost with it and invisible to the others.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if shared is None and not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="bridgelens-"))
-    path = f"{context.getCheckpointDir()}/{label}-{uuid.uuid4().hex}"
+    application = spark.sparkContext.applicationId
+    path = f"{_shared_folder(spark).rstrip('/')}/{application}/{label}-{uuid.uuid4().hex}"
     if (made := _made_in_scope.get()) is not None:
         made.append(path)
     return path

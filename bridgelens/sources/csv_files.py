@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bridgelens.operators.rows import conform
 from bridgelens.schemas import Schema, ddl
@@ -19,6 +20,7 @@ _DIALECT = {
 }
 # Values may hold line breaks, so one task reads a whole file; this keeps the files small.
 _ROWS_PER_FILE = 500_000
+_LARGE_FILE_BYTES = 512 * 2**20
 
 SECONDS = "yyyy-MM-dd HH:mm:ss"
 MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -38,17 +40,18 @@ def read_csv(
     A line that does not fit, or a file with another header than the first, fails the read.
     """
     renames = renames or {}
-    first_line = spark.read.text(files.require(spark, path), lineSep="\n").first()
+    lines = spark.read.text(files.require(spark, path), lineSep="\n")
+    first_line = lines.first()
     if first_line is None:
         raise ValueError(f"no header line in {path}")
-    header = [name.strip('"') for name in first_line.value.strip("﻿\r").split(",")]
+    header = [name.strip('"\r\N{BYTE ORDER MARK}') for name in first_line.value.split(",")]
     declared = {name: schema.get(renames.get(name, name), "string") for name in header}
     rows = spark.read.options(**_DIALECT).csv(
         path,
         schema=ddl(declared),
         # Left to guess the line ending, the parser would also rewrite those inside values.
         lineSep="\r\n" if first_line.value.endswith("\r") else "\n",
-        multiLine=True,
+        multiLine=not _worth_splitting(lines),
         enforceSchema=False,
         mode="FAILFAST",
         # With a marker that no value equals, only an empty field without quotes is null.
@@ -57,6 +60,13 @@ def read_csv(
     return _known_columns(rows, schema, renames)
 
 
+def _worth_splitting(lines: DataFrame) -> bool:
+    """Whether a file is too large for one task, and no quoted value runs over a line's end."""
+    large = lines.where(F.col("_metadata.file_size") > _LARGE_FILE_BYTES)
+    unclosed = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    return not large.isEmpty() and unclosed.isEmpty()
+
+
 def read_rows(
     spark: SparkSession, path: str, schema: Schema, renames: Mapping[str, str] | None = None
 ) -> DataFrame:

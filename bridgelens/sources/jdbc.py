@@ -2,8 +2,9 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -53,7 +54,7 @@ class Database:
         """
         if spark.conf.get(f"{CONF_PREFIX}url", None) or not is_local(spark):
             return cls.configured(spark)
-        folder = scratch_path(spark, "database").removeprefix("file:")
+        folder = urlparse(scratch_path(spark, "database")).path
         spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}.log")
         return cls(f"jdbc:derby:{folder};create=true", decimal_digits=_DERBY_DECIMAL_DIGITS)
 
@@ -89,13 +90,13 @@ class Database:
             )
         return reader.load()
 
-    def _reader(self, spark: SparkSession):
+    def _reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format("jdbc").options(url=self.url, **self.properties)
 
     def _select(self, spark: SparkSession, query: str) -> tuple:
         return tuple(self._reader(spark).option("query", query).load().first())
 
-    def _writer(self, rows: DataFrame, table: str):
+    def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
         options = {"url": self.url, "dbtable": table, "batchsize": 10_000}
         # Where digits are scarce, whole digits are given up; Spark by itself gives up decimals.
         narrowed = [

@@ -10,16 +10,17 @@ import uuid
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bridgelens.functions.dates import month_of
+from bridgelens.operators.lineage import materialize_measured
 from bridgelens.operators.rows import last_per_key
 from bridgelens.schemas import Schema, ddl
 from bridgelens.sources import files
 
-MONTH = "table_month"
+_MONTH = "table_month"
 
 
 class Written(NamedTuple):
@@ -86,8 +87,9 @@ class Table:
             rows.write.parquet(target)
             return Written(rows.schema, [folder])
         # The writer sorts each task's rows by month anyway; by time too, filters can skip more.
-        dated = rows.withColumn(MONTH, self._month()).sortWithinPartitions(MONTH, self.month_column)
-        dated.write.partitionBy(MONTH).parquet(target)
+        dated = rows.withColumn(_MONTH, self._month())
+        dated = dated.sortWithinPartitions(_MONTH, self.month_column)
+        dated.write.partitionBy(_MONTH).parquet(target)
         months = files.subfolders(self.spark, target)
         return Written(rows.schema, [f"{folder}/{month}" for month in months])
 
@@ -119,29 +121,40 @@ class Table:
         months: Collection[str] | None = None,
         batch: str | None = None,
     ) -> None:
-        """Insert rows, in place of stored rows with the same key. `rows` is read several times.
-
-        Only the months that lose a row are rewritten; the files of the others stay as they are.
+        """Insert rows, in place of stored rows with the same key. `rows` is read twice.
 
         Args:
-            months: the months that hold the rows to be replaced, if the caller knows them.
+            months: the only months in which those stored rows can lie, if that is known.
+        """
+        if self.folders():
+            self.swap(self.matching(rows, key, months), rows, key, batch)
+        else:
+            self.publish(self.write(rows), batch=batch)
+
+    def swap(
+        self, old: DataFrame, new: DataFrame, key: Sequence[str], batch: str | None = None
+    ) -> None:
+        """Take out stored rows, given by key and month column, and add others in the same change.
+
+        Only the months that lose a row are rewritten; the files of the others stay as they are.
         """
-        if months is None:
-            months = self.months_of(self.matching(rows, key)) if self.folders() else ()
-        staying = self.read(months).join(rows.select(*key), list(key), "left_anti")
+        old = old.select(*dict.fromkeys([*key, self.month_column]))
+        old, found = materialize_measured(old, months=F.collect_set(self._month()))
+        months = set(found["months"])
+        staying = self.read(months).join(old, list(key), "left_anti")
         keep = [folder for folder in self.folders() if _month_of_folder(folder) not in months]
-        self.publish(self.write(rows.unionByName(staying)), keep, batch)
+        self.publish(self.write(new.unionByName(staying)), keep, batch)
 
     def folders(self) -> list[str]:
         """The folders of the current version, relative to the table. Others are history."""
         return (self._journal.latest() or {}).get("folders", [])
 
-    def _month(self):
+    def _month(self) -> Column:
         return month_of(F.col(self.month_column).cast("timestamp"))
 
 
 def _month_of_folder(folder: str) -> str:
-    return folder.rpartition(f"{MONTH}=")[2]
+    return folder.rpartition(f"{_MONTH}=")[2]
 
 
 class KeyedTable:

@@ -13,41 +13,62 @@ from bridgelens.streaming.whales import WhaleAlerts
 
 
 def checkpointed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first copy of every transaction in the landed wallet pages."""
+    """The first copy of every transaction in the landed wallet pages.
+
+    Only new pages are read on each run, and a restart neither loses nor repeats a row.
+    """
     return TransactionIngest(Dataset(spark, data_dir), Workspace.scratch(spark)).catch_up()
 
 
 def stream_decode_deposits(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The latest version of every deposit in the landed log pages."""
+    """The latest version of every deposit in the landed log pages.
+
+    Deposits become visible as their pages land, without waiting for the batch run.
+    """
     return DepositIngest(Dataset(spark, data_dir), Workspace.scratch(spark), settings).catch_up()
 
 
 def stream_activity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traffic and failures in sliding 24-hour windows."""
+    """Transactions, failures, ETH and peak gas price over 24 hours, every six hours.
+
+    A monitor for outages and surges that late rows still correct.
+    """
     return TrafficWindows(Dataset(spark, data_dir), Workspace.scratch(spark)).catch_up()
 
 
 def stream_lifetime_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each wallet's lifetime activity."""
+    """Each wallet's lifetime activity, updated as its transactions are loaded.
+
+    Profiles stay fresh without the history being read again.
+    """
     return LifetimeActivity(Dataset(spark, data_dir), Workspace.scratch(spark)).catch_up()
 
 
 def stream_whale_alerts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """An alert for each wallet that became a whale, and another if it became a mega whale."""
+    """An alert for each wallet that became a whale, and another if it became a mega whale.
+
+    Each is raised once, so it can be acted on.
+    """
     return WhaleAlerts(Dataset(spark, data_dir), Workspace.scratch(spark), settings).catch_up()
 
 
 def stream_activation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deposits whose recipient sent a transaction within a day."""
+    """The deposits whose recipient sent a transaction within a day, and that transaction.
+
+    The earliest signal of whether new arrivals do anything.
+    """
     return Activations(Dataset(spark, data_dir), Workspace.scratch(spark)).catch_up()
 
 
 def stream_cohort_retention(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The live retention counts."""
+    """The retention counts, kept current batch by batch.
+
+    They equal the mart's at any moment, even when a late deposit changes a wallet's cohort.
+    """
     return LiveRetention(Dataset(spark, data_dir), Workspace.scratch(spark), settings).catch_up()

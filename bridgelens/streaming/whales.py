@@ -22,12 +22,12 @@ _ALERT_DETAILS = ["tx_hash", "log_index", "block_time", "running_eth", "deposit_
 class WhaleAlerts(StreamJob):
     """Appends one alert per wallet and threshold, for the deposit whose arrival crossed it.
 
-    Balances are kept in a table and enter a batch as each wallet's first row. A stateful
-    function would instead pass all of a busy wallet's deposits through a single task.
+    The thresholds are those of a whale and of the highest tier. Balances are kept in a table and
+    enter a batch as each wallet's first row. A stateful function would instead pass all of a busy
+    wallet's deposits through a single task.
     """
 
     name = "whale_alerts"
-    thresholds = (10, 100)
 
     def changes(self) -> DataFrame:
         deposits = by_sender(in_window(self.source("bridge_deposits"), self.settings))
@@ -58,9 +58,11 @@ class WhaleAlerts(StreamJob):
             sums={"running_eth": "value_eth", "deposit_count": "deposits"},
             hot=hot,
         )
+        thresholds = sorted({self.settings.whale_eth, max(self.settings.tiers)[0]})
         above = (
-            running.withColumn("threshold_eth", F.explode(F.lit(list(self.thresholds))))
-            .where(F.col("tx_hash").isNotNull() & (F.col("running_eth") > F.col("threshold_eth")))
+            running.withColumn("threshold", F.explode(F.lit(thresholds)))
+            .where(F.col("tx_hash").isNotNull() & (F.col("running_eth") > F.col("threshold")))
+            .withColumn("threshold_eth", F.col("threshold").cast("int"))
             .select(*_ALERT_KEY, *_ALERT_DETAILS)
         )
         return first_per_key(above, _ALERT_KEY, ["deposit_count"])

@@ -42,7 +42,7 @@ def merge_transactions(transactions: DataFrame, workspace: Workspace) -> DataFra
 
 
 def merge_deposits(deposits: DataFrame, workspace: Workspace) -> DataFrame:
-    """Insert new logs and follow those that a chain reorganisation moved to a later block.
+    """Insert new logs, and replace stored ones that have reappeared in a higher block.
 
     Of a key's source rows the one in the highest block counts. If different rows tie for that,
     none can be trusted and they are quarantined. Returns each merged key with its action:
@@ -92,9 +92,9 @@ def _merge(
             *schema, action.alias(ACTION), F.col("stored.block_time").alias("stored_time")
         )
     )
-    outdated = decided.where(F.col(ACTION) == replaced).select("stored_time").toDF("block_time")
+    outdated = decided.where(F.col(ACTION) == replaced)
     changes = stamped(decided.where(F.col(ACTION) != left_alone), schema)
-    table.upsert(changes, key, months=table.months_of(outdated))
+    table.swap(outdated.withColumn("block_time", F.col("stored_time")), changes, key)
     return decided.select(*key, ACTION)
 
 

@@ -20,7 +20,10 @@ FIRST_INCREMENTAL_LOAD = date(2025, 12, 1)
 
 
 def table_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of the input tables the folder holds, and how many rows each has."""
+    """Which of the input tables the folder holds, and how many rows each has.
+
+    A first look at a folder before any job is run on it.
+    """
     data = Dataset(spark, data_dir)
     contents = dict.fromkeys(schemas.TABLES)
     for name in contents:
@@ -30,7 +33,10 @@ def table_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load both tables from the raw extracts, and return their control totals per month."""
+    """Load both tables from the raw extracts, and return their control totals per month.
+
+    The totals are read back from storage, so they show what actually arrived.
+    """
     data, workspace = Dataset(spark, data_dir), Workspace.scratch(spark)
     deposits = decode_logs(data.table("raw_logs")).accepted
     loads.full_refresh(deposits, normalize(data.table("raw_txs")).accepted, workspace)
@@ -40,14 +46,20 @@ def load_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer the delivered files to a copy of the transaction table, and return their outcomes."""
+    """Offer the delivered files to a copy of the transaction table, and return their outcomes.
+
+    A file goes in whole or not at all, so its supplier can correct it and send it again.
+    """
     data, workspace = Dataset(spark, data_dir), Workspace.scratch(spark)
     workspace.transactions.replace(data.transactions)
     return loads.append_files(exports.delivery_from_texts(data.table("tx_exports")), workspace)
 
 
 def upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the raw extract into a copy of the transaction table, and return that table."""
+    """Merge the raw extract into a copy of the transaction table, and return that table.
+
+    Refetched transactions correct the stored ones; `merge_action` says what happened to each row.
+    """
     data, workspace = Dataset(spark, data_dir), Workspace.scratch(spark)
     workspace.transactions.replace(data.transactions)
     actions = merges.merge_transactions(normalize(data.table("raw_txs")).accepted, workspace)
@@ -55,7 +67,10 @@ def upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the raw logs into a copy of the deposit table, and return that table."""
+    """Merge the raw logs into a copy of the deposit table, and return that table.
+
+    After a reorganisation a log reappears in a higher block, and that version is the true one.
+    """
     data, workspace = Dataset(spark, data_dir), Workspace.scratch(spark)
     workspace.deposits.replace(data.deposits)
     actions = merges.merge_deposits(decode_logs(data.table("raw_logs")).accepted, workspace)
@@ -65,14 +80,20 @@ def merge_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_monthly_activity(
     spark: SparkSession, data_dir: str, initial_before: date = FIRST_INCREMENTAL_LOAD
 ) -> DataFrame:
-    """Build the stored monthly activity table load by load, and return it."""
+    """Build the stored monthly activity table load by load, and return it.
+
+    A late row corrects its own month without the whole history being summarised again.
+    """
     table = Workspace.scratch(spark).monthly_activity
     refresh.refresh_monthly(Dataset(spark, data_dir).transactions, table, initial_before)
     return table.read()
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the transaction table as CSV files, and return what reading them back gives."""
+    """Write all transactions to CSV files, and return what reading those back gives.
+
+    The files are for tools that take no Parquet, and lose neither a digit nor a character.
+    """
     workspace = Workspace.scratch(spark)
     loads.export_transactions(Dataset(spark, data_dir).transactions, workspace)
     return read_csv(spark, workspace.exported_transactions, schemas.TRANSACTION)
@@ -81,7 +102,10 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def jdbc_roundtrip(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Load both tables into a database, and return the control totals of what it then holds."""
+    """Load both tables into a database, and return the control totals of what it then holds.
+
+    Totals equal to the source's show that nulls and amounts survived the trip.
+    """
     data, database = Dataset(spark, data_dir), database or Database.configured_or_embedded(spark)
     totals = []
     for name in ("bridge_deposits", "wallet_txs"):

@@ -167,7 +167,9 @@ class _Chain(Random):
 
     def log_page(self, deposits: list[dict]) -> dict:
         logs = (self.raw_log(deposits) for _ in range(self.randrange(1, 6)))
-        return self.page([build.log_record(raw, self.mostly(self.topics(), None)) for raw in logs])
+        records = [build.log_record(raw, self.mostly(self.topics(), None)) for raw in logs]
+        first = self.randrange(21_100_000, 24_000_000, 50_000)
+        return self.page(records, from_block=first, to_block=first + 199_999)
 
     def transaction_page(self, transactions: list[dict]) -> dict:
         rows = (self.raw_transaction(transactions) for _ in range(self.randrange(2, 6)))

@@ -3,9 +3,12 @@
 from decimal import Decimal
 from itertools import product
 
+import pytest
+from pyspark.sql import functions as F
+
 from bridgelens import schemas
 from bridgelens.plans import transform
-from bridgelens.sources import exports
+from bridgelens.sources import csv_files, exports
 from bridgelens.sources.csv_files import read_csv, write_csv
 from bridgelens.sources.milestones import read_milestones
 from bridgelens.warehouse.loads import export_transactions
@@ -22,6 +25,19 @@ def test_any_text_survives_a_round_trip(spark, tmp_path):
     assert tuples(read_csv(spark, str(tmp_path / "out"), schema)) == tuples(rows)
 
 
+@pytest.mark.parametrize("text", ['one "line"', "two\nlines"])
+def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, monkeypatch, text):
+    schema = {"serial": "int", "text": "string"}
+    rows = frame(spark, schema, enumerate([text, "", None] * 500))
+    write_csv(rows.coalesce(1), str(tmp_path / "out"))
+    monkeypatch.setattr(csv_files, "_LARGE_FILE_BYTES", 4096)
+    with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        read = read_csv(spark, str(tmp_path / "out"), schema)
+        assert tuples(read) == tuples(rows)
+        tasks = read.select(F.spark_partition_id()).distinct().count()
+    assert (tasks == 1) == ("\n" in text)
+
+
 def test_an_export_is_exact_and_replaces_the_one_before(spark, workspace):
     largest = Decimal("9" * 20 + "." + "9" * 18)
     row = transaction("a", "2025-03-01 01:02:03.000004", value_eth=largest, is_error=False)

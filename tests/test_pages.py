@@ -2,7 +2,8 @@
 
 import json
 
-from bridgelens.ingest.wallets import fetch_backlog
+from bridgelens.ingest.backlog import log_backlog, wallet_backlog
+from bridgelens.ingest.blocks import BlockRange
 from bridgelens.sources import pages
 from tests.builders import answer, frame, page
 from tests.support import tuples
@@ -56,7 +57,7 @@ def test_the_backlog_resumes_at_the_first_page_without_a_good_attempt(spark):
         for page_no, body in tried
     ]
     wallets = frame(spark, {"wallet": "string"}, [(wallet,) for wallet in attempts])
-    assert tuples(fetch_backlog(wallets, frame(spark, "tx_pages", landed))) == [
+    assert tuples(wallet_backlog(wallets, frame(spark, "tx_pages", landed))) == [
         ("done", "complete", None, 4),
         ("failed", "unfinished", 1, 0),
         ("gap", "unfinished", 2, 3),
@@ -64,3 +65,12 @@ def test_the_backlog_resumes_at_the_first_page_without_a_good_attempt(spark):
         ("silent", "complete", None, 0),
         ("waiting", "not_started", 1, 0),
     ]
+
+
+def test_only_completed_requests_cover_their_blocks(spark):
+    full, short = answer([{}] * 3), answer([{}])
+    requests = [(0, 19, short), (12, 15, short), (20, 29, answer([])), (30, 39, full)]
+    requests += [(40, 49, None), (45, 59, short), (55, 69, short), (200, 300, short)]
+    landed = [page(body, from_block=first, to_block=last) for first, last, body in requests]
+    missing = log_backlog(frame(spark, "log_pages", landed), BlockRange(10, 99))
+    assert tuples(missing) == [(30, 44, 15), (70, 99, 30)]
