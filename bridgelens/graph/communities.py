@@ -23,7 +23,7 @@ def find_communities(transactions: DataFrame, min_gain: float = 0.005) -> DataFr
     independent of each other. It stops when a turn of both gains less than `min_gain`.
 
     Returns one row per `address` and `node_kind`, with its number of `links` and the size of its
-    community. A community is named after its most used contract.
+    community. A community is named after the contract that is most typical of it.
     """
     graph = _UsageGraph(contract_usage(transactions))
     wallets, reached = graph.seeds(), 0.0
@@ -78,18 +78,18 @@ class _UsageGraph:
                 self.usage.groupBy(F.col(side).alias("address"))
                 .agg(F.lit(side).alias("node_kind"), F.count("*").alias("links"))
                 .withColumn(side, F.xxhash64("address"))
-                .join(communities.select(side, "community"), side)
+                .join(communities.select(side, "community", "surplus"), side)
                 .drop(side)
                 for side, communities in placed.items()
             )
         )
         is_contract = F.col("node_kind") == "contract"
         summaries = nodes.groupBy("community").agg(
-            F.max(F.struct(is_contract, "links", "address"))["address"].alias("community_id"),
+            F.max(F.struct(is_contract, "surplus", "address"))["address"].alias("community_id"),
             F.count_if(~is_contract).alias("community_wallets"),
             F.count_if(is_contract).alias("community_contracts"),
         )
-        return self._by_community(nodes, summaries, "address").drop("community")
+        return self._by_community(nodes, summaries, "address").drop("community", "surplus")
 
     def _by_community(self, nodes: DataFrame, summaries: DataFrame, node: str) -> DataFrame:
         large = hot_keys(nodes, ["community"], self.size)

@@ -1,8 +1,9 @@
-"""Running the SQL definitions and comparing results."""
+"""Comparing results, running the SQL definitions, and interrupting jobs."""
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -99,3 +100,21 @@ def stop_after(patch: pytest.MonkeyPatch, owner: object, name: str, calls: int)
         return original(*args, **kwargs)
 
     patch.setattr(owner, name, limited)
+
+
+@contextmanager
+def run_ahead(request: pytest.FixtureRequest, check: Callable, *names: str) -> Iterator[dict]:
+    """Start a check for every selected test that uses a fixture, and give the futures by case.
+
+    One such check is too small to fill the cores, so several run at a time.
+
+    Args:
+        names: the tests' parameters, whose values are a case and the arguments of `check`.
+    """
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    cases = [tuple(test.callspec.params[name] for name in names) for test in tests]
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {case: pool.submit(check, *case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -1,27 +1,21 @@
 """Every query with an exact result agrees with its plain SQL definition."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from bridgelens.catalog import QUERIES
 from bridgelens.definitions import has_definition
-from tests.support import assert_matches_definition
+from tests.support import assert_matches_definition, run_ahead
 
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, sample_dir, awkward_dir):
-    """The selected comparisons, run a few at a time: each is too small to fill the cores."""
     folders = {"sample": sample_dir, "awkward": awkward_dir}
 
     def compare(name: str, data: str) -> None:
         assert_matches_definition(QUERIES[name](spark, folders[data]), name, folders[data])
 
-    tests = (item for item in request.session.items if item.module is request.module)
-    cases = [(test.callspec.params["name"], test.callspec.params["data"]) for test in tests]
-    pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(compare, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with run_ahead(request, compare, "name", "data") as futures:
+        yield futures
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward"])

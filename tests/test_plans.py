@@ -38,7 +38,7 @@ def test_retention_reads_few_columns_and_shuffles_each_table_once(spark, sample_
 def test_decoding_neither_shuffles_nor_parses_twice(spark, sample_dir, plan_of):
     plan = plan_of(decode_logs(Dataset(spark, sample_dir).table("raw_logs")).accepted)
     assert "Exchange" not in steps(plan)
-    assert plan.count("regexp_extract_all") == 1
+    assert plan.count("from_json") == 1
 
 
 @pytest.mark.parametrize("name", ["ingest_log_pages", "ingest_tx_pages"])

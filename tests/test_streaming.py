@@ -1,18 +1,22 @@
 """Streams end with the result over the whole tables, whatever their batches and restarts."""
 
+from itertools import count
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from bridgelens.sources.dataset import Dataset
 from bridgelens.sources.tables import Table
+from bridgelens.sources.workspace import Workspace
 from bridgelens.streaming.activation import Activations
 from bridgelens.streaming.activity import LifetimeActivity, TrafficWindows
+from bridgelens.streaming.job import StreamJob
 from bridgelens.streaming.pages import DepositIngest, TransactionIngest
 from bridgelens.streaming.retention import LiveRetention
 from bridgelens.streaming.whales import WhaleAlerts
 from tests import awkward
 from tests.builders import answer, at, deposit, page, transaction, write_tables
-from tests.support import Stopped, assert_matches_definition, tuples
+from tests.support import Stopped, assert_matches_definition, run_ahead, tuples
 
 JOBS = {
     "checkpointed_ingest": TransactionIngest,
@@ -31,56 +35,70 @@ ARRIVAL = {
 }
 
 
-def deliveries(count: int) -> list[dict[str, list[dict]]]:
+def deliveries(number: int) -> list[dict[str, list[dict]]]:
     """The awkward tables in consecutive parts. Transactions come in no order of time at all."""
     tables = awkward.tables(seed=2)
-    parts = [{} for _ in range(count)]
+    parts = [{} for _ in range(number)]
     for name, order in ARRIVAL.items():
         rows = sorted(tables[name], key=lambda row: [row[column] for column in order])
         for index, part in enumerate(parts):
-            part[name] = rows[index * len(rows) // count : (index + 1) * len(rows) // count]
+            part[name] = rows[index * len(rows) // number : (index + 1) * len(rows) // number]
     return parts
 
 
-def stop_after_each_first_change(patch: pytest.MonkeyPatch) -> None:
-    """Kill the job once right after each of its tables has changed."""
-    publish, changed = Table.publish, set()
+class FragileWorkspace(Workspace):
+    """Kills the job once right after the first change to each of its tables."""
 
-    def publish_and_stop(table: Table, *args, **kwargs) -> None:
-        publish(table, *args, **kwargs)
-        if table.path not in changed:
-            changed.add(table.path)
-            raise Stopped
+    def __init__(self, spark, folder):
+        super().__init__(spark, folder)
+        self.changed = set()
 
-    patch.setattr(Table, "publish", publish_and_stop)
+    def table(self, name: str, month_column: str | None = None) -> Table:
+        table = super().table(name, month_column)
+        publish = table.publish
 
+        def publish_and_stop(*args, **kwargs) -> None:
+            publish(*args, **kwargs)
+            if name not in self.changed:
+                self.changed.add(name)
+                raise Stopped
 
-@pytest.mark.parametrize("name", JOBS)
-def test_batches_and_restarts_do_not_change_the_result(
-    spark, workspace, tmp_path, monkeypatch, name
-):
-    folder = tmp_path / "landing"
-    job = JOBS[name](Dataset(spark, folder), workspace, files_per_batch=1)
-    first, second, third = deliveries(3)
-
-    write_tables(folder, **first)
-    job.catch_up()
+        table.publish = publish_and_stop
+        return table
+
+
+def restarts_needed(job: StreamJob) -> int:
+    for restarts in count():
+        try:
+            job.catch_up()
+            return restarts
+        except StreamingQueryException as error:
+            assert "Stopped" in str(error)
+
+
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, tmp_path_factory):
+    root, (first, second, third) = tmp_path_factory.mktemp("streams"), deliveries(3)
 
-    write_tables(folder, **second)
-    stops = 0
-    with monkeypatch.context() as patch:
-        stop_after_each_first_change(patch)
-        while True:
-            try:
-                job.catch_up()
-                break
-            except StreamingQueryException as error:
-                assert "Stopped" in str(error)
-                stops += 1
-    assert stops
-
-    write_tables(folder, **third)
-    assert_matches_definition(job.catch_up(), name, folder)
+    def run_in_three_batches(name: str) -> None:
+        landing, out = root / name / "landing", root / name / "workspace"
+        data = Dataset(spark, write_tables(landing, **first))
+        job = JOBS[name](data, Workspace(spark, out), files_per_batch=1)
+        job.catch_up()
+
+        write_tables(landing, **second)
+        assert restarts_needed(JOBS[name](data, FragileWorkspace(spark, out), files_per_batch=1))
+
+        write_tables(landing, **third)
+        assert_matches_definition(job.catch_up(), name, landing)
+
+    with run_ahead(request, run_in_three_batches, "name") as futures:
+        yield futures
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_batches_and_restarts_do_not_change_the_result(interrupted_runs, name):
+    interrupted_runs[(name,)].result()
 
 
 def test_failed_pages_and_records_without_a_hash_go_to_side_tables(spark, workspace, tmp_path):
