@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bridgelens.functions.dates import days, hour_number
+from bridgelens.functions.dates import days
 from bridgelens.functions.measures import eth_or_zero, eth_total, quotient
 from bridgelens.models.staging import in_window, with_bucket
 from bridgelens.models.users import COHORT_AND_SEGMENT, bridgers, by_sender, join_sender
@@ -137,15 +137,15 @@ def attribution(deposits: DataFrame, transactions: DataFrame) -> DataFrame:
     timeline = union_all(
         [
             by_sender(deposits).select("user_address", "block_time", deposit),
-            by_sender(transactions).select("user_address", "block_time", "value_eth"),
+            by_sender(transactions).select("user_address", "block_time", "tx_hash", "value_eth"),
         ]
     )
     credited = with_running(
         timeline.withColumn("is_transaction", F.col("deposit").isNull()),
         ["user_address"],
         ["block_time", "is_transaction", "deposit"],
-        slice_by=hour_number("block_time"),
         previous={"last_deposit": "deposit"},
+        spread_by=["tx_hash"],
     ).withColumn("deposit", F.coalesce("deposit", "last_deposit"))
     time = F.when(F.col("is_transaction"), F.col("block_time"))
     return (

@@ -1,32 +1,24 @@
 """The sequence and rhythm of each wallet's transactions."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bridgelens.functions.measures import count_total, eth_or_zero, eth_total, percent, quotient
+from bridgelens.functions.measures import count_total, eth_or_zero, eth_total, percent
 from bridgelens.models import sessions
 from bridgelens.models.staging import with_bucket
 from bridgelens.models.users import by_sender
 from bridgelens.operators.ordering import with_running
 from bridgelens.operators.rows import last_per_key
-from bridgelens.operators.skew import hot_keys, is_hot
+from bridgelens.operators.skew import hot_keys, is_hot, salted_join
 from bridgelens.settings import DEFAULTS, Settings
 
 _CHAIN_ORDER = ["block_number", "nonce_order", "tx_hash"]
-# About an hour of the target chain: the unit in which a busy sender's history is divided.
-_BLOCKS_PER_SLICE = 2_000
-
 
-def _orderable(transactions: DataFrame) -> DataFrame:
-    """Transactions with the columns of chain order, in which an unknown nonce comes last."""
-    return by_sender(transactions).withColumn("nonce_order", F.coalesce("nonce_int", F.lit(2**31)))
 
-
-def _along_chain(rows: DataFrame, **running: Mapping[str, str]) -> DataFrame:
-    slices = quotient(F.col("block_number"), _BLOCKS_PER_SLICE)
-    return with_running(rows, ["user_address"], _CHAIN_ORDER, slices, **running)
+def _orderable(transactions: DataFrame, *columns: Column | str) -> DataFrame:
+    """Some columns with the sender and the chain order, in which an unknown nonce comes last."""
+    rows = by_sender(transactions).withColumn("nonce_order", F.coalesce("nonce_int", F.lit(2**31)))
+    return rows.select("user_address", *_CHAIN_ORDER, *columns)
 
 
 def earliest(transactions: DataFrame, count: int) -> DataFrame:
@@ -37,8 +29,11 @@ def earliest(transactions: DataFrame, count: int) -> DataFrame:
 
 def ledger(transactions: DataFrame) -> DataFrame:
     """Every transaction with its position, pause and running volume in its sender's history."""
-    walked = _along_chain(
-        _orderable(transactions).withColumns({"one": F.lit(1), "eth": eth_or_zero("value_eth")}),
+    counted = F.lit(1).alias("one"), eth_or_zero("value_eth").alias("eth")
+    walked = with_running(
+        _orderable(transactions, "block_time", *counted),
+        ["user_address"],
+        _CHAIN_ORDER,
         sums={"seq_no": "one", "running_eth": "eth"},
         previous={"time_before": "block_time"},
     )
@@ -55,9 +50,9 @@ def ledger(transactions: DataFrame) -> DataFrame:
 
 def bucket_steps(transactions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """How often each activity bucket follows each other, on paths from Start to End."""
-    rows = _orderable(with_bucket(transactions, settings))
-    rows = rows.select("user_address", *_CHAIN_ORDER, "activity_bucket")
-    onward = _along_chain(rows, previous={"before": "activity_bucket"}).select(
+    rows = _orderable(with_bucket(transactions, settings), "activity_bucket")
+    before = {"before": "activity_bucket"}
+    onward = with_running(rows, ["user_address"], _CHAIN_ORDER, previous=before).select(
         "user_address", F.coalesce("before", F.lit("Start")), "activity_bucket"
     )
     ending = last_per_key(rows, ["user_address"], _CHAIN_ORDER).select(
@@ -100,10 +95,9 @@ def visits(transactions: DataFrame, pause_minutes: int = 30) -> DataFrame:
         )
 
     celled = rows.where(busy).withColumn("cell", F.col("micros") - F.pmod("micros", F.lit(pause)))
-    cells = celled.groupBy("user_address", "cell").agg(
-        F.min("micros").alias("start"), F.max("micros").alias("end")
-    )
-    of_busy = celled.join(with_visit(cells, "start", "end"), ["user_address", "cell"])
+    cell = ["user_address", "cell"]
+    cells = celled.groupBy(*cell).agg(F.min("micros").alias("start"), F.max("micros").alias("end"))
+    of_busy = salted_join(celled, with_visit(cells, "start", "end"), cell, ["tx_hash"])
     of_others = with_visit(rows.where(~busy), "micros", "micros")
     return summarise(of_others).unionByName(summarise(of_busy)).drop("visit")
 

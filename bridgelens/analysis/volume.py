@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bridgelens.functions import labels
-from bridgelens.functions.dates import days, hour_number, month_label, month_number
+from bridgelens.functions.dates import days, month_label, month_number
 from bridgelens.functions.measures import count_total, eth_or_zero, eth_total, quotient
 from bridgelens.models.staging import in_window
 from bridgelens.models.users import by_sender, cohorts, join_sender
@@ -121,7 +121,6 @@ def tier_periods(deposits: DataFrame, settings: Settings = DEFAULTS) -> DataFram
         instants,
         ["user_address"],
         ["block_time"],
-        slice_by=hour_number("block_time"),
         sums={"total": "eth"},
         sums_before={"total_before": "eth"},
         hot=hot_keys(sent, ["user_address"]),

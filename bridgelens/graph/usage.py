@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bridgelens.functions.kinds import is_call
-from bridgelens.operators import overlap
+from bridgelens.operators import overlap, similarity
 from bridgelens.operators.lineage import materialize, materialize_counted
 from bridgelens.operators.ordering import with_position
 from bridgelens.operators.skew import hot_keys, salted_join
@@ -75,5 +75,5 @@ def look_alikes(
 ) -> DataFrame:
     """The pairs of wallets with enough contracts whose sets reach a Jaccard similarity."""
     usage = materialize(contract_usage(transactions)).toDF("owner", "member")
-    pairs = overlap.similar_sets(usage, min_contracts, threshold)
+    pairs = similarity.similar_sets(usage, min_contracts, threshold)
     return pairs.toDF("wallet_a", "wallet_b", "shared_contracts", "jaccard")

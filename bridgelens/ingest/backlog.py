@@ -6,15 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bridgelens.functions.labels import first_label
-from bridgelens.functions.measures import quotient
-from bridgelens.ingest.blocks import CHUNK_BLOCKS, BlockRange
+from bridgelens.ingest.blocks import BlockRange
 from bridgelens.operators.lineage import materialize
 from bridgelens.operators.ordering import with_running
 from bridgelens.operators.rows import literal_rows
 from bridgelens.sources import pages
 
-_PAGES_PER_SLICE = 10_000
-
 
 def _progress(opened: DataFrame, request: Sequence[str]) -> DataFrame:
     """Per request: its `pages_reached`, their `records_held`, and whether it is `complete`.
@@ -36,13 +33,8 @@ def _progress(opened: DataFrame, request: Sequence[str]) -> DataFrame:
             (F.col("attempt.records") < F.col("attempt.page_size")).alias("is_last"),
         )
     )
-    walked = with_running(
-        latest,
-        request,
-        ["page_no"],
-        slice_by=quotient(page_no, _PAGES_PER_SLICE),
-        sums={"good_pages": "good", "held": "records"},
-    )
+    so_far = {"good_pages": "good", "held": "records"}
+    walked = with_running(latest, request, ["page_no"], sums=so_far)
     reached = (F.col("good") == 1) & (F.col("good_pages") == page_no)
     held_so_far = F.max(F.when(reached, F.col("held")))
     held_at_end = F.min(F.when(reached & F.col("is_last"), F.col("held")))
@@ -91,7 +83,6 @@ def log_backlog(log_pages: DataFrame, span: BlockRange) -> DataFrame:
         changes,
         ["chain"],
         ["block"],
-        slice_by=quotient(F.col("block"), CHUNK_BLOCKS),
         sums_before={"net_change": "change"},
         previous={"from_block": "block"},
     )

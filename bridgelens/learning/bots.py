@@ -9,13 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bridgelens.functions.bits import bit
-from bridgelens.functions.dates import hour_number
 from bridgelens.functions.kinds import is_call
 from bridgelens.graph.funding import funding_trails
 from bridgelens.models.users import by_sender
 from bridgelens.operators.lineage import materialize_counted
 from bridgelens.operators.ordering import with_running
-from bridgelens.operators.overlap import band_buckets, band_length
+from bridgelens.operators.similarity import band_buckets, band_length
 from bridgelens.operators.skew import hot_keys, salted_join
 
 BOT_THRESHOLD = 0.5
@@ -42,11 +41,11 @@ def _with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
 def _timing(transactions: DataFrame) -> DataFrame:
     """Clockwork pauses, pauses too short for a person, and activity around the clock."""
     paced = with_running(
-        by_sender(transactions).select("user_address", "block_time"),
+        by_sender(transactions).select("user_address", "block_time", "tx_hash"),
         ["user_address"],
         ["block_time"],
-        slice_by=hour_number("block_time"),
         previous={"time_before": "block_time"},
+        spread_by=["tx_hash"],
     )
     pause = F.unix_seconds("block_time") - F.unix_seconds("time_before")
     enough = F.count(pause) >= _MIN_PAUSES

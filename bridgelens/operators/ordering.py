@@ -1,7 +1,8 @@
 """Running values and positions within groups that are too large for one task.
 
-A plain window sorts each group in a single task. These operators cut a group into consecutive
-slices, work on the slices in parallel and pass on only one summary row per slice.
+A plain window sorts each group in a single task. These operators range-partition a group into
+consecutive runs of about equal size, work on the runs in parallel and pass on only one summary
+row per run. The runs adapt to the data, so it does not matter where a group's rows crowd.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,89 +10,91 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bridgelens.operators.lineage import materialize
+from bridgelens.functions.measures import quotient
+from bridgelens.operators.lineage import materialize, materialize_counted
+from bridgelens.operators.rows import union_all
 from bridgelens.operators.skew import HotKeys, hot_keys, is_hot
+from bridgelens.session import shuffle_partitions
+
+_RUNS_PER_PARTITION = 16
+
+
+def _numbered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort the rows and add a rising `_serial`, which is consecutive within each partition.
+
+    Range bounds come from a sample and could differ between two readers, so store the result.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ranged.withColumn("_serial", F.monotonically_increasing_id())
 
 
 def with_running(
     rows: DataFrame,
     key: Sequence[str],
-    order: Sequence[str],
-    slice_by: Column,
+    order: Sequence[Column | str],
     *,
     sums: Mapping[str, str] | None = None,
     sums_before: Mapping[str, str] | None = None,
     previous: Mapping[str, str] | None = None,
-    descending: bool = False,
+    spread_by: Sequence[str] = (),
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Add running values along each key's rows.
+    """Add running values along each key's rows. Pass only the columns that are needed.
 
-    The rows of a hot key are windowed per slice. Each slice is preceded by an opening row that
-    carries the balance of all earlier slices, so one shuffle and one window serve all keys alike,
-    and decimal sums keep their full scale.
+    An ordinary key is one window. A hot key gets one window per run, which starts with an opening
+    row that carries the balance of all earlier runs. Unlike adding that balance afterwards, this
+    needs no join and keeps the full scale of decimal sums.
 
     Args:
-        order: the columns that order a key's rows.
-        slice_by: a coarse, non-null version of the order, such as the hour of its first column.
+        order: what orders a key's rows.
         sums: new column -> column to sum over this and all earlier rows.
         sums_before: the same over the earlier rows only; null if they hold no value.
         previous: new column -> column whose last non-null value in the earlier rows it takes.
-        descending: walk the order backwards.
+        spread_by: columns, not returned, by which a hot key's rows that tie may be divided.
         hot: the result of `hot_keys`, if it is known or cheaper to get from another frame.
     """
     sums, sums_before, previous = sums or {}, sums_before or {}, previous or {}
     hot = hot_keys(rows, key) if hot is None else hot
-    direction = F.desc if descending else F.asc
 
     # Each new column starts as a copy of its source, and an opening row holds its balance.
     sources = {name: F.col(source) for name, source in {**sums, **sums_before, **previous}.items()}
-    sliced = rows.withColumns(
-        {**sources, "_slice": F.when(is_hot(key, hot), slice_by), "_opening": F.lit(False)}
-    )
-    openings = _opening_rows(
-        sliced.where(is_hot(key, hot)), key, order, [*sums, *sums_before], [*previous], descending
-    )
-    opening_first = [F.desc("_opening"), *map(direction, order)]
-    in_slice = Window.partitionBy(*key, "_slice").orderBy(*opening_first)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = in_slice.rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumns({**sources, "_run": F.lit(0), "_opening": F.lit(False)})
+    parts = [rows.where(~is_hot(key, hot)).drop(*spread_by)]
+    if hot:
+        numbered = _numbered(rows.where(is_hot(key, hot)), [*key, *order, *spread_by])
+        numbered, count = materialize_counted(numbered.drop(*spread_by))
+        length = count // (_RUNS_PER_PARTITION * shuffle_partitions(rows.sparkSession)) + 1
+        runs = numbered.withColumn("_run", quotient(F.col("_serial"), length))
+        parts += [runs, _opening_rows(runs, key, [*sums, *sums_before], [*previous])]
+
+    in_run = Window.partitionBy(*key, "_run").orderBy(F.desc("_opening"), *order)
+    so_far = in_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = in_run.rowsBetween(Window.unboundedPreceding, -1)
     running = {
         **{name: F.sum(name).over(so_far) for name in sums},
         **{name: F.sum(name).over(earlier) for name in sums_before},
         **{name: F.last(name, True).over(earlier) for name in previous},
     }
-    return (
-        sliced.unionByName(openings, allowMissingColumns=True)
-        .withColumns(running)
-        .where(~F.col("_opening"))
-        .drop("_slice", "_opening")
-    )
+    walked = union_all(parts).withColumns(running).where(~F.col("_opening"))
+    return walked.drop("_run", "_serial", "_opening")
 
 
 def _opening_rows(
-    sliced: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    summed: Sequence[str],
-    carried: Sequence[str],
-    descending: bool,
+    runs: DataFrame, key: Sequence[str], summed: Sequence[str], carried: Sequence[str]
 ) -> DataFrame:
-    """One row per slice with the sums and last values of all slices before it."""
-    last_by, direction = (F.min_by, F.desc) if descending else (F.max_by, F.asc)
-    place = F.struct(*order)
-    closing = sliced.groupBy(*key, "_slice").agg(
+    """One row per key and run, with the sums and last values of the key's earlier runs."""
+
+    def last_value(name: str) -> Column:
+        return F.max_by(name, F.when(F.col(name).isNotNull(), F.col("_serial")))
+
+    closing = runs.groupBy(*key, "_run").agg(
         *(F.sum(name).alias(name) for name in summed),
-        *(last_by(name, F.when(F.col(name).isNotNull(), place)).alias(name) for name in carried),
-    )
-    earlier = (
-        Window.partitionBy(*key)
-        .orderBy(direction("_slice"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+        *(last_value(name).alias(name) for name in carried),
     )
+    earlier = Window.partitionBy(*key).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
     return closing.select(
         *key,
-        "_slice",
+        "_run",
         F.lit(True).alias("_opening"),
         *(F.sum(name).over(earlier).alias(name) for name in summed),
         *(F.last(name, True).over(earlier).alias(name) for name in carried),
@@ -103,23 +106,15 @@ def with_position(
 ) -> DataFrame:
     """Add `position`, each row's place in its group counted from 1, and `group_size`.
 
-    The rows are range-partitioned on the whole sort key, which balances the tasks however large
-    a group or a run of equal values is, provided that the order ends in a unique column. Range
-    bounds come from a sample, so the sorted rows are written down once before they are counted.
-
     Args:
         group: non-null columns with a bounded number of values, such as months and labels.
+        order: it should end in a unique column, so that equal values can be divided too.
     """
-    ranged = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-    frozen = materialize(
-        ranged.withColumns(
-            {"_run": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
-    )
-    # A new run starts only with a new partition or group, which bounds the broadcast.
-    runs = F.broadcast(run_offsets(frozen, group, "_run", "_serial"))
+    runs = materialize(_numbered(rows, [*group, *order]).withColumn("_run", F.spark_partition_id()))
+    # There is one offset per partition and one more per group, which bounds the broadcast.
+    offsets = F.broadcast(run_offsets(runs, group, "_run", "_serial"))
     return (
-        frozen.join(runs, [*group, "_run"])
+        runs.join(offsets, [*group, "_run"])
         .withColumn("position", F.col("_serial") + F.col("offset"))
         .select(*rows.columns, "position", "group_size")
     )

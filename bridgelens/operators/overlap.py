@@ -1,26 +1,22 @@
-"""Comparing sets by their members without forming all pairs.
+"""Counting exactly the members that sets share, without forming all pairs of sets.
 
 Every function takes `memberships`: distinct, stored rows of (`owner`, `member`). The sets may be
 the users of each contract just as well as the contracts of each wallet.
 """
 
-import math
-from fractions import Fraction
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bridgelens.operators.lineage import materialize, materialize_counted, materialize_measured
 from bridgelens.operators.ordering import top_per_group
-from bridgelens.operators.skew import hot_keys, salted_join
+from bridgelens.operators.skew import hot_keys, pairing_join, salted_join
 
 # A member of at most this many sets is narrow: pairing its sets multiplies no row by more.
 NARROW_LIMIT = 256
 _MIN_SHARED = 2
-_MISS_CHANCE = 0.001
 
 
-def _fingerprint() -> Column:
+def fingerprint() -> Column:
     """Aggregate: 128 bits that are equal for groups with the same distinct members."""
     halves = (F.bit_xor(F.xxhash64(F.lit(half), "member")).alias(half) for half in ("high", "low"))
     return F.struct(*halves)
@@ -98,7 +94,7 @@ def _add_wide_members(overlaps: DataFrame, wide: DataFrame, count: int) -> DataF
         wide.groupBy("owner")
         .agg(
             F.count("*").alias("size"),
-            _fingerprint().alias("kind"),
+            fingerprint().alias("kind"),
             F.max(F.struct("breadth", "member"))["member"].alias("widest"),
         )
         .join(floors, "owner", "left")
@@ -132,6 +128,7 @@ def _through_wide_members_alone(wide: DataFrame, profiles: DataFrame, count: int
     """
     kinds = profiles.select("kind", "owner", "widest")
     firsts = top_per_group(kinds, ["kind"], ["owner"], count + 1, "place")
+    # No set is hot here: each has at most one of the many rows of every wide member.
     of_kind = materialize(wide.join(firsts.where(F.col("place") == 1), "owner"))
     undecided = profiles.where(F.col("size") >= F.col("floor")).select("kind", "owner")
 
@@ -140,7 +137,7 @@ def _through_wide_members_alone(wide: DataFrame, profiles: DataFrame, count: int
     has_widest = offering.toDF("kind_b", "widest").withColumn("extra", F.lit(1))
     broad = hot_keys(of_kind, ["member"])
     partners = (
-        salted_join(asking, offering, ["member"], ["kind"], hot=broad)
+        pairing_join(asking, offering, ["member"], ["kind"], broad)
         .where(F.col("member") != F.col("widest"))
         .groupBy("kind", "widest", "kind_b")
         .count()
@@ -152,78 +149,3 @@ def _through_wide_members_alone(wide: DataFrame, profiles: DataFrame, count: int
     )
     offered = salted_join(undecided, _best(partners, "kind", count + 1), ["kind"], ["owner"])
     return offered.where(F.col("owner") != F.col("b")).select("owner", "b", "shared")
-
-
-def similar_sets(memberships: DataFrame, min_size: int, threshold: Fraction) -> DataFrame:
-    """The pairs `a` < `b` of sets whose Jaccard similarity reaches a threshold.
-
-    Equal sets are folded into one before anything is compared. The distinct ones meet through
-    MinHash bands, which miss a pair at the threshold once in a thousand times and closer pairs
-    far less often. Every pair that is returned has been counted exactly.
-
-    Returns `a`, `b`, `shared` and `jaccard`.
-    """
-    sets, set_count = materialize_counted(
-        memberships.groupBy("owner")
-        .agg(F.count("*").alias("size"), _fingerprint().alias("kind"))
-        .where(F.col("size") >= min_size)
-    )
-    kinds = sets.groupBy("kind", "size").agg(
-        F.min("owner").alias("owner"), F.count("*").alias("owners")
-    )
-    # Keeping a set's members together lets its MinHashes be finished before they are shuffled.
-    of_kind = materialize(
-        salted_join(memberships, kinds, ["owner"], ["member"])
-        .select(F.col("kind").alias("owner"), "size", "member")
-        .hint("rebalance", "owner")
-    )
-
-    candidates, pair_count = materialize_counted(_band_candidates(of_kind, set_count, threshold))
-    shared, either = F.col("shared"), F.col("size_a") + F.col("size_b") - F.col("shared")
-    near = (
-        count_shared(candidates, of_kind, pair_count)
-        .where(shared * threshold.denominator >= either * threshold.numerator)
-        .select("a", "b", shared, shared / either)
-    )
-    equal = kinds.where(F.col("owners") > 1).select("kind", "kind", "size", F.lit(1.0))
-    kind_pairs = near.union(equal).toDF("kind_a", "kind_b", "shared", "jaccard")
-
-    # The pairs of a large family of equal sets are the result itself; salting spreads them out.
-    owners, large = sets.select("owner", "kind"), hot_keys(sets, ["kind"])
-    pairs = salted_join(owners.toDF("a", "kind_a"), kind_pairs, ["kind_a"], ["a"], hot=large)
-    pairs = salted_join(pairs, owners.toDF("b", "kind_b"), ["kind_b"], ["a"], hot=large)
-    once = (F.col("kind_a") != F.col("kind_b")) | (F.col("a") < F.col("b"))
-    return pairs.where(once).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "shared", "jaccard"
-    )
-
-
-def _band_candidates(of_kind: DataFrame, set_count: int, threshold: Fraction) -> DataFrame:
-    """The pairs of sets of comparable size that agree in all the MinHashes of some band."""
-    hashes = band_length(set_count)
-    agreement = min(float(threshold) ** hashes, 1 - _MISS_CHANCE)
-    bands = math.ceil(math.log(_MISS_CHANCE) / math.log(1 - agreement))
-
-    buckets = materialize(band_buckets(of_kind, bands, hashes))
-    one, other = buckets.toDF("a", "size_a", "bucket"), buckets.toDF("b", "size_b", "bucket")
-    smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
-    comparable = smaller * threshold.denominator >= larger * threshold.numerator
-    met = salted_join(one, other, ["bucket"], ["a"])
-    return met.where((F.col("a") < F.col("b")) & comparable).drop("bucket").distinct()
-
-
-def band_length(set_count: int) -> int:
-    """The MinHashes per band. More sets mean more chance agreements, and so need longer bands."""
-    return max(4, math.ceil(math.log10(set_count + 1)) + 1)
-
-
-def band_buckets(memberships: DataFrame, bands: int, hashes: int) -> DataFrame:
-    """One `bucket` per set and band. Sets with similarity J share it with a chance of J^hashes."""
-    minima = (F.min(F.xxhash64("token", "band", F.lit(index))) for index in range(hashes))
-    return (
-        memberships.withColumn("token", F.xxhash64("member"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy(*memberships.drop("member").columns, "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-        .drop("band")
-    )

@@ -87,6 +87,20 @@ def salted_join(
     return salted.join(with_every_salt(other, key, hot), [*key, "salt"], how).drop("salt")
 
 
+def pairing_join(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], spread_by: Sequence[str], hot: HotKeys
+) -> DataFrame:
+    """An inner `salted_join` for keys that repeat on both sides, so that output dwarfs input.
+
+    Judging by the input, Spark would merge the parts again or broadcast the replicated rows.
+    """
+    if not hot:
+        return rows.join(other, list(key))
+    salted_key, partitions = [*key, "salt"], shuffle_partitions(rows.sparkSession)
+    salted = with_salt(rows, key, spread_by, hot).repartition(partitions, *salted_key)
+    return salted.join(with_every_salt(other, key, hot).hint("merge"), salted_key).drop("salt")
+
+
 def with_salt(
     rows: DataFrame, key: Sequence[str], spread_by: Sequence[str], hot: HotKeys
 ) -> DataFrame:

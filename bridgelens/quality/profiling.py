@@ -22,7 +22,6 @@ _FORMS = {
     "fraction": numbers.FRACTION,
     "scientific": numbers.NUMBER,
 }
-_SLICE_BITS = 14
 
 
 def repeats(rows: DataFrame, key: Sequence[str], ignore: Collection[str] = ()) -> DataFrame:
@@ -75,7 +74,6 @@ def counter_gaps(deposits: DataFrame, transactions: DataFrame) -> DataFrame:
         counters.distinct(),
         sequence,
         ["nonce"],
-        slice_by=F.shiftright(nonce, _SLICE_BITS),
         previous={"before": "nonce"},
         hot=hot_keys(counters, sequence),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bridgelens.functions.dates import days, hour_number
+from bridgelens.functions.dates import days
 from bridgelens.operators.lineage import materialize
 from bridgelens.operators.ordering import with_running
 from bridgelens.operators.skew import salted_join
@@ -63,10 +63,8 @@ def _first_matches(events: DataFrame) -> DataFrame:
     walked = with_running(
         events.withColumn("sent", F.when(is_transaction, F.struct("tx_hash", "block_time"))),
         ["wallet"],
-        ["block_time", "is_transaction", "tx_hash"],
-        slice_by=hour_number("block_time"),
+        [F.desc("block_time"), F.desc("is_transaction"), F.desc("tx_hash")],
         previous={"next_sent": "sent"},
-        descending=True,
     )
     in_time = F.col("next_sent.block_time") <= F.col("block_time") + days(1)
     return walked.where(~is_transaction & in_time).select(

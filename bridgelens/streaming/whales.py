@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bridgelens.functions.dates import hour_number
 from bridgelens.models.staging import in_window
 from bridgelens.models.users import by_sender
 from bridgelens.operators.ordering import with_running
@@ -54,7 +53,6 @@ class WhaleAlerts(StreamJob):
             entries,
             ["user_address"],
             _ARRIVAL,
-            slice_by=F.struct("loaded_at", hour_number("block_time").alias("hour")),
             sums={"running_eth": "value_eth", "deposit_count": "deposits"},
             hot=hot,
         )

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from bridgelens.graph import communities, queries
-from bridgelens.operators import graphs, overlap
+from bridgelens.operators import graphs, overlap, similarity
 from tests.builders import call, frame
 from tests.support import assert_matches_definition, records, stop_after, tuples
 
@@ -115,7 +115,7 @@ def test_similar_sets_include_equal_ones_and_those_on_the_threshold(spark):
         for a, b in combinations((owner for owner in sets if len(sets[owner]) >= 8), 2)
         if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
     ]
-    assert tuples(overlap.similar_sets(memberships(spark, sets), 8, Fraction(4, 5))) == expected
+    assert tuples(similarity.similar_sets(memberships(spark, sets), 8, Fraction(4, 5))) == expected
 
 
 def test_similar_wallets_are_found_in_realistic_data(spark, sample_dir):

@@ -49,9 +49,8 @@ def test_a_join_that_keeps_the_other_side_cannot_be_salted(skewed):
 def test_no_task_gets_a_hot_key_whole(spark, skewed):
     sizes = skewed.groupBy("key").count()
     joined = salted_join(skewed, sizes, ["key"], ["step"], "left")
-    slices = F.floor(skewed.step / 50)
-    summed = with_running(skewed, ["key"], ["step"], slices, sums={"sum": "amount"})
     with session_conf(spark, SHUFFLE_AS_PLANNED):
+        summed = with_running(skewed, ["key"], ["step"], sums={"sum": "amount"})
         assert largest_partition(skewed.join(sizes, "key", "left").dropna(how="all")) >= 1000
         assert largest_partition(joined.dropna(how="all")) < 500
         assert largest_partition(summed.dropna(how="all")) < 500
@@ -59,19 +58,19 @@ def test_no_task_gets_a_hot_key_whole(spark, skewed):
 
 @pytest.mark.parametrize("descending", [False, True])
 @pytest.mark.parametrize("sliced", [False, True])
-def test_running_values_equal_those_of_one_window_per_key(skewed, descending, sliced):
-    walked = with_running(
-        skewed,
-        ["key"],
-        ["step"],
-        slice_by=F.floor(skewed.step / 3),
-        sums={"total": "amount"},
-        sums_before={"before": "amount"},
-        previous={"last_step": "step", "last_amount": "amount"},
-        descending=descending,
-        hot=hot_keys(skewed, ["key"]) if sliced else {},
-    )
-    whole = Window.partitionBy("key").orderBy(F.desc("step") if descending else "step")
+def test_running_values_equal_those_of_one_window_per_key(spark, skewed, descending, sliced):
+    order = F.desc("step") if descending else F.asc("step")
+    with session_conf(spark, SHUFFLE_AS_PLANNED):
+        walked = with_running(
+            skewed,
+            ["key"],
+            [order],
+            sums={"total": "amount"},
+            sums_before={"before": "amount"},
+            previous={"last_step": "step", "last_amount": "amount"},
+            hot=hot_keys(skewed, ["key"]) if sliced else {},
+        )
+    whole = Window.partitionBy("key").orderBy(order)
     earlier = whole.rowsBetween(Window.unboundedPreceding, -1)
     plain = skewed.withColumns(
         {
