@@ -72,11 +72,6 @@ def _signatures(transactions: DataFrame, settings: Settings) -> DataFrame:
     return with_bucket(transactions.groupBy("function_name").count(), settings)
 
 
-def _join_signature(transactions: DataFrame, signatures: DataFrame, how: str) -> DataFrame:
-    spread_by = ["from_address", "block_time"]
-    return salted_join(transactions, signatures, ["function_name"], spread_by, how)
-
-
 def unclassified(
     transactions: DataFrame, settings: Settings = DEFAULTS, count: int = 100
 ) -> DataFrame:
@@ -101,7 +96,7 @@ def unclassified(
     )
     stems = uncovered.select("function_name", "function_stem").join(leaders, "function_stem")
     return (
-        _join_signature(transactions, stems, "inner")
+        salted_join(transactions, stems, ["function_name"], ["tx_hash"])
         .groupBy(*leaders.columns)
         .agg(
             F.count_distinct("from_address").alias("wallets"),
@@ -134,8 +129,9 @@ def rule_changes(
     signatures = signatures.withColumn("proposed_bucket", labels.bucket_or_default(proposed, name))
 
     move = ["current_bucket", "proposed_bucket"]
+    moves = signatures.select(name, *move)
     wallets = (
-        _join_signature(transactions, signatures.select(name, *move), "left")
+        salted_join(transactions, moves, ["function_name"], ["tx_hash"], "left")
         .fillna(labels.UNKNOWN, move)
         .groupBy(*move)
         .agg(F.count_distinct("from_address").alias("wallets"))

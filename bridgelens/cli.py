@@ -1,7 +1,7 @@
 """The command line: one command per job, each working on the workspace given by `--out`.
 
 A command that checks something exits with status 1 if the check fails, and any command exits
-with status 2 if its input is missing.
+with status 2 if its input, or a column of it, is missing.
 """
 
 import argparse
@@ -18,6 +18,7 @@ from bridgelens.catalog import QUERIES, STREAMS
 from bridgelens.ingest.logs import decode_logs
 from bridgelens.ingest.transactions import normalize
 from bridgelens.models import publish
+from bridgelens.operators.rows import MissingColumnsError
 from bridgelens.plans import extract, run, transform
 from bridgelens.scratch import scratch_scope
 from bridgelens.session import build_session
@@ -287,6 +288,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             return args.command(Call(spark, args, settings, Workspace(spark, args.out))) or 0
-    except FileNotFoundError as error:
+    except (FileNotFoundError, MissingColumnsError) as error:
         log.error("%s", error)
         return INPUT_MISSING

@@ -27,7 +27,7 @@ def in_report_order(name: str, mart: DataFrame) -> DataFrame:
     else:
         return mart
     # Months and labels bound both marts, so each is stored as a single sorted file.
-    return mart.coalesce(1).sortWithinPartitions(*order)
+    return mart.repartition(1).sortWithinPartitions(*order)
 
 
 def publish_mart(name: str, mart: DataFrame, folder: str) -> DataFrame:

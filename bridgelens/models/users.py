@@ -11,6 +11,7 @@ from bridgelens.functions.measures import eth_or_zero
 from bridgelens.models.staging import in_window
 from bridgelens.operators.ordering import with_position
 from bridgelens.operators.skew import salted_join
+from bridgelens.schemas import DEPOSIT_KEY
 from bridgelens.settings import DEFAULTS, Settings
 
 COHORT_AND_SEGMENT = ["cohort_month", "user_segment"]
@@ -46,16 +47,12 @@ def bridgers(deposits: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def join_sender(
-    transactions: DataFrame, wallets: DataFrame, columns: Sequence[str], how: str = "inner"
+    rows: DataFrame, wallets: DataFrame, columns: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Attach columns of a per-wallet model to each transaction, spreading out busy senders."""
-    return salted_join(
-        by_sender(transactions),
-        wallets.select("user_address", *columns),
-        ["user_address"],
-        spread_by=["block_time"],
-        how=how,
-    )
+    """Attach columns of a per-wallet model to transactions or deposits, spreading busy senders."""
+    row_key = [name for name in DEPOSIT_KEY if name in rows.columns]
+    attached = wallets.select("user_address", *columns)
+    return salted_join(by_sender(rows), attached, ["user_address"], row_key, how)
 
 
 def ranked_segments(deposits: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bridgelens.functions.dates import month_of
-from bridgelens.operators.lineage import materialize_measured
+from bridgelens.operators.lineage import materialize_measured, observed
 from bridgelens.operators.rows import last_per_key
 from bridgelens.schemas import Schema, ddl
 from bridgelens.sources import files
@@ -105,8 +105,13 @@ class Table:
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows. A labelled batch that was also the latest change is not added again."""
-        if batch is None or batch != self.last_batch():
-            self.publish(self.write(rows), self.folders(), batch)
+        if batch is not None and batch == self.last_batch():
+            return
+        rows, counted = observed(rows, rows=F.count("*"))
+        written = self.write(rows)
+        # Most batches bring a side table nothing, and its readers need not open those folders.
+        folders = written.folders if counted.get["rows"] else []
+        self.publish(Written(written.schema, folders), self.folders(), batch)
 
     def matching(
         self, rows: DataFrame, key: Sequence[str], months: Collection[str] | None = None

@@ -1,6 +1,7 @@
 """What all streaming jobs share: a checkpoint, and batches that may safely be applied twice."""
 
 from abc import ABC, abstractmethod
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +10,7 @@ from bridgelens.operators.lineage import materialize
 from bridgelens.scratch import scratch_scope
 from bridgelens.settings import DEFAULTS, Settings
 from bridgelens.sources.dataset import Dataset
+from bridgelens.sources.files import Journal
 from bridgelens.sources.tables import Table
 from bridgelens.sources.workspace import Workspace
 
@@ -62,7 +64,8 @@ class StreamJob(ABC):
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run a batch every `interval`, or without one, process what has landed and stop."""
-        spark = self.workspace.spark
+        spark, folder = self.workspace.spark, f"{self.workspace.folder}/streams/{self.name}"
+        self._keep_settings(Journal(spark, f"{folder}/settings"))
         # Per-wallet state outgrows the heap, so it goes to disk unless the session chose a store.
         if spark.conf.get(_STATE_STORE, None) is None:
             spark.conf.set(_STATE_STORE, _ROCKSDB)
@@ -75,7 +78,7 @@ class StreamJob(ABC):
         return (
             self.changes()
             .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.workspace.folder}/streams/{self.name}/checkpoint")
+            .option("checkpointLocation", f"{folder}/checkpoint")
             .foreachBatch(on_batch)
             .trigger(**trigger)
             .start()
@@ -85,3 +88,11 @@ class StreamJob(ABC):
         """Process everything that has landed since the last run, and return the `result`."""
         self.start().awaitTermination()
         return self.result()
+
+    def _keep_settings(self, journal: Journal) -> None:
+        """Refuse to add to state that was built for another window or other thresholds."""
+        current = {"settings": repr(replace(self.settings, as_of=self.settings.end_date))}
+        if journal.latest() is None:
+            journal.add(current)
+        elif journal.latest() != current:
+            raise ValueError(f"{self.name} was started with other settings; use a new workspace")

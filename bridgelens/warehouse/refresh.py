@@ -88,7 +88,7 @@ def _touched_by(batch: _Batch, rows: DataFrame, busy: HotKeys) -> DataFrame:
         .groupBy("user_address")
         .agg(F.collect_set("activity_month").alias("touched_months"))
     )
-    joined = salted_join(rows, touched, ["user_address"], ["block_time"], hot=busy)
+    joined = salted_join(rows, touched, ["user_address"], ["tx_hash"], hot=busy)
     return joined.where(F.array_contains("touched_months", F.col("activity_month")))
 
 

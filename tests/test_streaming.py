@@ -1,10 +1,13 @@
 """Streams end with the result over the whole tables, whatever their batches and restarts."""
 
+from datetime import date
+from decimal import Decimal
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from bridgelens.settings import Settings
 from bridgelens.sources.dataset import Dataset
 from bridgelens.sources.tables import Table
 from bridgelens.sources.workspace import Workspace
@@ -128,3 +131,11 @@ def test_an_alert_is_never_repeated_or_rewritten(spark, workspace, tmp_path):
     write_tables(tmp_path, bridge_deposits=[late])
     alerts = tuples(job.catch_up(), "threshold_eth", "tx_hash", "running_eth", "deposit_count")
     assert alerts == [(10, "first", 11, 1), (100, "late", 101, 2)]
+
+
+def test_a_stream_cannot_be_resumed_with_other_thresholds(spark, workspace, tmp_path):
+    data = Dataset(spark, write_tables(tmp_path, bridge_deposits=[deposit("a")]))
+    WhaleAlerts(data, workspace).catch_up()
+    WhaleAlerts(data, workspace, Settings(as_of=date(2030, 1, 1))).catch_up()
+    with pytest.raises(ValueError, match="other settings"):
+        WhaleAlerts(data, workspace, Settings(whale_eth=Decimal(5))).start()
