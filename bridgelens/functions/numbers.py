@@ -27,34 +27,23 @@ def has_form(text: Column, form: str) -> Column:
     return text.rlike(rf"\A(?:{form})\z")
 
 
-def _bare_hex(text: Column) -> Column:
-    """0x-hex text with its x turned into one more leading zero; null without the prefix."""
-    return F.when(text.substr(1, 2).isin("0x", "0X"), F.overlay(text, F.lit("0"), 2))
-
-
-def _is_hex_below(digits: Column, limit: int) -> Column:
-    """Compares the digits as bytes, so any length will do; null if they are not hex."""
-    width, zero = F.octet_length(digits) + 16, F.lit(b"\0")
-    return F.lpad(F.unhex(digits), width, zero) < F.lpad(F.lit(limit.to_bytes(16)), width, zero)
+def _hex_digits(text: Column) -> Column:
+    """0x-hex text with its x turned into one more leading zero, so that a bare `0x` has digits."""
+    return F.overlay(text, F.lit("0"), 2, 1)
 
 
 def hex_to_long(text: Column) -> Column:
     """0x-hex text as a bigint. A bare `0x` is 0; anything else that does not fit is null."""
-    digits = _bare_hex(text)
-    return F.when(_is_hex_below(digits, 2**63), F.conv(digits, 16, 10).cast("bigint"))
+    fits = has_form(text, "0[xX]0*+[0-7]?[0-9a-fA-F]{0,15}")
+    return F.when(fits, F.conv(_hex_digits(text), 16, 10).cast("bigint"))
 
 
 def hex_to_wide(text: Column) -> Column:
     """0x-hex text as a 38-digit integer, if need be in two halves; null if it does not fit."""
-
-    def half(digits: Column) -> Column:
-        return F.conv(digits, 16, 10).cast("decimal(20,0)")
-
-    digits = _bare_hex(text)
-    high, low = F.left(digits, F.length(digits) - 16), digits.substr(-16, 16)
-    joined = half(high) * F.lit(Decimal(2**64)) + half(low)
-    narrow, wide = _is_hex_below(digits, 2**64), _is_hex_below(digits, 10**_MAX_DIGITS)
-    return F.when(narrow, half(digits)).when(wide, joined)
+    digits = F.lower(F.lpad(_hex_digits(text).substr(-32, 32), 32, "0"))
+    fits = has_form(text, "0[xX]0*+[0-9a-fA-F]{0,32}") & (digits < f"{10**_MAX_DIGITS:032x}")
+    high, low = (F.conv(digits.substr(at, 16), 16, 10).cast("decimal(20,0)") for at in (1, 17))
+    return F.coalesce(hex_to_long(text), F.when(fits, high * Decimal(2**64) + low))
 
 
 def _truncated(number: Column) -> Column:

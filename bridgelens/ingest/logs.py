@@ -48,7 +48,7 @@ def bridge_events(
 
 def hex_field(text: Column) -> Column:
     """The number in a raw log's hex field, where missing text is 0."""
-    return hex_to_long(F.coalesce(empty_as_null(text), F.lit("0x")))
+    return F.when(text != "", hex_to_long(text)).otherwise(0)
 
 
 def with_topics(logs: DataFrame) -> DataFrame:
