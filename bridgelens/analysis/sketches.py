@@ -1,6 +1,6 @@
 """Estimates from small mergeable summaries. Only the summaries are shuffled."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from bridgelens.functions.dates import month_label, month_number
@@ -9,11 +9,19 @@ from bridgelens.operators.lineage import materialize
 
 # 2^14 registers or retained hashes give a standard error of about 0.8%.
 _LOG_SKETCH_SIZE = 14
-# A percentile's rank is off by at most one in this many values.
-_QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size misplaces a value by less than 0.1% of the values.
+_QUANTILE_SKETCH_SIZE = 4_000
 # With this many counters, a count is off by less than 0.1% of the month's transactions.
 _TRACKED_ADDRESSES = 4_096
 _HEAVY_SHARE = 0.0075
+_SHARDS = 256
+
+
+def _by_month_and_shard(rows: DataFrame, *columns: str) -> GroupedData:
+    """Group for a first merge, so that no task merges the sketches of a whole month's scan."""
+    shard = F.spark_partition_id() % _SHARDS
+    keyed = rows.withColumns({"month": month_number("block_time"), "shard": shard})
+    return keyed.groupBy(*columns, "month", "shard")
 
 
 def daily_wallet_sketches(transactions: DataFrame) -> DataFrame:
@@ -49,9 +57,10 @@ def active_wallets(daily_sketches: DataFrame) -> DataFrame:
 def month_overlaps(transactions: DataFrame) -> DataFrame:
     """The wallets active in both of any two months, by intersecting one Theta sketch per month."""
     monthly = materialize(
-        transactions.groupBy(month_number("block_time").alias("month")).agg(
-            F.theta_sketch_agg("from_address", _LOG_SKETCH_SIZE).alias("senders")
-        )
+        _by_month_and_shard(transactions)
+        .agg(F.theta_sketch_agg("from_address", _LOG_SKETCH_SIZE).alias("senders"))
+        .groupBy("month")
+        .agg(F.theta_union_agg("senders", _LOG_SKETCH_SIZE).alias("senders"))
     )
     following = Window.orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
     both = F.theta_intersection("senders", "later_senders")
@@ -73,23 +82,22 @@ def amount_quantiles(
     deposits: DataFrame, transactions: DataFrame, percentiles: tuple[int, ...] = (10, 50, 90, 99)
 ) -> DataFrame:
     """Percentiles of deposit size, non-zero transaction value and gas price, by month and All."""
-    month, value = month_number("block_time").alias("month"), F.col("value_eth").cast("double")
-    of_deposits = deposits.select(month, F.lit("deposit_eth"), value)
+    value = F.col("value_eth").cast("double")
+    of_deposits = deposits.select("block_time", F.lit("deposit_eth"), value)
     of_transactions = transactions.select(
-        month,
-        F.when(value > 0, value).alias("tx_value_eth"),
+        "block_time",
+        F.when(F.col("value_eth") > 0, value).alias("tx_value_eth"),
         F.col("gas_price_gwei").cast("double"),
-    ).unpivot("month", None, "metric", "amount")
-    fractions = [percentile / 100 for percentile in percentiles]
+    ).unpivot("block_time", None, "metric", "amount")
+    fractions = F.lit([percentile / 100 for percentile in percentiles])
+    quantiles = F.kll_sketch_get_quantile_double("sketch", fractions)
     return (
-        of_transactions.union(of_deposits)
-        .where(F.col("amount").isNotNull())
+        _by_month_and_shard(of_transactions.union(of_deposits).dropna(subset="amount"), "metric")
+        .agg(F.kll_sketch_agg_double("amount", _QUANTILE_SKETCH_SIZE).alias("sketch"))
         .groupingSets([["metric", "month"], ["metric"]], "metric", "month")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.percentile_approx("amount", fractions, _QUANTILE_ACCURACY).alias("amounts"),
-        )
-        .select("*", F.posexplode("amounts").alias("index", "approx_value"))
+        .agg(F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
+        .select("*", F.posexplode(quantiles).alias("index", "approx_value"))
         .select(
             "metric",
             F.coalesce(month_label(F.col("month")), F.lit(ALL)).alias("block_month"),
@@ -107,14 +115,19 @@ def heavy_addresses(transactions: DataFrame) -> DataFrame:
     1% and 0.5% than the sketch can err, so all above the one are listed and none below the other.
     """
 
+    def counters(column: str) -> Column:
+        return F.expr(f"approx_top_k_accumulate({column}, {_TRACKED_ADDRESSES})").alias(column)
+
     def leaders(column: str) -> Column:
-        most = F.lit(int(1 / _HEAVY_SHARE) + 1)
-        return F.call_function("approx_top_k", F.col(column), most, F.lit(_TRACKED_ADDRESSES))
+        merged = f"approx_top_k_combine({column}, {_TRACKED_ADDRESSES})"
+        return F.expr(f"approx_top_k_estimate({merged}, {int(1 / _HEAVY_SHARE) + 1})")
 
     return (
-        transactions.groupBy(month_number("block_time").alias("month"))
+        _by_month_and_shard(transactions)
+        .agg(F.count("*").alias("count"), counters("from_address"), counters("to_address"))
+        .groupBy("month")
         .agg(
-            F.count("*").alias("month_tx_count"),
+            F.sum("count").alias("month_tx_count"),
             leaders("from_address").alias("sender"),
             leaders("to_address").alias("recipient"),
         )

@@ -15,6 +15,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from bridgelens.catalog import QUERIES, STREAMS
+from bridgelens.ingest.blocks import BlockRange
 from bridgelens.ingest.logs import decode_logs
 from bridgelens.ingest.transactions import normalize
 from bridgelens.models import publish
@@ -56,6 +57,11 @@ _ARGUMENTS = {
     "--raw": {"help": "raw CSV or Parquet to read in place of the workspace's"},
     "--deposits": {"help": "processed deposits to read in place of the workspace's"},
     "--transactions": {"help": "processed transactions to read in place of the workspace's"},
+    "--cutoff": {"type": date.fromisoformat, "help": "models learn from the rows before this date"},
+    "--reported-on": {"type": date.fromisoformat, "help": "the date of the report to restate"},
+    "--span": {"type": BlockRange.parse, "help": "a block range, as FIRST-LAST"},
+    "--first": {"type": date.fromisoformat, "help": "the first date to look up blocks for"},
+    "--last": {"type": date.fromisoformat, "help": "the last date to look up blocks for"},
     "--marts": {"action": "store_true", "help": "load the four marts in place of the two tables"},
     "--database": {"help": "a database of the catalog in which the marts are listed as tables"},
     "--interval": {"help": "keep running, with a batch this often, such as '10 minutes'"},
@@ -249,12 +255,13 @@ def stream(call: Call) -> None:
     job.start(call.args.interval).awaitTermination()
 
 
-@command("query", "--data")
+@command("query", "--data", "--cutoff", "--reported-on", "--span", "--first", "--last")
 def query(call: Call) -> None:
     """Run a named query and store its result among the workspace's reports."""
     function = QUERIES[call.args.query]
-    takes_settings = "settings" in inspect.signature(function).parameters
-    options = {"settings": call.settings} if takes_settings else {}
+    given = vars(call.args) | {"settings": call.settings}
+    taken = inspect.signature(function).parameters
+    options = {name: given[name] for name in taken if given.get(name) is not None}
     _show(call.out.report(call.args.query, function(call.spark, call.data.folder, **options)))
 
 

@@ -21,6 +21,12 @@ class BlockRange(NamedTuple):
     first: int | None = None
     last: int | None = None
 
+    @classmethod
+    def parse(cls, text: str) -> "BlockRange":
+        """The closed range written as FIRST-LAST."""
+        first, last = map(int, text.split("-"))
+        return cls(first, last)
+
     def holds(self, block: Column) -> Column:
         """Whether a block number lies in the range."""
         inside = block.isNotNull()

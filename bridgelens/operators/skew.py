@@ -37,12 +37,14 @@ def hot_keys(rows: DataFrame, key: Sequence[str], row_count: int | None = None)
     if row_count is not None and row_count < _ROWS_FOR_ONE_TASK:
         return {}
     partitions = shuffle_partitions(rows.sparkSession)
+    # More partitions mean more data, where a higher bar keeps the list of contenders short.
+    fewest = max(_MIN_SAMPLED_ROWS, partitions // 10)
     frequent = (
         rows.select(*key)
         .sample(_SAMPLE_FRACTION, seed=0)
         .groupBy(F.xxhash64(*key))
         .count()
-        .where(F.col("count") >= _MIN_SAMPLED_ROWS)
+        .where(F.col("count") >= fewest)
         .orderBy(F.desc("count"))
         .limit(min(partitions, _MAX_HOT_KEYS))
     )

@@ -106,3 +106,10 @@ def test_increments_build_up_the_warehouse(workspace, invoke, tmp_path):
     assert invoke("refresh-monthly", "2025-01-01") == 0
     assert workspace.deposits.read().count() == 1
     assert tuples(workspace.monthly_activity.read(), "transaction_count") == [(2,)]
+
+
+def test_a_query_takes_its_options(workspace, invoke, tmp_path):
+    data = build.write_tables(tmp_path, bridge_deposits=[build.deposit("a", block_number=100_001)])
+    assert invoke("query", "block_range_chunks", "--data", data, "--span", "1-100001") == 0
+    chunks = workspace.table("reports/block_range_chunks").read()
+    assert tuples(chunks) == [(1, 1, 100_000, 0, 0, False), (2, 100_001, 100_001, 1, 1, False)]
