@@ -23,7 +23,7 @@ def validate_logs(raw: str, processed: str, workspace: Workspace) -> DataFrame:
     spark = workspace.spark
     deposits = materialize(transform.read_processed_deposits(spark, processed))
     audit = suites.audit_logs(transform.read_raw_logs(spark, raw), deposits)
-    return suites.run_suite("log_validation", audit, workspace)
+    return audit.run("log_validation", workspace)
 
 
 def validate_transactions(raw: str, processed: str, workspace: Workspace) -> DataFrame:
@@ -31,7 +31,7 @@ def validate_transactions(raw: str, processed: str, workspace: Workspace) -> Dat
     spark = workspace.spark
     transactions = materialize(transform.read_processed_transactions(spark, processed))
     audit = suites.audit_transactions(transform.read_raw_transactions(spark, raw), transactions)
-    return suites.run_suite("transaction_validation", audit, workspace)
+    return audit.run("transaction_validation", workspace)
 
 
 def load(deposits: str, transactions: str, workspace: Workspace) -> DataFrame:
@@ -84,7 +84,7 @@ def run_all(data: Dataset, workspace: Workspace, settings: Settings = DEFAULTS)
     """Run every step, and return the names of those that ran.
 
     If the workspace holds an unfinished run with the same input and settings, it is resumed at
-    the step that stopped. Failed checks are stored under `reports` and do not stop the run,
+    the step that stopped. Failed checks are logged and stored but do not stop the run,
     because the load quarantines the rows that the tables cannot take.
     """
     plan = steps(data, workspace, settings)

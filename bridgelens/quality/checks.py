@@ -4,6 +4,7 @@ A check yields findings: the violating rows or keys as JSON, each with the numbe
 that it stands for. A report only adds them up, so it always agrees with the stored evidence.
 """
 
+import logging
 import operator
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -13,8 +14,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bridgelens.operators.lineage import observed
 from bridgelens.operators.rows import literal_rows, union_all
-from bridgelens.sources.tables import Table
+from bridgelens.sources.workspace import Workspace
+
+log = logging.getLogger(__name__)
 
 ERROR, WARNING = "error", "warning"
 _FINDING = {"check_name": "string", "violations": "bigint", "record": "string"}
@@ -34,9 +38,21 @@ class Audit:
     checks: tuple[Check, ...]
     findings: DataFrame
 
-    def stored_in(self, table: Table) -> "Audit":
-        """Run the checks and keep their findings in a table."""
-        return Audit(self.checks, table.replace(self.findings))
+    def run(
+        self, name: str, workspace: Workspace, columns: Sequence[Column | str] = ("*",)
+    ) -> DataFrame:
+        """Store the findings and the report, warn of failed checks, and return the stored report.
+
+        Args:
+            columns: what to store of `report`.
+        """
+        findings = workspace.report(f"{name}_findings", self.findings)
+        failed = F.collect_list(F.when(~F.col("passed"), F.col("check_name")))
+        report, outcome = observed(Audit(self.checks, findings).report(), failed=failed)
+        stored = workspace.report(name, report.select(*columns))
+        if outcome.get["failed"]:
+            log.warning("%s: failed %s", name, sorted(outcome.get["failed"]))
+        return stored
 
     def report(self) -> DataFrame:
         """One row per check, also if it found nothing, and the verdict as `suite_passed`."""

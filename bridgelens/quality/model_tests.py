@@ -116,7 +116,6 @@ def run_model_tests(
     audit = checks.combine(
         _audit(name, models[name], expected) for name, expected in expectations(settings).items()
     )
-    report = audit.stored_in(workspace.table("reports/model_tests_findings")).report()
     parts = enumerate(["model_name", "test_name", "column_name"])
     names = (F.split("check_name", "/")[at].alias(name) for at, name in parts)
-    return workspace.report("model_tests", report.select(*names, "violations", "passed"))
+    return audit.run("model_tests", workspace, [*names, "violations", "passed"])

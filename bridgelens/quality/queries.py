@@ -39,7 +39,7 @@ def validate_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     audit = suites.audit_logs(data.table("raw_logs"), materialize(_decoded(data)))
-    return suites.run_suite("log_validation", audit, Workspace.scratch(spark))
+    return audit.run("log_validation", Workspace.scratch(spark))
 
 
 def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     audit = suites.audit_transactions(data.table("raw_txs"), materialize(_normalized(data)))
-    return suites.run_suite("transaction_validation", audit, Workspace.scratch(spark))
+    return audit.run("transaction_validation", Workspace.scratch(spark))
 
 
 def model_contracts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

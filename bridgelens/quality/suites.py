@@ -9,7 +9,6 @@ from bridgelens.ingest.logs import hex_field
 from bridgelens.operators.rows import conform
 from bridgelens.quality import checks
 from bridgelens.quality.checks import WARNING, Audit, Check
-from bridgelens.sources.workspace import Workspace
 
 ESSENTIAL_COLUMNS = ("tx_hash", "block_number", "from_address", "value_eth")
 # Block numbers that are plausible on the base chain and on the target chain.
@@ -76,9 +75,3 @@ def audit_transactions(raw: DataFrame, processed: DataFrame) -> Audit:
             checks.row_tests(transactions, tests),
         ]
     )
-
-
-def run_suite(name: str, audit: Audit, workspace: Workspace) -> DataFrame:
-    """Store an audit's violating rows and its report, and return the report."""
-    stored = audit.stored_in(workspace.table(f"reports/{name}_findings"))
-    return workspace.report(name, stored.report())

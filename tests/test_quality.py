@@ -22,12 +22,12 @@ def test_a_warning_does_not_fail_the_suite(spark):
     assert [row["suite_passed"] for row in records(report)] == [True] * 8
 
 
-def test_every_log_check_fires_and_stores_its_rows(spark, workspace):
+def test_every_log_check_fires_and_stores_its_rows(spark, workspace, caplog):
     raw = frame(spark, "raw_logs", [raw_log() for _ in range(5)])
     blank = deposit(None, tx_hash=None, block_number=None, value_eth=None)
     negative = deposit("a", eth=-1, block_number=1)
     processed = frame(spark, "bridge_deposits", [blank, blank, blank, negative])
-    report = suites.run_suite("logs", suites.audit_logs(raw, processed), workspace)
+    report = suites.audit_logs(raw, processed).run("logs", workspace)
     assert failures(report) == {
         "row_count": 1,
         "duplicate_key": 2,
@@ -39,6 +39,7 @@ def test_every_log_check_fires_and_stores_its_rows(spark, workspace):
         "block_range": 1,
     }
     assert report.where("suite_passed").isEmpty()
+    assert "duplicate_key" in caplog.text
     findings = dict(tuples(workspace.table("reports/logs_findings").read(), "check_name", "record"))
     assert findings.keys() == failures(report).keys()
     assert '"from_address":"a"' in findings["negative_value"]
