@@ -57,11 +57,6 @@ def parse_month(label: Column) -> Column:
     return label.substr(1, 4).cast("int") * 12 + label.substr(6, 2).cast("int") - 1
 
 
-def hour_number(time: Column | str) -> Column:
-    """Whole hours since the epoch."""
-    return F.floor(F.unix_seconds(time) / 3600)
-
-
 def from_epoch(seconds: Column) -> Column:
     """Non-negative epoch seconds as a timestamp; null after the year 9999."""
     return F.timestamp_seconds(F.when(seconds <= _LAST_SECOND_OF_9999, seconds))

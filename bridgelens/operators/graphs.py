@@ -151,17 +151,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     nodes, which on a chain are most of them.
     """
     edges, edge_count = materialize_counted(edges)
-    ends = F.array(
-        F.struct(F.col("src").alias("node"), F.col("weight").alias("sent")),
-        F.struct(F.col("dst").alias("node"), F.lit(None).alias("sent")),
-    )
-    nodes, counts = materialize_measured(
-        edges.select(F.inline(ends))
-        .groupBy("node")
-        .agg(F.sum("sent").alias("sent"), F.count_if(F.col("sent").isNull()).alias("in_degree")),
-        nodes=F.count("*"),
-        senders=F.count("sent"),
-    )
+    nodes, counts = materialize_measured(_nodes(edges), nodes=F.count("*"), senders=F.count("sent"))
     node_count = max(counts["nodes"], 1)
     senders = nodes.select("node", "sent").dropna()
 
@@ -170,15 +160,6 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     shares = shares.select("src", "dst", (F.col("weight") / F.col("sent")).alias("share"))
     inner = salted_join(shares, senders.toDF("dst", "sent"), ["dst"], ["src"], "left_semi", sinks)
 
-    def flow(links: DataFrame, base: float, gains: DataFrame) -> DataFrame:
-        """What each node gains over the links, where a node's score is `base` plus its gain."""
-        passed = F.col("share") * (F.coalesce("gain", F.lit(0.0)) + base)
-        return (
-            links.join(with_every_salt(gains, ["src"], hubs), ["src", "salt"], "left")
-            .groupBy(F.col("dst").alias("src"))
-            .agg((F.sum(passed) * damping).alias("gain"))
-        )
-
     # The cache keeps the links partitioned for the join, so that only the scores are shuffled.
     inner, link_count = materialize_counted(inner)
     parts = min(link_count // _LINKS_PER_TASK + 1, shuffle_partitions(edges.sparkSession))
@@ -189,9 +170,33 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         for left in reversed(range(iterations)):
             stranded = 1 - (base * counts["senders"] + gained)
             links = inner if left else with_salt(shares, ["src"], ["dst"], hubs)
-            gains, totals = materialize_measured(flow(links, base, gains), gained=F.sum("gain"))
+            gains = _flow(links, with_every_salt(gains, ["src"], hubs), base, damping)
+            gains, totals = materialize_measured(gains, gained=F.sum("gain"))
             base, gained = (1 - damping + damping * stranded) / node_count, totals["gained"] or 0.0
     finally:
         inner.unpersist()
     score = (F.coalesce("gain", F.lit(0.0)) + base).alias("score")
     return nodes.join(gains.toDF("node", "gain"), "node", "left").select("node", score, "in_degree")
+
+
+def _nodes(edges: DataFrame) -> DataFrame:
+    """Each `node` with the weight that it `sent`, null if none, and its `in_degree`."""
+    ends = F.array(
+        F.struct(F.col("src").alias("node"), F.col("weight").alias("sent")),
+        F.struct(F.col("dst").alias("node"), F.lit(None).alias("sent")),
+    )
+    return (
+        edges.select(F.inline(ends))
+        .groupBy("node")
+        .agg(F.sum("sent").alias("sent"), F.count_if(F.col("sent").isNull()).alias("in_degree"))
+    )
+
+
+def _flow(links: DataFrame, gains: DataFrame, base: float, damping: float) -> DataFrame:
+    """What each node gains over the links, where a node's score is `base` plus its last gain."""
+    passed = F.col("share") * (F.coalesce("gain", F.lit(0.0)) + base)
+    return (
+        links.join(gains, ["src", "salt"], "left")
+        .groupBy(F.col("dst").alias("src"))
+        .agg((F.sum(passed) * damping).alias("gain"))
+    )

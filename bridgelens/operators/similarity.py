@@ -6,14 +6,21 @@ As in `overlap`, `memberships` are distinct, stored rows of (`owner`, `member`).
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bridgelens.operators.lineage import materialize, materialize_counted
 from bridgelens.operators.overlap import count_shared, fingerprint
+from bridgelens.operators.rows import union_all
 from bridgelens.operators.skew import hot_keys, pairing_join, salted_join
 
 _MISS_CHANCE = 0.001
+# A bucket with more sets than this is divided further before its sets are paired.
+_CROWDED_ABOVE = 64
+
+
+def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
+    return part * share.denominator >= whole * share.numerator
 
 
 def similar_sets(memberships: DataFrame, min_size: int, threshold: Fraction) -> DataFrame:
@@ -44,7 +51,7 @@ def similar_sets(memberships: DataFrame, min_size: int, threshold: Fraction) ->
     shared, either = F.col("shared"), F.col("size_a") + F.col("size_b") - F.col("shared")
     near = (
         count_shared(candidates, of_kind, pair_count)
-        .where(shared * threshold.denominator >= either * threshold.numerator)
+        .where(_at_least(shared, threshold, either))
         .select("a", "b", shared, shared / either)
     )
     equal = kinds.where(F.col("owners") > 1).select("kind", "kind", "size", F.lit(1.0))
@@ -66,12 +73,47 @@ def _band_candidates(of_kind: DataFrame, set_count: int, threshold: Fraction) ->
     agreement = min(float(threshold) ** hashes, 1 - _MISS_CHANCE)
     bands = math.ceil(math.log(_MISS_CHANCE) / math.log(1 - agreement))
 
-    buckets = materialize(band_buckets(of_kind, bands, hashes))
-    one, other = buckets.toDF("a", "size_a", "bucket"), buckets.toDF("b", "size_b", "bucket")
-    smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
-    comparable = smaller * threshold.denominator >= larger * threshold.numerator
-    met = pairing_join(one, other, ["bucket"], ["a"], hot_keys(buckets, ["bucket"]))
-    return met.where((F.col("a") < F.col("b")) & comparable).drop("bucket").distinct()
+    buckets = _divide_crowded(materialize(band_buckets(of_kind, bands, hashes)), of_kind, threshold)
+    smaller = buckets.where("as_smaller").drop("as_smaller").toDF("a", "size_a", "bucket")
+    larger = buckets.drop("as_smaller").toDF("b", "size_b", "bucket")
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b")))
+    met = pairing_join(smaller, larger, ["bucket"], ["a"], hot_keys(smaller, ["bucket"]))
+    return met.where(in_order & _at_least(size_a, threshold, size_b)).drop("bucket").distinct()
+
+
+def _divide_crowded(buckets: DataFrame, of_kind: DataFrame, threshold: Fraction) -> DataFrame:
+    """Split crowded buckets by their sets' rarest members, which loses no qualifying pair.
+
+    Sets with a common core, such as the contracts of a campaign, fill one bucket without being
+    similar enough. But if two sets do reach the threshold, each has one of their shared members
+    among its rarest few (Bayardo, Ma and Srikant, 2007). The smaller set of the two has it among
+    fewer still, and those entries are marked `as_smaller`.
+    """
+    sharers = buckets.groupBy("bucket").agg(F.count("*").alias("sharers"))
+    crowded, crowded_count = materialize_counted(sharers.where(F.col("sharers") > _CROWDED_ABOVE))
+    buckets = buckets.withColumn("as_smaller", F.lit(True))
+    if not crowded_count:
+        return buckets
+
+    marked = materialize(salted_join(buckets, crowded, ["bucket"], ["owner"], "left"))
+    in_crowd = marked.where(F.col("sharers").isNotNull()).select("owner", "bucket")
+    members = salted_join(of_kind, in_crowd.select("owner").distinct(), ["owner"], ["member"])
+    frequencies, common = of_kind.groupBy("member").count(), hot_keys(of_kind, ["member"])
+
+    # Each of these sets resembles many others, so none dominates the window.
+    size, from_here_on = F.col("size"), F.col("from_here_on")
+    commonest_first = Window.partitionBy("owner").orderBy(F.desc("count"), "member")
+    divided = (
+        salted_join(members, frequencies, ["member"], ["owner"], hot=common)
+        .withColumn("from_here_on", F.row_number().over(commonest_first))
+        .where(_at_least(from_here_on, threshold, size))
+        .withColumn("as_smaller", _at_least(from_here_on, 2 * threshold / (1 + threshold), size))
+        .join(in_crowd, "owner")
+        .withColumn("bucket", F.xxhash64("bucket", "member"))
+    )
+    entries = union_all([marked.where(F.col("sharers").isNull()), divided])
+    return materialize(entries.select(*buckets.columns))
 
 
 def band_length(set_count: int) -> int:

@@ -4,6 +4,7 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -104,7 +105,11 @@ def test_top_overlaps_are_exact_however_many_members_are_wide(spark, narrow_limi
     assert tuples(found, "a", "rank", "b", "shared") == expected
 
 
-def test_similar_sets_include_equal_ones_and_those_on_the_threshold(spark):
+@pytest.mark.parametrize("crowded_above", [1, 4, 1000])
+def test_similar_sets_include_equal_ones_and_those_on_the_threshold(
+    spark, monkeypatch, crowded_above
+):
+    monkeypatch.setattr(similarity, "_CROWDED_ABOVE", crowded_above)
     random = Random(0)
     sets = dict.fromkeys(range(30), set(range(8)))
     sets |= {30: set(range(10)), 31: set(range(10)), 32: set(range(11)), 33: set(range(7))}
@@ -118,6 +123,17 @@ def test_similar_sets_include_equal_ones_and_those_on_the_threshold(spark):
     assert tuples(similarity.similar_sets(memberships(spark, sets), 8, Fraction(4, 5))) == expected
 
 
+def test_sets_that_only_share_a_core_are_never_compared(spark, monkeypatch):
+    sets = {owner: {*range(8), 1000 + owner, 5000 + owner} for owner in range(2000)}
+    sets[2000] = {*range(8), 1007}
+    counting = Mock(wraps=similarity.count_shared)
+    monkeypatch.setattr(similarity, "count_shared", counting)
+    found = similarity.similar_sets(memberships(spark, sets), 8, Fraction(4, 5))
+    assert tuples(found) == [(7, 2000, 9, 0.9)]
+    compared = counting.call_args.args[0]
+    assert compared.count() <= len(sets)
+
+
 def test_similar_wallets_are_found_in_realistic_data(spark, sample_dir):
     found = queries.similar_wallets(spark, sample_dir)
     assert_matches_definition(found, "similar_wallet_pairs", sample_dir)
