@@ -48,19 +48,23 @@ def refresh_monthly(transactions: DataFrame, table: Table, initial_before: date)
     All rows loaded before `initial_before` form the first batch, and every later month of
     `loaded_at` forms another. Distinct counts cannot be added up, so a batch recomputes the
     wallet-months that it touches from all their rows so far; repeating it changes nothing.
+    Rows may be added or corrected, but one that is deleted, or given another sender or month,
+    can leave its old wallet-month too high until the table is built anew.
     """
     rows = by_sender(transactions).withColumn("activity_month", month_of("block_time"))
-    applied = set(table.batches())
-    pending = list(dropwhile(lambda batch: batch.label in applied, _batches(rows, initial_before)))
+    batches = _batches(rows, initial_before)
+    # The search moves along the record, so a batch counts only if it came after the one before.
+    record = iter(table.batches())
+    pending = list(dropwhile(lambda batch: batch.label in record, batches))
 
     busy = hot_keys(rows, ["user_address"]) if pending else {}
     for batch in pending:
         so_far = rows.where(F.col("loaded_at") <= F.timestamp_micros(F.lit(batch.last_loaded)))
-        if table.folders():
+        if batch == batches[0]:
+            table.replace(_summarise(so_far, batch.name), batch.label)
+        else:
             summary = materialize(_summarise(_touched_by(batch, so_far, busy), batch.name))
             table.upsert(summary, KEY, batch.months, batch.label)
-        else:
-            table.replace(_summarise(so_far, batch.name), batch.label)
         log.info("monthly activity: applied %s", batch.label)
     table.create(dict(_summarise(rows, _INITIAL).dtypes))
     return [batch.name for batch in pending]

@@ -126,6 +126,22 @@ def test_a_stopped_refresh_resumes_and_a_grown_batch_is_applied_again(
     assert_matches_definition(table.read(), "refresh_monthly_activity", awkward_dir)
 
 
+def test_later_batches_follow_a_repeated_earlier_one_even_after_a_stop(
+    spark, workspace, monkeypatch
+):
+    def run(*loaded: str) -> None:
+        rows = frame(spark, "wallet_txs", [transaction("a", loaded_at=at(day)) for day in loaded])
+        refresh.refresh_monthly(rows, workspace.monthly_activity, INCREMENTAL_FROM)
+
+    run("2025-03-02", "2026-01-01")
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_after(patch, Table, "publish", calls=1)
+        run("2025-03-02", "2025-03-03", "2026-01-01")
+    run("2025-03-02", "2025-03-03", "2026-01-01")
+    summary = workspace.monthly_activity.read()
+    assert tuples(summary, "transaction_count", "last_batch") == [(3, "2026-01")]
+
+
 def test_a_database_holds_exactly_what_was_loaded_last(spark):
     def rows(*values):
         sent = (transaction("a", "2025-03-01 00:00:00.000001", **value) for value in values)
