@@ -1,5 +1,6 @@
 """Grouping wallets by their mix of activity."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
@@ -11,6 +12,7 @@ from bridgelens.functions.labels import bucket_labels
 from bridgelens.models.staging import with_bucket
 from bridgelens.models.users import by_sender
 from bridgelens.operators.lineage import materialize, materialize_measured
+from bridgelens.parallel import together
 from bridgelens.settings import DEFAULTS, Settings
 
 
@@ -47,8 +49,9 @@ def find_personas(
     if found["varied"]:
         points = profiles.withColumn("features", array_to_vector(profile))
         k_means = KMeans(k=count, maxIter=40, tol=1e-3, predictionCol="persona")
-        fits = (k_means.setSeed(seed).fit(points) for seed in range(starts))
-        assigned = min(fits, key=lambda model: model.summary.trainingCost).transform(points)
+        fits = (partial(k_means.fit, points, {k_means.seed: seed}) for seed in range(starts))
+        models = together(transactions.sparkSession, *fits)
+        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     else:
         assigned = profiles.withColumn("persona", F.lit(0))
 

@@ -1,12 +1,14 @@
 """Publishing the analytics layer: six views and four stored marts."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bridgelens.models import activity, retention, sessions, staging, users
 from bridgelens.operators.rows import union_all
+from bridgelens.parallel import together
 from bridgelens.settings import DEFAULTS, Settings
 from bridgelens.sources.tables import Table
 
@@ -66,8 +68,8 @@ def publish_models(
         "activity_buckets": activity.activity_buckets(transactions, dimension, settings),
         "trading_sessions": sessions.trading_sessions(deposits, settings),
     }
-    for name, mart in marts.items():
-        models[name] = publish_mart(name, mart, folder)
+    writes = (partial(publish_mart, name, mart, folder) for name, mart in marts.items())
+    models.update(zip(marts, together(deposits.sparkSession, *writes), strict=True))
     return _registered(models)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bridgelens.ingest import blocks, logs, wallets
 from bridgelens.operators.lineage import materialize, materialize_counted, observed
+from bridgelens.parallel import together
 from bridgelens.settings import DEFAULTS, Settings
 from bridgelens.sources import pages
 from bridgelens.sources.csv_files import write_csv
@@ -23,14 +24,13 @@ def extract_logs(data: Dataset, workspace: Workspace, settings: Settings = DEFAU
 
     events = logs.bridge_events(pages.log_records(opened), settings, span)
     events, written = observed(events, rows=F.count("*"))
-    write_csv(events, workspace.raw_logs)
+    _, failed = together(
+        data.spark,
+        lambda: write_csv(events, workspace.raw_logs),
+        lambda: workspace.set_aside("log_pages", pages.failed_pages(opened)),
+    )
 
-    report = {
-        "first_block": span.first,
-        "last_block": span.last,
-        **written.get,
-        "failed_pages": workspace.set_aside("log_pages", pages.failed_pages(opened)),
-    }
+    report = {"blocks": span, **written.get, "failed_pages": failed}
     log.info("extracted logs: %s", report)
     return report
 
@@ -45,14 +45,18 @@ def extract_transactions(
     opened = materialize(pages.open_transaction_pages(requested))
 
     records = wallets.records_in_range(pages.transaction_records(opened), span)
-    write_csv(records, workspace.raw_transactions)
-    active_count, rows = records.agg(F.count_distinct("wallet"), F.count("*")).first()
+    _, (active_count, rows), failed = together(
+        data.spark,
+        lambda: write_csv(records, workspace.raw_transactions),
+        lambda: records.agg(F.count_distinct("wallet"), F.count("*")).first(),
+        lambda: workspace.set_aside("transaction_pages", pages.failed_pages(opened)),
+    )
 
     report = {
         "wallets_tracked": tracked_count,
         "wallets_with_transactions": active_count,
         "rows": rows,
-        "failed_pages": workspace.set_aside("transaction_pages", pages.failed_pages(opened)),
+        "failed_pages": failed,
     }
     log.info("extracted transactions: %s", report)
     return report

@@ -12,6 +12,7 @@ from bridgelens import schemas
 from bridgelens.functions.measures import count_total
 from bridgelens.ingest import logs, transactions
 from bridgelens.operators.lineage import observed
+from bridgelens.parallel import together
 from bridgelens.sources import exports
 from bridgelens.sources.csv_files import SECONDS, read_rows, write_csv
 from bridgelens.sources.workspace import Workspace
@@ -53,9 +54,13 @@ def process_logs(source: str, workspace: Workspace) -> dict:
         first_time=F.date_format(F.min("block_time"), SECONDS),
         last_time=F.date_format(F.max("block_time"), SECONDS),
     )
-    write_csv(deposits, workspace.processed_deposits, SECONDS)
+    _, rejected = together(
+        workspace.spark,
+        lambda: write_csv(deposits, workspace.processed_deposits, SECONDS),
+        lambda: workspace.set_aside("raw_logs", decoded.rejected),
+    )
 
-    report = {**written.get, "rejected": workspace.set_aside("raw_logs", decoded.rejected)}
+    report = {**written.get, "rejected": rejected}
     log.info("decoded logs: %s", report)
     return report
 
@@ -70,9 +75,12 @@ def process_transactions(source: str, workspace: Workspace) -> dict:
     typed = transactions.coerce(kept).stored()
     processed = typed.accepted.withColumnsRenamed(exports.HEADER_OF_COLUMN)
     processed, written = observed(processed, rows=F.count("*"))
-    write_csv(processed, workspace.processed_transactions, SECONDS)
+    _, rejected = together(
+        workspace.spark,
+        lambda: write_csv(processed, workspace.processed_transactions, SECONDS),
+        lambda: workspace.set_aside("raw_transactions", typed.rejected),
+    )
 
-    rejected = workspace.set_aside("raw_transactions", typed.rejected)
     report = {**counts.get, **written.get, "rejected": rejected}
     log.info("normalized transactions: %s", report)
     return report

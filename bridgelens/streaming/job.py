@@ -2,11 +2,13 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from bridgelens.operators.lineage import materialize
+from bridgelens.parallel import together
 from bridgelens.scratch import scratch_scope
 from bridgelens.settings import DEFAULTS, Settings
 from bridgelens.sources.dataset import Dataset
@@ -62,6 +64,14 @@ class StreamJob(ABC):
         """One of the job's own tables."""
         return self.workspace.table(f"streams/{self.name}/{name}", month_column)
 
+    def set_aside(self, batch_id: int, **side_rows: DataFrame) -> None:
+        """Append a batch's unusable pages and records to the side tables of the given names."""
+        appends = (
+            partial(self.table(name).append, rows, str(batch_id))
+            for name, rows in side_rows.items()
+        )
+        together(self.workspace.spark, *appends)
+
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run a batch every `interval`, or without one, process what has landed and stop."""
         spark, folder = self.workspace.spark, f"{self.workspace.folder}/streams/{self.name}"

@@ -28,17 +28,19 @@ class TransactionIngest(StreamJob):
         return pages.open_transaction_pages(self.source("tx_pages"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        label = str(batch_id)
         records = pages.transaction_records(batch)
         records = records.select("tx_hash", *records.drop("tx_hash", "call_data").columns)
         has_hash = F.coalesce(F.col("tx_hash") != "", F.lit(False))
-        self.table("failed_pages").append(pages.failed_pages(batch), label)
-        self.table("records_without_hash").append(records.where(~has_hash), label)
+        self.set_aside(
+            batch_id,
+            failed_pages=pages.failed_pages(batch),
+            records_without_hash=records.where(~has_hash),
+        )
 
         table = self.table("raw").create(dict(records.dtypes))
         firsts = materialize(first_per_key(records.where(has_hash), ["tx_hash"], _PLACE))
         seen = table.matching(firsts, ["tx_hash"])
-        table.append(firsts.join(seen, "tx_hash", "left_anti"), label)
+        table.append(firsts.join(seen, "tx_hash", "left_anti"), str(batch_id))
 
     def result(self) -> DataFrame:
         return self.table("raw").read()
@@ -53,14 +55,17 @@ class DepositIngest(StreamJob):
         return pages.open_log_pages(self.source("log_pages"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        label, key = str(batch_id), schemas.DEPOSIT_KEY
+        key = schemas.DEPOSIT_KEY
         events = logs.bridge_events(pages.log_records(batch), self.settings)
-        decoded = logs.decode_logs(events, keep=_PLACE)
+        decoded = logs.decode_logs(events, keep=_PLACE).stored()
         lacking = first_label((F.col(name).isNull(), f"no {name}") for name in _ESSENTIAL)
-        deposits = materialize(decoded.accepted.withColumn(REASON, lacking))
-        self.table("failed_pages").append(pages.failed_pages(batch), label)
-        self.table("undecodable_records").append(decoded.rejected, label)
-        self.table("incomplete_records").append(deposits.where(F.col(REASON).isNotNull()), label)
+        deposits = decoded.accepted.withColumn(REASON, lacking)
+        self.set_aside(
+            batch_id,
+            failed_pages=pages.failed_pages(batch),
+            undecodable_records=decoded.rejected,
+            incomplete_records=deposits.where(F.col(REASON).isNotNull()),
+        )
 
         complete = deposits.where(F.col(REASON).isNull()).drop(REASON)
         table = self.table("decoded", "block_time").create(dict(complete.dtypes))

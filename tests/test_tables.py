@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from bridgelens.operators.lineage import materialize
+from bridgelens.parallel import together
 from bridgelens.scratch import scratch_path, scratch_scope
 from bridgelens.sources.tables import KeyedTable
 from tests.builders import at, frame
@@ -66,7 +67,7 @@ def test_a_scope_removes_only_what_was_made_inside_it(spark):
 
     before = materialize(spark.range(1))
     with scratch_scope(spark):
-        inside = materialize(spark.range(1))
+        (inside,) = together(spark, lambda: materialize(spark.range(1)))
         assert exists(inside)
     assert exists(before) and not exists(inside)
 
