@@ -84,6 +84,7 @@ def unclassified(
     )
     uncovered = signatures.where(has_no_rule)
 
+    # The windows come after the limit, so they see at most `count` rows.
     order = [F.desc("tx_count"), "function_stem"]
     so_far = F.sum("tx_count").over(Window.orderBy(*order))
     leaders = (

@@ -95,6 +95,7 @@ def chunk_coverage(deposits: DataFrame, span: BlockRange, size: int = CHUNK_BLOC
     """Split a closed block range into request chunks, with the logs that are held for each.
 
     A chunk that is `at_cap` may have been cut short by the explorer and needs smaller requests.
+    The running total is a window over the chunks, whose number the range bounds.
     """
     block = F.col("block_number")
     held = deposits.where(span.holds(block)).groupBy(quotient(block - span.first, size).alias("id"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from pathlib import Path
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -13,6 +14,7 @@ from bridgelens.session import is_local
 
 CONF_PREFIX = "spark.bridgelens.jdbc."
 _LOAD_ATTEMPTS = 3
+_HEX_DIGITS = "0123456789abcdef"
 _DERBY_DECIMAL_DIGITS = 31
 
 
@@ -54,9 +56,11 @@ class Database:
         """
         if spark.conf.get(f"{CONF_PREFIX}url", None) or not is_local(spark):
             return cls.configured(spark)
-        folder = urlparse(scratch_path(spark, "database")).path
-        spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}.log")
-        return cls(f"jdbc:derby:{folder};create=true", decimal_digits=_DERBY_DECIMAL_DIGITS)
+        folder = Path(urlparse(scratch_path(spark, "database")).path)
+        folder.mkdir(parents=True)
+        spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
+        url = f"jdbc:derby:{folder}/data;create=true"
+        return cls(url, connections=4, decimal_digits=_DERBY_DECIMAL_DIGITS)
 
     def load(self, rows: DataFrame, table: str) -> int:
         """Create a table if it is missing, empty it and insert the rows; return their number.
@@ -68,34 +72,32 @@ class Database:
         self._writer(rows.limit(0), table).mode("ignore").save()
         expected = _count_if_all_fit(rows, self._reader(spark).option("dbtable", table).load())
         writer = self._writer(rows.repartition(self.connections), table)
+        counter = self._reader(spark).option("query", f"SELECT COUNT(*) AS held FROM {table}")
         # A task that is lost just after its commit inserts its rows twice; then load again.
         for _ in range(_LOAD_ATTEMPTS):
             writer.mode("overwrite").option("truncate", True).save()
-            (held,) = self._select(spark, f"SELECT COUNT(*) AS held FROM {table}")
+            (held,) = counter.load().first()
             if held == expected:
                 return expected
         raise RuntimeError(f"{table} holds {held} rows after a load of {expected}")
 
     def read(self, spark: SparkSession, table: str, split_on: str) -> DataFrame:
-        """Read a table over several connections, each taking a range of an integer column."""
-        bounds = f'SELECT MIN("{split_on}") AS low, MAX("{split_on}") AS high FROM {table}'
-        low, high = self._select(spark, bounds)
-        reader = self._reader(spark).options(dbtable=table, fetchsize=10_000)
-        if low is not None:
-            reader = reader.options(
-                partitionColumn=split_on,
-                lowerBound=low,
-                upperBound=high,
-                numPartitions=self.connections,
-            )
-        return reader.load()
+        """Read a table over several connections, divided by the last digit of a hex column.
+
+        Unlike ranges of blocks or times, the digits of a hash or address are evenly spread.
+        """
+        parts = min(self.connections, len(_HEX_DIGITS))
+        tests = [
+            " OR ".join(f"\"{split_on}\" LIKE '%{digit}'" for digit in _HEX_DIGITS[part::parts])
+            for part in range(1, parts)
+        ]
+        rest = f'"{split_on}" IS NULL OR NOT ({" OR ".join(tests) or "1 = 0"})'
+        properties = {"fetchsize": "10000", **self.properties}
+        return spark.read.jdbc(self.url, table, predicates=[rest, *tests], properties=properties)
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format("jdbc").options(url=self.url, **self.properties)
 
-    def _select(self, spark: SparkSession, query: str) -> tuple:
-        return tuple(self._reader(spark).option("query", query).load().first())
-
     def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
         options = {"url": self.url, "dbtable": table, "batchsize": 10_000}
         # Where digits are scarce, whole digits are given up; Spark by itself gives up decimals.

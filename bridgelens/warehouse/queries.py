@@ -110,5 +110,5 @@ def jdbc_roundtrip(
     totals = []
     for name in ("bridge_deposits", "wallet_txs"):
         database.load(data.table(name), name)
-        totals.append(loads.monthly_contents(name, database.read(spark, name, "block_number")))
+        totals.append(loads.monthly_contents(name, database.read(spark, name, "tx_hash")))
     return union_all(totals)

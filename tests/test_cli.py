@@ -32,6 +32,31 @@ def test_a_stopped_run_resumes_where_it_stopped(spark, workspace, invoke, sample
     assert tuples(workspace.table("reports/cohort_retention").read()) == tuples(matrix)
 
 
+def test_the_steps_can_be_run_one_by_one(workspace, invoke, tmp_path):
+    logs = build.answer([build.log_record(build.raw_log(), build.topics())])
+    history = build.answer([build.transaction_record(build.raw_transaction())])
+    landed = {"log_pages": [build.page(logs)], "tx_pages": [build.page(history)]}
+    data = build.write_tables(tmp_path, chain_blocks=[], **landed)
+    calendar = tmp_path / "calendar.csv"
+    calendar.write_text("2025-03,Launch\n")
+    for command in (
+        ["extract-logs", data],
+        ["process-logs"],
+        ["extract-transactions", data],
+        ["process-transactions"],
+        ["validate-transactions"],
+        ["load"],
+        ["status"],
+        ["export-csv"],
+        ["seed", calendar],
+        ["stream", "transactions", data],
+    ):
+        assert invoke(*command) == 0
+    streamed = workspace.table("streams/transactions/raw")
+    for table in (workspace.deposits, workspace.transactions, workspace.milestones, streamed):
+        assert table.read().count() == 1
+
+
 def test_extraction_reports_wallets_and_sets_only_failed_pages_aside(spark, workspace, tmp_path):
     record = build.transaction_record(build.raw_transaction())
     answers = {
@@ -92,7 +117,7 @@ def test_marts_can_be_read_by_sql_in_the_catalog_and_in_a_database(spark, invoke
     connection = {f"{CONF_PREFIX}url": database.url, f"{CONF_PREFIX}decimal_digits": "31"}
     with session_conf(spark, connection):
         assert invoke("export-jdbc", "--marts") == 0
-    assert tuples(database.read(spark, "user_dimension", "active_months")) == tuples(dimension)
+    assert tuples(database.read(spark, "user_dimension", "user_address")) == tuples(dimension)
 
 
 def test_increments_build_up_the_warehouse(workspace, invoke, tmp_path):

@@ -148,9 +148,9 @@ def test_a_database_holds_exactly_what_was_loaded_last(spark):
         return frame(spark, "wallet_txs", sent)
 
     database = Database.configured_or_embedded(spark)
-    loaded = rows({"value_eth": 10**9 + WEI, "function_name": " é "}, {"block_number": 1})
+    loaded = rows({"value_eth": 10**9 + WEI, "function_name": " é "}, {"tx_hash": "NOT HEX"})
     database.load(rows({}), "sent")
     assert database.load(loaded, "sent") == 2
     with pytest.raises(ValueError, match="value_eth"):
         database.load(rows({"value_eth": Decimal(10**13)}), "sent")
-    assert tuples(database.read(spark, "sent", "block_number")) == tuples(loaded)
+    assert tuples(database.read(spark, "sent", "tx_hash")) == tuples(loaded)
