@@ -20,11 +20,11 @@ from bridgelens.sources.workspace import Workspace
 
 
 def _decoded(data: Dataset) -> DataFrame:
-    return decode_logs(data.table("raw_logs")).accepted
+    return materialize(decode_logs(data.table("raw_logs")).accepted)
 
 
 def _normalized(data: Dataset) -> DataFrame:
-    return normalize(data.table("raw_txs")).accepted
+    return materialize(normalize(data.table("raw_txs")).accepted)
 
 
 def _by_table(results: Mapping[str, DataFrame]) -> DataFrame:
@@ -38,7 +38,7 @@ def validate_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     Run before a load, it shows whether decoding lost, doubled or garbled rows.
     """
     data = Dataset(spark, data_dir)
-    audit = suites.audit_logs(data.table("raw_logs"), materialize(_decoded(data)))
+    audit = suites.audit_logs(data.table("raw_logs"), _decoded(data))
     return audit.run("log_validation", Workspace.scratch(spark))
 
 
@@ -48,7 +48,7 @@ def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     Dropped repeats are expected; any other lost row is an error.
     """
     data = Dataset(spark, data_dir)
-    audit = suites.audit_transactions(data.table("raw_txs"), materialize(_normalized(data)))
+    audit = suites.audit_transactions(data.table("raw_txs"), _normalized(data))
     return audit.run("transaction_validation", Workspace.scratch(spark))
 
 
@@ -68,9 +68,11 @@ def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     It is a dry run of a load, and also stores the counts per table and rule.
     """
     data, workspace = Dataset(spark, data_dir), Workspace.scratch(spark)
+    deposits = materialize(decode_logs(data.table("raw_logs")).accepted.distinct())
+    transactions = normalize(data.table("raw_txs")).accepted
     found = [
-        constraints.DEPOSITS.violations(materialize(_decoded(data).distinct())),
-        constraints.TRANSACTIONS.violations(_normalized(data), check_key=False),
+        constraints.DEPOSITS.violations(deposits),
+        constraints.TRANSACTIONS.violations(transactions, check_key=False),
     ]
     violations = workspace.report("constraint_violations", union_all(found))
     workspace.report("constraint_counts", constraints.violation_counts(violations))
