@@ -16,6 +16,7 @@ from bridgelens.settings import DEFAULTS
 
 _ARROW_TYPES = {
     "string": pa.string(),
+    "binary": pa.binary(),
     "int": pa.int32(),
     "bigint": pa.int64(),
     "boolean": pa.bool_(),
