@@ -171,8 +171,8 @@ def _prior_weight(lineage: DataFrame, level: str, parent_bad: Column, parent_all
 
     The more a level's groups scatter around their parents beyond binomial noise, the less it is.
     """
-    pages, parent_share = F.col(f"{level}_all"), parent_bad / parent_all
-    noise = parent_share * (1 - parent_share) * (1 - pages / parent_all)
+    pages, parent_share = F.col(f"{level}_all"), F.try_divide(parent_bad, parent_all)
+    noise = parent_share * (1 - parent_share) * (1 - F.try_divide(pages, parent_all))
     scatter = pages * (F.col(f"{level}_bad") / pages - parent_share) ** 2
     once = 1 / F.col(f"{level}_sites")
     excess, possible = (
