@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 _MAX_SWEEPS = 200
 _FULL_SWEEP_EVERY = 10
 _TOLERANCE = 1e-3
+_PRIOR_SHARE = 0.05
 
 
 @dataclass(frozen=True)
@@ -16,7 +17,7 @@ class Penalties:
     """The factors of the weights' sum, of their squares, and of paired logits' squared gaps."""
 
     lasso: float = 0.3
-    ridge: float = 0.02
+    ridge: float = 0.3
     counterfactual: float = 1.0
 
 
@@ -52,8 +53,8 @@ def fit_paired_logistic(
 ) -> tuple[np.ndarray, float]:
     """Non-negative weights and a bias, by cyclic coordinate descent with damped Newton steps.
 
-    One imaginary example without features and with label 0 keeps the bias finite and, where there
-    are no others, negative.
+    One imaginary example without features and with a label near 0 keeps the bias finite and, where
+    there are no others, negative.
     """
     weights, bias = np.zeros(len(examples.rows)), 0.0
     sums, gaps = np.zeros(len(labels)), np.zeros(len(differences.counts))
@@ -64,8 +65,8 @@ def fit_paired_logistic(
 
     for sweep in range(_MAX_SWEEPS):
         slope, curvature = log_loss_slopes(slice(None))
-        slope += sigmoid(bias) + penalties.ridge * bias
-        largest = np.clip(-slope / (curvature + 0.25 + penalties.ridge), -1, 1)
+        slope += sigmoid(bias) - _PRIOR_SHARE
+        largest = np.clip(-slope / (curvature + 0.25), -1, 1)
         bias += largest
 
         is_full = sweep % _FULL_SWEEP_EVERY == 0

@@ -3,8 +3,8 @@
 Abuse often names its target, so a plain classifier learns that the name is toxic. Here each
 labelled sentence that mentions a group is paired with a twin that mentions another, and the
 squared difference of their logits is added to the loss (Garg et al., 2019). The model is a logistic
-regression on the presence of words and word stems. Its weights are sparse and never negative, so
-an insult weighs the same however much harmless text surrounds it.
+regression on which words and word stems a text contains, and on which of them it dwells on. Its
+weights are sparse and never negative, so no harmless word can make up for an insult.
 """
 
 import re
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from bridgelens.llm.arrays import (
     ALPHANUMERIC,
     FIRST_BYTES,
-    distinct,
+    run_starts,
     split_words,
     tally,
     text_slices,
@@ -51,6 +51,8 @@ IDENTITY_TERMS = (
 )
 
 _STEM_BYTES = (4, 6)
+# A text dwells on a word or stem that it repeats, and uses at least once in so many words.
+_DWELLING_WORDS = 128
 _SENTENCE = re.compile(r"[^.!?\n]+")
 # Punctuation beyond ASCII: that of Latin-1, the general block, and that of East Asian scripts.
 _WIDE_PUNCTUATION = r"[\x{80}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{303f}]"
@@ -75,9 +77,8 @@ class ToxicityModel:
         """
 
         def judge(texts: pa.Array) -> pa.Array:
-            rows, columns = _present(self.features, texts)
-            logits = np.bincount(rows, self.weights[columns], len(texts))
-            return pa.array(sigmoid(logits + self.bias))
+            logits = [self.weights[numbers].sum() for numbers in _present(self.features, texts)]
+            return pa.array(sigmoid(np.array(logits) + self.bias))
 
         return F.arrow_udf(judge, "double")(text)
 
@@ -191,48 +192,38 @@ def _telling_features(examples: DataFrame, limit: int) -> pd.Index:
     return pd.Index(telling.limit(limit).toArrow()["value"].to_numpy())
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A row per word with its hash and its stems, and where each text's rows begin."""
-    plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
-    hashes, first_bytes, bounds = split_words(plain, ALPHANUMERIC)
-    stems = (first_bytes & FIRST_BYTES[length] for length in _STEM_BYTES)
-    return np.column_stack([hashes, *stems]).view(np.int64), bounds
-
-
-def _present(known: pd.Index, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The different pairs of a text's number and a known feature's number, in that order."""
-    cells = [np.empty(0, np.int64)]
+def _features(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Each text's different words and stems, and the complements of those that it dwells on."""
     for part in text_slices(texts):
-        features, bounds = _features(texts[part])
-        numbers = known.get_indexer(features.ravel())
-        hits = (numbers >= 0).nonzero()[0]
-        rows = part.start + np.searchsorted(bounds, hits // features.shape[1], "right") - 1
-        cells.append(distinct(rows * len(known) + numbers[hits]))
-    return np.divmod(np.concatenate(cells), max(len(known), 1))
-
-
-def _feature_sets(known: pd.Index, texts: pa.Array) -> list[set[int]]:
-    sets = [set() for _ in range(len(texts))]
-    for row, column in zip(*(numbers.tolist() for numbers in _present(known, texts)), strict=True):
-        sets[row].add(column)
-    return sets
+        plain = pc.replace_substring_regex(pc.utf8_lower(texts[part]), _WIDE_PUNCTUATION, " ")
+        hashes, first_bytes, bounds = split_words(plain, ALPHANUMERIC)
+        stems = (first_bytes & FIRST_BYTES[length] | length << 56 for length in _STEM_BYTES)
+        for words in np.split(np.column_stack([hashes, *stems]).view(np.int64), bounds[1:-1]):
+            uses = np.sort(words, axis=None)
+            repeats = max(len(words) // _DWELLING_WORDS, 1)
+            dwelt_on = uses[repeats:][uses[repeats:] == uses[:-repeats]]
+            yield np.concatenate([uses[run_starts(uses)], ~dwelt_on[run_starts(dwelt_on)]])
+
+
+def _present(known: pd.Index, texts: pa.Array) -> Iterator[np.ndarray]:
+    """For each text, the numbers of its features among the known ones."""
+    for part in text_slices(texts):
+        features = list(_features(texts[part]))
+        numbers = known.get_indexer(np.concatenate(features))
+        for own in np.split(numbers, np.cumsum(list(map(len, features)))[:-1]):
+            yield own[own >= 0]
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def per_text(texts: pa.Array) -> Iterator[np.ndarray]:
-        for part in text_slices(texts):
-            features, bounds = _features(texts[part])
-            yield from (distinct(own.ravel()) for own in np.split(features, bounds[1:-1]))
-
     for batch in batches:
         for toxic in (False, True):
-            for counts in tally(per_text(batch["text"].filter(pc.equal(batch["toxic"], toxic)))):
+            for counts in tally(_features(batch["text"].filter(pc.equal(batch["toxic"], toxic)))):
                 yield counts.append_column("toxic", pa.repeat(toxic, len(counts)))
 
 
 def _example_rows(known: pd.Index, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        present = map(sorted, _feature_sets(known, batch["text"]))
+        present = (numbers.tolist() for numbers in _present(known, batch["text"]))
         yield from zip(present, batch["toxic"].to_pylist(), strict=True)
 
 
@@ -244,7 +235,7 @@ def _twin_rows(
     for batch in batches:
         texts = batch["text"].drop_null().to_pylist()
         sentences = [sentence for text in texts for pair in swap.twins(text) for sentence in pair]
-        sets = _feature_sets(known, pa.array(sentences, pa.string()))
+        sets = [set(own.tolist()) for own in _present(known, pa.array(sentences, pa.string()))]
         for before, after in zip(sets[::2], sets[1::2], strict=True):
             if before != after:
                 yield sorted(before - after), sorted(after - before)
