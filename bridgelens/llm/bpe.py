@@ -108,7 +108,7 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
 
 def chunk_boundaries(chunk: str, start: int) -> np.ndarray:
-    """The boundaries in a chunk if one lies at its start, without those that its end may distort."""
+    """The boundaries in a chunk if one lies at its start, but for those that its end distorts."""
     offsets = np.cumsum([0, *map(len, PRE_TOKEN.findall(chunk))])
     return (start + offsets[offsets <= max(len(chunk) - _LOOKAHEAD, 0)]).astype(_OFFSET)
 

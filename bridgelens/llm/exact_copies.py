@@ -208,5 +208,6 @@ def _members(entries: DataFrame, contested: DataFrame, contents: DataFrame) -> S
     is_chained, found = F.col("content").isNotNull(), ["id", "keep_id", "group_size"]
     members = store(entries.where(~is_chained)).attach_to(contested, ["key"], "id").select(*found)
     if (chained := store(entries.where(is_chained))).count:
-        members = members.union(chained.attach_to(contents, ["key", "content"], "id").select(*found))
+        by_bytes = chained.attach_to(contents, ["key", "content"], "id")
+        members = members.union(by_bytes.select(*found))
     return store(members)

@@ -65,7 +65,8 @@ class MultiIndex:
             found = rows[ranges(starts[probes], starts[probes + 1] - starts[probes])]
             distances = np.bitwise_count(self._codes[found] ^ code).sum(axis=1, dtype=np.int64)
             ranks = distances * size + found
-            best = distinct(np.append(best, ranks[ranks < best[-1]] if len(best) == k else ranks))[:k]
+            nearer = ranks[ranks < best[-1]] if len(best) == k else ranks
+            best = distinct(np.append(best, nearer))[:k]
             if len(best) == size or (len(best) == k and best[-1] // size <= step):
                 break
         return np.divmod(best, size)
@@ -112,7 +113,7 @@ def nearest_codes(
 
 
 def _stored_codes(frame: DataFrame, id_column: str, code_column: str) -> tuple[DataFrame, dict]:
-    codes = frame.select(F.col(id_column).cast("bigint").alias("id"), F.col(code_column).alias("code"))
+    codes = frame.select(F.col(id_column).cast("bigint"), code_column).toDF("id", "code")
     codes, measures = materialize_measured(codes, codes=F.count("*"), width=F.max(F.length("code")))
     return one_row_per_id(codes.dropna(), "id"), measures
 
@@ -129,7 +130,8 @@ def _search_cell(k: int, width: int, batches: Iterator[pa.RecordBatch]) -> Itera
         padded = b"".join(code.ljust(8 * words, b"\0") for code in table["code"].to_pylist())
         return np.frombuffer(padded, "<u8").reshape(-1, words)
 
-    ids, index = rows["id"].to_numpy(), MultiIndex(matrix(rows), math.ceil(width / _SEGMENT.itemsize))
+    ids = rows["id"].to_numpy()
+    index = MultiIndex(matrix(rows), math.ceil(width / _SEGMENT.itemsize))
     for query_id, code in zip(queries["id"].to_pylist(), matrix(queries), strict=True):
         distances, places = index.nearest(code, k)
         for neighbour_id, distance in zip(ids[places].tolist(), distances.tolist(), strict=True):

@@ -43,7 +43,8 @@ class SuffixTreeModel:
         """
         sums = texts_by_id(documents, id_column, text_column).mapInArrow(
             partial(_score, self.tree),
-            "id long, n_tokens long, n_known long, log_counts double, gain double, rare array<long>",
+            "id bigint, n_tokens bigint, n_known bigint, log_counts double, gain double, "
+            "rare array<bigint>",
         )
         if self.rare_words is not None:
             sums = self._with_rare_words(materialize(sums))

@@ -54,7 +54,7 @@ class Similarity:
         return (size + other_size) * (100 - self.percent) // (100 + self.percent)
 
     def signatures(self, sketch: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
-        """Per band in which a set may meet a partner: its segments' digests, and how many are spare.
+        """Per band where a set may meet a partner: its segments' digests, and how many are spare.
 
         A pair meets in the band of its larger set. If they link, at most `max_difference` of their
         segments differ. So under any common order of digests, each can ignore all but its first

@@ -35,7 +35,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents, held_out = read_table(spark, sf_dir, "documents"), in_fold(2, 4)
     guess = fit_language_model(documents.where(~held_out)).predict("text")
     judged = documents.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
-    return judged.select("doc_id", "held_out", F.col("guess.language").alias("lang_pred"), "guess.score")
+    return judged.select("doc_id", "held_out", "guess.*").withColumnRenamed("language", "lang_pred")
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -85,7 +85,8 @@ def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
     documents = read_table(spark, sf_dir, "documents")
-    return piece_layout(packing.pack(packing.tokenize(documents, tokenizer_file("byte_bpe_50k.json"))))
+    tokens = packing.tokenize(documents, tokenizer_file("byte_bpe_50k.json"))
+    return piece_layout(packing.pack(tokens))
 
 
 def piece_layout(pieces: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ and then an end, which also serves as the context of a first word.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -69,7 +70,7 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def walk(
     levels: Sequence[Level], words: np.ndarray, starts: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per level and token: the entry that ends at it, and the one that ends just before; else -1."""
+    """Per level and token: the entry that ends at it, and the one just before it; else -1."""
     width, entry = len(levels[0].codes), words
     context = np.roll(entry, 1)
     context[starts] = levels[0].codes.get_indexer([END])
@@ -108,7 +109,7 @@ class SuffixTree:
         """Retain the contexts that diverge from their suffix, and the suffixes of those."""
         width, branches = len(levels[0].codes), []
         probabilities, suffixes = (levels[0].counts + 1) / root_total, []
-        for parents, level in zip(levels, levels[1:], strict=False):
+        for parents, level in pairwise(levels):
             context, suffix = np.divmod(level.codes.to_numpy(), width)
             if suffixes:
                 suffix = parents.codes.get_indexer(suffixes[-1][context] * width + suffix)
@@ -141,8 +142,8 @@ class SuffixTree:
         That needs no count for a word that level 0 leaves out, since it always backs off.
         """
         at_root = self.log_counts(words) - math.log10(self.root_total)
-        logs, steps = at_root.copy(), list(walk(self.levels, words, starts))
-        for branches, (_, context), (entry, _) in zip(self.branches, steps, steps[1:], strict=False):
+        logs, steps = at_root.copy(), pairwise(walk(self.levels, words, starts))
+        for branches, ((_, context), (entry, _)) in zip(self.branches, steps, strict=True):
             inside = (context >= 0) & branches.is_retained[context]
             logs[inside] += branches.log_backoff[context[inside]]
             listed = inside & (entry >= 0)

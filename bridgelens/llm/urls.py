@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bridgelens.functions.measures import count_total
 from bridgelens.llm.exact_copies import fold_case
 from bridgelens.llm.joins import Stored, store
 
@@ -151,7 +152,7 @@ def _reputations(parsed: DataFrame, reputation: Reputation) -> Stored:
         lineage = totals.attach_to(lineage, [level], "site")
     lineage = store(lineage.withColumn("site_sites", F.lit(1))).rows
 
-    bad, labelled = (total or 0 for total in sites.agg(F.sum("site_bad"), F.sum("site_all")).first())
+    bad, labelled = sites.agg(count_total("site_bad"), count_total("site_all")).first()
     mean, weight, above = F.lit(0.5), _WEAKEST_PRIOR, (F.lit(bad), F.lit(labelled))
     for level in _LEVELS:
         own = F.col(f"{level}_bad"), F.col(f"{level}_all")

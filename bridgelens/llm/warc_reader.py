@@ -40,7 +40,7 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = 8 << 20)
 
     Returns `file`, `offset`, `record_type`, `record_id`, `refers_to_id`, `url`, `page_id` and
     `payload`; an absent field is null, and an empty file or folder has no rows. Where a file is cut
-    off or its chain breaks, one row of type `damaged` gives the offset, and nothing after it counts.
+    off or its chain breaks, one row of type `damaged` gives the offset and ends the file.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc").load(folder)
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))
@@ -66,7 +66,8 @@ def describe_payloads(records: DataFrame) -> DataFrame:
     Size and SHA-1 are computed from the bytes read. A revisit has those of the response to which it
     refers, and that one's page id; all three are null if the response is missing.
     """
-    measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    size = F.length("payload").cast("bigint")
+    measures = {"payload_bytes": size, "payload_digest": F.sha1("payload")}
     kept = ["page_id", *measures, "record_type"]
     seen = store(records.withColumns(measures).select(*kept, "record_id", "refers_to_id")).rows
     is_revisit = F.col("record_type").eqNullSafe("revisit")
@@ -89,7 +90,7 @@ def _reachable(candidates: DataFrame, ranges: DataFrame, most_hops: int) -> Data
     reached = ranges.where(F.col("start") == 0).select("file", F.col("start").alias("offset"))
     if not most_hops:
         return reached
-    targets = candidates.select("file", F.col("successor").alias("offset")).union(reached).distinct()
+    targets = reached.union(candidates.select("file", "successor")).distinct()
     jumps = materialize(candidates.join(targets, place, "left_semi"))
     for step in range(most_hops.bit_length()):
         if step:

@@ -64,7 +64,8 @@ def _revisits(rows: DataFrame, min_bytes: int) -> Stored:
     """The `id` of each copy and its `original`, by SHA-256, as SHA-1 collisions can be crafted."""
     large = rows.where(F.length("payload") >= min_bytes)
     digests = store(large.select("id", F.unhex(F.sha2("payload", 256)).alias("digest"))).rows
-    groups = digests.groupBy("digest").agg(F.max("id").alias("original"), F.min("id").alias("first"))
+    ends = F.min("id").alias("first"), F.max("id").alias("original")
+    groups = digests.groupBy("digest").agg(*ends)
     repeated = store(groups.where(F.col("first") < F.col("original")))
     copies = repeated.attach_to(digests, ["digest"], "id").where(F.col("id") < F.col("original"))
     return store(copies.select("id", "original"))

@@ -23,7 +23,8 @@ CLASHING = (
 
 def cluttered(rows: DataFrame) -> DataFrame:
     """The rows with further columns whose names invite a clash."""
-    return rows.withColumns({name: F.lit("clutter") for name in CLASHING if name not in rows.columns})
+    absent = (name for name in CLASHING if name not in rows.columns)
+    return rows.withColumns(dict.fromkeys(absent, F.lit("clutter")))
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], **more: str) -> DataFrame:

@@ -28,10 +28,11 @@ def vocabulary():
 
 
 @pytest.mark.parametrize("chunking", [{}, {"chunk_length": 97, "overlap": 9}])
-def test_ids_are_those_of_the_library_and_decode_to_the_text(spark, sample_dir, vocabulary, chunking):
+def test_ids_match_the_library_and_decode_to_the_text(spark, sample_dir, vocabulary, chunking):
     texts = ODD_TEXTS + [text for (text,) in stored_rows(sample_dir, "documents", "text")[:100]]
     rows = documents(spark, [*enumerate(texts), (5, texts[5]), (None, "lost")])
-    found = bpe.encode(rows, vocabulary, **chunking).withColumn("text", bpe.decode("ids", vocabulary))
+    found = bpe.encode(rows, vocabulary, **chunking)
+    found = found.withColumn("text", bpe.decode("ids", vocabulary))
     library = tiktoken.Encoding(
         "whole", pat_str=PRE_TOKEN.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
     )

@@ -12,7 +12,7 @@ from tests.llm.corpus import assert_matches_sql, documents
 from tests.support import tuples
 
 LONG = "x" * 1_000_000
-TEXTS = [None, "", " ", "Ab", "aB", "ab ", "É B", "É b", "é b", "İ", LONG + "a", LONG + "A", LONG + "b"]
+TEXTS = [None, "", " ", "Ab", "aB", "ab ", "É B", "É b", "é b", "İ", *(LONG + end for end in "aAb")]
 TEXTS += ["hot"] * 100 + [f"text {number % 150}" for number in range(200)]
 
 

@@ -1,6 +1,7 @@
 """Multi-index hashing finds exactly what brute force does, so its recall is 1."""
 
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -43,11 +44,10 @@ def test_ties_copies_and_odd_rows_give_the_brute_force_result(spark, width, k):
 def test_a_search_stops_as_soon_as_its_result_is_certain(monkeypatch):
     matrix = np.random.default_rng(0).integers(2**64, size=(100_000, 1), dtype=np.uint64)
     matrix[1:4] = matrix[0] ^ np.array([[1], [2**20 + 2**40], [2**63 + 15]], np.uint64)
-    verified, ranges = [], hamming.ranges
-    monkeypatch.setattr(hamming, "ranges", lambda *spans: verified.extend(spans[1]) or ranges(*spans))
+    monkeypatch.setattr(hamming, "ranges", fetch := Mock(wraps=hamming.ranges))
     distances, rows = MultiIndex(matrix, 4).nearest(matrix[0], 4)
     assert (distances.tolist(), rows.tolist()) == ([0, 1, 2, 5], [0, 1, 2, 3])
-    assert sum(verified) < 200
+    assert sum(call.args[1].sum() for call in fetch.call_args_list) < 200
 
 
 def test_signs_become_bits(spark):

@@ -31,7 +31,8 @@ def hard_texts() -> dict[int, str | None]:
     lists += [passage + prose(100 + seed, random.randrange(7, 30)) for seed in range(60)]
     for _ in range(60):
         lists.append([word if random.random() > 0.02 else "other" for word in prose(5, 130)])
-    odd = [None, None, "", " \n", "One two", "one\tTWO ", "one two three", "É", "é", "a " * 9, "a " * 7]
+    odd = [None, None, "", " \n", "One two", "one\tTWO ", "one two three", "É", "é"]
+    odd += ["a " * 9, "a " * 7]
     texts = [*map(" ".join, lists), *odd, *[" ".join(prose(5, 130))] * 40]
     random.shuffle(texts)
     return dict(enumerate(texts, start=-20))
@@ -90,7 +91,9 @@ def test_components_are_named_alike_by_one_task_and_by_many(spark, monkeypatch,
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.integers(1, 600), st.floats(0, 1), st.sampled_from([30, 75, 90]), st.sampled_from([58, 64]))
+@given(
+    st.integers(1, 600), st.floats(0, 1), st.sampled_from([30, 75, 90]), st.sampled_from([58, 64])
+)
 def test_sets_at_the_threshold_pass_every_filter(common, split, percent, bits):
     """With 58 bits, all shingles crowd into a few segments."""
     similarity, apart = Similarity(percent=percent), common * (100 - percent) // percent

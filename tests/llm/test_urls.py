@@ -1,6 +1,5 @@
 """URL rules and host reputation. All hosts are made up."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from bridgelens.llm import queries
