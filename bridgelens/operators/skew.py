@@ -19,38 +19,38 @@ HotKeys = Mapping[int, int]
 _SAMPLE_FRACTION = 0.02
 _MIN_SAMPLED_ROWS = 10
 _MAX_HOT_KEYS = 2000
-_PARTS_PER_PARTITION = 4
+_HOT_PARTITIONS = 0.5
+_PARTS_PER_PARTITION = 16
 _ROWS_FOR_ONE_TASK = 100_000
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str], row_count: int | None = None) -> HotKeys:
-    """The most frequent values of `key`, null included, estimated from a sample.
+def hot_keys(
+    rows: DataFrame, key: Sequence[str], row_count: int | None = None, paired: bool = False
+) -> HotKeys:
+    """The values of `key`, null included, that would fill half a shuffle partition or more.
 
-    The n-th most frequent key holds at most 1/n of the rows. So with P shuffle partitions only
-    the top P keys (2,000 at most) can exceed an average partition, and the n-th needs parts in
-    proportion to P/n. This only chooses how work is divided: results never depend on it.
+    Shares are estimated from a sample, and each key gets parts in proportion to its share. This
+    only chooses how work is divided: results never depend on it.
 
     Args:
         row_count: the number of rows, if known. A frame that is light work for a single task
             is not sampled, which shortens the last steps of an iteration.
+        paired: a key's work grows with the square of its rows, as in `pairing_join`.
     """
     if row_count is not None and row_count < _ROWS_FOR_ONE_TASK:
         return {}
     partitions = shuffle_partitions(rows.sparkSession)
-    # More partitions mean more data, where a higher bar keeps the list of contenders short.
-    fewest = max(_MIN_SAMPLED_ROWS, partitions // 10)
+    counts = rows.select(*key).sample(_SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*key)).count()
+    work = F.col("count") ** (2 if paired else 1)
     frequent = (
-        rows.select(*key)
-        .sample(_SAMPLE_FRACTION, seed=0)
-        .groupBy(F.xxhash64(*key))
-        .count()
-        .where(F.col("count") >= fewest)
+        counts.withColumn("partitions", work * partitions / counts.agg(F.sum(work)).scalar())
+        .where((F.col("count") >= _MIN_SAMPLED_ROWS) & (F.col("partitions") >= _HOT_PARTITIONS))
         .orderBy(F.desc("count"))
-        .limit(min(partitions, _MAX_HOT_KEYS))
+        .limit(_MAX_HOT_KEYS)
     )
     return {
-        key_hash: min(math.ceil(_PARTS_PER_PARTITION * partitions / place), sampled)
-        for place, (key_hash, sampled) in enumerate(frequent.collect(), start=1)
+        key_hash: math.ceil(_PARTS_PER_PARTITION * filled)
+        for key_hash, _, filled in frequent.collect()
     }
 
 

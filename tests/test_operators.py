@@ -7,12 +7,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bridgelens.operators import rows as shaping
+from bridgelens.operators import skew
 from bridgelens.operators.ordering import with_position, with_running
 from bridgelens.operators.skew import hot_keys, salted_join
 from bridgelens.schemas import ETH
 from tests.builders import WEI, frame
 from tests.support import session_conf, tuples
 
+PRODUCTION_SAMPLE = skew._SAMPLE_FRACTION
 SHUFFLE_AS_PLANNED = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.enabled": "false",
@@ -41,6 +43,17 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     assert tuples(salted) == tuples(skewed.join(other, "key", how))
 
 
+@pytest.mark.parametrize("partitions", ["8", "200"])
+def test_only_a_key_with_a_real_share_is_hot(spark, monkeypatch, partitions):
+    monkeypatch.setattr(skew, "_SAMPLE_FRACTION", PRODUCTION_SAMPLE)
+    even = F.col("id") % 1000
+    rows = spark.range(2_000_000).withColumns({"even": even, "skewed": F.greatest(even, F.lit(99))})
+    with session_conf(spark, {"spark.sql.shuffle.partitions": partitions}):
+        assert hot_keys(rows, ["even"]) == {}
+        hot = hot_keys(rows, ["skewed"])
+    assert tuples(rows.where(skew.is_hot(["skewed"], hot)).select("skewed").distinct()) == [(99,)]
+
+
 def test_a_join_that_keeps_the_other_side_cannot_be_salted(skewed):
     with pytest.raises(ValueError, match="replicated"):
         salted_join(skewed, skewed, ["key"], ["step"], "full")
