@@ -12,10 +12,11 @@ from bridgelens.operators.lineage import materialize, materialize_counted, mater
 from bridgelens.operators.rows import last_per_key, union_all
 from bridgelens.operators.skew import hot_keys, salted_join
 
+_MIN_GAIN = 0.005
 _OTHER_SIDE = {"wallet": "contract", "contract": "wallet"}
 
 
-def find_communities(transactions: DataFrame, min_gain: float = 0.005) -> DataFrame:
+def find_communities(transactions: DataFrame, min_gain: float = _MIN_GAIN) -> DataFrame:
     """Divide wallets and contracts into communities with more calls inside than chance gives.
 
     Contracts and wallets take turns in joining the community that raises the bipartite
@@ -25,17 +26,11 @@ def find_communities(transactions: DataFrame, min_gain: float = 0.005) -> DataFr
     Returns one row per `address` and `node_kind`, with its number of `links` and the size of its
     community. A community is named after the contract that is most typical of it.
     """
-    graph = _UsageGraph(contract_usage(transactions))
-    wallets, reached = graph.seeds(), 0.0
-    while True:
-        contracts, _ = graph.move("contract", wallets)
-        wallets, modularity = graph.move("wallet", contracts)
-        if modularity - reached < min_gain:
-            return graph.describe({"wallet": wallets, "contract": contracts})
-        reached = modularity
+    graph = UsageGraph(contract_usage(transactions))
+    return graph.describe(graph.settle(min_gain))
 
 
-class _UsageGraph:
+class UsageGraph:
     """The stored links between wallets and contracts, each with the degrees of both its ends."""
 
     def __init__(self, usage: DataFrame):
@@ -48,6 +43,16 @@ class _UsageGraph:
             links = salted_join(links, degrees, [side], [other], hot=self.hubs[side])
         self.links = materialize(links)
 
+    def settle(self, min_gain: float = _MIN_GAIN) -> dict[str, DataFrame]:
+        """The `community` of each hashed `wallet` and of each hashed `contract`, by side."""
+        wallets, reached = self.seeds(), 0.0
+        while True:
+            contracts, _ = self.move("contract", wallets)
+            wallets, modularity = self.move("wallet", contracts)
+            if modularity - reached < min_gain:
+                return {"wallet": wallets, "contract": contracts}
+            reached = modularity
+
     def seeds(self) -> DataFrame:
         """Start each wallet at one of its contracts that is neither obscure nor used by all."""
         users = F.col("contract_degree")

@@ -58,7 +58,16 @@ def similar_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     People rarely agree that closely, but copies of one script do.
     """
-    return usage.look_alikes(Dataset(spark, data_dir).transactions)
+    pairs = usage.look_alikes(Dataset(spark, data_dir).transactions).pairs()
+    return pairs.toDF("wallet_a", "wallet_b", "shared_contracts", "jaccard")
+
+
+def wallet_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each wallet that has look-alikes, with the family that they form.
+
+    Unlike the pairs, it stays one row per wallet however large a farm grows.
+    """
+    return usage.families(Dataset(spark, data_dir).transactions)
 
 
 def wallet_communities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,9 @@
 """Which wallets call which contracts: related contracts and look-alike wallets."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bridgelens.functions.kinds import is_call
@@ -25,25 +24,23 @@ class Catalogue:
     """Contract usage with the contracts numbered from 1, which makes pairs of them cheap.
 
     Attributes:
-        contracts: `number`, `contract` and its number of `users`; there are `size` of them.
-        usage: `wallet` and `number`; there are `usage_rows` of them.
+        contracts: `number`, `contract` and its number of `users`.
+        usage: `wallet` and `number`.
     """
 
     contracts: DataFrame
-    size: int
     usage: DataFrame
-    usage_rows: int
 
     @classmethod
-    def of(cls, transactions: DataFrame, order: Sequence[Column | str]) -> "Catalogue":
-        """Number the called contracts in an order of `users` and `contract`."""
+    def of(cls, transactions: DataFrame) -> "Catalogue":
+        """Number the called contracts in the order of their addresses."""
         usage, rows = materialize_counted(contract_usage(transactions))
         users = usage.groupBy("contract").agg(F.count("*").alias("users"))
-        ranked = with_position(users, [], order).withColumnRenamed("position", "number")
-        contracts, size = materialize_counted(ranked.select("number", "contract", "users"))
+        ranked = with_position(users, [], ["contract"]).withColumnRenamed("position", "number")
+        contracts = materialize(ranked.select("number", "contract", "users"))
         popular = hot_keys(usage, ["contract"], rows)
         numbered = salted_join(usage, contracts, ["contract"], ["wallet"], hot=popular)
-        return cls(contracts, size, materialize(numbered.select("wallet", "number")), rows)
+        return cls(contracts, materialize(numbered.select("wallet", "number")))
 
     def related(self, count: int) -> DataFrame:
         """For each contract number `a`, the `count` others `b` that share the most users with it.
@@ -60,7 +57,7 @@ class Catalogue:
 def affinities(transactions: DataFrame, count: int = 5) -> DataFrame:
     """Each contract's closest others by shared users, with the Jaccard similarity of the two."""
     shared = F.col("shared")
-    related = Catalogue.of(transactions, order=["contract"]).related(count)
+    related = Catalogue.of(transactions).related(count)
     return related.select(
         F.col("contract_a").alias("contract_address"),
         F.col("rank").alias("affinity_rank"),
@@ -72,8 +69,13 @@ def affinities(transactions: DataFrame, count: int = 5) -> DataFrame:
 
 def look_alikes(
     transactions: DataFrame, min_contracts: int = 8, threshold: Fraction = Fraction(4, 5)
-) -> DataFrame:
-    """The pairs of wallets with enough contracts whose sets reach a Jaccard similarity."""
+) -> similarity.SimilarSets:
+    """The wallets with enough contracts, compared by the Jaccard similarity of their sets."""
     usage = materialize(contract_usage(transactions)).toDF("owner", "member")
-    pairs = similarity.similar_sets(usage, min_contracts, threshold)
-    return pairs.toDF("wallet_a", "wallet_b", "shared_contracts", "jaccard")
+    return similarity.SimilarSets(usage, min_contracts, threshold)
+
+
+def families(transactions: DataFrame) -> DataFrame:
+    """Each wallet that has look-alikes, with the family that they form over any number of steps."""
+    found = look_alikes(transactions).families()
+    return found.toDF("user_address", "family_id", "family_size", "contract_count")

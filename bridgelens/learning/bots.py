@@ -2,7 +2,8 @@
 
 Nobody has labelled the bots, so the score is a set of explicit signs and not a trained model.
 Each sign rises from 0 at a level that people reach to 1 at a level that they hardly do. The parts
-are returned too, so that an analyst can see why a wallet was flagged.
+are returned too, so that an analyst can see why a wallet was flagged. No sign depends on
+unrelated wallets, or grows merely because a wallet has been around for long.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,17 +12,17 @@ from pyspark.sql import functions as F
 from bridgelens.functions.bits import bit
 from bridgelens.functions.kinds import is_call
 from bridgelens.graph.funding import funding_trails
+from bridgelens.graph.usage import families
 from bridgelens.models.users import by_sender
 from bridgelens.operators.lineage import materialize_counted
 from bridgelens.operators.ordering import with_running
-from bridgelens.operators.similarity import band_buckets, band_length
 from bridgelens.operators.skew import hot_keys, salted_join
 
 BOT_THRESHOLD = 0.5
 _MIN_PAUSES = 8
-_MIN_CONTRACTS_TO_COMPARE = 8
-_BANDS = 12
 _QUICK_SECONDS = 5
+# Long days and repeated calls also mark keen people, so they count half and cannot flag alone.
+_WEAK = 0.5
 # The most that each kind of sign can contribute alone. Funding needs a second sign to flag.
 _WEIGHTS = {"timing_score": 0.9, "funding_score": 0.45, "call_score": 0.9}
 
@@ -48,13 +49,22 @@ def _timing(transactions: DataFrame) -> DataFrame:
         spread_by=["tx_hash"],
     )
     pause = F.unix_seconds("block_time") - F.unix_seconds("time_before")
-    enough = F.count(pause) >= _MIN_PAUSES
-    variation = F.when(enough, F.try_divide(F.stddev_pop(pause), F.avg(pause)))
-    quick_share = F.when(enough, F.avg((pause <= _QUICK_SECONDS).cast("int")))
-    hours_of_day = F.bit_count(F.bit_or(bit(F.hour("block_time"))))
-    signs = _ramp(variation, 0.5, 0.1), _ramp(quick_share, 0.4, 0.9), _ramp(hours_of_day, 20, 24)
-    return paced.groupBy("user_address").agg(
-        F.count("*").alias("tx_count"), F.greatest(*signs).alias("timing_score")
+    daily = paced.groupBy("user_address", F.to_date("block_time")).agg(
+        F.count("*").alias("sent"),
+        F.bit_count(F.bit_or(bit(F.hour("block_time")))).alias("hours"),
+        F.count_if(pause <= _QUICK_SECONDS).alias("quick"),
+        F.sum(pause).alias("waited"),
+        F.sum(pause.cast("double") ** 2).alias("squares"),
+    )
+    pauses = F.when(F.sum("sent") > _MIN_PAUSES, F.sum("sent") - 1)
+    unevenness = F.try_divide(pauses * F.sum("squares"), F.sum("waited") ** 2) - 1
+    signs = (
+        _ramp(F.sqrt(F.abs(unevenness)), 0.5, 0.1),
+        _ramp(F.sum("quick") / pauses, 0.4, 0.9),
+        _WEAK * _ramp(F.avg("hours"), 12, 20),
+    )
+    return daily.groupBy("user_address").agg(
+        F.sum("sent").alias("tx_count"), F.greatest(*signs).alias("timing_score")
     )
 
 
@@ -68,25 +78,16 @@ def _funding(deposits: DataFrame, transactions: DataFrame) -> DataFrame:
 
 
 def _calls(transactions: DataFrame) -> DataFrame:
-    """Nearly the same contracts as other wallets, or the same few contracts over and over.
-
-    Look-alikes are counted as the sharers of a wallet's MinHash buckets, so no pairs are formed.
-    """
-    calls = by_sender(transactions.where(is_call()))
-    usage = calls.groupBy("user_address", F.col("to_address").alias("member")).count()
-    usage, rows = materialize_counted(usage.hint("rebalance", "user_address"))
-    habits = usage.groupBy("user_address").agg(
-        F.count("*").alias("contracts"), F.avg("count").alias("repeats")
-    )
-    varied = habits.where(F.col("contracts") >= _MIN_CONTRACTS_TO_COMPARE).select("user_address")
-    buckets = band_buckets(usage.drop("count"), _BANDS, band_length(rows))
-    alike = (
-        _with_group_size(buckets.join(varied, "user_address"), "bucket", "sharers")
+    """A family of verified look-alikes, or the same contract over and over within a day."""
+    repeats = (
+        by_sender(transactions.where(is_call()))
+        .groupBy("user_address", "to_address", F.to_date("block_time"))
+        .count()
         .groupBy("user_address")
-        .agg((F.avg("sharers") - 1).alias("look_alikes"))
+        .agg(F.avg("count").alias("repeats"))
     )
-    score = F.greatest(_ramp("look_alikes", 0.1, 1.0), _ramp("repeats", 10, 100))
-    compared = habits.join(alike, "user_address", "left")
+    score = F.greatest(_ramp("family_size", 1, 3), _WEAK * _ramp("repeats", 10, 100))
+    compared = repeats.join(families(transactions), "user_address", "left")
     return compared.select("user_address", score.alias("call_score"))
 
 

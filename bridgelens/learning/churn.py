@@ -1,5 +1,6 @@
 """Predicting which bridgers will stay silent."""
 
+import logging
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -13,10 +14,12 @@ from bridgelens.models.users import by_sender
 from bridgelens.operators.lineage import materialize_measured
 from bridgelens.settings import DEFAULTS, Settings
 
+log = logging.getLogger(__name__)
+
 _TRAINING_SNAPSHOTS = 3
 _RECENT_DAYS = (14, 45, 120)
-# The silence that a wallet without any transaction is given, and the most that any is given.
-_LONGEST_SILENCE = 1_000
+# The silence, in days, that a wallet without any transaction is given.
+_NEVER_ACTIVE = 1_000
 
 
 def predict_churn(
@@ -30,6 +33,7 @@ def predict_churn(
 
     A logistic regression learns from the same question asked at earlier dates whose answers were
     complete by the cutoff. Later rows only fill the column `churned`, for judging the model.
+    If all earlier answers agree, nothing can be learned and a longer silence counts as worse.
     """
     time = F.col("block_time")
     known = time < midnight(cutoff)
@@ -47,7 +51,7 @@ def predict_churn(
     if seen["silent"] and seen["active"]:
         probability = _fit(examples.where(is_past))
     else:
-        # Without both outcomes nothing can be learned, and a longer silence just counts as worse.
+        log.warning("the history before %s lacks an outcome; ranking by silence alone", cutoff)
         probability = F.col("silent_days") / (F.col("silent_days") + 30 * months)
 
     ahead = ~known & (time < F.add_months(F.lit(cutoff), months).cast("timestamp"))
@@ -105,7 +109,7 @@ def _snapshots(
     return (
         wallets.dropna(subset="days_since_first_deposit")
         .join(activity, ["user_address", "snapshot"], "left")
-        .withColumn("silent_days", F.least("silent_days", F.lit(_LONGEST_SILENCE)))
+        .withColumn("silent_days", F.coalesce("silent_days", F.lit(_NEVER_ACTIVE)))
         .select(
             "user_address",
             "snapshot",

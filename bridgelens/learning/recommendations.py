@@ -1,4 +1,4 @@
-"""Recommending contracts by what the users of a wallet's own contracts also use."""
+"""Recommending contracts by what the other wallets of a community use."""
 
 from datetime import date
 
@@ -6,43 +6,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bridgelens.functions.dates import midnight
-from bridgelens.functions.measures import count_total
-from bridgelens.graph.usage import Catalogue
-from bridgelens.operators.lineage import materialize_counted
-from bridgelens.operators.ordering import top_per_group
+from bridgelens.graph.communities import UsageGraph
+from bridgelens.graph.usage import contract_usage
+from bridgelens.operators.lineage import materialize, materialize_counted
+from bridgelens.operators.ordering import top_per_group, with_running
 from bridgelens.operators.rows import union_all
 from bridgelens.operators.skew import hot_keys, salted_join
 
-# Similarities are added up as whole points, so that the order of summing cannot change a ranking.
-_POINTS = 10**6
-_OFFERS_PER_ROW = 1_000
+_EVERYONE = "everyone"
+_PLACES_PER_ROW = 1_000
+# A small community says little, so each is taken to have this many average wallets besides.
+_AVERAGE_WALLETS = 100
 
 
-def recommend(
-    transactions: DataFrame, cutoff: date, count: int = 10, neighbours: int = 30
-) -> DataFrame:
+def recommend(transactions: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
     """Offer every wallet `count` contracts that it had not called before `cutoff`.
 
-    Each contract of a wallet votes for its closest `neighbours`, weighted by the cosine
-    similarity of their users. Popular contracts fill up the lists that stay short. The work is
-    linear in the usage, as no wallet is scored against the whole catalogue.
+    Contracts rank by their users in the wallet's community. A wallet that knows n contracts finds
+    its best new ones among the first n + `count` of its community's chart and of everyone's, so
+    nothing is lost and the work is linear in the usage.
     """
-    known = transactions.where(F.col("block_time") < midnight(cutoff))
-    chart = Catalogue.of(known, order=[F.desc("users"), "contract"])
-    used = chart.usage.withColumn("used", F.lit(True))
+    graph = UsageGraph(contract_usage(transactions.where(F.col("block_time") < midnight(cutoff))))
+    homes = graph.settle()["wallet"].select(
+        F.col("wallet").alias("node"), F.col("community").cast("string").alias("audience")
+    )
+    homes, wallets = materialize_counted(homes)
+    usage = graph.usage.withColumn("node", F.xxhash64("wallet"))
+    usage = salted_join(usage, homes, ["node"], ["contract"], hot=graph.hubs["wallet"])
+    audiences = F.explode(F.array("audience", F.lit(_EVERYONE))).alias("audience")
+    usage = materialize(usage.select("wallet", "contract", audiences))
 
-    # Popularity is worth less than one point, so it only orders what the votes leave equal.
-    score = (count_total("points") + 0.5 / F.col("number")) / _POINTS
+    wanted, place = materialize(_places(usage, count)), ["audience", "place"]
+    charted = salted_join(wanted, _charts(usage, wallets), place, ["wallet"])
     offers = (
-        union_all([_votes(chart, neighbours), _popular_offers(chart, count), used])
-        .groupBy("wallet", "number")
-        .agg(score.alias("score"), F.count("used").alias("used"))
+        union_all([charted, graph.usage.withColumn("used", F.lit(True))])
+        .groupBy("wallet", "contract")
+        .agg(F.max("score").alias("score"), F.count("used").alias("used"))
         .where(F.col("used") == 0)
     )
-    best = top_per_group(offers, ["wallet"], [F.desc("score"), "number"], count, "rec_rank")
-    best, rows = materialize_counted(best)
-    favourites = hot_keys(best, ["number"], rows)
-    return salted_join(best, chart.contracts, ["number"], ["wallet"], hot=favourites).select(
+    best = top_per_group(offers, ["wallet"], [F.desc("score"), "contract"], count, "rec_rank")
+    return best.select(
         F.col("wallet").alias("user_address"),
         "rec_rank",
         F.col("contract").alias("contract_address"),
@@ -50,24 +53,29 @@ def recommend(
     )
 
 
-def _votes(chart: Catalogue, neighbours: int) -> DataFrame:
-    """The `points` that each contract of a `wallet` gives to the `number` of each neighbour."""
-    cosine = F.col("shared") / F.sqrt("users_a") / F.sqrt("users_b")
-    similar = chart.related(neighbours).select("a", "b", F.ceil(cosine * _POINTS).alias("points"))
-    voters = chart.usage.toDF("wallet", "a")
-    popular = hot_keys(voters, ["a"], chart.usage_rows)
-    votes = salted_join(voters, similar, ["a"], ["wallet"], hot=popular)
-    return votes.select("wallet", F.col("b").alias("number"), "points")
+def _charts(usage: DataFrame, wallets: int) -> DataFrame:
+    """Each `audience`'s contracts with `place` and `score`. Everyone's scores are the least."""
+    counts, entries = materialize_counted(usage.groupBy("audience", "contract").count())
+    is_overall = F.col("audience") == _EVERYONE
+    overall = counts.where(is_overall).select("contract", F.col("count").alias("users"))
+    popular, large = (hot_keys(counts, [key], entries) for key in ("contract", "audience"))
+    average_users = F.col("users") * (_AVERAGE_WALLETS / max(wallets, 1))
+    score = F.when(is_overall, 0).otherwise(F.col("count")) + average_users
+    scored = salted_join(counts, overall, ["contract"], ["audience"], hot=popular).select(
+        "audience", "contract", score.alias("score"), F.lit(1).alias("one")
+    )
+    order = [F.desc("score"), "contract"]
+    return with_running(scored, ["audience"], order, sums={"place": "one"}, hot=large).drop("one")
 
 
-def _popular_offers(chart: Catalogue, count: int) -> DataFrame:
-    """For each wallet, enough of the most used contracts that `count` of them must be new to it."""
+def _places(usage: DataFrame, count: int) -> DataFrame:
+    """For each wallet and audience, enough places that `count` of them must be new to it."""
     first, last = F.col("first"), F.col("last")
-    stretch = F.sequence(first, F.least(last, first + (_OFFERS_PER_ROW - 1)))
+    stretch = F.sequence(first, F.least(last, first + (_PLACES_PER_ROW - 1)))
     return (
-        chart.usage.groupBy("wallet")
-        .agg(F.least(F.count("*") + count, F.lit(chart.size)).alias("last"))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_OFFERS_PER_ROW))))
+        usage.groupBy("wallet", "audience")
+        .agg((F.count("*") + count).alias("last"))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_ROW))))
         .repartition("wallet", first)
-        .select("wallet", F.explode(stretch).alias("number"))
+        .select("wallet", "audience", F.explode(stretch).alias("place"))
     )

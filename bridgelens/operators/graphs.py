@@ -15,6 +15,7 @@ from bridgelens.operators.skew import hot_keys, salted_join, with_every_salt, wi
 from bridgelens.session import shuffle_partitions
 
 _LINKS_PER_TASK = 50_000
+_UNMERGED_STEPS = 16
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -98,49 +99,56 @@ def follow_parents(parents: DataFrame) -> DataFrame:
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """For each `node` that a source reaches: the fewest `hops`, and the lowest `source` that near.
 
-    A node with a single way in is as far as its predecessor plus one, so chains of such nodes are
-    first collapsed by `follow_parents`. The search then only steps from junction to junction.
+    A shortest path never turns back. So if only one edge leads on to another, leaving out its
+    reverse, it is that edge's parent. `follow_parents` collapses such chains, one-way or two-way,
+    and the search then only steps from junction to junction.
     """
     sources = materialize(sources.select("node"))
-    edges, edge_count = materialize_counted(edges.select("src", "dst").distinct())
-    entries = materialize(
+    proper = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
+    edges, edge_count = materialize_counted(proper.distinct())
+    entries = (
         edges.groupBy(F.col("dst").alias("node"))
-        .agg(F.count("*").alias("ways_in"), F.min("src").alias("parent"))
+        .agg(F.count("*").alias("ways_in"), F.array(F.min("src"), F.max("src")).alias("payers"))
+        .where(F.col("ways_in") <= 2)
         .join(sources, "node", "left_anti")
+        .select(F.col("node").alias("src"), "payers")
     )
-    relays = follow_parents(entries.where(F.col("ways_in") == 1)).dropna()
-
-    hubs = {end: hot_keys(edges, [end], edge_count) for end in ("src", "dst")}
-    junctions = entries.where(F.col("ways_in") > 1).select(F.col("node").alias("dst"))
-    inbound = salted_join(edges, junctions, ["dst"], ["src"], "left_semi", hubs["dst"])
-    shortcuts = relays.withColumnRenamed("node", "src")
-    links = (
-        salted_join(inbound, shortcuts, ["src"], ["dst"], "left", hubs["src"])
-        .groupBy(F.coalesce("root", "src").alias("node"), "dst")
-        .agg(F.min(F.coalesce("hops", F.lit(0)) + 1).alias("length"))
+    before = F.array_except("payers", F.array("dst"))
+    parent = F.struct(F.get(before, 0).alias("src"), F.col("src").alias("dst"))
+    hubs = hot_keys(edges, ["src"], edge_count)
+    chained = materialize(
+        salted_join(edges, entries, ["src"], ["dst"], "left", hubs)
+        .where(~F.array_size(before).eqNullSafe(0))
+        .select(F.struct("src", "dst"), F.when(F.array_size(before) == 1, parent))
+        .toDF("node", "parent")
     )
-    best = _shortest_paths(links, sources)
 
-    anchors = best.toDF("root", "root_hops", "source")
-    roots = hot_keys(relays, ["root"], edge_count)
-    relayed = salted_join(relays, anchors, ["root"], ["node"], hot=roots)
-    return best.union(relayed.select("node", F.col("root_hops") + F.col("hops"), "source"))
+    has_parent = F.col("parent").isNotNull()
+    direct = chained.where(~has_parent).select("node.src", "node.dst", F.lit(1))
+    followed = follow_parents(chained.where(has_parent)).dropna()
+    shortcuts = followed.select("root.src", "node.dst", F.col("hops") + 1)
+    return _shortest_paths(direct.union(shortcuts).toDF("node", "dst", "length"), sources)
 
 
 def _shortest_paths(links: DataFrame, sources: DataFrame) -> DataFrame:
-    """Relax links (`node`, `dst`, `length`) from the nodes that just improved until none does."""
+    """Relax links (`node`, `dst`, `length`) from the nodes that just improved until none does.
+
+    A step stores only those nodes. The steps' results are merged now and then, and at the end.
+    """
     links, improved = materialize_counted(links)
-    hubs = hot_keys(links, ["node"], improved)
-    best = sources.withColumns({"hops": F.lit(0), "source": F.col("node"), "fresh": F.lit(True)})
+    hubs, distance = hot_keys(links, ["node"], improved), ["hops", "source"]
+    known = [sources.withColumns({"hops": F.lit(0), "source": F.col("node")})]
     while improved:
-        offers = salted_join(links, best.where("fresh"), ["node"], ["dst"], hot=hubs)
-        known = best.withColumn("fresh", F.lit(False)).union(
-            offers.select("dst", F.col("hops") + F.col("length"), "source", "fresh")
-        )
-        best = first_per_key(known, ["node"], ["hops", "source", "fresh"])
-        best, counts = materialize_measured(best, improved=F.count_if("fresh"))
-        improved = counts["improved"]
-    return best.drop("fresh")
+        offers = salted_join(links, known[-1], ["node"], ["dst"], hot=hubs)
+        offers = offers.select("dst", F.col("hops") + F.col("length"), "source")
+        if len(known) > _UNMERGED_STEPS:
+            known = [materialize(first_per_key(union_all(known), ["node"], distance))]
+        settled = union_all(known).select("node", F.struct(*distance)).toDF("seen", "at")
+        no_better = (F.col("node") == F.col("seen")) & (F.struct(*distance) >= F.col("at"))
+        best_offers = first_per_key(offers.toDF("node", *distance), ["node"], distance)
+        frontier, improved = materialize_counted(best_offers.join(settled, no_better, "left_anti"))
+        known.append(frontier)
+    return first_per_key(union_all(known), ["node"], distance)
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

@@ -4,7 +4,7 @@ Every function takes `memberships`: distinct, stored rows of (`owner`, `member`)
 the users of each contract just as well as the contracts of each wallet.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bridgelens.operators.lineage import materialize, materialize_counted, materialize_measured
@@ -92,11 +92,7 @@ def _add_wide_members(overlaps: DataFrame, wide: DataFrame, count: int) -> DataF
     floors = leading.where(F.col("rank") == count).select(F.col("a").alias("owner"), shared)
     profiles, found = materialize_measured(
         wide.groupBy("owner")
-        .agg(
-            F.count("*").alias("size"),
-            fingerprint().alias("kind"),
-            F.max(F.struct("breadth", "member"))["member"].alias("widest"),
-        )
+        .agg(F.count("*").alias("size"), fingerprint().alias("kind"))
         .join(floors, "owner", "left")
         .withColumn("floor", F.greatest(shared, F.lit(_MIN_SHARED)))
         .drop("shared"),
@@ -109,8 +105,8 @@ def _add_wide_members(overlaps: DataFrame, wide: DataFrame, count: int) -> DataF
     pairs = salted_join(overlaps.toDF("a", "b", "narrow"), of_a, ["a"], ["b"], hot=popular)
     pairs = salted_join(pairs, of_b, ["b"], ["a"], hot=popular)
     at_best = F.col("narrow") + F.least("size_a", "size_b")
-    hopeful, hopeful_count = materialize_counted(pairs.where(at_best >= F.col("floor")))
-    counted = count_shared(hopeful, wide, hopeful_count).select("a", "b", shared + F.col("narrow"))
+    hopeful = _counted(pairs.where(at_best >= F.col("floor")), wide)
+    counted = hopeful.select("a", "b", shared + F.col("narrow"))
 
     # A pair may be listed more than once; the highest of its counts is the full one.
     candidates = leading.select("a", "b", shared).union(counted)
@@ -123,29 +119,43 @@ def _through_wide_members_alone(wide: DataFrame, profiles: DataFrame, count: int
     """The best partners by wide members only, for sets with enough of those to reach their floor.
 
     Sets of one `kind` have the same wide members. Only one set of each kind is compared, and only
-    a kind's first few sets can win a tie. Since partners share two members at least, they are
-    found without going through a set's widest one, which is looked up afterwards.
+    a kind's first few sets can win a tie. The largest kinds are counted first, to raise the floor.
+    A partner that reaches a floor of f must then share one of the members that remain without the
+    f - 1 widest, so only those are followed (a prefix filter).
     """
-    kinds = profiles.select("kind", "owner", "widest")
-    firsts = top_per_group(kinds, ["kind"], ["owner"], count + 1, "place")
+    firsts = top_per_group(profiles, ["kind"], ["owner"], count + 1, "place")
     # No set is hot here: each has at most one of the many rows of every wide member.
-    of_kind = materialize(wide.join(firsts.where(F.col("place") == 1), "owner"))
-    undecided = profiles.where(F.col("size") >= F.col("floor")).select("kind", "owner")
-
-    asking = of_kind.join(undecided.select("kind").distinct(), "kind")
-    offering = of_kind.select(F.col("kind").alias("kind_b"), "member")
-    has_widest = offering.toDF("kind_b", "widest").withColumn("extra", F.lit(1))
-    broad = hot_keys(of_kind, ["member"])
+    of_kind = wide.join(firsts.where(F.col("place") == 1), "owner")
+    of_kind = materialize(of_kind.select(F.col("kind").alias("owner"), "size", "member", "breadth"))
+    undecided = profiles.where(F.col("size") >= F.col("floor"))
+    floors = undecided.groupBy(F.col("kind").alias("a")).agg(F.min("floor").alias("floor"))
+
+    asking = of_kind.toDF("a", "size_a", "member", "breadth").join(floors, "a", "left_semi")
+    widest_first = Window.partitionBy("a").orderBy(F.desc("breadth"), "member")
+    asking = materialize(asking.withColumn("place", F.row_number().over(widest_first)))
+    offering = of_kind.drop("breadth").toDF("b", "size_b", "member")
+    pair = ["a", "size_a", "b", "size_b"]
+    broad = hot_keys(of_kind, ["member"], paired=True)
+
+    largest = top_per_group(offering, ["member"], [F.desc("size_b"), "b"], count + 1, "rank")
+    narrowest = asking.where(F.col("place") == F.col("size_a"))
+    seeds = salted_join(narrowest, largest, ["member"], ["a"], hot=broad).select(pair)
+    reached = _best(_counted(seeds, of_kind), "a", count + 1).where(F.col("rank") == count + 1)
+    floors = floors.union(reached.select("a", "shared"))
+    floors = floors.groupBy("a").agg(F.max("floor").alias("floor"))
+
+    prefixes = asking.join(floors, "a").where(F.col("place") >= F.col("floor"))
+    met = pairing_join(prefixes, offering, ["member"], ["a"], broad)
     partners = (
-        pairing_join(asking, offering, ["member"], ["kind"], broad)
-        .where(F.col("member") != F.col("widest"))
-        .groupBy("kind", "widest", "kind_b")
-        .count()
-        .join(has_widest, ["kind_b", "widest"], "left")
-        .withColumn("shared", F.col("count") + F.coalesce("extra", F.lit(0)))
-        .where(F.col("shared") >= _MIN_SHARED)
+        _counted(met.where(F.col("size_b") >= F.col("floor")).select(pair).distinct(), of_kind)
+        .select(F.col("a").alias("kind"), F.col("b").alias("kind_b"), "shared")
         .join(firsts.select("kind", "owner").toDF("kind_b", "b"), "kind_b")
-        .select("kind", "b", "shared")
     )
-    offered = salted_join(undecided, _best(partners, "kind", count + 1), ["kind"], ["owner"])
+    best = _best(partners, "kind", count + 1)
+    offered = salted_join(undecided.select("kind", "owner"), best, ["kind"], ["owner"])
     return offered.where(F.col("owner") != F.col("b")).select("owner", "b", "shared")
+
+
+def _counted(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
+    pairs, pair_count = materialize_counted(pairs)
+    return count_shared(pairs, memberships, pair_count)

@@ -9,9 +9,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bridgelens.operators.graphs import connected_components
 from bridgelens.operators.lineage import materialize, materialize_counted
 from bridgelens.operators.overlap import count_shared, fingerprint
-from bridgelens.operators.rows import union_all
+from bridgelens.operators.rows import first_per_key, last_per_key, union_all
 from bridgelens.operators.skew import hot_keys, pairing_join, salted_join
 
 _MISS_CHANCE = 0.001
@@ -23,67 +24,128 @@ def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
     return part * share.denominator >= whole * share.numerator
 
 
-def similar_sets(memberships: DataFrame, min_size: int, threshold: Fraction) -> DataFrame:
-    """The pairs `a` < `b` of sets whose Jaccard similarity reaches a threshold.
+class SimilarSets:
+    """The sets of at least `min_size` members whose Jaccard similarity reaches a threshold.
 
-    Equal sets are folded into one before anything is compared. The distinct ones meet through
-    MinHash bands, which miss a pair at the threshold once in a thousand times and closer pairs
-    far less often. Every pair that is returned has been counted exactly.
-
-    Returns `a`, `b`, `shared` and `jaccard`.
+    Equal sets are folded into one `kind` before anything is compared. The kinds meet through
+    MinHash bands, which miss a pair at the threshold once in a thousand times, at any size, and
+    closer pairs far less often. Every pair that counts has been verified exactly.
     """
-    sets, set_count = materialize_counted(
-        memberships.groupBy("owner")
-        .agg(F.count("*").alias("size"), fingerprint().alias("kind"))
-        .where(F.col("size") >= min_size)
-    )
-    kinds = sets.groupBy("kind", "size").agg(
-        F.min("owner").alias("owner"), F.count("*").alias("owners")
-    )
-    # Keeping a set's members together lets its MinHashes be finished before they are shuffled.
-    of_kind = materialize(
-        salted_join(memberships, kinds, ["owner"], ["member"])
-        .select(F.col("kind").alias("owner"), "size", "member")
-        .hint("rebalance", "owner")
-    )
-
-    candidates, pair_count = materialize_counted(_band_candidates(of_kind, set_count, threshold))
-    shared, either = F.col("shared"), F.col("size_a") + F.col("size_b") - F.col("shared")
-    near = (
-        count_shared(candidates, of_kind, pair_count)
-        .where(_at_least(shared, threshold, either))
-        .select("a", "b", shared, shared / either)
-    )
-    equal = kinds.where(F.col("owners") > 1).select("kind", "kind", "size", F.lit(1.0))
-    kind_pairs = near.union(equal).toDF("kind_a", "kind_b", "shared", "jaccard")
-
-    # The pairs of a large family of equal sets are the result itself; salting spreads them out.
-    owners, large = sets.select("owner", "kind"), hot_keys(sets, ["kind"])
-    pairs = salted_join(owners.toDF("a", "kind_a"), kind_pairs, ["kind_a"], ["a"], hot=large)
-    pairs = pairing_join(pairs, owners.toDF("b", "kind_b"), ["kind_b"], ["a"], large)
-    once = (F.col("kind_a") != F.col("kind_b")) | (F.col("a") < F.col("b"))
-    return pairs.where(once).select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "shared", "jaccard"
-    )
-
-
-def _band_candidates(of_kind: DataFrame, set_count: int, threshold: Fraction) -> DataFrame:
-    """The pairs of sets of comparable size that agree in all the MinHashes of some band."""
-    hashes = band_length(set_count)
-    agreement = min(float(threshold) ** hashes, 1 - _MISS_CHANCE)
-    bands = math.ceil(math.log(_MISS_CHANCE) / math.log(1 - agreement))
-
-    buckets = _divide_crowded(materialize(band_buckets(of_kind, bands, hashes)), of_kind, threshold)
-    smaller = buckets.where("as_smaller").drop("as_smaller").toDF("a", "size_a", "bucket")
-    larger = buckets.drop("as_smaller").toDF("b", "size_b", "bucket")
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b")))
-    met = pairing_join(smaller, larger, ["bucket"], ["a"], hot_keys(smaller, ["bucket"]))
-    return met.where(in_order & _at_least(size_a, threshold, size_b)).drop("bucket").distinct()
-
 
-def _divide_crowded(buckets: DataFrame, of_kind: DataFrame, threshold: Fraction) -> DataFrame:
-    """Split crowded buckets by their sets' rarest members, which loses no qualifying pair.
+    def __init__(self, memberships: DataFrame, min_size: int, threshold: Fraction):
+        self._threshold = threshold
+        self._sets, self._set_count = materialize_counted(
+            memberships.groupBy("owner")
+            .agg(F.count("*").alias("size"), fingerprint().alias("kind"))
+            .where(F.col("size") >= min_size)
+        )
+        self._kinds = self._sets.groupBy("kind", "size").agg(
+            F.min("owner").alias("owner"), F.count("*").alias("owners")
+        )
+        # Keeping a set's members together lets its MinHashes be finished before they are shuffled.
+        self._of_kind = materialize(
+            salted_join(memberships, self._kinds, ["owner"], ["member"])
+            .select(F.col("kind").alias("owner"), "size", "member")
+            .hint("rebalance", "owner")
+        )
+        hashes = _band_length(self._set_count)
+        agreement = min(float(threshold) ** hashes, 1 - _MISS_CHANCE)
+        bands = math.ceil(math.log(_MISS_CHANCE) / math.log(1 - agreement))
+        buckets = materialize(_band_buckets(self._of_kind, bands, hashes))
+        self._buckets, self._was_crowded = _divide_crowded(buckets, self._of_kind, threshold)
+
+    def pairs(self) -> DataFrame:
+        """Each similar pair `a` < `b`, with `shared` and `jaccard`."""
+        near = self._verified(self._meetings(self._buckets, self._buckets))
+        equal = self._kinds.where(F.col("owners") > 1).select("kind", "kind", "size", F.lit(1.0))
+        kind_pairs = near.union(equal).toDF("kind_a", "kind_b", "shared", "jaccard")
+
+        # The pairs of a large family of equal sets are the result itself; salting spreads them out.
+        owners = self._sets.select("owner", "kind")
+        large = hot_keys(self._sets, ["kind"], paired=True)
+        pairs = salted_join(owners.toDF("a", "kind_a"), kind_pairs, ["kind_a"], ["a"], hot=large)
+        pairs = pairing_join(pairs, owners.toDF("b", "kind_b"), ["kind_b"], ["a"], large)
+        once = (F.col("kind_a") != F.col("kind_b")) | (F.col("a") < F.col("b"))
+        return pairs.where(once).select(
+            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "shared", "jaccard"
+        )
+
+    def families(self) -> DataFrame:
+        """Each `owner` that similar pairs connect to others, `family`, `family_size` and `size`.
+
+        Where buckets are crowded, their sets are first compared with one leader each. Only those
+        that are then outside of a bucket's largest family are paired, so a farm costs linear work.
+        """
+        links, outside, inside = [], self._buckets, self._buckets.limit(0)
+        if self._was_crowded:
+            links.append(self._verified(self._meetings_with_leaders()))
+            outside, inside = self._apart(_labels(links))
+        meetings = self._meetings(outside, outside.union(inside))
+        links.append(self._verified(meetings.union(self._meetings(inside, outside))))
+
+        kinds = self._kinds.join(_labels(links).toDF("kind", "label"), "kind", "left")
+        kinds = materialize(kinds.withColumn("label", F.coalesce("label", "kind")))
+        summaries = kinds.groupBy("label").agg(
+            F.min("owner").alias("family"), F.sum("owners").alias("family_size")
+        )
+        named = self._spread(kinds.select("kind", "label"), summaries, "label", "kind")
+        members = self._spread(self._sets, named.where(F.col("family_size") > 1), "kind", "owner")
+        return members.select("owner", "family", "family_size", "size")
+
+    def _spread(self, rows: DataFrame, other: DataFrame, key: str, by: str) -> DataFrame:
+        return salted_join(rows, other, [key], [by], hot=hot_keys(rows, [key], self._set_count))
+
+    def _meetings(self, smaller: DataFrame, larger: DataFrame) -> DataFrame:
+        """The pairs of comparable size and different labels that share a bucket."""
+        columns = ["owner", "size", "label", "bucket"]
+        one = smaller.where("as_smaller").select(columns).toDF("a", "size_a", "label_a", "bucket")
+        other = larger.select(columns).toDF("b", "size_b", "label_b", "bucket")
+        size_a, size_b = F.col("size_a"), F.col("size_b")
+        in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b")))
+        crowded = hot_keys(other, ["bucket"], paired=True) if self._was_crowded else {}
+        return (
+            pairing_join(other, one, ["bucket"], ["b"], crowded)
+            .where(in_order & _at_least(size_a, self._threshold, size_b))
+            .where(F.col("label_a") != F.col("label_b"))
+            .select("a", "size_a", "b", "size_b")
+        )
+
+    def _meetings_with_leaders(self) -> DataFrame:
+        """Each set with the smallest of each of its buckets, which has the least of its own."""
+        entries = self._buckets.select("bucket", "owner", "size")
+        leaders = first_per_key(entries, ["bucket"], ["size", "owner"])
+        leaders = leaders.toDF("bucket", "a", "size_a")
+        met = salted_join(entries.toDF("bucket", "b", "size_b"), leaders, ["bucket"], ["b"])
+        return met.where(F.col("a") != F.col("b")).select("a", "size_a", "b", "size_b")
+
+    def _apart(self, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The buckets' labelled entries outside of, and inside, each bucket's commonest label."""
+        entries = self._buckets.drop("label").join(labels.toDF("owner", "label"), "owner", "left")
+        entries = materialize(entries.withColumn("label", F.coalesce("label", "owner")))
+        counts = entries.groupBy("bucket", F.col("label").alias("commonest")).count()
+        commonest = last_per_key(counts, ["bucket"], ["count"])
+        entries = materialize(salted_join(entries, commonest, ["bucket"], ["owner"]))
+        is_inside = F.col("label") == F.col("commonest")
+        return entries.where(~is_inside), entries.where(is_inside)
+
+    def _verified(self, meetings: DataFrame) -> DataFrame:
+        candidates, pair_count = materialize_counted(meetings.distinct())
+        shared, either = F.col("shared"), F.col("size_a") + F.col("size_b") - F.col("shared")
+        return materialize(
+            count_shared(candidates, self._of_kind, pair_count)
+            .where(_at_least(shared, self._threshold, either))
+            .select("a", "b", shared, (shared / either).alias("jaccard"))
+        )
+
+
+def _labels(links: list[DataFrame]) -> DataFrame:
+    return connected_components(union_all(links).select("a", "b").toDF("src", "dst"))
+
+
+def _divide_crowded(
+    buckets: DataFrame, of_kind: DataFrame, threshold: Fraction
+) -> tuple[DataFrame, bool]:
+    """Split crowded buckets by their sets' rarest members, and say whether there were any.
 
     Sets with a common core, such as the contracts of a campaign, fill one bucket without being
     similar enough. But if two sets do reach the threshold, each has one of their shared members
@@ -92,12 +154,12 @@ def _divide_crowded(buckets: DataFrame, of_kind: DataFrame, threshold: Fraction)
     """
     sharers = buckets.groupBy("bucket").agg(F.count("*").alias("sharers"))
     crowded, crowded_count = materialize_counted(sharers.where(F.col("sharers") > _CROWDED_ABOVE))
-    buckets = buckets.withColumn("as_smaller", F.lit(True))
+    buckets = buckets.withColumns({"as_smaller": F.lit(True), "label": F.col("owner")})
     if not crowded_count:
-        return buckets
+        return buckets, False
 
     marked = materialize(salted_join(buckets, crowded, ["bucket"], ["owner"], "left"))
-    in_crowd = marked.where(F.col("sharers").isNotNull()).select("owner", "bucket")
+    in_crowd = marked.where(F.col("sharers").isNotNull()).select("owner", "label", "bucket")
     members = salted_join(of_kind, in_crowd.select("owner").distinct(), ["owner"], ["member"])
     frequencies, common = of_kind.groupBy("member").count(), hot_keys(of_kind, ["member"])
 
@@ -113,15 +175,15 @@ def _divide_crowded(buckets: DataFrame, of_kind: DataFrame, threshold: Fraction)
         .withColumn("bucket", F.xxhash64("bucket", "member"))
     )
     entries = union_all([marked.where(F.col("sharers").isNull()), divided])
-    return materialize(entries.select(*buckets.columns))
+    return materialize(entries.select(*buckets.columns)), True
 
 
-def band_length(set_count: int) -> int:
+def _band_length(set_count: int) -> int:
     """The MinHashes per band. More sets mean more chance agreements, and so need longer bands."""
     return max(4, math.ceil(math.log10(set_count + 1)) + 1)
 
 
-def band_buckets(memberships: DataFrame, bands: int, hashes: int) -> DataFrame:
+def _band_buckets(memberships: DataFrame, bands: int, hashes: int) -> DataFrame:
     """One `bucket` per set and band. Sets with similarity J share it with a chance of J^hashes."""
     minima = (F.min(F.xxhash64("token", "band", F.lit(index))) for index in range(hashes))
     return (

@@ -53,8 +53,11 @@ def test_parents_are_followed_to_a_root_or_into_a_loop(spark):
     assert tuples(traced) == expected
 
 
-def test_nearest_sources_down_a_long_chain_take_few_steps(spark, monkeypatch):
+@pytest.mark.parametrize("pays_back", [False, True])
+def test_nearest_sources_down_a_long_chain_take_few_steps(spark, monkeypatch, pays_back):
     edges, sources = tangle(seed=2), [*range(0, 150, 9), 200, 999]
+    if pays_back:
+        edges += [*pairwise(range(899, 399, -1)), (301, 300), (600, 2000), (600, 300), (999, 899)]
     stop_after(monkeypatch, graphs, "materialize_measured", calls=30)
     starts = frame(spark, {"node": "int"}, [(source,) for source in sources])
     found = graphs.nearest_sources(frame(spark, EDGE, edges), starts)
@@ -88,6 +91,15 @@ def memberships(spark, sets: dict[int, set[int]]):
     return frame(spark, {"owner": "int", "member": "int"}, rows)
 
 
+def best_overlaps(sets: dict[int, set[int]]) -> list[tuple]:
+    expected = []
+    for a, members in sets.items():
+        counts = sorted((-len(members & sets[b]), b) for b in sets if b != a)
+        best = [(b, -shared) for shared, b in counts[:3] if shared <= -2]
+        expected += [(a, rank, *partner) for rank, partner in enumerate(best, start=1)]
+    return expected
+
+
 @pytest.mark.parametrize("narrow_limit", [0, 6, 50, 1000])
 def test_top_overlaps_are_exact_however_many_members_are_wide(spark, narrow_limit):
     random = Random(narrow_limit)
@@ -96,13 +108,8 @@ def test_top_overlaps_are_exact_however_many_members_are_wide(spark, narrow_limi
         for owner in random.sample(list(sets), int(share * len(sets))):
             sets[owner].add(bot)
 
-    expected = []
-    for a, members in sets.items():
-        counts = sorted((-len(members & sets[b]), b) for b in sets if b != a)
-        best = [(b, -shared) for shared, b in counts[:3] if shared <= -2]
-        expected += [(a, rank, *partner) for rank, partner in enumerate(best, start=1)]
     found = overlap.top_overlaps(memberships(spark, sets), 3, narrow_limit)
-    assert tuples(found, "a", "rank", "b", "shared") == expected
+    assert tuples(found, "a", "rank", "b", "shared") == best_overlaps(sets)
 
 
 @pytest.mark.parametrize("crowded_above", [1, 4, 1000])
@@ -120,7 +127,14 @@ def test_similar_sets_include_equal_ones_and_those_on_the_threshold(
         for a, b in combinations((owner for owner in sets if len(sets[owner]) >= 8), 2)
         if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
     ]
-    assert tuples(similarity.similar_sets(memberships(spark, sets), 8, Fraction(4, 5))) == expected
+    found = similarity.SimilarSets(memberships(spark, sets), 8, Fraction(4, 5))
+    assert tuples(found.pairs()) == expected
+
+    links = [link for a, b, *_ in expected for link in ((a, b), (b, a))]
+    relatives = {owner: distances(links, owner) for owner in sorted(dict(links))}
+    assert tuples(found.families()) == [
+        (owner, min(family), len(family), len(sets[owner])) for owner, family in relatives.items()
+    ]
 
 
 def test_sets_that_only_share_a_core_are_never_compared(spark, monkeypatch):
@@ -128,12 +142,40 @@ def test_sets_that_only_share_a_core_are_never_compared(spark, monkeypatch):
     sets[2000] = {*range(8), 1007}
     counting = Mock(wraps=similarity.count_shared)
     monkeypatch.setattr(similarity, "count_shared", counting)
-    found = similarity.similar_sets(memberships(spark, sets), 8, Fraction(4, 5))
+    found = similarity.SimilarSets(memberships(spark, sets), 8, Fraction(4, 5)).pairs()
     assert tuples(found) == [(7, 2000, 9, 0.9)]
     compared = counting.call_args.args[0]
     assert compared.count() <= len(sets)
 
 
+def test_a_farm_of_unequal_sets_is_not_compared_pairwise(spark, monkeypatch):
+    sets = {owner: {*range(12), 1000 + owner} for owner in range(1000)}
+    counting = Mock(wraps=similarity.count_shared)
+    monkeypatch.setattr(similarity, "count_shared", counting)
+    found = similarity.SimilarSets(memberships(spark, sets), 8, Fraction(4, 5)).families()
+    assert tuples(found) == [(owner, 0, 1000, 13) for owner in sets]
+    assert sum(call.args[2] for call in counting.call_args_list) < 10 * len(sets)
+
+
+def test_hundreds_of_wide_members_bring_few_candidates(spark, monkeypatch):
+    """Five bots call all 900 contracts, and each of 300 other wallets most of a group of 30."""
+    random = Random(0)
+    sets = {
+        owner: {*range(-5, 0), *(owner // 30 * 10 + n for n in random.sample(range(10), 8))}
+        for owner in range(900)
+    }
+    counting = Mock(wraps=overlap.count_shared)
+    monkeypatch.setattr(overlap, "count_shared", counting)
+    found = overlap.top_overlaps(memberships(spark, sets), 3, narrow_limit=10)
+    assert tuples(found, "a", "rank", "b", "shared") == best_overlaps(sets)
+    assert sum(call.args[2] for call in counting.call_args_list) < 30 * len(sets)
+
+
+def test_families_are_found_in_realistic_data(spark, sample_dir):
+    found = queries.wallet_families(spark, sample_dir)
+    assert_matches_definition(found, "look_alike_families", sample_dir)
+
+
 def test_similar_wallets_are_found_in_realistic_data(spark, sample_dir):
     found = queries.similar_wallets(spark, sample_dir)
     assert_matches_definition(found, "similar_wallet_pairs", sample_dir)

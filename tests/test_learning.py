@@ -166,3 +166,39 @@ def test_scripts_and_farms_are_flagged_and_left_out_of_retention(spark, tmp_path
     assert scores["once"]["bot_score"] == 0
     organic = queries.organic_retention(spark, data)
     assert tuples(organic, "cohort_size", "active_users") == [(21, 20)]
+
+
+def test_scores_ignore_unrelated_wallets_and_spare_a_loyal_one(spark):
+    random, start = Random(0), at("2025-01-01 09:00")
+
+    def some_time():
+        return start + timedelta(days=random.randrange(365), seconds=random.randrange(30_000))
+
+    sent = [call("loyal", "favourite", some_time()) for _ in range(65)]
+    for wallet in range(240):
+        contracts = [f"own{wallet}", *(f"farm{wallet // 3}-{number}" for number in range(8))]
+        sent += [call(f"farm{wallet}", contract, some_time()) for contract in contracts]
+    planted, deposits = frame(spark, "wallet_txs", sent), frame(spark, "bridge_deposits", [])
+    strangers = {"from_address": F.hex(F.col("id") % 12_000), "to_address": F.hex(F.hash("id"))}
+    crowd = spark.range(120_000).crossJoin(planted.limit(1)).withColumns(strangers).drop("id")
+
+    alone = tuples(bots.score_wallets(deposits, planted), "user_address", "bot_score", "is_bot")
+    assert [name for name, _, is_bot in alone if not is_bot] == ["loyal"]
+    among_many = bots.score_wallets(deposits, planted.union(crowd)).where("user_address >= 'f'")
+    assert tuples(among_many, "user_address", "bot_score", "is_bot") == alone
+
+
+def test_churned_means_silent_in_the_three_months_from_the_cutoff(spark):
+    bridged = [deposit(name, "2025-10-01") for name in ("before", "first", "last", "after")]
+    bridged += [deposit("too early", "2025-01-26"), deposit("too late", "2025-11-01")]
+    sent = {
+        "before": "2025-10-31 23:59:59",
+        "first": "2025-11-01",
+        "last": "2026-01-31 23:59:59",
+        "after": "2026-02-01",
+    }
+    transactions = frame(spark, "wallet_txs", [transaction(*row) for row in sent.items()])
+    deposits = frame(spark, "bridge_deposits", bridged)
+    found = churn.predict_churn(deposits, transactions, TRAINING_CUTOFF)
+    churned = dict(tuples(found, "user_address", "churned"))
+    assert churned == {"before": True, "first": False, "last": False, "after": True}
