@@ -1,5 +1,6 @@
 """Between dates and block numbers."""
 
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bridgelens.functions.dates import midnight
 from bridgelens.functions.measures import quotient
-from bridgelens.settings import DEFAULTS, Settings
+from bridgelens.settings import DEFAULTS, BlockClock, Settings
 
 CHUNK_BLOCKS = 100_000
 # The most logs that an explorer returns for one block range.
@@ -41,15 +42,20 @@ class BlockRange(NamedTuple):
         return is_number & self.holds(F.coalesce(block, F.lit(2**63 - 1)))
 
 
+def clocked_blocks(clock: BlockClock, settings: Settings = DEFAULTS) -> BlockRange:
+    """The analysis window on a chain that adds blocks at a steady pace."""
+    return BlockRange(clock.height_on(settings.start_date), clock.height_on(settings.end_date))
+
+
 def window_blocks(blocks: DataFrame, network: str, settings: Settings = DEFAULTS) -> BlockRange:
-    """The analysis window on a network: its highest blocks at or before the two dates."""
+    """The analysis window on a network, by its block index."""
+    return BlockRange(*highest_blocks(blocks, network, [settings.start_date, settings.end_date]))
 
-    def highest_by(day: date) -> Column:
-        return F.max(F.when(F.col("block_time") <= midnight(day), F.col("block_number")))
 
-    on_network = blocks.where(F.col("network") == network)
-    ends = on_network.agg(highest_by(settings.start_date), highest_by(settings.end_date))
-    return BlockRange(*ends.first())
+def highest_blocks(blocks: DataFrame, network: str, days: Sequence[date]) -> list[int | None]:
+    """A network's highest indexed block at or before each of a few midnights."""
+    until = (F.when(F.col("block_time") <= midnight(day), F.col("block_number")) for day in days)
+    return list(blocks.where(F.col("network") == network).agg(*map(F.max, until)).first())
 
 
 def blocks_by_date(blocks: DataFrame, first: date, last: date) -> DataFrame:

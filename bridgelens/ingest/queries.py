@@ -5,20 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bridgelens import schemas
 from bridgelens.ingest import backlog, blocks, logs, transactions, wallets
 from bridgelens.ingest.blocks import BlockRange
-from bridgelens.operators.rows import conform, union_all
+from bridgelens.operators.rows import union_all
 from bridgelens.plans import extract, transform
 from bridgelens.settings import DEFAULTS, Settings
-from bridgelens.sources import exports, pages
+from bridgelens.sources import exports, extracts, pages
 from bridgelens.sources.dataset import Dataset
 from bridgelens.sources.milestones import parse_milestones
 from bridgelens.sources.workspace import Workspace
+from bridgelens.warehouse.ledger import ledger
 
-# The default analysis window as block numbers on either chain, and the dates of the block index.
-BASE_WINDOW = BlockRange(21_249_600, 23_877_600)
-TARGET_WINDOW = BlockRange(14_097_600, 29_865_600)
+# The dates that the block index covers.
 FIRST_INDEXED, LAST_INDEXED = date(2024, 10, 1), date(2026, 2, 16)
 
 
@@ -70,7 +68,7 @@ def extract_bridge_logs(
     """
     workspace = Workspace.scratch(spark)
     extract.extract_logs(Dataset(spark, data_dir), workspace, settings)
-    return transform.read_raw_logs(spark, workspace.raw_logs)
+    return extracts.RAW_LOGS.read(workspace.raw_logs, workspace)
 
 
 def extract_wallet_transactions(
@@ -82,7 +80,7 @@ def extract_wallet_transactions(
     """
     data, workspace = Dataset(spark, data_dir), Workspace.scratch(spark)
     extract.extract_transactions(data, data.deposits, workspace, settings)
-    return transform.read_raw_transactions(spark, workspace.raw_transactions)
+    return extracts.RAW_TRANSACTIONS.read(workspace.raw_transactions, workspace)
 
 
 def decode_log_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +110,7 @@ def decode_bridge_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     workspace = Workspace.scratch(spark)
     transform.process_logs(Dataset(spark, data_dir).path("raw_logs"), workspace)
-    return transform.read_processed_deposits(spark, workspace.processed_deposits)
+    return extracts.DEPOSITS.read(workspace.processed_deposits, workspace)
 
 
 def dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +136,7 @@ def normalize_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     workspace = Workspace.scratch(spark)
     transform.process_transactions(Dataset(spark, data_dir).path("raw_txs"), workspace)
-    return transform.read_processed_transactions(spark, workspace.processed_transactions)
+    return extracts.TRANSACTIONS.read(workspace.processed_transactions, workspace)
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,13 +151,13 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(rows.withColumn("batch", F.lit(name)) for name, rows in batches.items())
 
 
-def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deposits in the layout of the transaction table.
+def conform_schema(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Deposits and transactions in one layout, keyed by network, hash and log index.
 
-    The two can then be appended to each other and read as one ledger of both chains.
+    Amounts and gas can then be summed over one ledger of both chains.
     """
-    deposits = Dataset(spark, data_dir).deposits
-    return conform(deposits, schemas.STORED_TRANSACTION, {"gas_used": "gas_used_int"})
+    data = Dataset(spark, data_dir)
+    return ledger(data.deposits, data.transactions, settings)
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,12 +191,16 @@ def block_by_date(
 
 
 def block_range_chunks(
-    spark: SparkSession, data_dir: str, span: BlockRange = BASE_WINDOW
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    span: BlockRange | None = None,
 ) -> DataFrame:
     """The deposits held for each request chunk of a block range, and their running total.
 
     An empty chunk, or one at the explorer's limit, points to a hole in a backfill.
     """
+    span = span or blocks.clocked_blocks(settings.base_clock, settings)
     return blocks.chunk_coverage(Dataset(spark, data_dir).deposits, span)
 
 
@@ -214,7 +216,7 @@ def wallet_transactions(
     spark: SparkSession,
     data_dir: str,
     settings: Settings = DEFAULTS,
-    span: BlockRange = TARGET_WINDOW,
+    span: BlockRange | None = None,
 ) -> DataFrame:
     """The incoming and outgoing transactions of each tracked wallet, between two blocks.
 
@@ -222,6 +224,7 @@ def wallet_transactions(
     """
     data = Dataset(spark, data_dir)
     tracked = wallets.tracked_wallets(data.deposits, settings)
+    span = span or blocks.clocked_blocks(settings.target_clock, settings)
     return wallets.histories(data.transactions, tracked, span)
 
 
@@ -238,10 +241,14 @@ def wallet_fetch_backlog(
 
 
 def log_fetch_backlog(
-    spark: SparkSession, data_dir: str, span: BlockRange = BASE_WINDOW
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    span: BlockRange | None = None,
 ) -> DataFrame:
     """The stretches of the window's blocks that no completed request for logs covers.
 
     Deposits in them are missing until they are requested again.
     """
+    span = span or blocks.clocked_blocks(settings.base_clock, settings)
     return backlog.log_backlog(Dataset(spark, data_dir).table("log_pages"), span)

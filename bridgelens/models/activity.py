@@ -16,6 +16,7 @@ from bridgelens.models.users import by_sender, join_sender
 from bridgelens.settings import DEFAULTS, Settings
 
 _CLASSES = ["user_segment", "user_tier"]
+BUCKET_CELL = ["activity_month", "activity_bucket", *_CLASSES]
 
 
 def monthly_measures() -> dict[str, Column]:
@@ -107,7 +108,11 @@ def activity_buckets(
     transactions: DataFrame, bridgers: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The bucket mart: `bucket_counts` with each row's share of its month."""
+    return with_month_share(bucket_counts(transactions, bridgers, settings))
+
+
+def with_month_share(counts: DataFrame) -> DataFrame:
+    """Add each row's percentage of its month's transactions."""
     count = F.col("transaction_count")
     month_total = F.sum(count).over(Window.partitionBy("activity_month"))
-    counts = bucket_counts(transactions, bridgers, settings)
     return counts.withColumn("pct_of_month_txns", percent(count, month_total))

@@ -1,12 +1,13 @@
 """Publishing the analytics layer: six views and four stored marts."""
 
+import hashlib
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bridgelens.models import activity, retention, sessions, staging, users
+from bridgelens.operators.lineage import materialize
 from bridgelens.operators.rows import union_all
 from bridgelens.parallel import together
 from bridgelens.settings import DEFAULTS, Settings
@@ -17,6 +18,9 @@ LAYERS = {
     "intermediate": ("user_cohorts", "segment_users", "monthly_activity"),
     "marts": ("user_dimension", "cohort_retention", "activity_buckets", "trading_sessions"),
 }
+# The counts behind the retention matrix, zeros included. They are stored last, and labelled with
+# what all the marts were made from.
+RETENTION_COUNTS = "retention_counts"
 
 
 def in_report_order(name: str, mart: DataFrame) -> DataFrame:
@@ -32,9 +36,35 @@ def in_report_order(name: str, mart: DataFrame) -> DataFrame:
     return mart.repartition(1).sortWithinPartitions(*order)
 
 
+def mart_table(spark: SparkSession, folder: str, name: str) -> Table:
+    """The stored table of a mart."""
+    return Table(spark, f"{folder}/{name}")
+
+
 def publish_mart(name: str, mart: DataFrame, folder: str) -> DataFrame:
     """Store a mart below `folder` in place of its earlier version, and return it as stored."""
-    return Table(mart.sparkSession, f"{folder}/{name}").replace(in_report_order(name, mart))
+    return mart_table(mart.sparkSession, folder, name).replace(in_report_order(name, mart))
+
+
+def publish_retention(counts: DataFrame, folder: str, source: str) -> DataFrame:
+    """Store the retention matrix, then its materialized counts; return the matrix as stored."""
+    matrix = publish_mart("cohort_retention", retention.matrix_of(counts), folder)
+    mart_table(counts.sparkSession, folder, RETENTION_COUNTS).replace(counts, source)
+    return matrix
+
+
+def source_label(deposits: DataFrame, transactions: DataFrame, settings: Settings) -> str:
+    """A digest of the settings and of the tables' files, which are never changed in place."""
+    made_from = settings, sorted(deposits.inputFiles()), sorted(transactions.inputFiles())
+    return hashlib.sha256(repr(made_from).encode()).hexdigest()
+
+
+def is_current(
+    deposits: DataFrame, transactions: DataFrame, folder: str, settings: Settings
+) -> bool:
+    """Whether the marts were last published in full from just these tables and settings."""
+    counts = mart_table(deposits.sparkSession, folder, RETENTION_COUNTS)
+    return counts.last_batch() == source_label(deposits, transactions, settings)
 
 
 def build_views(
@@ -59,23 +89,28 @@ def publish_models(
     The user dimension is stored first, and the marts that need cohorts and segments read it.
     Each mart is replaced as a whole, so a stopped build can simply be run again.
     """
-    models = build_views(deposits, transactions, settings)
+    spark, models = deposits.sparkSession, build_views(deposits, transactions, settings)
+    if version := (counts := mart_table(spark, folder, RETENTION_COUNTS)).version():
+        counts.publish(version._replace(batch=None))
     lifetime = activity.lifetime_activity(transactions)
     dimension = users.user_dimension(models["segment_users"], lifetime, settings)
     models["user_dimension"] = dimension = publish_mart("user_dimension", dimension, folder)
-    marts = {
-        "cohort_retention": retention.retention_matrix(dimension, transactions, settings),
-        "activity_buckets": activity.activity_buckets(transactions, dimension, settings),
-        "trading_sessions": sessions.trading_sessions(deposits, settings),
-    }
-    writes = (partial(publish_mart, name, mart, folder) for name, mart in marts.items())
-    models.update(zip(marts, together(deposits.sparkSession, *writes), strict=True))
+    buckets = activity.activity_buckets(transactions, dimension, settings)
+    profiles = sessions.trading_sessions(deposits, settings)
+    models["activity_buckets"], models["trading_sessions"], cells = together(
+        spark,
+        lambda: publish_mart("activity_buckets", buckets, folder),
+        lambda: publish_mart("trading_sessions", profiles, folder),
+        lambda: materialize(retention.retention_counts(dimension, transactions, settings)),
+    )
+    source = source_label(deposits, transactions, settings)
+    models["cohort_retention"] = publish_retention(cells, folder, source)
     return _registered(models)
 
 
 def read_marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The marts that were published below `folder`, by name."""
-    return {name: Table(spark, f"{folder}/{name}").read() for name in LAYERS["marts"]}
+    return {name: mart_table(spark, folder, name).read() for name in LAYERS["marts"]}
 
 
 def open_models(
@@ -96,9 +131,8 @@ def share_marts(spark: SparkSession, folder: str, database: str) -> None:
     """Point a database of the catalog at the published marts, for dashboards and other readers."""
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
     for name in LAYERS["marts"]:
-        table, shared = Table(spark, f"{folder}/{name}"), f"{database}.{name}"
-        (current,) = table.folders()
-        location = f"{table.path}/{current}"
+        table, shared = mart_table(spark, folder, name), f"{database}.{name}"
+        location = table.compact()
         if spark.catalog.tableExists(shared):
             spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [shared, location])
             spark.catalog.refreshTable(shared)

@@ -107,7 +107,12 @@ def retention_counts(
 def retention_matrix(
     bridgers: DataFrame, transactions: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The retention mart: one row per cohort, segment and offset with an active wallet.
+    """The retention mart: one row per cohort, segment and offset with an active wallet."""
+    return matrix_of(retention_counts(bridgers, transactions, settings))
+
+
+def matrix_of(counts: DataFrame) -> DataFrame:
+    """The retention mart from `retention_counts`.
 
     Rates are percentages of the whole cohort. At offset 0 all three are the activation rate.
     """
@@ -119,8 +124,7 @@ def retention_matrix(
         return percent(users, F.col("cohort_size"))
 
     return (
-        retention_counts(bridgers, transactions, settings)
-        .where(F.col("active_users") > 0)
+        counts.where(F.col("active_users") > 0)
         .select(
             *CELL,
             "cohort_size",

@@ -15,6 +15,7 @@ from bridgelens.schemas import DEPOSIT_KEY
 from bridgelens.settings import DEFAULTS, Settings
 
 COHORT_AND_SEGMENT = ["cohort_month", "user_segment"]
+RANK = "volume_rank_in_cohort"
 
 
 def by_sender(rows: DataFrame) -> DataFrame:
@@ -55,10 +56,15 @@ def join_sender(
     return salted_join(by_sender(rows), attached, ["user_address"], row_key, how)
 
 
+def with_volume_rank(wallets: DataFrame) -> DataFrame:
+    """Add each bridger's rank by volume in its cohort; the address breaks ties."""
+    placed = with_position(wallets, ["cohort_month"], [F.desc("total_bridged_eth"), "user_address"])
+    return placed.select(*wallets.columns, F.col("position").alias(RANK))
+
+
 def ranked_segments(deposits: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Bridgers with segment, tier and rank by volume in their cohort; the address breaks ties."""
-    order = [F.desc("total_bridged_eth"), "user_address"]
-    return with_position(bridgers(deposits, settings), ["cohort_month"], order).select(
+    """Bridgers with segment, tier and rank."""
+    return with_volume_rank(bridgers(deposits, settings)).select(
         "user_address",
         "cohort_month",
         "first_bridge_date",
@@ -66,7 +72,7 @@ def ranked_segments(deposits: DataFrame, settings: Settings = DEFAULTS) -> DataF
         "total_bridge_count",
         "user_segment",
         "user_tier",
-        F.col("position").alias("volume_rank_in_cohort"),
+        RANK,
     )
 
 
@@ -102,7 +108,7 @@ def user_dimension(
         "first_bridge_date",
         "user_segment",
         "user_tier",
-        "volume_rank_in_cohort",
+        RANK,
         "total_bridged_eth",
         "total_bridge_count",
         "active_months",

@@ -10,6 +10,7 @@ from bridgelens.operators.lineage import materialize
 from bridgelens.plans import extract, transform
 from bridgelens.quality import model_tests, suites
 from bridgelens.settings import DEFAULTS, Settings
+from bridgelens.sources import extracts
 from bridgelens.sources.dataset import Dataset
 from bridgelens.sources.files import Journal
 from bridgelens.sources.workspace import Workspace
@@ -20,25 +21,23 @@ log = logging.getLogger(__name__)
 
 def validate_logs(raw: str, processed: str, workspace: Workspace) -> DataFrame:
     """Reconcile the processed deposit files with the raw ones, and return the stored report."""
-    spark = workspace.spark
-    deposits = materialize(transform.read_processed_deposits(spark, processed))
-    audit = suites.audit_logs(transform.read_raw_logs(spark, raw), deposits)
+    deposits = materialize(extracts.DEPOSITS.read(processed, workspace))
+    audit = suites.audit_logs(extracts.RAW_LOGS.read(raw, workspace), deposits)
     return audit.run("log_validation", workspace)
 
 
 def validate_transactions(raw: str, processed: str, workspace: Workspace) -> DataFrame:
     """Reconcile the processed transaction files with the raw ones, and return the stored report."""
-    spark = workspace.spark
-    transactions = materialize(transform.read_processed_transactions(spark, processed))
-    audit = suites.audit_transactions(transform.read_raw_transactions(spark, raw), transactions)
+    transactions = materialize(extracts.TRANSACTIONS.read(processed, workspace))
+    audit = suites.audit_transactions(extracts.RAW_TRANSACTIONS.read(raw, workspace), transactions)
     return audit.run("transaction_validation", workspace)
 
 
 def load(deposits: str, transactions: str, workspace: Workspace) -> DataFrame:
     """Replace the warehouse tables with the processed files at two paths; return their status."""
     return loads.full_refresh(
-        transform.read_processed_deposits(workspace.spark, deposits),
-        transform.read_processed_transactions(workspace.spark, transactions),
+        extracts.DEPOSITS.read(deposits, workspace),
+        extracts.TRANSACTIONS.read(transactions, workspace),
         workspace,
     )
 
@@ -58,7 +57,7 @@ def steps(data: Dataset, out: Workspace, settings: Settings) -> dict[str, Callab
     """The steps in order. Each reads only stored results and replaces its own output."""
 
     def decoded() -> DataFrame:
-        return transform.read_processed_deposits(out.spark, out.processed_deposits)
+        return extracts.DEPOSITS.read(out.processed_deposits, out)
 
     def warehouse() -> tuple[DataFrame, DataFrame]:
         return out.deposits.read(), out.transactions.read()
@@ -87,9 +86,15 @@ def run_all(data: Dataset, workspace: Workspace, settings: Settings = DEFAULTS)
     the step that stopped. Failed checks are logged and stored but do not stop the run,
     because the load quarantines the rows that the tables cannot take.
     """
-    plan = steps(data, workspace, settings)
+    return run_steps(steps(data, workspace, settings), [data.folder], workspace, settings)
+
+
+def run_steps(
+    plan: dict[str, Callable], inputs: list[str], workspace: Workspace, settings: Settings
+) -> list[str]:
+    """Run the steps that an unfinished run of the same inputs has left, or else all of them."""
     progress = Journal(workspace.spark, f"{workspace.folder}/progress")
-    this_run = {"input": data.folder, "settings": repr(settings)}
+    this_run = {"inputs": inputs, "settings": repr(settings)}
 
     names = list(plan)
     last = progress.latest()

@@ -1,11 +1,8 @@
-"""Jobs that turn raw files into processed ones, and the readers of both kinds.
-
-An input is a CSV file or folder, or Parquet. Raw columns may also bear the explorer's own names.
-"""
+"""Jobs that turn raw extracts into processed files."""
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bridgelens import schemas
@@ -13,40 +10,17 @@ from bridgelens.functions.measures import count_total
 from bridgelens.ingest import logs, transactions
 from bridgelens.operators.lineage import observed
 from bridgelens.parallel import together
-from bridgelens.sources import exports
-from bridgelens.sources.csv_files import SECONDS, read_rows, write_csv
+from bridgelens.sources import exports, extracts
+from bridgelens.sources.csv_files import SECONDS, write_csv
+from bridgelens.sources.csv_lines import BLANK, STATE
 from bridgelens.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-# Other header names that processed deposit files may use.
-_DEPOSIT_HEADER_NAMES = {"timestamp": "unix_time", "datetime": "block_time"}
-
-
-def read_raw_logs(spark: SparkSession, path: str) -> DataFrame:
-    """Raw logs as text, with their place in the pages if the files record it."""
-    return read_rows(spark, path, {**schemas.PLACE_IN_PAGE, **schemas.RAW_LOG}, schemas.LOG_FIELDS)
-
-
-def read_raw_transactions(spark: SparkSession, path: str) -> DataFrame:
-    """Raw transactions as text, with their arrival order if the files record it."""
-    schema = {**schemas.ARRIVAL, **schemas.RAW_TRANSACTION}
-    return read_rows(spark, path, schema, schemas.TRANSACTION_FIELDS)
-
-
-def read_processed_deposits(spark: SparkSession, path: str) -> DataFrame:
-    """Typed deposits from processed files."""
-    return read_rows(spark, path, schemas.DEPOSIT, _DEPOSIT_HEADER_NAMES)
-
-
-def read_processed_transactions(spark: SparkSession, path: str) -> DataFrame:
-    """Typed transactions from processed files."""
-    return read_rows(spark, path, schemas.TRANSACTION, exports.HEADER_NAMES)
-
 
 def process_logs(source: str, workspace: Workspace) -> dict:
     """Decode the raw logs at `source` into the processed deposit files, quarantining the rest."""
-    decoded = logs.decode_logs(read_raw_logs(workspace.spark, source)).stored()
+    decoded = logs.decode_logs(extracts.RAW_LOGS.read(source, workspace)).stored()
     deposits, written = observed(
         decoded.accepted,
         rows=F.count("*"),
@@ -65,10 +39,28 @@ def process_logs(source: str, workspace: Workspace) -> dict:
     return report
 
 
+def recover_transactions(source: str, workspace: Workspace) -> DataFrame:
+    """Rewrite the usable lines of damaged raw CSV files as the workspace's raw transaction files.
+
+    Returns each line that is not blank with its `line_state`. Of an unusable one, only the columns
+    that give its place in the extract are filled.
+    """
+    extract = extracts.RAW_TRANSACTIONS
+    lines = extract.recover(source, workspace)
+    write_csv(extract.rows_of(lines), workspace.raw_transactions)
+
+    lines = lines.where(F.col(STATE) != BLANK)
+    own_order = [name for name in ("row_no", *schemas.PLACE_IN_PAGE) if name in lines.columns]
+    is_usable = F.col(STATE).isin(*extract.usable)
+    fields = (name for name in schemas.RAW_TRANSACTION if name in lines.columns)
+    values = (F.when(is_usable, F.col(name)).alias(name) for name in fields)
+    return lines.select(*own_order or schemas.PLACE_IN_FILE, STATE, *values)
+
+
 def process_transactions(source: str, workspace: Workspace) -> dict:
     """Normalize the raw rows at `source` into the processed transaction files."""
     kept, counts = observed(
-        transactions.first_copies(read_raw_transactions(workspace.spark, source)),
+        transactions.first_copies(extracts.RAW_TRANSACTIONS.read(source, workspace)),
         raw_rows=count_total("copies"),
         duplicates_removed=count_total(F.col("copies") - 1),
     )

@@ -55,7 +55,8 @@ LOG_PAGE = {"page_id": "bigint", "from_block": "bigint", "to_block": "bigint", *
 TRANSACTION_PAGE = {"page_id": "bigint", "wallet": "string", **_RESPONSE}
 
 PLACE_IN_PAGE = {"page_id": "bigint", "record_no": "int"}
-ARRIVAL = {"row_no": "bigint", **PLACE_IN_PAGE}
+PLACE_IN_FILE = {"file_path": "string", "line_no": "bigint"}
+ARRIVAL = {"row_no": "bigint", **PLACE_IN_PAGE, **PLACE_IN_FILE}
 RAW_LOG = dict.fromkeys(LOG_FIELDS.values(), "string")
 RAW_TRANSACTION = dict.fromkeys(["wallet", *TRANSACTION_FIELDS.values()], "string")
 

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
+from typing import NamedTuple
 
 # Activity buckets, each with the LIKE patterns of its function signatures. The first match wins.
 BUCKET_PATTERNS = {
@@ -32,6 +33,18 @@ BUCKET_PATTERNS = {
 }
 
 
+class BlockClock(NamedTuple):
+    """A chain's height at one midnight, and the seconds in which it adds a block."""
+
+    day: date
+    height: int
+    seconds_per_block: int
+
+    def height_on(self, day: date) -> int:
+        """The height at any midnight, and 0 before the chain began."""
+        return max(self.height + (day - self.day).days * 86_400 // self.seconds_per_block, 0)
+
+
 @dataclass(frozen=True)
 class Settings:
     """What is analysed and how wallets are classified. All dates mean midnight UTC.
@@ -41,6 +54,7 @@ class Settings:
         as_of: the date on which churn is judged.
         bridge_address, event_topic: the contract and the event that make a log a deposit.
         base_network, target_network: the chain that wallets leave and the one they arrive on.
+        base_clock, target_clock: how jobs that read no block index turn dates into heights.
         whale_eth: a wallet that bridged more than this is a whale.
         tiers: (more than this much ETH, label), highest first; `lowest_tier` takes the rest.
         activity_levels: (at least this many transactions in a month, label), highest first.
@@ -57,6 +71,8 @@ class Settings:
     event_topic: str = "0x52c57554c65abf90218432c6078117cf42f60da33ea3ae689938825c0467ab64"
     base_network: str = "L1"
     target_network: str = "L2"
+    base_clock: BlockClock = BlockClock(date(2025, 1, 27), 21_249_600, 12)
+    target_clock: BlockClock = BlockClock(date(2025, 1, 27), 14_097_600, 2)
     whale_eth: Decimal = Decimal(10)
     tiers: tuple[tuple[Decimal, str], ...] = (
         (Decimal(100), "Mega Whale (>100 ETH)"),

@@ -4,7 +4,6 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bridgelens.operators.rows import conform
 from bridgelens.schemas import Schema, ddl
@@ -13,6 +12,7 @@ from bridgelens.sources import files
 # Quotes are doubled, a backslash is an ordinary character, and blanks belong to the value.
 _DIALECT = {
     "header": True,
+    "lineSep": "\n",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -20,7 +20,8 @@ _DIALECT = {
 }
 # Values may hold line breaks, so one task reads a whole file; this keeps the files small.
 _ROWS_PER_FILE = 500_000
-_LARGE_FILE_BYTES = 512 * 2**20
+# Written last, this file names the columns and marks a folder as complete and free of bad lines.
+_COLUMNS_FILE = "_COLUMNS"
 
 SECONDS = "yyyy-MM-dd HH:mm:ss"
 MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -29,53 +30,34 @@ MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 def write_csv(rows: DataFrame, folder: str, time_format: str = MICROSECONDS) -> None:
     """Overwrite a folder of UTF-8 files. Null is an empty field and the empty string is `""`."""
     options = {**_DIALECT, "timestampFormat": time_format, "maxRecordsPerFile": _ROWS_PER_FILE}
-    rows.write.mode("overwrite").options(**options).csv(folder, lineSep="\n")
+    rows.write.mode("overwrite").options(**options).csv(folder)
+    files.write_text(rows.sparkSession, f"{folder}/{_COLUMNS_FILE}", ",".join(rows.columns))
+
+
+def is_own_csv(spark: SparkSession, path: str) -> bool:
+    """Whether `write_csv` made the folder. For any other CSV there is `csv_lines`."""
+    return files.exists(spark, f"{path}/{_COLUMNS_FILE}")
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: Schema, renames: Mapping[str, str] | None = None
+    spark: SparkSession, folder: str, schema: Schema, renames: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """The columns of `schema` that a CSV file or folder has, found by their header names.
-
-    A line that does not fit, or a file with another header than the first, fails the read.
-    """
+    """The columns of `schema` that a folder made by `write_csv` has. Damage fails the read."""
     renames = renames or {}
-    lines = spark.read.text(files.require(spark, path), lineSep="\n")
-    first_line = lines.first()
-    if first_line is None:
-        raise ValueError(f"no header line in {path}")
-    header = [name.strip('"\r\N{BYTE ORDER MARK}') for name in first_line.value.split(",")]
-    declared = {name: schema.get(renames.get(name, name), "string") for name in header}
+    header = files.read_text(spark, files.require(spark, f"{folder}/{_COLUMNS_FILE}")).split(",")
     rows = spark.read.options(**_DIALECT).csv(
-        path,
-        schema=ddl(declared),
-        # Left to guess the line ending, the parser would also rewrite those inside values.
-        lineSep="\r\n" if first_line.value.endswith("\r") else "\n",
-        multiLine=not _worth_splitting(lines),
+        folder,
+        schema=ddl({name: schema.get(renames.get(name, name), "string") for name in header}),
+        multiLine=True,
         enforceSchema=False,
         mode="FAILFAST",
         # With a marker that no value equals, only an empty field without quotes is null.
         nullValue=uuid.uuid4().hex,
     )
-    return _known_columns(rows, schema, renames)
-
-
-def _worth_splitting(lines: DataFrame) -> bool:
-    """Whether a file is too large for one task, and no quoted value runs over a line's end."""
-    large = lines.where(F.col("_metadata.file_size") > _LARGE_FILE_BYTES)
-    unclosed = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1)
-    return not large.isEmpty() and unclosed.isEmpty()
-
-
-def read_rows(
-    spark: SparkSession, path: str, schema: Schema, renames: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Like `read_csv`, but a path that ends in `.parquet` is read as Parquet."""
-    if not path.rstrip("/").endswith(".parquet"):
-        return read_csv(spark, path, schema, renames)
-    return _known_columns(spark.read.parquet(files.require(spark, path)), schema, renames or {})
+    return known_columns(rows, schema, renames)
 
 
-def _known_columns(rows: DataFrame, schema: Schema, renames: Mapping[str, str]) -> DataFrame:
+def known_columns(rows: DataFrame, schema: Schema, renames: Mapping[str, str]) -> DataFrame:
+    """Those columns of `schema` that the rows have, under either of their names."""
     present = {renames.get(name, name) for name in rows.columns}
     return conform(rows, {name: kind for name, kind in schema.items() if name in present}, renames)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bridgelens import schemas
 from bridgelens.session import prepare
 from bridgelens.sources import files
+from bridgelens.sources.feeds import FollowedTable
 from bridgelens.sources.workspace import Workspace
 
 
@@ -25,9 +26,19 @@ class Dataset:
     def table(self, table: str) -> DataFrame:
         """One of the tables in `schemas.TABLES`."""
         if not files.exists(self.spark, self.path(table)):
-            return self._loaded(table)
+            return self._loaded(table).read()
         return self.spark.read.schema(schemas.ddl(schemas.TABLES[table])).parquet(self.path(table))
 
+    def arrivals(self, table: str) -> str:
+        """A pattern for the files in which a table's new rows land.
+
+        Of a workspace's table these are the loaded, appended and inserted rows, not corrections.
+        """
+        if not files.exists(self.spark, self.path(table)):
+            return self._loaded(table).arrivals()
+        # A stream takes a folder or a pattern; as a pattern, the name matches a single file too.
+        return f"{self.folder}/{{{table}.parquet}}"
+
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that land in it, oldest first.
 
@@ -36,8 +47,7 @@ class Dataset:
         reader = self.spark.readStream.schema(schemas.ddl(schemas.TABLES[table]))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A stream takes a folder or a pattern; as a pattern, the name matches a single file too.
-        return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
+        return reader.parquet(self.arrivals(table), recursiveFileLookup=True)
 
     @property
     def deposits(self) -> DataFrame:
@@ -49,9 +59,9 @@ class Dataset:
         """The warehouse table of transactions on the target chain."""
         return self.table("wallet_txs")
 
-    def _loaded(self, table: str) -> DataFrame:
+    def _loaded(self, table: str) -> FollowedTable:
         workspace = Workspace(self.spark, self.folder)
         loaded = {"bridge_deposits": workspace.deposits, "wallet_txs": workspace.transactions}
         if table not in loaded or not loaded[table].exists():
             raise FileNotFoundError(f"input not found: {self.path(table)}")
-        return loaded[table].read()
+        return loaded[table]

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from bridgelens.functions.labels import first_label
 from bridgelens.functions.numbers import INTEGER, has_form, rounded_decimal
 from bridgelens.functions.text import empty_as_null
-from bridgelens.operators.ordering import with_position
-from bridgelens.operators.rows import REASON, Screened
+from bridgelens.operators.rows import REASON, Screened, literal_rows
 from bridgelens.operators.skew import salted_join
 from bridgelens.schemas import TRANSACTION
+from bridgelens.sources import files
+from bridgelens.sources.csv_lines import split_fields, unquoted
 from bridgelens.sources.text_files import read_lines
 
 # Header names in processed transaction files that differ from the table's column names.
@@ -30,8 +31,6 @@ HEADER_NAMES = {
 }
 HEADER_OF_COLUMN = {column: header for header, column in HEADER_NAMES.items()}
 
-# A field is quoted, with inner quotes doubled, or bare, with any quotes in it closed again.
-_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,"]*+(?:"[^,"]*+"[^,"]*+)*+)'
 _TIME = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
@@ -54,14 +53,22 @@ def delivery_from_texts(texts: DataFrame) -> Delivery:
 
 
 def delivery_from_folder(spark: SparkSession, folder: str) -> Delivery:
-    """The files of a folder, numbered from 1 by name. A large file is read by many tasks."""
+    """The files of a folder, empty ones too, numbered from 1 by name. Many tasks read a large one.
+
+    Spark takes names that begin with an underscore or a dot for bookkeeping and skips them, so a
+    CSV file with such a name is an error.
+    """
+    paths = files.file_uris(spark, folder)
+    hidden = {path for path in paths if path.rpartition("/")[2].startswith(("_", "."))}
+    if unreadable := sorted(path for path in hidden if path.endswith(".csv")):
+        raise ValueError(f"rename these files so that Spark reads them: {unreadable}")
+    visible = enumerate((path for path in paths if path not in hidden), start=1)
+    listed = literal_rows(spark, {"file_id": "bigint", "file_path": "string"}, visible)
+
     lines = read_lines(spark, folder)
-    headers = lines.where(F.col("line_no") == 1).select("file_path", "line_text")
-    listed = with_position(headers, [], ["file_path"]).select(
-        F.col("position").alias("file_id"), "file_path", _layout(F.col("line_text")).alias("layout")
-    )
-    numbered = salted_join(lines, listed, ["file_path"], ["line_no"])
-    return Delivery(listed.drop("layout"), _data_lines(numbered))
+    headers = lines.where(F.col("line_no") == 1).join(listed, "file_path")
+    layouts = headers.select("file_path", "file_id", _layout(F.col("line_text")).alias("layout"))
+    return Delivery(listed, _data_lines(salted_join(lines, layouts, ["file_path"], ["line_no"])))
 
 
 def _data_lines(numbered: DataFrame) -> DataFrame:
@@ -69,26 +76,14 @@ def _data_lines(numbered: DataFrame) -> DataFrame:
     return data.select("file_id", "line_no", "line_text", "layout")
 
 
-def _fields(line: Column) -> Column:
-    """A line's fields, quotes included; null if its quotes are not in order."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    in_order = has_form(line, f"{_FIELD}(?:,{_FIELD})*+")
-    return F.when(~line.contains('"'), F.split(line, ",")).when(in_order, fields)
-
-
 def _layout(header: Column) -> Column:
     """A header's number of fields, and where each table column stands in it (-1 if nowhere)."""
-    names = F.transform(_fields(header), _unquoted)
+    names = F.transform(split_fields(header), unquoted)
     wanted = F.lit([HEADER_OF_COLUMN.get(column, column) for column in TRANSACTION])
     places = F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
     return F.struct(F.array_size(names).alias("width"), places.alias("places"))
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
-
-
 def _typed(text: Column, data_type: str) -> Column:
     """Text as a value of the type; null if it is empty or does not fit."""
     if data_type == "string":
@@ -101,7 +96,7 @@ def _typed(text: Column, data_type: str) -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every data line with the table's columns, and a `reject_reason` if it is malformed."""
-    texts = F.transform("layout.places", lambda place: _unquoted(F.get("fields", place)))
+    texts = F.transform("layout.places", lambda place: unquoted(F.get("fields", place)))
     text = {name: F.get("texts", index) for index, name in enumerate(TRANSACTION)}
     faults = [
         (F.col("fields").isNull(), "unclosed quote"),
@@ -109,7 +104,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         *(((text[name] != "") & F.col(name).isNull(), f"bad {name}") for name in TRANSACTION),
     ]
     return (
-        lines.withColumn("fields", _fields(F.col("line_text")))
+        lines.withColumn("fields", split_fields(F.col("line_text")))
         .withColumn("texts", texts)
         .withColumns({name: _typed(text[name], kind) for name, kind in TRANSACTION.items()})
         .withColumn(REASON, first_label(faults))

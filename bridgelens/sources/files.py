@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -33,51 +34,80 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in listing if status.isDirectory())
 
 
+def file_uris(spark: SparkSession, path: str) -> list[str]:
+    """A file itself, or the files directly below a folder, in the order of their names."""
+    file_system, location = locate(spark, require(spark, path))
+    listing = (status for status in file_system.listStatus(location) if status.isFile())
+    # Parsed again from text, a path is spelled as in a reader's `_metadata.file_path`.
+    parse = spark._jvm.org.apache.hadoop.fs.Path
+    return sorted(parse(status.getPath().toString()).toUri().toString() for status in listing)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> bool:
+    """Give a file or folder a new name, and say whether that worked."""
+    file_system, location = locate(spark, source)
+    return file_system.rename(location, locate(spark, target)[1])
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    file_system, location = locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small file."""
+    file_system, location = locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 class Journal:
     """A folder of numbered JSON entries that is only ever added to, by one writer at a time.
 
     An entry is written under a hidden name and then renamed, so it appears whole or not at all.
+    The folder is never listed: its end is found by probing, in logarithmically many steps.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._known = 0
+
+    def count(self) -> int:
+        """The number of entries."""
+
+        def is_missing(number: int) -> bool:
+            return not exists(self.spark, self._path(number))
+
+        low, step = self._known, 1
+        while not is_missing(low + step - 1):
+            low, step = low + step, 2 * step
+        self._known = bisect_left(range(low + step - 1), True, low, key=is_missing)
+        return self._known
+
+    def entry(self, number: int) -> dict[str, Any]:
+        """The entry of a number, counted from 0."""
+        return json.loads(read_text(self.spark, self._path(number)))
 
     def latest(self) -> dict[str, Any] | None:
         """The last entry, if there is one."""
-        count = self._count()
-        return self._read(count - 1) if count else None
-
-    def entries(self) -> list[dict[str, Any]]:
-        """All entries, oldest first."""
-        return [self._read(number) for number in range(self._count())]
+        count = self.count()
+        return self.entry(count - 1) if count else None
 
     def add(self, entry: dict[str, Any]) -> None:
         """Write the next entry."""
-        file_system, draft = locate(self.spark, f"{self.folder}/.{uuid.uuid4().hex}.draft")
-        stream = file_system.create(draft, False)
-        try:
-            stream.write(json.dumps(entry, sort_keys=True).encode())
-        finally:
-            stream.close()
-        _, final = locate(self.spark, self._path(self._count()))
-        if not file_system.rename(draft, final):
+        draft = f"{self.folder}/.{uuid.uuid4().hex}.draft"
+        write_text(self.spark, draft, json.dumps(entry, sort_keys=True))
+        if not rename(self.spark, draft, self._path(self.count())):
             raise OSError(f"could not add an entry to {self.folder}; is another job writing there?")
 
     def _path(self, number: int) -> str:
         return f"{self.folder}/{number:010d}.json"
-
-    def _count(self) -> int:
-        file_system, folder = locate(self.spark, self.folder)
-        if not file_system.exists(folder):
-            return 0
-        entries = self.spark._jvm.org.apache.hadoop.fs.GlobFilter("*.json")
-        return len(file_system.listStatus(folder, entries))
-
-    def _read(self, number: int) -> dict[str, Any]:
-        file_system, location = locate(self.spark, self._path(number))
-        stream = file_system.open(location)
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()

@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 from pathlib import Path
 from urllib.parse import urlparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -14,7 +16,7 @@ from bridgelens.session import is_local
 
 CONF_PREFIX = "spark.bridgelens.jdbc."
 _LOAD_ATTEMPTS = 3
-_HEX_DIGITS = "0123456789abcdef"
+_KEY_LENGTH = 255
 _DERBY_DECIMAL_DIGITS = 31
 
 
@@ -62,16 +64,20 @@ class Database:
         url = f"jdbc:derby:{folder}/data;create=true"
         return cls(url, connections=4, decimal_digits=_DERBY_DECIMAL_DIGITS)
 
-    def load(self, rows: DataFrame, table: str) -> int:
+    def load(self, rows: DataFrame, table: str, indexed_by: str | None = None) -> int:
         """Create a table if it is missing, empty it and insert the rows; return their number.
 
         A value that the table's columns would round or could not hold fails the load before
         the table is emptied.
+
+        Args:
+            indexed_by: a hash or address column that gets an index when the table is created.
         """
         spark = rows.sparkSession
-        self._writer(rows.limit(0), table).mode("ignore").save()
-        expected = _count_if_all_fit(rows, self._reader(spark).option("dbtable", table).load())
-        writer = self._writer(rows.repartition(self.connections), table)
+        self._create(rows, table, indexed_by)
+        target = self._reader(spark).option("dbtable", table).load()
+        expected = _count_if_all_fit(rows, target, indexed_by)
+        writer = self._writer(rows.repartition(self.connections), table, indexed_by)
         counter = self._reader(spark).option("query", f"SELECT COUNT(*) AS held FROM {table}")
         # A task that is lost just after its commit inserts its rows twice; then load again.
         for _ in range(_LOAD_ATTEMPTS):
@@ -82,23 +88,35 @@ class Database:
         raise RuntimeError(f"{table} holds {held} rows after a load of {expected}")
 
     def read(self, spark: SparkSession, table: str, split_on: str) -> DataFrame:
-        """Read a table over several connections, divided by the last digit of a hex column.
+        """Read a table over several connections, each taking a range of a 0x-hex column.
 
-        Unlike ranges of blocks or times, the digits of a hash or address are evenly spread.
+        Unlike blocks or times, hashes are evenly spread, and an index on them serves each range.
         """
-        parts = min(self.connections, len(_HEX_DIGITS))
-        tests = [
-            " OR ".join(f"\"{split_on}\" LIKE '%{digit}'" for digit in _HEX_DIGITS[part::parts])
-            for part in range(1, parts)
-        ]
-        rest = f'"{split_on}" IS NULL OR NOT ({" OR ".join(tests) or "1 = 0"})'
+        column, parts = f'"{split_on}"', self.connections
+        borders = [f"'0x{0x10000 * part // parts:04x}'" for part in range(1, parts)] or ["''"]
+        inner = (f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(borders))
+        outer = [f"{column} < {borders[0]}", f"{column} >= {borders[-1]}", f"{column} IS NULL"]
         properties = {"fetchsize": "10000", **self.properties}
-        return spark.read.jdbc(self.url, table, predicates=[rest, *tests], properties=properties)
+        rows = spark.read.jdbc(self.url, table, predicates=[*inner, *outer], properties=properties)
+        return rows.coalesce(parts)
+
+    def _create(self, rows: DataFrame, table: str, indexed_by: str | None) -> None:
+        try:
+            self._writer(rows.limit(0), table, indexed_by).mode("errorifexists").save()
+        except AnalysisException as error:
+            if "already exists" not in str(error):
+                raise
+        else:
+            if indexed_by:
+                # Spark has no call for DDL, but a reader runs this statement before its query.
+                index = f'CREATE INDEX {table}_by_key ON {table} ("{indexed_by}")'
+                reader = self._reader(rows.sparkSession).option("sessionInitStatement", index)
+                reader.option("dbtable", table).load().collect()
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format("jdbc").options(url=self.url, **self.properties)
 
-    def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, table: str, indexed_by: str | None) -> DataFrameWriter:
         options = {"url": self.url, "dbtable": table, "batchsize": 10_000}
         # Where digits are scarce, whole digits are given up; Spark by itself gives up decimals.
         narrowed = [
@@ -107,12 +125,14 @@ class Database:
             if isinstance(column.dataType, DecimalType)
             and column.dataType.precision > self.decimal_digits
         ]
+        if indexed_by:
+            narrowed.append(f"{indexed_by} varchar({_KEY_LENGTH})")
         if narrowed:
             options["createTableColumnTypes"] = ", ".join(narrowed)
         return rows.write.format("jdbc").options(**{**options, **self.properties})
 
 
-def _count_if_all_fit(rows: DataFrame, target: DataFrame) -> int:
+def _count_if_all_fit(rows: DataFrame, target: DataFrame, indexed_by: str | None) -> int:
     """The number of rows, or an error if a value would change in the target's column type."""
     held_as = {name.lower(): kind for name, kind in target.dtypes}
     changed = {
@@ -120,6 +140,8 @@ def _count_if_all_fit(rows: DataFrame, target: DataFrame) -> int:
         for name, kind in rows.dtypes
         if held_as.get(name.lower(), kind) != kind
     }
+    if indexed_by:
+        changed[indexed_by] = F.length(indexed_by) > _KEY_LENGTH
     total, *misfits = rows.agg(F.count("*"), *map(F.count_if, changed.values())).first()
     unfit = [name for name, count in zip(changed, misfits, strict=True) if count]
     unfit += [name for name in rows.columns if name.lower() not in held_as]

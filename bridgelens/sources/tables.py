@@ -3,12 +3,12 @@
 Spark's overwrite mode empties a folder before it writes, and its append mode can stop half way.
 Here every change is an ordinary Parquet write into a new folder, followed by one small journal
 entry that lists the folders which now make up the table. A job that fails before that entry has
-changed nothing, and readers keep the version they opened. Old folders are never deleted.
+changed nothing, and readers keep the version they opened. Nothing is ever deleted.
 """
 
 import uuid
-from collections.abc import Collection, Sequence
-from typing import NamedTuple
+from collections.abc import Collection, Mapping, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,194 +16,213 @@ from pyspark.sql.types import StructType
 
 from bridgelens.functions.dates import month_of
 from bridgelens.operators.lineage import materialize_measured, observed
-from bridgelens.operators.rows import last_per_key
+from bridgelens.operators.lookup import Keys
 from bridgelens.schemas import Schema, ddl
 from bridgelens.sources import files
 
+FILE = "table_file"
+MAX_PARTS = 16
 _MONTH = "table_month"
 
 
-class Written(NamedTuple):
-    """Folders that hold rows but are not part of the table yet."""
+class Layout(NamedTuple):
+    """How rows are arranged in files, so that a search can skip most of them.
 
-    schema: StructType
-    folders: list[str]
+    Attributes:
+        month_column: a timestamp or date column, or one of yyyy-MM text, to partition by.
+        sorted_by: what orders a month's rows; it should end in a unique column.
+        sought_by: a column outside of that order that gets Parquet Bloom filters.
+    """
 
+    month_column: str | None = None
+    sorted_by: Sequence[str] = ()
+    sought_by: str | None = None
 
-class Table:
-    """A stored table with a single writer.
 
-    Args:
-        month_column: a timestamp or date column, or one of yyyy-MM text. The table is
-            partitioned by its month, and a merge rewrites only the months that it touches.
-    """
+class Part(NamedTuple):
+    """The folder of one write: its rows, its months, and the files that were since rewritten."""
+
+    folder: str
+    rows: int
+    months: Sequence[str]
+    removed: Sequence[str] = ()
+
+
+class Version(NamedTuple):
+    """A table's contents. `generation` changes only when they are replaced as a whole."""
 
-    def __init__(self, spark: SparkSession, path: str, month_column: str | None = None):
+    schema: dict
+    generation: str
+    parts: Sequence[Part] = ()
+    batch: Any = None
+
+
+class Table:
+    """A stored table with a single writer. Tables that share a `journal` can change together."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout = Layout(),
+        journal: files.Journal | None = None,
+    ):
         self.spark = spark
         self.path = path
-        self.month_column = month_column
-        self._journal = files.Journal(spark, f"{path}/journal")
+        self.layout = layout
+        self.journal = journal or files.Journal(spark, f"{path}/journal")
+        self.name = "/".join(path.split("/")[-2:])
+
+    def version(self, entries: int | None = None) -> Version | None:
+        """The current version, or the one from when the journal had so many entries."""
+        entries = self.journal.count() if entries is None else entries
+        if not (stored := entries and self.journal.entry(entries - 1).get(self.name)):
+            return None
+        schema, generation, parts, batch = stored
+        return Version(schema, generation, [Part(*part) for part in parts], batch)
 
     def exists(self) -> bool:
         """Whether anything, even no rows, has been stored yet."""
-        return self._journal.latest() is not None
-
-    def create(self, schema: Schema) -> "Table":
-        """Start the table without rows, unless it exists."""
-        if not self.exists():
-            self.publish(Written(StructType.fromDDL(ddl(schema)), []))
-        return self
-
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or only those of some yyyy-MM months."""
-        version = self._journal.latest()
-        if version is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        paths = [
-            f"{self.path}/{folder}"
-            for folder in version["folders"]
-            if months is None or _month_of_folder(folder) in months
-        ]
-        reader = self.spark.read.schema(StructType.fromJson(version["schema"]))
-        return reader.option("recursiveFileLookup", True).parquet(*paths)
+        return self.version() is not None
 
-    def last_batch(self) -> str | None:
+    def last_batch(self) -> Any:
         """The label of the latest change."""
-        return (self._journal.latest() or {}).get("batch")
+        return (version := self.version()) and version.batch
 
-    def batches(self) -> list[str]:
-        """The labels of all labelled changes, oldest first."""
-        return [entry["batch"] for entry in self._journal.entries() if entry["batch"]]
+    def read(self, months: Collection[str] | None = None, entries: int | None = None) -> DataFrame:
+        """The rows of a `version`, or only those of some yyyy-MM months."""
+        return self._scan(self._existing(entries), months).drop(FILE)
 
     def months_of(self, rows: DataFrame) -> set[str]:
         """The partitions that rows belong to; the calendar bounds their number."""
         return {row[0] for row in rows.select(self._month()).distinct().collect()}
 
-    def write(self, rows: DataFrame) -> Written:
-        """Store rows beside the table, to be made part of it by `publish`."""
-        folder = f"data/{uuid.uuid4().hex}"
-        target = f"{self.path}/{folder}"
-        if self.month_column is None:
-            rows.write.parquet(target)
-            return Written(rows.schema, [folder])
-        # The writer sorts each task's rows by month anyway; by time too, filters can skip more.
-        dated = rows.withColumn(_MONTH, self._month())
-        dated = dated.sortWithinPartitions(_MONTH, self.month_column)
-        dated.write.partitionBy(_MONTH).parquet(target)
-        months = files.subfolders(self.spark, target)
-        return Written(rows.schema, [f"{folder}/{month}" for month in months])
-
-    def publish(self, written: Written, keep: Sequence[str] = (), batch: str | None = None) -> None:
-        """Make the written folders, and the current ones in `keep`, the table's contents."""
-        schema, folders = written.schema.jsonValue(), [*keep, *written.folders]
-        self._journal.add({"schema": schema, "folders": folders, "batch": batch})
-
-    def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
+    def superseded(self) -> list[str]:
+        """The folders that the current version does not use, for a clean-up while no job runs."""
+        current = {part.folder for part in self._existing().parts}
+        data = f"{self.path}/data"
+        names = files.subfolders(self.spark, data) if files.exists(self.spark, data) else []
+        return [f"{data}/{name}" for name in names if name not in current]
+
+    def create(self, schema: Schema) -> "Table":
+        """Start the table without rows, unless it exists."""
+        if not self.exists():
+            self.publish(Version(StructType.fromDDL(ddl(schema)).jsonValue(), uuid.uuid4().hex))
+        return self
+
+    def stage(self, rows: DataFrame, batch: Any = None) -> Version:
+        """Store rows beside the table, as a version that would replace its contents."""
+        empty = Version(rows.schema.jsonValue(), uuid.uuid4().hex, batch=batch)
+        return empty._replace(parts=self._write_new(rows, empty))
+
+    def publish(self, version: Version, along: Mapping["Table", Version] | None = None) -> None:
+        """Make a version current, in one step with versions of other tables of the same journal."""
+        changes = {table.name: new for table, new in {self: version, **(along or {})}.items()}
+        self.journal.add((self.journal.latest() or {}) | changes)
+
+    def replace(self, rows: DataFrame, batch: Any = None) -> DataFrame:
         """Replace the contents, and return them as stored."""
-        self.publish(self.write(rows), batch=batch)
+        self.publish(self.stage(rows, batch))
         return self.read()
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> None:
+    def append(self, rows: DataFrame, batch: Any = None) -> None:
         """Add rows. A labelled batch that was also the latest change is not added again."""
-        if batch is not None and batch == self.last_batch():
-            return
-        rows, counted = observed(rows, rows=F.count("*"))
-        written = self.write(rows)
-        # Most batches bring a side table nothing, and its readers need not open those folders.
-        folders = written.folders if counted.get["rows"] else []
-        self.publish(Written(written.schema, folders), self.folders(), batch)
-
-    def matching(
-        self, rows: DataFrame, key: Sequence[str], months: Collection[str] | None = None
-    ) -> DataFrame:
-        """The stored rows that share a key with `rows`; for few keys, without a shuffle."""
-        return self.read(months).join(rows.select(*key), list(key), "left_semi")
+        version = self.create(dict(rows.dtypes))._existing()
+        if batch is None or batch != version.batch:
+            self._extend(version, self._write_new(rows, version), batch)
+
+    def locate(self, keys: Keys, months: Collection[str] | None = None) -> DataFrame:
+        """The keys that the table holds, each with its `table_file`. No other column is read."""
+        return keys.within(self._scan(self._existing(), months).select(*keys.columns, FILE))
+
+    def matching(self, keys: Keys, months: Collection[str] | None = None) -> DataFrame:
+        """The rows of some keys with their `table_file`, read from only the files that have one."""
+        hit = [row[0] for row in self.locate(keys, months).select(FILE).distinct().collect()]
+        return keys.within(self._files(self._existing(), hit))
 
     def upsert(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        months: Collection[str] | None = None,
-        batch: str | None = None,
+        self, rows: DataFrame, key: Sequence[str], months: Collection[str] | None = None
     ) -> None:
-        """Insert rows, in place of stored rows with the same key. `rows` is read twice.
-
-        Args:
-            months: the only months in which those stored rows can lie, if that is known.
-        """
-        if self.folders():
-            self.swap(self.matching(rows, key, months), rows, key, batch)
-        else:
-            self.publish(self.write(rows), batch=batch)
+        """Insert stored rows in place of those with their keys, which lie in `months` if given."""
+        self.swap(self.create(dict(rows.dtypes)).locate(Keys(rows, key), months), rows)
 
     def swap(
-        self, old: DataFrame, new: DataFrame, key: Sequence[str], batch: str | None = None
+        self, old: DataFrame, changed: DataFrame, added: DataFrame | None = None, batch: Any = None
     ) -> None:
-        """Take out stored rows, given by key and month column, and add others in the same change.
+        """Take out rows, given as by `locate`, and put in their successors and any wholly new rows.
 
-        Only the months that lose a row are rewritten; the files of the others stay as they are.
+        Only the files that lose a row are rewritten.
         """
-        old = old.select(*dict.fromkeys([*key, self.month_column]))
-        old, found = materialize_measured(old, months=F.collect_set(self._month()))
-        months = set(found["months"])
-        staying = self.read(months).join(old, list(key), "left_anti")
-        keep = [folder for folder in self.folders() if _month_of_folder(folder) not in months]
-        self.publish(self.write(new.unionByName(staying)), keep, batch)
-
-    def folders(self) -> list[str]:
-        """The folders of the current version, relative to the table. Others are history."""
-        return (self._journal.latest() or {}).get("folders", [])
+        version = self._existing()
+        old, found = materialize_measured(old, files=F.collect_set(FILE))
+        hit = sorted(found["files"])
+        staying = self._files(version, hit).join(old, old.columns, "left_anti").drop(FILE)
+        written = self._write(changed.unionByName(staying), uuid.uuid4().hex)
+        written += [] if added is None else self._write_new(added, version)
+        parts = [
+            part._replace(removed=[*part.removed, *(f for f in hit if f.startswith(part.folder))])
+            for part in version.parts
+        ]
+        self._extend(version._replace(parts=parts), written, batch)
+
+    def compact(self) -> str:
+        """Bring all rows into one folder, unless they are already, and return its path."""
+        version = self._existing()
+        if len(version.parts) != 1 or version.parts[0].removed:
+            parts = self._write(self.read(), uuid.uuid4().hex)
+            self.publish(version := version._replace(parts=parts))
+        return f"{self.path}/data/{version.parts[0].folder}"
+
+    def _extend(self, version: Version, written: list[Part], batch: Any) -> None:
+        """Publish more parts. Beyond a few, the smallest are merged, each into twice its size."""
+        parts = [part for part in (*version.parts, *written) if part.rows]
+        if len(parts) > MAX_PARTS:
+            parts.sort(key=lambda part: -part.rows)
+            small = [parts.pop(), parts.pop()]
+            while parts and parts[-1].rows <= 2 * sum(part.rows for part in small):
+                small.append(parts.pop())
+            merged = self._scan(version._replace(parts=small)).drop(FILE)
+            parts += self._write(merged, uuid.uuid4().hex)
+        self.publish(version._replace(parts=parts, batch=batch))
+
+    def _write_new(self, rows: DataFrame, version: Version) -> list[Part]:
+        """Write rows that the table has never held."""
+        return self._write(rows, uuid.uuid4().hex)
+
+    def _write(self, rows: DataFrame, folder: str) -> list[Part]:
+        """Each task gets one range of the layout's order, so the size sets the number of files."""
+        by_month = [_MONTH] if self.layout.month_column else []
+        rows = rows.withColumn(_MONTH, self._month()) if by_month else rows
+        order = [*by_month, *self.layout.sorted_by]
+        rows, seen = observed(rows.repartitionByRange(*order) if order else rows, rows=F.count("*"))
+        writer = (rows.sortWithinPartitions(*order) if order else rows).write.partitionBy(by_month)
+        if sought := self.layout.sought_by:
+            writer.option(f"parquet.bloom.filter.enabled#{sought}", True)
+            writer.option("parquet.bloom.filter.adaptive.enabled", True)
+        writer.parquet(target := f"{self.path}/data/{folder}")
+        months = [name.partition("=")[2] for name in files.subfolders(self.spark, target)]
+        return [Part(folder, seen.get["rows"], months)]
+
+    def _existing(self, entries: int | None = None) -> Version:
+        if (version := self.version(entries)) is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        return version
+
+    def _scan(self, version: Version, months: Collection[str] | None = None) -> DataFrame:
+        folders = [part.folder for part in version.parts]
+        if months is not None:
+            held = ((part, month) for part in version.parts for month in part.months)
+            folders = [f"{part.folder}/{_MONTH}={month}" for part, month in held if month in months]
+        rows = self._files(version, folders)
+        removed = [file for part in version.parts for file in part.removed]
+        return rows.where(~F.col(FILE).isin(removed)) if removed else rows
+
+    def _files(self, version: Version, paths: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(version.schema))
+        reader = reader.option("recursiveFileLookup", True)
+        rows = reader.parquet(*(f"{self.path}/data/{path}" for path in paths))
+        depth = 3 if self.layout.month_column else 2
+        return rows.withColumn(FILE, F.substring_index("_metadata.file_path", "/", -depth))
 
     def _month(self) -> Column:
-        return month_of(F.col(self.month_column).cast("timestamp"))
-
-
-def _month_of_folder(folder: str) -> str:
-    return folder.rpartition(f"{_MONTH}=")[2]
-
-
-class KeyedTable:
-    """The latest row of every key, for keys such as wallets whose changes follow no calendar.
-
-    Rewriting the partitions that a batch touches would rewrite all of them. So a batch only
-    appends its rows, readers take the newest of each key, and every `compact_after` batches the
-    table is rewritten without the superseded ones.
-    """
-
-    def __init__(self, table: Table, key: Sequence[str], compact_after: int = 16):
-        self.table = table
-        self.key = key
-        self.compact_after = compact_after
-
-    def create(self, schema: Schema) -> "KeyedTable":
-        """Start the table without rows, unless it exists."""
-        self.table.create({**schema, "batch_id": "bigint"})
-        return self
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._current(self.table.read())
-
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the keys in `rows`."""
-        return self._current(self.table.matching(rows, self.key))
-
-    def has_applied(self, batch_id: int) -> bool:
-        """Whether this batch was the last one to be stored."""
-        return self.table.last_batch() == str(batch_id)
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store new rows for their keys. Batch numbers rise; repeating the last does nothing."""
-        if self.has_applied(batch_id):
-            return
-        numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if len(self.table.folders()) < self.compact_after:
-            self.table.append(numbered, str(batch_id))
-        else:
-            everything = self.table.read().unionByName(numbered)
-            self.table.replace(last_per_key(everything, self.key, ["batch_id"]), str(batch_id))
-
-    def _current(self, rows: DataFrame) -> DataFrame:
-        if len(self.table.folders()) > 1:
-            rows = last_per_key(rows, self.key, ["batch_id"])
-        return rows.drop("batch_id")
+        return month_of(F.col(self.layout.month_column).cast("timestamp"))

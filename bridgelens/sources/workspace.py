@@ -1,12 +1,17 @@
 """Where the jobs keep their output."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from bridgelens.operators.lineage import observed
 from bridgelens.scratch import scratch_path
 from bridgelens.session import prepare
-from bridgelens.sources.tables import Table
+from bridgelens.sources.feeds import FollowedTable
+from bridgelens.sources.files import Journal
+from bridgelens.sources.tables import Layout, Table
+
+# A wallet's rows lie together in each month, and the hash divides even the busiest wallet's.
+_BY_SENDER = Layout("block_time", ("from_address", "tx_hash"), sought_by="tx_hash")
+# These share the journal of the two warehouse tables, so that a load changes all five at once.
+_PART_OF_A_LOAD = ("quarantine/deposits", "quarantine/transactions", "reports/table_status")
 
 
 class Workspace:
@@ -23,9 +28,13 @@ class Workspace:
         self.exported_transactions = f"{folder}/exports/transactions"
         self.marts = f"{folder}/marts"
 
-        self.deposits = self.table("warehouse/deposits", month_column="block_time")
-        self.transactions = self.table("warehouse/transactions", month_column="block_time")
-        self.monthly_activity = self.table("warehouse/monthly_activity", "activity_month")
+        self._load_journal = Journal(spark, f"{folder}/warehouse/journal")
+        self.deposits, self.transactions = (
+            FollowedTable(spark, f"{folder}/warehouse/{name}", _BY_SENDER, self._load_journal)
+            for name in ("deposits", "transactions")
+        )
+        by_wallet = Layout("activity_month", ("user_address",))
+        self.monthly_activity = self.table("warehouse/monthly_activity", by_wallet)
         self.milestones = self.table("warehouse/milestones")
 
     @classmethod
@@ -33,9 +42,15 @@ class Workspace:
         """A new, empty workspace in the session's shared scratch folder."""
         return cls(spark, scratch_path(spark, "workspace"))
 
-    def table(self, name: str, month_column: str | None = None) -> Table:
+    def table(self, name: str, layout: Layout = Layout()) -> Table:
         """The stored table at a path below the workspace."""
-        return Table(self.spark, f"{self.folder}/{name}", month_column)
+        journal = self._load_journal if name in _PART_OF_A_LOAD else None
+        return Table(self.spark, f"{self.folder}/{name}", layout, journal)
+
+    def copy_warehouse(self, deposits: DataFrame, transactions: DataFrame) -> None:
+        """Make the two warehouse tables copies of tables that already keep their constraints."""
+        staged = self.transactions.stage(transactions)
+        self.deposits.publish(self.deposits.stage(deposits), {self.transactions: staged})
 
     def quarantine(self, name: str) -> Table:
         """A side table of failed pages or of rows that were turned away."""
@@ -43,9 +58,9 @@ class Workspace:
 
     def set_aside(self, name: str, rows: DataFrame) -> int:
         """Replace the contents of a quarantine table, and return the number of rows."""
-        rows, written = observed(rows, rows=F.count("*"))
-        self.quarantine(name).replace(rows)
-        return written.get["rows"]
+        table = self.quarantine(name)
+        table.publish(version := table.stage(rows))
+        return version.parts[0].rows
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a report in place of its earlier version, and return it as stored."""

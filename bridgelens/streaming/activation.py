@@ -5,24 +5,26 @@ from pyspark.sql import functions as F
 
 from bridgelens.functions.dates import days
 from bridgelens.operators.lineage import materialize
+from bridgelens.operators.lookup import Keys
 from bridgelens.operators.ordering import with_running
-from bridgelens.operators.skew import salted_join
 from bridgelens.schemas import DEPOSIT_KEY
-from bridgelens.sources.tables import Table
+from bridgelens.sources.tables import Layout, Table
 from bridgelens.streaming.job import StreamJob
 
 _EVENT = ["wallet", "block_time", "is_transaction", "tx_hash", "log_index"]
+_BY_DAY = Layout("day", ["day", "wallet", "tx_hash"])
 
 
 class Activations(StreamJob):
     """Keeps, for each deposit, the first transaction that its recipient sent within a day.
 
     A join of the two streams would hold both in state for ever and pair every deposit of a
-    wallet with every transaction. Here events are stored by month, and a batch looks again only
-    at its own wallets on the days around its own events.
+    wallet with every transaction. Here events are stored by day and wallet, and a batch reads
+    again only its own wallets on the days around its own events.
     """
 
     name = "activations"
+    inputs = ("bridge_deposits", "wallet_txs")
 
     def changes(self) -> DataFrame:
         deposits = self.source("bridge_deposits").where(F.col("to_address").isNotNull())
@@ -30,15 +32,15 @@ class Activations(StreamJob):
         sent = self.source("wallet_txs").select(
             "from_address", "block_time", F.lit(True), "tx_hash", F.lit(None)
         )
-        return received.union(sent).toDF(*_EVENT)
+        return received.union(sent).toDF(*_EVENT).withColumn("day", F.to_date("block_time"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        history = self.table("events", "block_time").create(dict(batch.dtypes))
+        history = self.table("events", _BY_DAY).create(dict(batch.dtypes))
         if history.last_batch() == str(batch_id):
             return
-        events = batch.unionByName(_nearby(history, batch)) if history.folders() else batch
+        events = batch.unionByName(_nearby(history, batch)) if history.version().parts else batch
         found = materialize(_first_matches(events))
-        matches = self.table("matches", "deposit_time").create(dict(found.dtypes))
+        matches = self.table("matches", Layout("deposit_time", ["deposit_time", *DEPOSIT_KEY]))
         matches.upsert(found, DEPOSIT_KEY, matches.months_of(found))
         history.append(batch, str(batch_id))
 
@@ -48,13 +50,11 @@ class Activations(StreamJob):
 
 def _nearby(history: Table, batch: DataFrame) -> DataFrame:
     """The stored events that lie within a calendar day of an event of their wallet in the batch."""
-    day = F.to_date("block_time")
-    around = F.explode(F.sequence(day - 1, day + 1))
-    wanted = materialize(batch.select("wallet", around.alias("day")).distinct())
-    months = history.months_of(wanted.withColumnRenamed("day", "block_time"))
-    stored = history.read(months).withColumn("day", day)
-    near = salted_join(stored, wanted, ["wallet", "day"], ["tx_hash"], "left_semi")
-    return materialize(near.drop("day"))
+    around = F.explode(F.sequence(F.col("day") - 1, F.col("day") + 1))
+    wanted = Keys(batch.select("wallet", around.alias("day")), ["wallet", "day"])
+    dates = [row["day"] for row in wanted.rows.select("day").distinct().collect()]
+    stored = history.read({day.isoformat()[:7] for day in dates}).where(F.col("day").isin(dates))
+    return materialize(wanted.within(stored))
 
 
 def _first_matches(events: DataFrame) -> DataFrame:

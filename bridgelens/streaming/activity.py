@@ -7,23 +7,20 @@ from bridgelens.functions.kinds import is_transfer
 from bridgelens.functions.measures import eth_total
 from bridgelens.models.activity import lifetime_measures
 from bridgelens.models.users import by_sender
-from bridgelens.sources.tables import KeyedTable
 from bridgelens.streaming.job import StreamJob
 
 
 class RunningAggregate(StreamJob):
     """A streaming aggregation whose changed groups are upserted by their `key`."""
 
+    inputs = ("wallet_txs",)
     key: str
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._latest().upsert(batch, batch_id)
+        self.keyed_table("latest", self.key).upsert(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self._latest().read()
-
-    def _latest(self) -> KeyedTable:
-        return KeyedTable(self.table("latest"), [self.key])
+        return self.keyed_table("latest", self.key).read()
 
 
 class TrafficWindows(RunningAggregate):

@@ -12,8 +12,9 @@ from bridgelens.parallel import together
 from bridgelens.scratch import scratch_scope
 from bridgelens.settings import DEFAULTS, Settings
 from bridgelens.sources.dataset import Dataset
+from bridgelens.sources.feeds import KeyedTable
 from bridgelens.sources.files import Journal
-from bridgelens.sources.tables import Table
+from bridgelens.sources.tables import Layout, Table
 from bridgelens.sources.workspace import Workspace
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -24,13 +25,15 @@ class StreamJob(ABC):
     """A stream that maintains tables below `streams/<name>` in a workspace.
 
     After a stop, Spark repeats the last batch under the same number. Every job makes that
-    harmless: a table change is atomic and is either idempotent or labelled with the batch.
+    harmless: a table change is atomic and is either idempotent or labelled with the batch. A stream
+    on a workspace follows the rows that are added to it, and has to start anew after a full load.
 
     Args:
         files_per_batch: bounds a batch. Files must then land in the order of their rows' arrival.
     """
 
     name: str
+    inputs: tuple[str, ...]
 
     def __init__(
         self,
@@ -60,9 +63,13 @@ class StreamJob(ABC):
         """An input table as a stream."""
         return self.data.stream(table, self.files_per_batch)
 
-    def table(self, name: str, month_column: str | None = None) -> Table:
+    def table(self, name: str, layout: Layout = Layout()) -> Table:
         """One of the job's own tables."""
-        return self.workspace.table(f"streams/{self.name}/{name}", month_column)
+        return self.workspace.table(f"streams/{self.name}/{name}", layout)
+
+    def keyed_table(self, name: str, key: str) -> KeyedTable:
+        """One of the job's own tables with a row per key, sorted by it."""
+        return KeyedTable(self.table(name, Layout(sorted_by=[key])), [key])
 
     def set_aside(self, batch_id: int, **side_rows: DataFrame) -> None:
         """Append a batch's unusable pages and records to the side tables of the given names."""
@@ -100,9 +107,12 @@ class StreamJob(ABC):
         return self.result()
 
     def _keep_settings(self, journal: Journal) -> None:
-        """Refuse to add to state that was built for another window or other thresholds."""
-        current = {"settings": repr(replace(self.settings, as_of=self.settings.end_date))}
-        if journal.latest() is None:
+        """Refuse to add to state that was built with other thresholds or from other rows."""
+        current = {
+            "settings": repr(replace(self.settings, as_of=self.settings.end_date)),
+            "inputs": [self.data.arrivals(table) for table in self.inputs],
+        }
+        if (first := journal.latest()) is None:
             journal.add(current)
-        elif journal.latest() != current:
-            raise ValueError(f"{self.name} was started with other settings; use a new workspace")
+        elif changed := [name for name in current if first[name] != current[name]]:
+            raise ValueError(f"{self.name} began with other {changed[0]}; use a new workspace")

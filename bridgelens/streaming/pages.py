@@ -7,22 +7,26 @@ from bridgelens import schemas
 from bridgelens.functions.labels import first_label
 from bridgelens.ingest import logs
 from bridgelens.operators.lineage import materialize
+from bridgelens.operators.lookup import Keys
 from bridgelens.operators.rows import REASON, first_per_key, last_per_key
 from bridgelens.sources import pages
+from bridgelens.sources.tables import FILE, Layout
 from bridgelens.streaming.job import StreamJob
 
 _PLACE = list(schemas.PLACE_IN_PAGE)
 _ESSENTIAL = ("tx_hash", "from_address", "value_eth")
+_BY_HASH = Layout(sorted_by=["tx_hash", *_PLACE], sought_by="tx_hash")
 
 
 class TransactionIngest(StreamJob):
     """Appends the first copy of every transaction hash, however late a repeat comes.
 
-    The table itself is the memory of what has been seen, so a batch reads only its hash column
-    and no state store holds a second copy of all hashes.
+    The table itself is the memory of what has been seen, so no state store holds a second copy of
+    all hashes. It is sorted by hash, and a batch reads only the pages of that column that it needs.
     """
 
     name = "transactions"
+    inputs = ("tx_pages",)
 
     def changes(self) -> DataFrame:
         return pages.open_transaction_pages(self.source("tx_pages"))
@@ -37,9 +41,9 @@ class TransactionIngest(StreamJob):
             records_without_hash=records.where(~has_hash),
         )
 
-        table = self.table("raw").create(dict(records.dtypes))
+        table = self.table("raw", _BY_HASH).create(dict(records.dtypes))
         firsts = materialize(first_per_key(records.where(has_hash), ["tx_hash"], _PLACE))
-        seen = table.matching(firsts, ["tx_hash"])
+        seen = materialize(table.locate(Keys(firsts, ["tx_hash"])))
         table.append(firsts.join(seen, "tx_hash", "left_anti"), str(batch_id))
 
     def result(self) -> DataFrame:
@@ -50,6 +54,7 @@ class DepositIngest(StreamJob):
     """Decodes the bridge's events and keeps the latest landed version of every deposit."""
 
     name = "deposits"
+    inputs = ("log_pages",)
 
     def changes(self) -> DataFrame:
         return pages.open_log_pages(self.source("log_pages"))
@@ -68,10 +73,12 @@ class DepositIngest(StreamJob):
         )
 
         complete = deposits.where(F.col(REASON).isNull()).drop(REASON)
-        table = self.table("decoded", "block_time").create(dict(complete.dtypes))
-        latest = last_per_key(complete, key, _PLACE)
-        winners = last_per_key(latest.unionByName(table.matching(latest, key)), key, _PLACE)
-        table.upsert(materialize(winners), key)
+        table = self.table("decoded", _BY_HASH).create(dict(complete.dtypes))
+        place = F.struct(*_PLACE)
+        stored = table.matching(Keys(complete, key)).select(*key, FILE, place.alias("stored_place"))
+        offered = last_per_key(complete, key, _PLACE).join(stored, key, "left")
+        newer = materialize(offered.where(F.col(FILE).isNull() | (place > F.col("stored_place"))))
+        table.swap(newer.select(*key, FILE).dropna(), newer.select(*complete.columns))
 
     def result(self) -> DataFrame:
         return self.table("decoded").read().drop("record_no")

@@ -10,7 +10,6 @@ from bridgelens.models.retention import CELL, OFFSET
 from bridgelens.models.staging import in_window
 from bridgelens.models.users import by_sender
 from bridgelens.operators.rows import union_all
-from bridgelens.sources.tables import KeyedTable
 from bridgelens.streaming.job import StreamJob
 
 
@@ -22,6 +21,7 @@ class LiveRetention(StreamJob):
     """
 
     name = "retention"
+    inputs = ("bridge_deposits", "wallet_txs")
 
     def changes(self) -> DataFrame:
         deposited = by_sender(in_window(self.source("bridge_deposits"), self.settings)).select(
@@ -43,7 +43,7 @@ class LiveRetention(StreamJob):
             labels.segment(F.col("total"), self.settings).alias("user_segment"),
             retention.active_offsets(F.col("bits"), cohort, self.settings).alias("offsets"),
         )
-        wallets = KeyedTable(self.table("wallets"), ["user_address"]).create(dict(changed.dtypes))
+        wallets = self.keyed_table("wallets", "user_address").create(dict(changed.dtypes))
         added = self._contributions(changed, 1)
         cells = self.table("cells").create(dict(added.dtypes))
         if cells.last_batch() != str(batch_id):

@@ -1,5 +1,7 @@
 """Alerts for wallets whose bridged total passes a threshold."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,6 @@ from bridgelens.operators.ordering import with_running
 from bridgelens.operators.rows import first_per_key, union_all
 from bridgelens.operators.skew import HotKeys, hot_keys
 from bridgelens.schemas import ETH
-from bridgelens.sources.tables import KeyedTable
 from bridgelens.streaming.job import StreamJob
 
 _ARRIVAL = ["loaded_at", "block_time", "tx_hash", "log_index"]
@@ -27,13 +28,16 @@ class WhaleAlerts(StreamJob):
     """
 
     name = "whale_alerts"
+    inputs = ("bridge_deposits",)
 
     def changes(self) -> DataFrame:
+        if any(threshold % 1 for threshold in self._thresholds()):
+            raise ValueError("alerts name their threshold in whole ETH, so it must be whole")
         deposits = by_sender(in_window(self.source("bridge_deposits"), self.settings))
         return deposits.select("user_address", *_ARRIVAL, "value_eth", F.lit(1).alias("deposits"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        balances = KeyedTable(self.table("balances"), ["user_address"]).create(_BALANCE)
+        balances = self.keyed_table("balances", "user_address").create(_BALANCE)
         if balances.has_applied(batch_id):
             return
         entries = union_all([batch, balances.matching(batch.select("user_address").distinct())])
@@ -48,6 +52,9 @@ class WhaleAlerts(StreamJob):
     def result(self) -> DataFrame:
         return self.table("alerts").read()
 
+    def _thresholds(self) -> list[Decimal]:
+        return sorted({self.settings.whale_eth, max(self.settings.tiers)[0]})
+
     def _crossings(self, entries: DataFrame, hot: HotKeys) -> DataFrame:
         running = with_running(
             entries,
@@ -56,9 +63,8 @@ class WhaleAlerts(StreamJob):
             sums={"running_eth": "value_eth", "deposit_count": "deposits"},
             hot=hot,
         )
-        thresholds = sorted({self.settings.whale_eth, max(self.settings.tiers)[0]})
         above = (
-            running.withColumn("threshold", F.explode(F.lit(thresholds)))
+            running.withColumn("threshold", F.explode(F.lit(self._thresholds())))
             .where(F.col("tx_hash").isNotNull() & (F.col("running_eth") > F.col("threshold")))
             .withColumn("threshold_eth", F.col("threshold").cast("int"))
             .select(*_ALERT_KEY, *_ALERT_DETAILS)

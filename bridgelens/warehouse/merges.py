@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from bridgelens import schemas
 from bridgelens.functions.labels import first_label
 from bridgelens.operators.lineage import materialize
+from bridgelens.operators.lookup import Keys
 from bridgelens.operators.rows import REASON, first_per_key, last_per_key
 from bridgelens.operators.skew import salted_join
 from bridgelens.quality import constraints
-from bridgelens.sources.tables import Table
+from bridgelens.sources.tables import FILE, Table
 from bridgelens.sources.workspace import Workspace
 from bridgelens.warehouse.loads import stamped
 
@@ -84,17 +85,13 @@ def _merge(
         actions: what to call it when it does, and when it does not.
     """
     table.create({**schema, "loaded_at": "timestamp"})
-    stored = table.matching(source, key).select(*key, F.struct(*schema).alias("stored"))
+    stored = table.matching(Keys(source, key)).select(*key, FILE, F.struct(*schema).alias("stored"))
     replaced, left_alone = actions
     action = first_label([(F.col("stored").isNull(), "inserted"), (replaces, replaced)], left_alone)
-    decided = materialize(
-        source.join(stored, list(key), "left").select(
-            *schema, action.alias(ACTION), F.col("stored.block_time").alias("stored_time")
-        )
-    )
-    outdated = decided.where(F.col(ACTION) == replaced)
-    changes = stamped(decided.where(F.col(ACTION) != left_alone), schema)
-    table.swap(outdated.withColumn("block_time", F.col("stored_time")), changes, key)
+    joined = source.join(stored, list(key), "left")
+    decided = materialize(joined.select(*schema, FILE, action.alias(ACTION)))
+    outdated, inserted = (decided.where(F.col(ACTION) == name) for name in (replaced, "inserted"))
+    table.swap(outdated.select(*key, FILE), stamped(outdated, schema), stamped(inserted, schema))
     return decided.select(*key, ACTION)
 
 

@@ -1,20 +1,25 @@
 """The loads as queries over a data folder. Each works in a scratch workspace of its own."""
 
+from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bridgelens import schemas
 from bridgelens.ingest.logs import decode_logs
 from bridgelens.ingest.transactions import normalize
+from bridgelens.models.users import cohorts
+from bridgelens.operators.ordering import top_per_group
 from bridgelens.operators.rows import union_all
+from bridgelens.settings import DEFAULTS, Settings
 from bridgelens.sources import exports
 from bridgelens.sources.csv_files import read_csv
 from bridgelens.sources.dataset import Dataset
 from bridgelens.sources.jdbc import Database
 from bridgelens.sources.workspace import Workspace
-from bridgelens.warehouse import loads, merges, refresh
+from bridgelens.warehouse import ledger, loads, merges, refresh
 
 FIRST_INCREMENTAL_LOAD = date(2025, 12, 1)
 
@@ -89,6 +94,27 @@ def refresh_monthly_activity(
     return table.read()
 
 
+def wallet_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    wallets: Sequence[str] | None = None,
+) -> DataFrame:
+    """Store both tables, and fetch all that some wallets sent: by default, each cohort's leader.
+
+    The stored rows are sorted by sender, so a drill-down reads only a few pages of each month.
+    """
+    data, workspace = Dataset(spark, data_dir), Workspace.scratch(spark)
+    workspace.copy_warehouse(data.deposits, data.transactions)
+    if wallets is None:
+        by_volume = [F.desc("total_bridged_eth"), "user_address"]
+        bridgers = cohorts(data.deposits, settings)
+        leaders = top_per_group(bridgers, ["cohort_month"], by_volume, 1, "rank")
+        wallets = [leader["user_address"] for leader in leaders.collect()]
+    entries = ledger.ledger(workspace.deposits.read(), workspace.transactions.read(), settings)
+    return ledger.sent_by(entries, wallets)
+
+
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all transactions to CSV files, and return what reading those back gives.
 
@@ -109,6 +135,6 @@ def jdbc_roundtrip(
     data, database = Dataset(spark, data_dir), database or Database.configured_or_embedded(spark)
     totals = []
     for name in ("bridge_deposits", "wallet_txs"):
-        database.load(data.table(name), name)
+        database.load(data.table(name), name, indexed_by="tx_hash")
         totals.append(loads.monthly_contents(name, database.read(spark, name, "tx_hash")))
     return union_all(totals)

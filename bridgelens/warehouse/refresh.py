@@ -1,18 +1,19 @@
 """Keeping a stored monthly activity table current, one load at a time."""
 
 import logging
+from collections import Counter
 from datetime import date
 from itertools import dropwhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bridgelens.functions.dates import midnight, month_of
 from bridgelens.models.activity import monthly_measures
 from bridgelens.models.users import by_sender
 from bridgelens.operators.lineage import materialize
-from bridgelens.operators.skew import HotKeys, hot_keys, salted_join
+from bridgelens.operators.lookup import Keys
 from bridgelens.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -24,7 +25,6 @@ _FIGURES = (
     "unique_contracts_interacted",
     "total_eth_transacted",
 )
-_INITIAL = "initial"
 
 
 class _Batch(NamedTuple):
@@ -33,13 +33,17 @@ class _Batch(NamedTuple):
     first_loaded: int
     last_loaded: int
     name: str
-    rows: int
-    months: list[str]
+    rows_by_month: dict[str, int]
 
     @property
-    def label(self) -> str:
-        """How the batch is recorded. It includes the size, so a grown batch counts as new."""
-        return f"{self.name} ({self.rows} rows)"
+    def extent(self) -> list[int]:
+        """What is recorded of a batch. An added or corrected row raises one of the two numbers."""
+        return [sum(self.rows_by_month.values()), self.last_loaded]
+
+    def is_within(self, applied: dict[str, list[int]]) -> bool:
+        """Whether the batch has brought nothing since it was recorded."""
+        recorded = applied.get(self.name)
+        return bool(recorded) and all(now <= then for now, then in zip(self.extent, recorded))
 
 
 def refresh_monthly(transactions: DataFrame, table: Table, initial_before: date) -> list[str]:
@@ -47,56 +51,72 @@ def refresh_monthly(transactions: DataFrame, table: Table, initial_before: date)
 
     All rows loaded before `initial_before` form the first batch, and every later month of
     `loaded_at` forms another. Distinct counts cannot be added up, so a batch recomputes the
-    wallet-months that it touches from all their rows so far; repeating it changes nothing.
-    Rows may be added or corrected, but one that is deleted, or given another sender or month,
-    can leave its old wallet-month too high until the table is built anew.
+    wallet-months that it touches from all their rows so far; repeating it changes nothing. Each
+    change records the batches that have been applied. Last, the wallet-months that a deleted or
+    corrected row has left are recomputed too.
     """
     rows = by_sender(transactions).withColumn("activity_month", month_of("block_time"))
     batches = _batches(rows, initial_before)
-    # The search moves along the record, so a batch counts only if it came after the one before.
-    record = iter(table.batches())
-    pending = list(dropwhile(lambda batch: batch.label in record, batches))
+    table.create(dict(_summarise(rows, initial_before).dtypes))
+    applied = table.last_batch() or {}
+    pending = list(dropwhile(lambda batch: batch.is_within(applied), batches))
 
-    busy = hot_keys(rows, ["user_address"]) if pending else {}
     for batch in pending:
         so_far = rows.where(F.col("loaded_at") <= F.timestamp_micros(F.lit(batch.last_loaded)))
+        applied = {done.name: done.extent for done in batches[: batches.index(batch) + 1]}
         if batch == batches[0]:
-            table.replace(_summarise(so_far, batch.name), batch.label)
+            table.replace(materialize(_summarise(so_far, initial_before)), applied)
         else:
-            summary = materialize(_summarise(_touched_by(batch, so_far, busy), batch.name))
-            table.upsert(summary, KEY, batch.months, batch.label)
-        log.info("monthly activity: applied %s", batch.label)
-    table.create(dict(_summarise(rows, _INITIAL).dtypes))
+            so_far = _in_months(so_far, list(batch.rows_by_month))
+            new = so_far.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(batch.first_loaded)))
+            touched = Keys(new, KEY)
+            summary = materialize(_summarise(touched.within(so_far), initial_before))
+            table.swap(table.locate(touched, batch.rows_by_month), summary, batch=applied)
+        log.info("monthly activity: applied %s", batch.name)
+
+    if months := _overstated_months(table, batches):
+        rows = _in_months(rows, months)
+        actual = rows.groupBy(*KEY).agg(F.count("*").alias("transaction_count"))
+        left = Keys(table.read(months).join(actual, actual.columns, "left_anti"), KEY)
+        summary = materialize(_summarise(left.within(rows), initial_before))
+        table.swap(table.locate(left, months), summary, batch=applied)
     return [batch.name for batch in pending]
 
 
+def _batch_name(loaded: Column, initial_before: date) -> Column:
+    return F.when(loaded < midnight(initial_before), "initial").otherwise(month_of(loaded))
+
+
 def _batches(rows: DataFrame, initial_before: date) -> list[_Batch]:
-    loaded = F.col("loaded_at")
-    name = F.when(loaded < midnight(initial_before), _INITIAL).otherwise(month_of(loaded))
-    listed = rows.groupBy(name.alias("name")).agg(
-        F.unix_micros(F.min(loaded)).alias("first_loaded"),
-        F.unix_micros(F.max(loaded)).alias("last_loaded"),
-        F.count("*").alias("rows"),
-        F.collect_set("activity_month").alias("months"),
+    loaded, name = F.unix_micros("loaded_at"), _batch_name(F.col("loaded_at"), initial_before)
+    listed = (
+        rows.groupBy(name.alias("name"), "activity_month")
+        .agg(F.min(loaded).alias("first"), F.max(loaded).alias("last"), F.count("*").alias("rows"))
+        .groupBy("name")
+        .agg(
+            F.min("first").alias("first_loaded"),
+            F.max("last").alias("last_loaded"),
+            F.map_from_entries(F.collect_list(F.struct(KEY[1], "rows"))).alias("rows_by_month"),
+        )
     )
     return sorted(_Batch(**batch.asDict()) for batch in listed.collect())
 
 
-def _touched_by(batch: _Batch, rows: DataFrame, busy: HotKeys) -> DataFrame:
-    """All rows of the wallet-months in which the batch has one."""
-    earliest = F.lit(min(batch.months)).cast("timestamp")
-    in_its_months = F.col("activity_month").isin(batch.months)
-    rows = rows.where(in_its_months & (F.col("block_time") >= earliest))
-    touched = (
-        rows.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(batch.first_loaded)))
-        .groupBy("user_address")
-        .agg(F.collect_set("activity_month").alias("touched_months"))
-    )
-    joined = salted_join(rows, touched, ["user_address"], ["tx_hash"], hot=busy)
-    return joined.where(F.array_contains("touched_months", F.col("activity_month")))
+def _overstated_months(table: Table, batches: list[_Batch]) -> list[str]:
+    """Once every arrival is counted, a month's total can only be wrong by rows that have left."""
+    actual = sum((Counter(batch.rows_by_month) for batch in batches), Counter())
+    stored = table.read().groupBy("activity_month").sum("transaction_count")
+    return [month for month, total in stored.collect() if total != actual[month]]
+
+
+def _in_months(rows: DataFrame, months: list[str]) -> DataFrame:
+    """The bound on the time lets the scan skip earlier files."""
+    earliest = F.lit(min(months)).cast("timestamp")
+    return rows.where(F.col("activity_month").isin(months) & (F.col("block_time") >= earliest))
 
 
-def _summarise(rows: DataFrame, batch_name: str) -> DataFrame:
+def _summarise(rows: DataFrame, initial_before: date) -> DataFrame:
     measures = monthly_measures()
     figures = (measures[name].alias(name) for name in _FIGURES)
-    return rows.groupBy(*KEY).agg(*figures, F.lit(batch_name).alias("last_batch"))
+    last_batch = _batch_name(F.max("loaded_at"), initial_before)
+    return rows.groupBy(*KEY).agg(*figures, last_batch.alias("last_batch"))

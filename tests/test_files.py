@@ -4,16 +4,15 @@ from decimal import Decimal
 from itertools import product
 
 import pytest
-from pyspark.sql import functions as F
 
 from bridgelens import schemas
 from bridgelens.plans import transform
-from bridgelens.sources import csv_files, exports
+from bridgelens.sources import exports, extracts
 from bridgelens.sources.csv_files import read_csv, write_csv
 from bridgelens.sources.milestones import read_milestones
-from bridgelens.warehouse.loads import export_transactions
+from bridgelens.warehouse.loads import append_files, export_transactions
 from tests.builders import EXPORT_HEADER, export_line, frame, transaction
-from tests.support import session_conf, tuples
+from tests.support import records, session_conf, tuples
 
 
 def test_any_text_survives_a_round_trip(spark, tmp_path):
@@ -25,17 +24,46 @@ def test_any_text_survives_a_round_trip(spark, tmp_path):
     assert tuples(read_csv(spark, str(tmp_path / "out"), schema)) == tuples(rows)
 
 
-@pytest.mark.parametrize("text", ['one "line"', "two\nlines"])
-def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, monkeypatch, text):
-    schema = {"serial": "int", "text": "string"}
-    rows = frame(spark, schema, enumerate([text, "", None] * 500))
-    write_csv(rows.coalesce(1), str(tmp_path / "out"))
-    monkeypatch.setattr(csv_files, "_LARGE_FILE_BYTES", 4096)
-    with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        read = read_csv(spark, str(tmp_path / "out"), schema)
-        assert tuples(read) == tuples(rows)
-        tasks = read.select(F.spark_partition_id()).distinct().count()
-    assert (tasks == 1) == ("\n" in text)
+@pytest.mark.parametrize("block_bytes", ["4096", "128m"])
+def test_damaged_lines_meet_the_same_fate_at_any_size(spark, workspace, tmp_path, block_bytes):
+    lines = ['1,"a,""b""",5', "", "   ", "2,cut", '3,"open', "4,a,5,x", "five,a,5", "6,\\ ,"]
+    source = tmp_path / "raw"
+    source.mkdir()
+    (source / "a.csv").write_text("\n".join(["", "row_no,hash,nonce", *lines * 200]))
+    (source / "b.csv").write_bytes("\N{BYTE ORDER MARK}nonce,other,row_no\r\n8,x,7\r\n".encode())
+    with session_conf(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        rows = extracts.RAW_TRANSACTIONS.read(str(source), workspace)
+
+    usable = [(1, 'a,"b"', "5"), (2, "cut", None), (6, "\\ ", None)]
+    assert tuples(rows, "row_no", "tx_hash", "nonce") == sorted(usable * 200) + [(7, None, "8")]
+    refused = workspace.quarantine("raw_transaction_lines").read().drop("file_path")
+    assert tuples(refused)[:3] == [
+        (7, '3,"open', "unclosed_quote"),
+        (8, "4,a,5,x", "extra_fields"),
+        (9, "five,a,5", "bad_value"),
+    ]
+    report = records(workspace.table("reports/raw_transaction_lines").read())
+    assert report == [{"whole": 401, "padded": 200, "blank": 400, "quarantined": 600}]
+
+
+def test_a_cut_line_of_typed_values_is_not_padded(workspace, tmp_path):
+    source = tmp_path / "processed.csv"
+    source.write_text("hash,value_eth,is_error\na,1.5e-05,True\nb,12")
+    rows = extracts.TRANSACTIONS.read(str(source), workspace)
+    assert tuples(rows) == [("a", Decimal("0.000015"), True)]
+
+
+def test_an_empty_file_is_reported_and_a_hidden_one_is_an_error(spark, workspace, tmp_path):
+    folder = tmp_path / "new delivery é"
+    folder.mkdir()
+    (folder / "a.csv").touch()
+    (folder / "b c.csv").write_text(f"{EXPORT_HEADER}\n{export_line(1)}")
+    outcomes = append_files(exports.delivery_from_folder(spark, str(folder)), workspace)
+    assert tuples(outcomes, "file_id", "outcome") == [(1, "empty"), (2, "appended")]
+
+    (folder / "_c.csv").touch()
+    with pytest.raises(ValueError, match="_c.csv"):
+        exports.delivery_from_folder(spark, str(folder))
 
 
 def test_an_export_is_exact_and_replaces_the_one_before(spark, workspace):
@@ -53,7 +81,7 @@ def test_raw_files_may_use_the_explorers_names_and_lack_an_order(spark, workspac
     source.write_bytes(f"{header}\r\na,1,1,x,,1,1,1,7,0\r\na,1,1,x,,1,1,1,3,0\r\n".encode())
     report = transform.process_transactions(str(source), workspace)
     assert report == {"raw_rows": 2, "duplicates_removed": 1, "rows": 1, "rejected": 0}
-    processed = transform.read_processed_transactions(spark, workspace.processed_transactions)
+    processed = extracts.TRANSACTIONS.read(workspace.processed_transactions, workspace)
     assert tuples(processed, "tx_hash", "nonce_int") == [("a", 7)]
 
     delivery = exports.delivery_from_folder(spark, workspace.processed_transactions)

@@ -7,9 +7,11 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from bridgelens import schemas
 from bridgelens.settings import Settings
+from bridgelens.sources import files
 from bridgelens.sources.dataset import Dataset
-from bridgelens.sources.tables import Table
+from bridgelens.sources.tables import Layout, Table
 from bridgelens.sources.workspace import Workspace
 from bridgelens.streaming.activation import Activations
 from bridgelens.streaming.activity import LifetimeActivity, TrafficWindows
@@ -17,9 +19,10 @@ from bridgelens.streaming.job import StreamJob
 from bridgelens.streaming.pages import DepositIngest, TransactionIngest
 from bridgelens.streaming.retention import LiveRetention
 from bridgelens.streaming.whales import WhaleAlerts
+from bridgelens.warehouse import merges
 from tests import awkward
-from tests.builders import answer, at, deposit, page, transaction, write_tables
-from tests.support import Stopped, assert_matches_definition, run_ahead, tuples
+from tests.builders import answer, at, deposit, frame, page, transaction, write_tables
+from tests.support import Stopped, assert_matches_definition, run_ahead, stop_after, tuples
 
 JOBS = {
     "checkpointed_ingest": TransactionIngest,
@@ -56,8 +59,8 @@ class FragileWorkspace(Workspace):
         super().__init__(spark, folder)
         self.changed = set()
 
-    def table(self, name: str, month_column: str | None = None) -> Table:
-        table = super().table(name, month_column)
+    def table(self, name: str, layout: Layout = Layout()) -> Table:
+        table = super().table(name, layout)
         publish = table.publish
 
         def publish_and_stop(*args, **kwargs) -> None:
@@ -133,6 +136,35 @@ def test_an_alert_is_never_repeated_or_rewritten(spark, workspace, tmp_path):
     assert alerts == [(10, "first", 11, 1), (100, "late", 101, 2)]
 
 
+def test_a_stream_on_a_workspace_counts_each_committed_row_once(spark, workspace, monkeypatch):
+    def rows(*hashes: str, **values):
+        sent = (transaction("a", tx_hash=one, **values) for one in hashes)
+        return frame(spark, "wallet_txs", sent)
+
+    table = workspace.transactions
+    job = LifetimeActivity(Dataset(spark, workspace.folder), workspace)
+    table.replace(rows("first", "second"))
+    assert tuples(job.catch_up(), "lifetime_tx_count") == [(2,)]
+
+    fetched = rows("second", "third", nonce_int=1).select(*schemas.TRANSACTION)
+    merges.merge_transactions(fetched, workspace)
+    for renames, name in enumerate(["never committed", "committed just before a stop"]):
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            stop_after(patch, files, "rename", renames)
+            table.append(rows(name))
+    assert tuples(job.catch_up(), "lifetime_tx_count") == [(4,)] == [(table.read().count(),)]
+
+    table.replace(rows("first"))
+    with pytest.raises(ValueError, match="other inputs"):
+        job.start()
+
+
+def test_a_fractional_threshold_is_refused(spark, workspace, tmp_path):
+    data = Dataset(spark, write_tables(tmp_path, bridge_deposits=[]))
+    with pytest.raises(ValueError, match="whole"):
+        WhaleAlerts(data, workspace, Settings(whale_eth=Decimal("2.5"))).start()
+
+
 def test_a_stream_cannot_be_resumed_with_other_thresholds(spark, workspace, tmp_path):
     data = Dataset(spark, write_tables(tmp_path, bridge_deposits=[deposit("a")]))
     WhaleAlerts(data, workspace).catch_up()

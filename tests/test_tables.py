@@ -7,12 +7,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from bridgelens.operators import lookup
 from bridgelens.operators.lineage import materialize
 from bridgelens.parallel import together
 from bridgelens.scratch import scratch_path, scratch_scope
-from bridgelens.sources.tables import KeyedTable
+from bridgelens.sources import tables
+from bridgelens.sources.feeds import KeyedTable
+from bridgelens.sources.tables import FILE, Layout
 from tests.builders import at, frame
-from tests.support import tuples
+from tests.support import session_conf, tuples
 
 SCHEMA = {"key": "string", "time": "timestamp"}
 JANUARY, FEBRUARY, MARCH = (at(f"2025-0{month}-01") for month in (1, 2, 3))
@@ -37,11 +40,11 @@ def test_a_repeated_batch_is_appended_once(spark, workspace):
     table = workspace.table("numbers")
     for batch in ("0", "1", "1"):
         table.append(spark.range(2), batch)
-    assert (table.read().count(), table.batches()) == (4, ["0", "1"])
+    assert (table.read().count(), table.last_batch()) == (4, "1")
 
 
 def test_an_upsert_rewrites_only_the_months_that_lose_a_row(spark, workspace):
-    table = workspace.table("events", "time")
+    table = workspace.table("events", Layout("time"))
     table.replace(frame(spark, SCHEMA, [("moves", JANUARY), ("stays", FEBRUARY)]))
     february_files = set(table.read(["2025-02"]).inputFiles())
     table.upsert(frame(spark, SCHEMA, [("moves", MARCH), ("new", FEBRUARY)]), ["key"])
@@ -50,6 +53,48 @@ def test_an_upsert_rewrites_only_the_months_that_lose_a_row(spark, workspace):
     assert table.read(["2025-01"]).isEmpty()
 
 
+def test_files_follow_the_size_of_the_data_and_not_the_number_of_tasks(spark, workspace):
+    time = F.add_months(F.lit(JANUARY), (F.col("id") % 3).cast("int")).alias("time")
+    table = workspace.table("events", Layout("time", ["id"]))
+    stored = table.replace(spark.range(3000, numPartitions=20).select("id", time))
+    assert len(stored.inputFiles()) == 3
+
+
+def test_one_changed_row_rewrites_one_file_of_its_month(spark, workspace):
+    table = workspace.table("events", Layout("time", ["key"]))
+    with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.replace(frame(spark, SCHEMA, [(f"k{number}", JANUARY) for number in range(800)]))
+    table.upsert(frame(spark, SCHEMA, [("k7", MARCH)]), ["key"])
+    first, second = table.version().parts
+    assert len(first.removed) == 1 and second.rows < 200
+    assert dict(tuples(table.read().groupBy("time").count())) == {JANUARY: 799, MARCH: 1}
+
+    assert table.superseded() == []
+    assert spark.read.parquet(table.compact()).count() == 800
+    assert {Path(folder).name for folder in table.superseded()} == {first.folder, second.folder}
+
+
+def test_many_small_batches_leave_few_folders_and_spare_the_large_one(spark, workspace):
+    table = workspace.table("numbers")
+    table.replace(spark.range(-1000, 0))
+    (large,) = table.version().parts
+    for batch in range(50):
+        table.append(spark.range(batch, batch + 1, numPartitions=1), str(batch))
+        assert len(table.version().parts) <= tables.MAX_PARTS
+    assert large in workspace.table("numbers").version().parts
+    assert tuples(table.read()) == [(number,) for number in range(-1000, 50)]
+
+
+@pytest.mark.parametrize("limits", [(9, 9, 9), (0, 9, 9), (0, 0, 9), (0, 0, 0)])
+def test_keys_are_found_alike_however_many_there_are(spark, workspace, monkeypatch, limits):
+    for way, limit in zip(("PUSHED", "BROADCAST", "HASHED"), limits, strict=True):
+        monkeypatch.setattr(lookup, f"_MAX_{way}_KEYS", limit)
+    table = workspace.table("events")
+    table.replace(frame(spark, SCHEMA, [("a", JANUARY), ("a", MARCH), ("b", MARCH), (None, MARCH)]))
+    keys = frame(spark, SCHEMA, [("a", MARCH), ("a", MARCH), ("c", MARCH), (None, MARCH)])
+    assert tuples(table.matching(lookup.Keys(keys, list(SCHEMA))).drop(FILE)) == [("a", MARCH)]
+
+
 def test_a_keyed_table_shows_the_latest_rows_before_and_after_compaction(spark, workspace):
     table = KeyedTable(workspace.table("latest"), ["key"], compact_after=2)
     batches = [[("a", MARCH), ("b", MARCH)], [("a", JANUARY)], [("c", JANUARY)], [("b", JANUARY)]]
@@ -58,7 +103,7 @@ def test_a_keyed_table_shows_the_latest_rows_before_and_after_compaction(spark,
         table.upsert(frame(spark, SCHEMA, rows), batch_id)
         expected |= rows
         assert tuples(table.read()) == sorted(expected.items())
-        assert len(table.table.folders()) <= 2
+        assert len(table.table.version().parts) <= 2
 
 
 def test_a_scope_removes_only_what_was_made_inside_it(spark):

@@ -4,15 +4,17 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from bridgelens import schemas
 from bridgelens.sources import exports
 from bridgelens.sources.dataset import Dataset
+from bridgelens.sources.files import Journal
 from bridgelens.sources.jdbc import Database
 from bridgelens.sources.tables import Table
-from bridgelens.warehouse import loads, merges, refresh
+from bridgelens.warehouse import ledger, loads, merges, refresh
 from tests.builders import EXPORT_HEADER, WEI, at, deposit, export_line, frame, transaction
-from tests.support import Stopped, assert_matches_definition, stop_after, tuples
+from tests.support import Stopped, assert_matches_definition, session_conf, stop_after, tuples
 
 INCREMENTAL_FROM = date(2025, 12, 1)
 
@@ -29,12 +31,20 @@ def test_a_full_refresh_replaces_both_tables_or_neither(spark, workspace, monkey
     quarantined = workspace.quarantine("deposits").read()
     assert tuples(quarantined, "reject_reason") == [("not_null(from_address)",)]
 
-    stop_after(monkeypatch, workspace.transactions, "write", calls=0)
-    with pytest.raises(Stopped):
-        load("lost")
+    stored = [workspace.deposits, workspace.transactions, workspace.quarantine("transactions")]
+    before = [table.version() for table in stored]
+    writes = [(Table, "_write", done) for done in range(5)]
+    for owner, step, calls in [*writes, (Journal, "add", 0)]:
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            stop_after(patch, owner, step, calls)
+            load("lost")
+        assert [table.version() for table in stored] == before
     for table in (workspace.deposits, workspace.transactions):
         assert tuples(table.read().dropna(subset="loaded_at"), "from_address") == [("new",)]
 
+    stop_after(monkeypatch, Journal, "add", calls=1)
+    assert tuples(load("a", "b"), "row_count") == [(2,), (2,)]
+
 
 def test_files_are_appended_whole_or_not_at_all(spark, workspace):
     files = {
@@ -113,7 +123,7 @@ def test_a_stopped_refresh_resumes_and_a_grown_batch_is_applied_again(
     everything, table = Dataset(spark, awkward_dir).transactions, workspace.monthly_activity
     so_far = everything.where("loaded_at < '2026-02-10'")
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        stop_after(patch, Table, "publish", calls=2)
+        stop_after(patch, Table, "swap", calls=1)
         refresh.refresh_monthly(so_far, table, INCREMENTAL_FROM)
 
     resumed = refresh.refresh_monthly(so_far, table, INCREMENTAL_FROM)
@@ -142,6 +152,36 @@ def test_later_batches_follow_a_repeated_earlier_one_even_after_a_stop(
     assert tuples(summary, "transaction_count", "last_batch") == [(3, "2026-01")]
 
 
+def test_corrections_reach_the_monthly_table_wherever_they_move_a_row(spark, workspace):
+    def summary_with(loaded: str, **corrected) -> list[tuple]:
+        row = transaction("a", value_eth=Decimal(1), loaded_at=at(loaded)) | corrected
+        rows = frame(spark, "wallet_txs", [transaction("b", value_eth=Decimal(7)), row])
+        refresh.refresh_monthly(rows, workspace.monthly_activity, INCREMENTAL_FROM)
+        return tuples(workspace.monthly_activity.read(), *refresh.KEY, "total_eth_transacted")
+
+    assert summary_with("2026-01-01") == [("a", "2025-03", 1), ("b", "2025-03", 7)]
+    assert summary_with("2026-01-02", value_eth=Decimal(5))[0] == ("a", "2025-03", 5)
+    assert summary_with("2026-01-03", from_address="b") == [("b", "2025-03", 8)]
+    moved = summary_with("2026-02-01", from_address="b", block_time=at("2025-04-01"))
+    assert moved == [("b", "2025-03", 7), ("b", "2025-04", 1)]
+
+
+def test_a_lookup_reads_few_rows_and_finds_those_added_later(spark, workspace):
+    sender = F.concat(F.lit("w"), F.col("id") % 50_000)
+    many = spark.range(400_000).crossJoin(frame(spark, "wallet_txs", [transaction("")]))
+    many = many.withColumns({"from_address": sender, "tx_hash": F.hex("id")}).drop("id")
+    workspace.copy_warehouse(frame(spark, "bridge_deposits", [deposit("w7")]), many)
+    workspace.transactions.append(frame(spark, "wallet_txs", [transaction("w7")]))
+
+    entries = ledger.ledger(workspace.deposits.read(), workspace.transactions.read())
+    with session_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = ledger.sent_by(entries, ["w7", "w7", "unknown"])
+        assert sorted(row["network"] for row in found.collect()) == ["L1"] + ["L2"] * 9
+    leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "Scan" in leaf.nodeName()]
+    assert 10 <= sum(scan.longMetric("numOutputRows").value() for scan in scans) < 50_000
+
+
 def test_a_database_holds_exactly_what_was_loaded_last(spark):
     def rows(*values):
         sent = (transaction("a", "2025-03-01 00:00:00.000001", **value) for value in values)
@@ -149,8 +189,10 @@ def test_a_database_holds_exactly_what_was_loaded_last(spark):
 
     database = Database.configured_or_embedded(spark)
     loaded = rows({"value_eth": 10**9 + WEI, "function_name": " é "}, {"tx_hash": "NOT HEX"})
-    database.load(rows({}), "sent")
-    assert database.load(loaded, "sent") == 2
+    database.load(rows({}), "sent", "tx_hash")
+    assert database.load(loaded, "sent", "tx_hash") == 2
+    with pytest.raises(ValueError, match="tx_hash"):
+        database.load(rows({"tx_hash": "x" * 256}), "sent", "tx_hash")
     with pytest.raises(ValueError, match="value_eth"):
         database.load(rows({"value_eth": Decimal(10**13)}), "sent")
     assert tuples(database.read(spark, "sent", "tx_hash")) == tuples(loaded)
