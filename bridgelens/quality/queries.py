@@ -9,11 +9,11 @@ from bridgelens import schemas
 from bridgelens.functions import labels
 from bridgelens.ingest.logs import decode_logs
 from bridgelens.ingest.transactions import normalize
-from bridgelens.models import activity, publish, retention, users
+from bridgelens.models import publish
 from bridgelens.operators.lineage import materialize
 from bridgelens.operators.rows import union_all
-from bridgelens.quality import checks, constraints, model_tests, profiling, suites
-from bridgelens.quality.checks import Check
+from bridgelens.quality import block_ranges, checks, constraints, model_tests, profiling, suites
+from bridgelens.quality.checks import Audit, Check
 from bridgelens.settings import DEFAULTS, Settings
 from bridgelens.sources.dataset import Dataset
 from bridgelens.sources.workspace import Workspace
@@ -32,6 +32,20 @@ def _by_table(results: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(named)
 
 
+def _run_on_both(name: str, deposits: Audit, transactions: Audit, out: Workspace) -> DataFrame:
+    audits = {"deposits": deposits, "transactions": transactions}
+    return _by_table({table: audit.run(f"{table}_{name}", out) for table, audit in audits.items()})
+
+
+def _published_mart(data: Dataset, name: str, settings: Settings) -> DataFrame:
+    """The mart that readers of a workspace see. For a folder without marts, one is built first."""
+    stored = publish.mart_table(data.spark, Workspace(data.spark, data.folder).marts, name)
+    if stored.exists():
+        return stored.read()
+    folder = Workspace.scratch(data.spark).marts
+    return publish.publish_models(data.deposits, data.transactions, folder, settings)[name]
+
+
 def validate_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight checks of the decoded deposits against their raw logs, with an overall verdict.
 
@@ -79,27 +93,32 @@ def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return violations
 
 
-def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_row_counts(spark: SparkSession, data_dir: str, out: Workspace | None = None) -> DataFrame:
     """How many rows of each raw extract were lost in processing.
 
-    One of the validation checks, on its own.
+    Like every single check, it stores the offending rows beside its report.
     """
     data = Dataset(spark, data_dir)
     deposits = suites.lost_logs(data.table("raw_logs"), _decoded(data))
     transactions = suites.lost_transactions(data.table("raw_txs"), _normalized(data))
-    return _by_table({"deposits": deposits.report(), "transactions": transactions.report()})
+    return _run_on_both("row_counts", deposits, transactions, out or Workspace.scratch(spark))
 
 
-def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message hashes that several deposits of the warehouse claim.
+def check_unique(spark: SparkSession, data_dir: str, out: Workspace | None = None) -> DataFrame:
+    """How many keys of the two tables, and how many message hashes, occur more than once.
 
-    Each bridge message should have been recorded exactly once.
+    Each row and each bridge message should have been recorded exactly once.
     """
-    hashes = Dataset(spark, data_dir).deposits.select("message_hash").dropna()
-    return checks.repeated_keys(hashes, ["message_hash"])
+    data = Dataset(spark, data_dir)
+    audits = [
+        checks.unique_key(Check("message_hash"), data.deposits, ["message_hash"]),
+        checks.unique_key(Check("deposit_key"), data.deposits, schemas.DEPOSIT_KEY),
+        checks.unique_key(Check("transaction_key"), data.transactions, schemas.TRANSACTION_KEY),
+    ]
+    return checks.combine(audits).run("unique_keys", out or Workspace.scratch(spark))
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_not_null(spark: SparkSession, data_dir: str, out: Workspace | None = None) -> DataFrame:
     """Nulls in the essential columns of both processed extracts.
 
     A row without a hash, sender or amount cannot be loaded or attributed.
@@ -107,60 +126,76 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     data, tests = Dataset(spark, data_dir), checks.null_tests(suites.ESSENTIAL_COLUMNS)
     deposits = checks.row_tests(_decoded(data), tests)
     transactions = checks.row_tests(_normalized(data), tests)
-    return _by_table({"deposits": deposits.report(), "transactions": transactions.report()})
+    return _run_on_both("nulls", deposits, transactions, out or Workspace.scratch(spark))
 
 
-def check_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Negative amounts and unlikely block numbers in both processed extracts.
+def check_ranges(spark: SparkSession, data_dir: str, out: Workspace | None = None) -> DataFrame:
+    """Negative amounts and unlikely blocks in both processed extracts, with the extreme blocks.
 
     They usually mean that a field was misread or that the wrong chain was asked.
     """
     data = Dataset(spark, data_dir)
-    deposits = checks.row_tests(_decoded(data), suites.deposit_range_tests())
-    transactions = checks.row_tests(_normalized(data), suites.transaction_range_tests())
-    return _by_table({"deposits": deposits.report(), "transactions": transactions.report()})
+    rows = {"deposits": _decoded(data), "transactions": _normalized(data)}
+    deposits = checks.row_tests(rows["deposits"], suites.deposit_range_tests())
+    transactions = checks.row_tests(rows["transactions"], suites.transaction_range_tests())
+    report = _run_on_both("ranges", deposits, transactions, out or Workspace.scratch(spark))
+    return report.join(block_ranges.block_extremes(rows, "table_name"), "table_name")
 
 
 def check_accepted_values(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out: Workspace | None = None
 ) -> DataFrame:
-    """Segment and engagement labels of bridgers that are not on the known lists.
+    """Segment, tier and engagement labels of the stored user dimension that are not known.
 
     A dashboard's filters would silently hide such wallets.
     """
-    data = Dataset(spark, data_dir)
-    lifetime = activity.lifetime_activity(data.transactions)
-    wallets = users.with_lifecycle(users.bridgers(data.deposits, settings), lifetime, settings)
+    wallets = _published_mart(Dataset(spark, data_dir), "user_dimension", settings)
     known = {
         "user_segment": (labels.WHALE, labels.RETAIL),
+        "user_tier": (*(label for _, label in settings.tiers), settings.lowest_tier),
         "engagement_status": labels.engagement_labels(settings),
     }
     audits = (checks.accepted_values(Check(name), wallets, name, known[name]) for name in known)
-    return checks.combine(audits).report()
+    return checks.combine(audits).run("accepted_values", out or Workspace.scratch(spark))
 
 
-def check_retention(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The invariants of the retention matrix.
+def check_retention(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out: Workspace | None = None
+) -> DataFrame:
+    """The invariants of the stored retention matrix.
 
     No cell may have more active wallets than its cohort, or a rate outside 0 to 100.
     """
-    data = Dataset(spark, data_dir)
-    bridgers = users.bridgers(data.deposits, settings)
-    matrix = retention.retention_matrix(bridgers, data.transactions, settings)
+    matrix = _published_mart(Dataset(spark, data_dir), "cohort_retention", settings)
     tests = {Check(name): test for name, test in model_tests.retention_invariants().items()}
-    return checks.row_tests(matrix, tests).report()
+    return checks.row_tests(matrix, tests).run("retention_cells", out or Workspace.scratch(spark))
 
 
 def check_whale_threshold(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out: Workspace | None = None
 ) -> DataFrame:
-    """The invariant that every whale lies above the threshold.
+    """The invariant that every whale of the stored user dimension lies above the threshold.
 
-    It guards the segmentation against changes to its rules.
+    It catches a mart that was damaged, or built before the threshold was raised.
     """
-    bridgers = users.bridgers(Dataset(spark, data_dir).deposits, settings)
+    wallets = _published_mart(Dataset(spark, data_dir), "user_dimension", settings)
     tests = {Check(name): test for name, test in model_tests.segment_invariants(settings).items()}
-    return checks.row_tests(bridgers, tests).report()
+    return checks.row_tests(wallets, tests).run("whale_threshold", out or Workspace.scratch(spark))
+
+
+def block_range_audit(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out: Workspace | None = None
+) -> DataFrame:
+    """Per network and month, the processed rows whose block and time do not fit together.
+
+    It finds misread numbers and wrong requests, and also stores each extract's extreme blocks.
+    """
+    data = Dataset(spark, data_dir)
+    rows = {settings.base_network: _decoded(data), settings.target_network: _normalized(data)}
+    workspace, blocks = out or Workspace.scratch(spark), data.table("chain_blocks")
+    workspace.report("block_extremes", block_ranges.block_extremes(rows, "network"))
+    audits = (block_ranges.audit_periods(rows[name], blocks, name, settings) for name in rows)
+    return union_all(audits)
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
