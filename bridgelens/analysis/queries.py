@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bridgelens.analysis import (
     activation,
+    balances,
     calls,
     churn,
     growth,
@@ -245,6 +246,15 @@ def activity_by_tier_held(
     return volume.activity_in_tiers(volume.tier_periods(data.deposits, settings), data.transactions)
 
 
+def wallet_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each address's daily deposits, receipts, payments and fees, with its running balance.
+
+    It shows where bridged ETH stays, which counts of transactions cannot.
+    """
+    data = Dataset(spark, data_dir)
+    return balances.daily_balances(data.deposits, data.transactions)
+
+
 def ordered_preview(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """A look at the transaction table: its earliest rows in chain order.
 
