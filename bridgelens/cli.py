@@ -20,15 +20,16 @@ from bridgelens.ingest.logs import decode_logs
 from bridgelens.ingest.transactions import normalize
 from bridgelens.models import publish
 from bridgelens.operators.rows import MissingColumnsError
-from bridgelens.plans import extract, run, transform
+from bridgelens.plans import extract, nightly, run, transform
 from bridgelens.scratch import scratch_scope
 from bridgelens.session import build_session
 from bridgelens.settings import DEFAULTS, Settings
-from bridgelens.sources import exports, milestones
+from bridgelens.sources import exports, extracts, milestones
+from bridgelens.sources.csv_lines import STATE
 from bridgelens.sources.dataset import Dataset
 from bridgelens.sources.jdbc import Database
 from bridgelens.sources.workspace import Workspace
-from bridgelens.warehouse import loads, merges, refresh
+from bridgelens.warehouse import ledger, loads, merges, refresh
 
 log = logging.getLogger(__name__)
 
@@ -53,13 +54,16 @@ _ARGUMENTS = {
     "statement": {"help": "for example: SELECT * FROM cohort_retention"},
     "job": {"choices": sorted(STREAMS)},
     "initial_before": {"type": date.fromisoformat, "help": "earlier loads form the first batch"},
+    "logs": {"help": "a new extract of raw logs"},
+    "transactions": {"help": "a new extract of raw transactions"},
+    "wallets": {"nargs": "+", "help": "the senders to look up"},
     "--data": {"help": "a folder of input tables to read in place of the workspace's warehouse"},
     "--raw": {"help": "raw CSV or Parquet to read in place of the workspace's"},
     "--deposits": {"help": "processed deposits to read in place of the workspace's"},
     "--transactions": {"help": "processed transactions to read in place of the workspace's"},
     "--cutoff": {"type": date.fromisoformat, "help": "models learn from the rows before this date"},
     "--reported-on": {"type": date.fromisoformat, "help": "the date of the report to restate"},
-    "--span": {"type": BlockRange.parse, "help": "a block range, as FIRST-LAST"},
+    "--span": {"type": BlockRange.parse, "help": "blocks FIRST-LAST, overriding the dates"},
     "--first": {"type": date.fromisoformat, "help": "the first date to look up blocks for"},
     "--last": {"type": date.fromisoformat, "help": "the last date to look up blocks for"},
     "--marts": {"action": "store_true", "help": "load the four marts in place of the two tables"},
@@ -113,6 +117,13 @@ def run_all(call: Call) -> None:
     run.run_all(call.data, call.out, call.settings)
 
 
+@command("logs", "transactions")
+def run_nightly(call: Call) -> None:
+    """Merge two new extracts into the warehouse and update the marts, resuming a stopped run."""
+    nightly.run_nightly(call.args.logs, call.args.transactions, call.out, call.settings)
+    _show(call.out.table(nightly.CHANGED_BRIDGERS).read())
+
+
 @command("data")
 def extract_logs(call: Call) -> None:
     """Write the raw log files from the landed log pages."""
@@ -137,10 +148,16 @@ def validate_logs(call: Call) -> int:
 def extract_transactions(call: Call) -> None:
     """Write the raw transaction files of all wallets that have bridged."""
     source = call.args.deposits or call.out.processed_deposits
-    deposits = transform.read_processed_deposits(call.spark, source)
+    deposits = extracts.DEPOSITS.read(source, call.out)
     extract.extract_transactions(call.data, deposits, call.out, call.settings)
 
 
+@command("path")
+def recover_transactions(call: Call) -> None:
+    """Write the raw transaction files from what is usable in damaged CSV files."""
+    _show(transform.recover_transactions(call.args.path, call.out).groupBy(STATE).count())
+
+
 @command("--raw")
 def process_transactions(call: Call) -> None:
     """Deduplicate and type raw transactions into the processed transaction files."""
@@ -173,7 +190,7 @@ def append(call: Call) -> None:
 @command("path")
 def merge_deposits(call: Call) -> None:
     """Merge a new extract of raw logs into the deposit table."""
-    decoded = decode_logs(transform.read_raw_logs(call.spark, call.args.path)).stored()
+    decoded = decode_logs(extracts.RAW_LOGS.read(call.args.path, call.out)).stored()
     call.out.set_aside("merged_raw_logs", decoded.rejected)
     _show(merges.merge_deposits(decoded.accepted, call.out).groupBy(merges.ACTION).count())
 
@@ -181,7 +198,7 @@ def merge_deposits(call: Call) -> None:
 @command("path")
 def merge_transactions(call: Call) -> None:
     """Merge a new extract of raw transactions into the transaction table."""
-    typed = normalize(transform.read_raw_transactions(call.spark, call.args.path)).stored()
+    typed = normalize(extracts.RAW_TRANSACTIONS.read(call.args.path, call.out)).stored()
     call.out.set_aside("merged_raw_transactions", typed.rejected)
     _show(merges.merge_transactions(typed.accepted, call.out).groupBy(merges.ACTION).count())
 
@@ -199,6 +216,21 @@ def status(call: Call) -> None:
     _show(loads.status(call.out))
 
 
+@command("wallets")
+def lookup(call: Call) -> None:
+    """Fetch the deposits and transactions of some wallets from the warehouse."""
+    entries = ledger.ledger(call.out.deposits.read(), call.out.transactions.read(), call.settings)
+    _show(call.out.report("wallet_lookup", ledger.sent_by(entries, call.args.wallets)))
+
+
+@command()
+def superseded(call: Call) -> None:
+    """List the warehouse's folders that hold only old versions or failed loads."""
+    for table in (call.out.deposits, call.out.transactions, call.out.monthly_activity):
+        for folder in table.superseded() if table.exists() else ():
+            print(folder)
+
+
 @command("path")
 def seed(call: Call) -> None:
     """Store the product calendar from a hand-kept CSV file."""
@@ -220,7 +252,8 @@ def export_jdbc(call: Call) -> None:
     else:
         tables = {name: call.data.table(name) for name in ("bridge_deposits", "wallet_txs")}
     for name, rows in tables.items():
-        log.info("%s: %d rows loaded", name, database.load(rows, name))
+        key = next((key for key in ("tx_hash", "user_address") if key in rows.columns), None)
+        log.info("%s: %d rows loaded", name, database.load(rows, name, indexed_by=key))
 
 
 @command("--data", "--database")
@@ -259,7 +292,7 @@ def stream(call: Call) -> None:
 def query(call: Call) -> None:
     """Run a named query and store its result among the workspace's reports."""
     function = QUERIES[call.args.query]
-    given = vars(call.args) | {"settings": call.settings}
+    given = vars(call.args) | {"settings": call.settings, "out": call.out}
     taken = inspect.signature(function).parameters
     options = {name: given[name] for name in taken if given.get(name) is not None}
     _show(call.out.report(call.args.query, function(call.spark, call.data.folder, **options)))

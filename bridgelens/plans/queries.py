@@ -1,9 +1,9 @@
-"""The whole run as a query over a data folder."""
+"""The scheduled runs as queries over a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bridgelens.models import publish
-from bridgelens.plans import run
+from bridgelens.models import publish, updates
+from bridgelens.plans import nightly, run
 from bridgelens.settings import DEFAULTS, Settings
 from bridgelens.sources.dataset import Dataset
 from bridgelens.sources.workspace import Workspace
@@ -17,3 +17,15 @@ def full_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
     workspace = Workspace.scratch(spark)
     run.run_all(Dataset(spark, data_dir), workspace, settings)
     return publish.read_marts(spark, workspace.marts)["cohort_retention"]
+
+
+def incremental_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Merge the raw extracts into a copy of the warehouse, and return how each bridger changed.
+
+    This is the nightly job, which updates the marts for the wallets concerned and no others.
+    """
+    data, workspace = Dataset(spark, data_dir), Workspace.scratch(spark)
+    workspace.copy_warehouse(data.deposits, data.transactions)
+    nightly.run_nightly(data.path("raw_logs"), data.path("raw_txs"), workspace, settings)
+    dimension = publish.mart_table(spark, workspace.marts, "user_dimension").read()
+    return updates.with_changes(dimension, workspace.table(nightly.CHANGED_BRIDGERS).read())

@@ -1,10 +1,12 @@
 """The jobs from the command line, and resuming the whole run."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from bridgelens import cli
 from bridgelens.models import publish
 from bridgelens.plans import extract, run
+from bridgelens.sources import extracts
 from bridgelens.sources.dataset import Dataset
 from bridgelens.sources.jdbc import CONF_PREFIX, Database
 from tests import builders as build
@@ -92,6 +94,42 @@ def test_missing_input_fails(invoke, name):
     assert invoke(name) == cli.INPUT_MISSING
 
 
+@pytest.mark.parametrize("job", sorted(cli.STREAMS))
+def test_a_stream_without_input_fails(invoke, tmp_path, job):
+    assert invoke("stream", job, tmp_path) == cli.INPUT_MISSING
+
+
+def test_single_checks_find_damage_in_the_stored_marts(spark, workspace, invoke, tmp_path):
+    tables = {"bridge_deposits": [build.deposit("a")], "wallet_txs": [build.transaction("a")]}
+    assert invoke("build-marts", "--data", build.write_tables(tmp_path, **tables)) == 0
+    marts = publish.read_marts(spark, workspace.marts)
+    damage = {
+        "user_dimension": {"user_segment": F.lit("Whale"), "user_tier": F.lit("Kraken")},
+        "cohort_retention": {"active_users": F.lit(2)},
+    }
+    for name, columns in damage.items():
+        publish.publish_mart(name, marts[name].withColumns(columns), workspace.marts)
+
+    for check, findings, evidence in [
+        ("check_accepted_values", "accepted_values", "Kraken"),
+        ("check_retention", "retention_cells", '"active_users":2'),
+        ("check_whale_threshold", "whale_threshold", '"user_address":"a"'),
+    ]:
+        invoke("query", check)
+        assert set(tuples(workspace.table(f"reports/{check}").read(), "suite_passed")) == {(False,)}
+        ((record,),) = tuples(workspace.table(f"reports/{findings}_findings").read(), "record")
+        assert evidence in record
+
+
+def test_a_recovered_extract_can_be_processed(workspace, invoke, tmp_path):
+    header = "hash,blockNumber,timeStamp,from,to,value,gasPrice,gasUsed,nonce"
+    (tmp_path / "raw.csv").write_text(f'{header}\na,1,1,x,,1,1,1,7\n\nb,2,1,x\nc,"3\na,9')
+    assert invoke("recover-transactions", tmp_path / "raw.csv") == 0
+    assert invoke("process-transactions") == 0
+    processed = extracts.TRANSACTIONS.read(workspace.processed_transactions, workspace)
+    assert tuples(processed, "tx_hash", "block_number") == [("a", 1), ("b", 2)]
+
+
 def test_settings_reach_the_marts_and_their_tests(spark, workspace, invoke, tmp_path):
     data = build.write_tables(tmp_path, bridge_deposits=[build.deposit("a", eth=5)], wallet_txs=[])
     assert invoke("build-marts", "--data", data, "--whale-eth", 4) == 0
@@ -129,6 +167,8 @@ def test_increments_build_up_the_warehouse(workspace, invoke, tmp_path):
     assert invoke("merge-transactions", f"{data}/raw_txs.parquet") == 0
     assert invoke("append", delivered) == 0
     assert invoke("refresh-monthly", "2025-01-01") == 0
+    assert invoke("superseded") == invoke("lookup", build.address(1)) == 0
+    assert workspace.table("reports/wallet_lookup").read().count() == 3
     assert workspace.deposits.read().count() == 1
     assert tuples(workspace.monthly_activity.read(), "transaction_count") == [(2,)]
 
@@ -138,3 +178,8 @@ def test_a_query_takes_its_options(workspace, invoke, tmp_path):
     assert invoke("query", "block_range_chunks", "--data", data, "--span", "1-100001") == 0
     chunks = workspace.table("reports/block_range_chunks").read()
     assert tuples(chunks) == [(1, 1, 100_000, 0, 0, False), (2, 100_001, 100_001, 1, 1, False)]
+
+    dates = "--start-date", "2025-01-26", "--end-date", "2025-01-29"
+    assert invoke("query", "block_range_chunks", "--data", data, *dates) == 0
+    chunks = workspace.table("reports/block_range_chunks").read()
+    assert tuples(chunks, "from_block", "to_block") == [(21_242_400, 21_264_000)]
