@@ -1,17 +1,26 @@
-"""The bytes of a WARC record (ISO 28500): a version line, named fields, a block and an end."""
+"""The bytes of a WARC record (ISO 28500): a version line, named fields, a block and an end.
+
+In a compressed file, each record is a gzip member of its own.
+"""
 
 import re
-from collections.abc import Mapping
+import zlib
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
-MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
-BLANK_LINE = b"\r\n\r\n"
+import pyarrow as pa
+
+GZIP_SUFFIX = ".gz"
 
 # A longer header is not recognised, which bounds how far a reader looks ahead.
 MAX_HEADER_BYTES = 1 << 20
 
+_BLANK_LINE = b"\r\n\r\n"
+_MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
+_GZIP_MAGIC = re.compile(b"\x1f\x8b\x08")
+_INFLATED_AT_ONCE = 1 << 14
 _CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
-_FIELDS = re.compile(MAGIC.pattern + rb"(?:(?:[\w-]+:|[ \t])[^\r\n]*+\r\n)++\r\n")
+_FIELDS = re.compile(_MAGIC.pattern + rb"(?:(?:[\w-]+:|[ \t])[^\r\n]*+\r\n)++\r\n")
 _FOLD = re.compile(r"\r\n[ \t]+")
 
 
@@ -24,14 +33,14 @@ class Extent(NamedTuple):
     @property
     def total(self) -> int:
         """How far the next record begins after this one."""
-        return self.header + self.block + len(BLANK_LINE)
+        return self.header + self.block + len(_BLANK_LINE)
 
 
 def render(fields: Mapping[str, object], block: bytes) -> bytes:
     """A whole record. Fields without a value are left out."""
     named = {**fields, "Content-Length": len(block)}
     lines = (f"{name}: {value}" for name, value in named.items() if value is not None)
-    return BLANK_LINE.join(["\r\n".join(["WARC/1.1", *lines]).encode(), block, b""])
+    return _BLANK_LINE.join(["\r\n".join(["WARC/1.1", *lines]).encode(), block, b""])
 
 
 def extent_at(data: bytes, offset: int) -> Extent | None:
@@ -41,14 +50,61 @@ def extent_at(data: bytes, offset: int) -> Extent | None:
     return Extent(header.end() - offset, int(length[1])) if length else None
 
 
-def parse_fields(header: bytes) -> dict[str, str]:
-    """The fields of a header, by lower-cased name."""
+def parse(record: bytes) -> tuple[dict[str, str], bytes]:
+    """A whole record's fields by lower-cased name, and its block without any HTTP headers."""
+    header, _, block = record[: -len(_BLANK_LINE)].partition(_BLANK_LINE)
     lines = _FOLD.sub(" ", header.decode(errors="replace")).split("\r\n")
-    parts = (line.partition(":") for line in lines[1:] if line)
-    return {name.lower(): value.strip() for name, _, value in parts}
-
-
-def payload_of(fields: Mapping[str, str], block: bytes) -> bytes:
-    """What follows the headers of an HTTP message; any other block is its own payload."""
+    parts = (line.partition(":") for line in lines[1:])
+    fields = {name.lower(): value.strip() for name, _, value in parts}
     is_http = fields.get("content-type", "").lower().startswith("application/http")
-    return block.partition(BLANK_LINE)[2] if is_http else block
+    return fields, block.partition(_BLANK_LINE)[2] if is_http else block
+
+
+class Stretch:
+    """A byte range of an open file. Records that begin in it may reach beyond it."""
+
+    def __init__(self, source: pa.NativeFile, start: int, end: int, is_compressed: bool):
+        self.start, self.end = start, min(end, source.size())
+        self._source, self._is_compressed = source, is_compressed
+        self._data = b""
+        self._data = self._read(start, end - start + MAX_HEADER_BYTES)
+
+    def candidates(self) -> Iterator[tuple[int, int]]:
+        """Each offset that looks like the start of a record, and that of its claimed successor."""
+        for match in (_GZIP_MAGIC if self._is_compressed else _MAGIC).finditer(self._data):
+            if (offset := self.start + match.start()) >= self.end:
+                break
+            if self._is_compressed:
+                if found := self._member_at(offset):
+                    yield offset, found[1]
+            elif extent := extent_at(self._data, match.start()):
+                yield offset, offset + extent.total
+
+    def record_at(self, offset: int) -> tuple[bytes, int] | None:
+        """The record at an offset and the offset after it, unless it is damaged."""
+        if self._is_compressed:
+            return self._member_at(offset)
+        extent = extent_at(self._data, offset - self.start)
+        if extent is None or offset + extent.total > self._source.size():
+            return None
+        record = self._read(offset, extent.total)
+        return (record, offset + extent.total) if record.endswith(_BLANK_LINE) else None
+
+    def _member_at(self, offset: int) -> tuple[bytes, int] | None:
+        inflater, record, extent = zlib.decompressobj(16 + zlib.MAX_WBITS), bytearray(), None
+        while not inflater.eof:
+            offset += len(chunk := self._read(offset, _INFLATED_AT_ONCE))
+            try:
+                record += inflater.decompress(chunk)
+            except zlib.error:
+                return None
+            extent = extent or extent_at(record, 0)
+            if not chunk or len(record) > (extent.total if extent else MAX_HEADER_BYTES):
+                return None
+        is_whole = extent and len(record) == extent.total
+        return (bytes(record), offset - len(inflater.unused_data)) if is_whole else None
+
+    def _read(self, offset: int, length: int) -> bytes:
+        length = min(length, self._source.size() - offset)
+        held = self._data[offset - self.start : offset - self.start + length]
+        return held if len(held) >= length else self._source.read_at(length, offset)

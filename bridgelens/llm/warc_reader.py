@@ -1,4 +1,4 @@
-"""Reading uncompressed WARC files in parallel byte ranges, by verifying the chain of records.
+"""Reading WARC files in parallel byte ranges, by verifying the chain of records.
 
 A task that starts in the middle of a file cannot tell a record from a payload that quotes one. So
 it only reports candidates: offsets that look like a header, each with the offset of the successor
@@ -7,23 +7,16 @@ them, first within each range and then across ranges, in logarithmically many st
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
-import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bridgelens.llm.joins import store
 from bridgelens.llm.tasks import map_rows
-from bridgelens.llm.warc_format import (
-    BLANK_LINE,
-    MAGIC,
-    MAX_HEADER_BYTES,
-    extent_at,
-    parse_fields,
-    payload_of,
-)
+from bridgelens.llm.warc_format import GZIP_SUFFIX, Stretch, parse
 from bridgelens.operators.lineage import materialize, materialize_measured
 
 DAMAGED = "damaged"
@@ -36,13 +29,13 @@ _NAMED_FIELDS = ("warc-type", "warc-record-id", "warc-refers-to", "warc-target-u
 
 
 def read_archives(spark: SparkSession, folder: str, range_bytes: int = 8 << 20) -> DataFrame:
-    """The records of a folder's `.warc` files, of any size.
+    """The records of a folder's `.warc` and `.warc.gz` files, of any size.
 
     Returns `file`, `offset`, `record_type`, `record_id`, `refers_to_id`, `url`, `page_id` and
     `payload`; an absent field is null, and an empty file or folder has no rows. Where a file is cut
     off or its chain breaks, one row of type `damaged` gives the offset and ends the file.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc").load(folder)
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}")
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))
     ranges = files.where(F.col("length") > 0).select(
         F.col("_metadata.file_path").alias("file"), "length", F.explode(starts).alias("start")
@@ -100,21 +93,18 @@ def _reachable(candidates: DataFrame, ranges: DataFrame, most_hops: int) -> Data
     return reached
 
 
-def _open(uri: str) -> pa.NativeFile:
+@contextmanager
+def _opened(uri: str, start: int, end: int) -> Iterator[Stretch]:
     file_system, path = FileSystem.from_uri(uri)
-    return file_system.open_input_file(path)
+    with file_system.open_input_file(path) as source:
+        yield Stretch(source, start, end, uri.endswith(GZIP_SUFFIX))
 
 
 def _candidates(ranges: Iterator[tuple]) -> Iterator[tuple[str, int, int]]:
     """Each candidate of a range, with the first offset outside of it that its chain leads to."""
     for file, start, end in ranges:
-        with _open(file) as source:
-            data = source.read_at(end - start + MAX_HEADER_BYTES, start)
-        links = [
-            (start + match.start(), start + match.start() + extent.total)
-            for match in MAGIC.finditer(data)
-            if start + match.start() < end and (extent := extent_at(data, match.start()))
-        ]
+        with _opened(file, start, end) as stretch:
+            links = list(stretch.candidates())
         offsets, successors = np.array(links, np.int64).reshape(-1, 2).T
         while (is_inner := np.isin(successors, offsets, kind="sort")).any():
             successors[is_inner] = successors[np.searchsorted(offsets, successors[is_inner])]
@@ -125,19 +115,13 @@ def _candidates(ranges: Iterator[tuple]) -> Iterator[tuple[str, int, int]]:
 
 def _records(stretches: Iterator[tuple]) -> Iterator[tuple]:
     """The records that begin from a verified offset up to the end of its range."""
-    for file, start, end in stretches:
-        with _open(file) as source:
-            offset, size = start, source.size()
-            data = source.read_at(end - start + MAX_HEADER_BYTES, start) if start < size else b""
-            while offset < min(end, size):
-                at = offset - start
-                extent = extent_at(data, at)
-                if extent is None or offset + extent.total > size:
+    for file, offset, end in stretches:
+        with _opened(file, offset, end) as stretch:
+            while offset < stretch.end:
+                if (found := stretch.record_at(offset)) is None:
                     yield file, offset, DAMAGED, None, None, None, None, None
                     break
-                if len(record := data[at : at + extent.total]) < extent.total:
-                    record = source.read_at(extent.total, offset)
-                fields = parse_fields(record[: extent.header])
-                payload = payload_of(fields, record[extent.header : -len(BLANK_LINE)])
+                record, successor = found
+                fields, payload = parse(record)
                 yield file, offset, *map(fields.get, _NAMED_FIELDS), payload
-                offset += extent.total
+                offset = successor

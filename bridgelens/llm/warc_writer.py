@@ -1,5 +1,6 @@
 """Writing pages to WARC files, with a large payload stored only once."""
 
+import gzip
 import hashlib
 import string
 import uuid
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from bridgelens.llm.documents import one_row_per_id
 from bridgelens.llm.joins import Stored, store
 from bridgelens.llm.tasks import map_rows
-from bridgelens.llm.warc_format import MAX_HEADER_BYTES, render
+from bridgelens.llm.warc_format import GZIP_SUFFIX, MAX_HEADER_BYTES, render
 from bridgelens.sources.files import locate
 
 # The profile of a revisit whose payload equals that of the record to which it refers.
@@ -31,6 +32,7 @@ def write_archives(
     folder: str,
     captured_at: datetime | None = None,
     min_revisit_bytes: int = 1000,
+    compress: bool = False,
     id_column: str = "page_id",
     url_column: str = "url",
     html_column: str = "html",
@@ -56,7 +58,7 @@ def write_archives(
     rows = one_row_per_id(rows, "id")
     planned = rows.join(_revisits(rows, min_revisit_bytes).side, "id", "left")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write_partition, uri, uuid.uuid4(), date)
+    write = partial(_write_partition, uri, compress, uuid.uuid4(), date)
     return store(map_rows(planned, write, "file string, records bigint")).rows
 
 
@@ -72,15 +74,16 @@ def _revisits(rows: DataFrame, min_bytes: int) -> Stored:
 
 
 def _write_partition(
-    uri: str, crawl: uuid.UUID, date: str, pages: Iterator[tuple]
+    uri: str, compress: bool, crawl: uuid.UUID, date: str, pages: Iterator[tuple]
 ) -> Iterator[tuple[str, int]]:
     """A file gets its name when it is whole, so a repeated task replaces it and adds nothing."""
     file_system, folder = FileSystem.from_uri(uri)
-    name = f"part-{TaskContext.get().partitionId():06d}.warc"
+    name = f"part-{TaskContext.get().partitionId():06d}.warc{GZIP_SUFFIX if compress else ''}"
     draft, records = f"{folder}/.{uuid.uuid4().hex}.draft", 0
     with file_system.open_output_stream(draft, buffer_size=1 << 20) as stream:
         for page in pages:
-            stream.write(_record(crawl, date, *page))
+            record = _record(crawl, date, *page)
+            stream.write(gzip.compress(record, compresslevel=6, mtime=0) if compress else record)
             records += 1
     file_system.move(draft, f"{folder}/{name}")
     yield f"{uri}/{name}", records

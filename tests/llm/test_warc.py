@@ -1,5 +1,6 @@
 """WARC files read back exactly. The pages that imitate records are made up for the tests."""
 
+import gzip
 import hashlib
 
 import pytest
@@ -16,14 +17,14 @@ PAGE = {"page_id": "bigint", "url": "string", "html": "string"}
 IMPOSTOR = render({"WARC-Type": "response", "Page-ID": 666}, b"not a record").decode()
 
 
-@pytest.mark.parametrize("range_bytes", [701, 1 << 20])
-def test_records_quoted_in_payloads_are_not_records(spark, tmp_path, range_bytes):
+@pytest.mark.parametrize(("range_bytes", "compress"), [(701, False), (1 << 20, False), (701, True)])
+def test_records_quoted_in_payloads_are_not_records(spark, tmp_path, range_bytes, compress):
     # Without its ending, an impostor claims the true next record as its successor.
     htmls = [IMPOSTOR * 30, IMPOSTOR[:-4], None, "", "WARC/1.1\r\n", "é\r\n\r\n\0", IMPOSTOR[:-9]]
     urls = ["http://a/é b", "x\r\nContent-Length: 0", None, "", "u" * 2**20, "u", "u"]
     pages = frame(spark, PAGE, zip(range(7), urls, htmls, strict=True))
     folder = str(tmp_path / "with blank")
-    write_archives(cluttered(pages).coalesce(1), folder)
+    write_archives(cluttered(pages).coalesce(1), folder, compress=compress)
     found = tuples(read_archives(spark, folder, range_bytes), "page_id", "payload", "url")
     assert [row[:2] for row in found] == list(enumerate((html or "").encode() for html in htmls))
     escaped = ["http://a/%C3%A9%20b", "x%0D%0AContent-Length:%200", *["about:blank"] * 3]
@@ -54,6 +55,14 @@ def test_damage_is_reported_and_foreign_records_are_read(spark, tmp_path):
     assert found == [(0, "damaged", None), (0, "resource", b"hi"), (len(record), "damaged", None)]
 
 
+def test_an_archive_inside_a_compressed_record_stays_a_payload(spark, tmp_path):
+    inner = gzip.compress(IMPOSTOR.encode()) * 5
+    outer = gzip.compress(render({"WARC-Type": "resource"}, inner), compresslevel=0)
+    (tmp_path / "nested.warc.gz").write_bytes(outer + outer[:-1])
+    found = tuples(read_archives(spark, str(tmp_path), 300), "offset", "record_type", "payload")
+    assert found == [(0, "resource", inner), (len(outer), "damaged", None)]
+
+
 def test_no_pages_give_no_records_and_a_folder_is_written_once(spark, tmp_path):
     pages, folder = frame(spark, PAGE, []), str(tmp_path / "new")
     assert write_archives(pages, folder).isEmpty()
