@@ -1,5 +1,7 @@
 """The tables of a corpus, and what counts as one document."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from bridgelens.session import prepare
 
 # Texts are long, so the default of 10,000 rows would make Python workers hold tens of megabytes.
 _ARROW_BATCH_BYTES = 4 << 20
+_UNORDERED = re.compile("map<|variant")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,10 +36,11 @@ def one_row_per_id(rows: DataFrame, id_column: str) -> DataFrame:
         return rows
     repeated = store(repeats).side
     columns = [f"`{name}`" for name in rows.columns]
+    comparable = (f"`{name}`" for name, kind in rows.dtypes if not _UNORDERED.search(kind))
     settled = (
         rows.join(repeated, id_column, "left_semi")
         .groupBy(F.col(id_column).alias("id"))
-        .agg(F.max(F.struct(*columns)).alias("greatest"))
+        .agg(F.max_by(F.struct(*columns), F.struct(*comparable)).alias("greatest"))
     )
     single = rows.join(repeated, id_column, "left_anti").select(*columns)
     return single.union(settled.select("greatest.*"))

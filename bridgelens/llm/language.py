@@ -29,6 +29,11 @@ _TEXTS_PER_PRODUCT = 16
 _TRAINING_TASKS = 8
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text is in any language at all; null for null."""
+    return text.rlike(_LETTER)
+
+
 def spectrum(text: str | None, max_length: int) -> np.ndarray:
     """The hashes of a text's different n-grams, without regard to case."""
     characters = np.frombuffer(f" {text or ''} ".lower().encode("utf-32-le"), np.uint32)
@@ -124,7 +129,7 @@ def fit_language_model(
     """
     labelled = documents.select(
         F.col(text_column).alias("text"), F.col(label_column).cast("string").alias("language")
-    ).where(F.col("language").isNotNull() & F.col("text").rlike(_LETTER))
+    ).where(F.col("language").isNotNull() & has_letter(F.col("text")))
     counts = dict(labelled.groupBy("language").agg(F.approx_count_distinct("text")).collect())
     languages = sorted(counts)
     if not languages:
