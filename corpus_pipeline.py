@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from bridgelens import build_session
 from bridgelens.llm.documents import one_row_per_id, read_table, without_ids
 from bridgelens.llm.exact_copies import find_copies
-from bridgelens.llm.language import fit_language_model
+from bridgelens.llm.language import fit_language_model, has_letter
 from bridgelens.llm.near_copies import JaccardJoin
 from bridgelens.llm.packing import pack, tokenize
 from bridgelens.llm.pieces import tokenizer_file
@@ -29,8 +29,11 @@ MAX_TOXICITY = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those that resemble none of the labelled languages."""
-    return docs.where(fit_language_model(docs).predict("text")["score"] >= MIN_LANGUAGE_SCORE)
+    """Drop texts without letters and, if any are labelled, those like no known language."""
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(has_letter(F.col("text")))
+    return docs.where(model.predict("text")["score"] >= MIN_LANGUAGE_SCORE)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
