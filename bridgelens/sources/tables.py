@@ -40,7 +40,7 @@ class Layout(NamedTuple):
 
 
 class Part(NamedTuple):
-    """The folder of one write: its rows, its months, and the files that were since rewritten."""
+    """The folder of one write: its current rows, its months, and its files since rewritten."""
 
     folder: str
     rows: int
@@ -156,11 +156,18 @@ class Table:
         version = self._existing()
         old, found = materialize_measured(old, files=F.collect_set(FILE))
         hit = sorted(found["files"])
-        staying = self._files(version, hit).join(old, old.columns, "left_anti").drop(FILE)
+        rewritten = self._files(version, hit)
+        staying = rewritten.join(old, old.columns, "left_anti").drop(FILE)
         written = self._write(changed.unionByName(staying), uuid.uuid4().hex)
         written += [] if added is None else self._write_new(added, version)
+
+        by_folder = rewritten.groupBy(F.substring_index(FILE, "/", 1)).count()
+        lost = dict(by_folder.collect() if hit else ())
         parts = [
-            part._replace(removed=[*part.removed, *(f for f in hit if f.startswith(part.folder))])
+            part._replace(
+                rows=part.rows - lost.get(part.folder, 0),
+                removed=[*part.removed, *(file for file in hit if file.startswith(part.folder))],
+            )
             for part in version.parts
         ]
         self._extend(version._replace(parts=parts), written, batch)
@@ -221,8 +228,7 @@ class Table:
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
         reader = reader.option("recursiveFileLookup", True)
         rows = reader.parquet(*(f"{self.path}/data/{path}" for path in paths))
-        depth = 3 if self.layout.month_column else 2
-        return rows.withColumn(FILE, F.substring_index("_metadata.file_path", "/", -depth))
+        return rows.withColumn(FILE, F.substring_index("_metadata.file_path", "/data/", -1))
 
     def _month(self) -> Column:
         return month_of(F.col(self.layout.month_column).cast("timestamp"))

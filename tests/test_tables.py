@@ -66,8 +66,9 @@ def test_one_changed_row_rewrites_one_file_of_its_month(spark, workspace):
         table.replace(frame(spark, SCHEMA, [(f"k{number}", JANUARY) for number in range(800)]))
     table.upsert(frame(spark, SCHEMA, [("k7", MARCH)]), ["key"])
     first, second = table.version().parts
-    assert len(first.removed) == 1 and second.rows < 200
-    assert dict(tuples(table.read().groupBy("time").count())) == {JANUARY: 799, MARCH: 1}
+    assert len(first.removed) == 1 and second.rows == 800 - first.rows < 200
+    as_any_reader = workspace.table("events").read()
+    assert dict(tuples(as_any_reader.groupBy("time").count())) == {JANUARY: 799, MARCH: 1}
 
     assert table.superseded() == []
     assert spark.read.parquet(table.compact()).count() == 800
