@@ -24,7 +24,7 @@ from bridgelens.llm.toxicity import fit_toxicity_model
 from bridgelens.operators.lineage import materialize
 from bridgelens.scratch import scratch_scope
 
-MIN_LANGUAGE_SCORE = 0.4
+MIN_LANGUAGE_SCORE = 0.5
 MAX_TOXICITY = 0.5
 
 
