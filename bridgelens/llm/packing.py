@@ -14,14 +14,16 @@ from itertools import count
 from pathlib import Path
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
+from bridgelens.llm.arrays import text_slices
 from bridgelens.llm.documents import texts_by_id
-from bridgelens.llm.pieces import ID_BYTES, PRE_TOKEN, PieceEncoder, pack_ids
-from bridgelens.llm.tasks import map_rows
+from bridgelens.llm.pieces import ID_BYTES, PieceEncoder, pack_ids
+from bridgelens.llm.tasks import map_batches_to_rows, map_rows
 from bridgelens.operators.lineage import materialize_measured
 from bridgelens.operators.rows import union_all
 
@@ -109,8 +111,8 @@ def tokenize(
     without an id are left out, and of rows that share an id the greatest text counts.
     """
     work = partial(_tokenize, Path(tokenizer_path).read_text(encoding="utf-8"), pack_ids([end_id]))
-    tokens = map_rows(texts_by_id(documents, id_column, text_column), work, "id bigint, ids binary")
-    return tokens.toDF(id_column, "ids")
+    texts = texts_by_id(documents, id_column, text_column)
+    return map_batches_to_rows(texts, work, "id bigint, ids binary").toDF(id_column, "ids")
 
 
 def pack(tokens: DataFrame, packing: Packing = Packing(), id_column: str = "doc_id") -> DataFrame:
@@ -154,17 +156,20 @@ def _place(packing: Packing, level: int, pieces: Iterator[tuple]) -> Iterator[tu
             offset += piece.length
 
 
-def _tokenize(definition: str, end: bytes, texts: Iterator[tuple]) -> Iterator[tuple]:
+def _tokenize(definition: str, end: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
     encoder = _piece_encoder(tokenizer)
-    for identity, text in texts:
+    for batch in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+        texts = batch["text"].to_pylist()
         if encoder is None:
-            yield identity, pack_ids(tokenizer.encode(text, add_special_tokens=False).ids) + end
+            encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts)
+            encoded = (pack_ids(encoding.ids) for encoding in encodings)
         else:
-            yield identity, encoder.encode(PRE_TOKEN.findall(text)) + end
+            encoded = encoder.encode_texts(texts)
+        yield from zip(batch["id"].to_pylist(), (ids + end for ids in encoded), strict=True)
 
 
 def _piece_encoder(tokenizer: Tokenizer) -> PieceEncoder | None:

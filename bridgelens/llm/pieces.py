@@ -4,17 +4,24 @@ import os
 import struct
 from collections.abc import Callable, Iterable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 # How byte-level BPE cuts a text into pre-tokens.
 PRE_TOKEN = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
+# The same rule for arrays: the contractions, and the classes of characters that form runs.
+_CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
+_CLASSES = regex.compile(r"(\s+)|(\p{L}+)|(\p{N}+)")
+_WHITE_SPACE, _BETWEEN_TEXTS = 1, 4
 
 # Ids are stored as little-endian unsigned integers of this many bytes.
 ID_BYTES = 4
 
-_MAX_CACHED_PIECES = 330_000
+_MAX_CACHED_PIECES = 500_000
 _MAX_CACHED_LENGTH = 64
 
 
@@ -28,11 +35,51 @@ def pack_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def character_classes() -> np.ndarray:
+    """The class of every code point; 0 is all but white space, letters and numbers."""
+    codes = np.arange(0x110000, dtype="<u4")
+    classes = np.zeros(len(codes), np.uint8)
+    for run in _CLASSES.finditer(codes.tobytes().decode("utf-32-le", "surrogatepass")):
+        classes[run.start() : run.end()] = run.lastindex
+    return classes
+
+
+def pre_tokens(texts: list[str], classes: np.ndarray) -> pa.LargeListArray:
+    """The matches of `PRE_TOKEN` in each text, found without a Python object for each."""
+    joined = "".join(f"{text}\0" for text in texts) + "\0"
+    characters = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+    ends = np.cumsum([len(text) + 1 for text in texts], dtype=np.int64) - 1
+    kinds = classes[characters]
+    kinds[ends] = _BETWEEN_TEXTS
+    begins = np.append(True, kinds[1:] != kinds[:-1])
+    begins[ends] = True
+
+    # The last white space before anything else begins a piece; a blank stays with what follows.
+    is_last = begins[1:] & (kinds[:-1] == _WHITE_SPACE) & (kinds[1:] != _BETWEEN_TEXTS)
+    begins[:-1] |= is_last
+    begins[1:] &= ~(is_last & (characters[:-1] == ord(" ")))
+
+    quotes = (begins & (characters == ord("'"))).nonzero()[0]
+    for contraction in _CONTRACTIONS:
+        found = quotes
+        for place, letter in enumerate(contraction):
+            found = found[characters[found + place] == ord(letter)]
+        begins[found + 1], begins[found + len(contraction)] = False, True
+
+    data, starts = joined.encode(), begins.nonzero()[0]
+    offsets = (np.frombuffer(data, np.uint8) >> 6 != 0b10).nonzero()[0][starts]
+    pieces = pa.LargeStringArray.from_buffers(len(starts) - 1, *map(pa.py_buffer, (offsets, data)))
+    bounds = np.append(0, np.searchsorted(starts, ends) - np.arange(len(texts)))
+    is_text = kinds[starts[:-1]] != _BETWEEN_TEXTS
+    return pa.LargeListArray.from_arrays(bounds, pieces.filter(is_text))
+
+
 class PieceEncoder(dict):
-    """Encodes pre-tokens by a merge function, remembering a bounded number as most of them recur."""
+    """Encodes pre-tokens by a merge function, remembering a bounded number, as most recur."""
 
     def __init__(self, merge: Callable[[str], list[int]]):
         self._merge = merge
+        self._classes = character_classes()
 
     def __missing__(self, piece: str) -> bytes:
         packed = pack_ids(self._merge(piece))
@@ -45,3 +92,11 @@ class PieceEncoder(dict):
     def encode(self, pieces: Iterable[str]) -> bytes:
         """The packed ids of some pieces, one after the other."""
         return b"".join(map(self.__getitem__, pieces))
+
+    def encode_texts(self, texts: list[str]) -> list[bytes]:
+        """The packed ids of each whole text. A piece is looked up once for all of its uses."""
+        pieces = pre_tokens(texts, self._classes)
+        uses = pieces.values.dictionary_encode()
+        packed = pa.array(map(self.__getitem__, uses.dictionary.to_numpy(False)), pa.large_binary())
+        by_text = pa.LargeListArray.from_arrays(pieces.offsets, packed.take(uses.indices))
+        return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()

@@ -9,10 +9,18 @@ from tokenizers import Tokenizer
 
 from bridgelens.llm import packing, queries
 from bridgelens.llm.packing import Packing, Piece, pack, tokenize
-from bridgelens.llm.pieces import pack_ids, tokenizer_file
+from bridgelens.llm.pieces import (
+    PRE_TOKEN,
+    character_classes,
+    pack_ids,
+    pre_tokens,
+    tokenizer_file,
+)
 from tests.llm.corpus import documents, prose, stored_rows
 from tests.support import records, tuples
 
+CLASSES = character_classes()
+
 
 def library_ids(texts: dict[int, str | None], name: str = "byte_bpe_50k.json") -> dict[int, list]:
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
@@ -44,6 +52,12 @@ def windows(rule: Packing, lengths: list[int]) -> list[tuple[list[int], bool]]:
     return [([piece.length for piece in held], is_open) for held, is_open in rule.windows(pieces)]
 
 
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.text("''rrevlstdmS1½.\0é😀  \n\x1c\u3000", max_size=20), max_size=4))
+def test_arrays_are_cut_where_the_pattern_cuts(texts):
+    assert pre_tokens(texts, CLASSES).to_pylist() == list(map(PRE_TOKEN.findall, texts))
+
+
 def test_the_best_fit_is_taken_and_the_fullest_window_gives_way():
     found = windows(Packing(10, open_windows=2, max_padding=10), [5, 7, 2, 10, 6, 5])
     assert found == [([10], False), ([7, 2], False), ([5, 5], False), ([6], True)]
