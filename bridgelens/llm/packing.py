@@ -27,7 +27,7 @@ from bridgelens.llm.tasks import map_batches_to_rows, map_rows
 from bridgelens.operators.lineage import materialize_measured
 from bridgelens.operators.rows import union_all
 
-MERGED_PARTITIONS = 64
+MERGED_PARTITIONS = 8
 
 _PLACED = (
     "id bigint, start bigint, doc_tokens bigint, ids binary, length bigint, "
