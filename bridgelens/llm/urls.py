@@ -7,6 +7,7 @@ Bayes). A host is blocked only if even the lower bound of its posterior is bad,
 condemns nobody, while a new host inherits the record of a domain that is known to be bad.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from bridgelens.functions.measures import count_total
 from bridgelens.llm.exact_copies import fold_case
 from bridgelens.llm.joins import Stored, store
+from bridgelens.llm.language import has_letter
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -40,6 +42,9 @@ TWO_LABEL_SUFFIXES = (
     "org.uk",
 )
 
+# Words that are typical of gambling, pharmacy and pornography spam.
+SPAM_TERMS = ("bets", "casino", "jackpot", "poker", "pills", "viagra", "adult", "porn", "xxx")
+
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LEVELS = ("suffix", "domain", "site")
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 2.0, 200.0
@@ -62,11 +67,17 @@ class Reputation:
     suffixes: Sequence[str] = TWO_LABEL_SUFFIXES
 
 
-def is_junk(html: Column, max_symbol_share: float = 0.1) -> Column:
-    """A label for pages that have none: no visible text, or too many symbols. Null stays null."""
+def is_junk(
+    html: Column, max_symbol_share: float = 0.1, spam_terms: Sequence[str] = SPAM_TERMS
+) -> Column:
+    """A rough label for pages that have none: no visible letter, too many symbols, or a spam term.
+
+    It errs on single pages, which a host's reputation then evens out. Null html stays unlabelled.
+    """
     visible = F.regexp_replace(html, r"(?is)<(?:(script|style)\b.*?(?:</\1>|\z)|[^<>]*+>)", "")
     symbols = F.length(visible) - F.length(F.regexp_replace(visible, r"[#$%*|]++", ""))
-    return ~visible.rlike(r"\pL") | (symbols > max_symbol_share * F.length(visible))
+    is_spam = F.lower(visible).rlike(rf"\b(?:{'|'.join(map(re.escape, spam_terms)) or '(?!)'})\b")
+    return ~has_letter(visible) | (symbols > max_symbol_share * F.length(visible)) | is_spam
 
 
 def judge_urls(

@@ -1,9 +1,11 @@
 """URL rules and host reputation. All hosts are made up."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from bridgelens.llm import queries
-from bridgelens.llm.urls import is_junk, judge_urls
+from bridgelens.llm.urls import SPAM_TERMS, is_junk, judge_urls
 from tests.builders import frame
 from tests.llm.corpus import cluttered
 from tests.support import records, tuples
@@ -66,6 +68,12 @@ def test_a_new_host_of_a_uniformly_bad_domain_is_blocked(spark):
     assert tuples(judge(spark, rows), "page_id", "verdict")[:2] == [(1, "block"), (2, "allow")]
 
 
+def test_in_the_sample_reputation_blocks_only_spam_hosts(spark, large_sample_dir):
+    found = records(queries.url_verdicts(spark, large_sample_dir))
+    blocked = {row["host"] for row in found if row["verdict"] == "block" and not row["rule"]}
+    assert blocked and all(set(re.split("[.-]", host)) & set(SPAM_TERMS) for host in blocked)
+
+
 def test_no_pages_give_no_rows(spark):
     assert judge(spark, []).isEmpty()
 
@@ -74,6 +82,8 @@ def test_junk_is_judged_by_visible_text(spark):
     pages = {
         "<script>$$$ ### </p></script><p>Plain words</p>": False,
         "<p>a### b$$$</p>": True,
+        "<p>Best Casino!</p>": True,
+        "<a href=casino>Adulthood</a>": False,
         "<style>words</style><br>": True,
         "<" * 100_000: True,
         None: None,
