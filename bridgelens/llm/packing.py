@@ -146,6 +146,23 @@ def pack(tokens: DataFrame, packing: Packing = Packing(), id_column: str = "doc_
     return union_all(levels).select(F.col("id").alias(id_column), *columns)
 
 
+def assemble(pieces: DataFrame, packing: Packing = Packing(), padding_id: int = 0) -> DataFrame:
+    """Per `sequence_id`: its `ids`, and the `lengths` of its pieces, for masking attention.
+
+    A sequence is padded to the capacity, unless its length is a power of two already.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")
+    filled = F.col("filled")
+    padded = F.when(F.bit_count(filled) == 1, filled).otherwise(packing.capacity) * ID_BYTES
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
+    sequences = pieces.groupBy("sequence_id").agg(in_order, F.sum("length").alias("filled"))
+    return sequences.select(
+        "sequence_id",
+        F.rpad(ids, padded.cast("int"), F.lit(pack_ids([padding_id]))).alias("ids"),
+        F.col("pieces.length").alias("lengths"),
+    )
+
+
 def _place(packing: Packing, level: int, pieces: Iterator[tuple]) -> Iterator[tuple]:
     partition = TaskContext.get().partitionId()
     windows = packing.windows(map(Piece._make, pieces))

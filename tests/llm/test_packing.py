@@ -16,6 +16,7 @@ from bridgelens.llm.pieces import (
     pre_tokens,
     tokenizer_file,
 )
+from tests.builders import frame
 from tests.llm.corpus import documents, prose, stored_rows
 from tests.support import records, tuples
 
@@ -82,6 +83,17 @@ def test_odd_texts_survive_several_levels_of_merging(spark, monkeypatch):
     assert sum(fill < 60 for fill in checked_fills(records(pieces), library_ids(texts), 64)) <= 3
 
 
+def test_sequences_are_padded_except_at_a_power_of_two(spark):
+    lists = [[1] * 8, [2] * 5, [3] * 4, [4] * 2]
+    tokens = frame(spark, {"doc_id": "bigint", "ids": "binary"}, enumerate(map(pack_ids, lists)))
+    rule = Packing(capacity=8)
+    assert tuples(packing.assemble(pack(tokens.coalesce(1), rule), rule, 9), "ids", "lengths") == [
+        (pack_ids(lists[0]), [8]),
+        (pack_ids([*lists[1], *lists[3], 9]), [5, 2]),
+        (pack_ids(lists[2]), [4]),
+    ]
+
+
 def test_other_kinds_of_tokenizer_work_too(spark):
     texts = {1: "Hello,  World", 2: None}
     found = tokenize(documents(spark, texts.items()), tokenizer_file("word_bpe_49k.json"))
