@@ -9,7 +9,12 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bridgelens.operators.lineage import materialize, materialize_counted, materialize_measured
+from bridgelens.operators.lineage import (
+    discard,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+)
 from bridgelens.operators.rows import first_per_key, union_all
 from bridgelens.operators.skew import hot_keys, salted_join, with_every_salt, with_salt
 from bridgelens.session import shuffle_partitions
@@ -52,7 +57,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         hubs = hot_keys(arcs, ["src"], remaining)
         moved = salted_join(edges, merged.toDF("src", "new_src"), ["src"], ["dst"], hot=hubs)
         moved = salted_join(moved, merged.toDF("dst", "new_dst"), ["dst"], ["src"], hot=hubs)
-        edges, remaining = materialize_counted(_simple(moved, "new_src", "new_dst"))
+        contracted, remaining = materialize_counted(_simple(moved, "new_src", "new_dst"))
+        discard(edges)
+        edges = contracted
         if not remaining:
             break
 
@@ -178,8 +185,10 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         for left in reversed(range(iterations)):
             stranded = 1 - (base * counts["senders"] + gained)
             links = inner if left else with_salt(shares, ["src"], ["dst"], hubs)
-            gains = _flow(links, with_every_salt(gains, ["src"], hubs), base, damping)
-            gains, totals = materialize_measured(gains, gained=F.sum("gain"))
+            flowed = _flow(links, with_every_salt(gains, ["src"], hubs), base, damping)
+            flowed, totals = materialize_measured(flowed, gained=F.sum("gain"))
+            discard(gains)
+            gains = flowed
             base, gained = (1 - damping + damping * stranded) / node_count, totals["gained"] or 0.0
     finally:
         inner.unpersist()

@@ -1,11 +1,15 @@
 """Keeping intermediate results in a way that survives the loss of an executor."""
 
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bridgelens.scratch import scratch_path
+from bridgelens.sources.files import locate
+
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -20,7 +24,16 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _folders[stored] = path
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Free the folder of a frame that `materialize` returned and that nothing reads any more."""
+    if folder := _folders.pop(stored, None):
+        file_system, location = locate(stored.sparkSession, folder)
+        file_system.delete(location, True)
 
 
 def materialize_measured(

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from bridgelens.operators import lookup
-from bridgelens.operators.lineage import materialize
+from bridgelens.operators.lineage import discard, materialize
 from bridgelens.parallel import together
 from bridgelens.scratch import scratch_path, scratch_scope
 from bridgelens.sources import tables
@@ -117,6 +117,11 @@ def test_a_scope_removes_only_what_was_made_inside_it(spark):
         assert exists(inside)
     assert exists(before) and not exists(inside)
 
+    discard(spark.read.parquet(*before.inputFiles()))
+    assert exists(before)
+    discard(before)
+    assert not exists(before)
+
 
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
