@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bridgelens.llm.arrays import gather, mix, run_starts, tally
+from bridgelens.llm.arrays import GOLDEN, gather, mix, run_starts, tally
 from bridgelens.llm.joins import Stored, store
 from bridgelens.llm.parity import BAND_BITS, Similarity
 from bridgelens.session import shuffle_partitions
@@ -23,7 +23,11 @@ SAMPLE_FRACTION = 0.01
 CROWDED_FROM = 5
 _MAX_CROWDED = 200_000
 _POSTINGS_PER_SHARD = 1 << 19
-_BUCKET_ROWS = "id bigint, band bigint, spare int, members bigint, bucket bigint, segments bigint"
+_BUCKET_ROWS = "id bigint, band bigint, members bigint, bucket bigint, segments bigint"
+
+# A posting is a document's id, a tag with its size band, and 32 bits of a signature. With one of
+# these flags in the tag, the bits are a crowded signature's rank, or the number of spare segments.
+_CROWDED, _SPARE = 1 << BAND_BITS, 2 << BAND_BITS
 
 
 def stars(texts: DataFrame, skipped: Stored, shingle_count: int, similarity: Similarity) -> Stored:
@@ -39,10 +43,8 @@ def stars(texts: DataFrame, skipped: Stored, shingle_count: int, similarity: Sim
 
     own = Window.partitionBy("id", "band").orderBy(F.desc("members"), "bucket")
     everything = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    beyond_spare = {
-        name: F.sum("segments").over(frame) - F.col("spare")
-        for name, frame in (("place", own), ("reach", everything))
-    }
+    segments = F.sum("segments")
+    beyond_spare = {"place": segments.over(own), "reach": segments.over(everything)}
     rarest = buckets.withColumns(beyond_spare).where(F.col("place") > 0)
     rarest = store(rarest.select("id", "band", "bucket", "reach").distinct().drop("band")).rows
 
@@ -57,6 +59,7 @@ def stars(texts: DataFrame, skipped: Stored, shingle_count: int, similarity: Sim
 def _shared_buckets(texts: DataFrame, shingle_count: int, similarity: Similarity) -> DataFrame:
     """For each document and band: the buckets that it shares, and in how many `segments`.
 
+    A further row, with more `members` than any, holds minus the number of its spare segments.
     There is nearly one posting per word, so postings travel packed into one row per shard.
     """
     spark = texts.sparkSession
@@ -64,10 +67,10 @@ def _shared_buckets(texts: DataFrame, shingle_count: int, similarity: Similarity
     crowded = _crowded_signatures(texts, similarity)
     packed = texts.mapInArrow(
         partial(_pack_postings, similarity, crowded, shards),
-        "shard int, signature array<bigint>, id array<bigint>, spare array<int>",
+        "shard int, tag array<tinyint>, value array<int>, id_step array<bigint>",
     )
     dealt = packed.repartitionById(shuffle_partitions(spark), "shard").groupBy("shard")
-    return dealt.applyInArrow(lambda shard: _group_postings(crowded, shard), _BUCKET_ROWS)
+    return dealt.applyInArrow(_group_postings, _BUCKET_ROWS)
 
 
 def _crowded_signatures(texts: DataFrame, similarity: Similarity) -> pd.Index:
@@ -105,49 +108,50 @@ def _postings(
 def _pack_postings(
     similarity: Similarity, crowded: pd.Index, shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """A signature picks its shard, within which 32 bits of it tell it from nearly all others."""
     postings = _postings(similarity, batches)
     for group in gather(postings, _POSTINGS_PER_SHARD, lambda posting: len(posting[0])):
-        lists, ids, spares = zip(*group, strict=True)
-        lengths = list(map(len, lists))
-        columns = {
-            "signature": np.concatenate(lists),
-            "id": np.repeat(np.array(ids, np.int64), lengths),
-            "spare": np.repeat(np.array(spares, np.int32), lengths),
-        }
-        is_crowded = crowded.get_indexer(columns["signature"]) >= 0
-        dealt_by = np.where(is_crowded, columns["id"], columns["signature"]).view(np.uint64)
+        lists, documents, spares = zip(*group, strict=True)
+        lengths = np.array(list(map(len, lists)))
+        signatures, ends = np.concatenate(lists), lengths.cumsum()
+        ranks, bands = crowded.get_indexer(signatures), signatures % _CROWDED
+        tags = np.insert(bands + (ranks >= 0) * _CROWDED, ends, bands[ends - 1] + _SPARE)
+        values = np.insert(np.where(ranks >= 0, ranks, signatures >> BAND_BITS), ends, spares)
+        ids = np.repeat(np.array(documents, np.int64), lengths + 1)
+
+        dealt_by = np.where(tags < _CROWDED, values, ids).view(np.uint64)
         shard = (mix(dealt_by) % shards).astype(np.min_scalar_type(shards))
         order = np.argsort(shard, kind="stable")
         starts = run_starts(shard[order])
+        steps = np.diff(ids[order], prepend=0)
+        steps[starts] = ids[order[starts]]
+
         offsets = pa.array(np.append(starts, len(order)), pa.int32())
-        packed = {
-            name: pa.ListArray.from_arrays(offsets, values[order])
-            for name, values in columns.items()
-        }
-        yield pa.record_batch({"shard": shard[order[starts]].astype(np.int32), **packed})
+        columns = tags[order].astype(np.int8), values[order].astype(np.int32), steps
+        packed = (pa.ListArray.from_arrays(offsets, column) for column in columns)
+        names = ["shard", "tag", "value", "id_step"]
+        yield pa.record_batch([shard[order[starts]].astype(np.int32), *packed], names=names)
 
 
-def _group_postings(crowded: pd.Index, shard: pa.Table) -> pa.Table:
+def _group_postings(shard: pa.Table) -> pa.Table:
     """Name each bucket after its members, so that buckets of the same documents become one."""
-    signatures, ids, spares = (
-        shard[name].combine_chunks().flatten().to_numpy() for name in ("signature", "id", "spare")
-    )
-    bucket, different = pd.factorize(signatures)
-    members = np.bincount(bucket)
-    names = np.zeros(len(different), np.int64)
-    np.add.at(names, bucket, mix(~ids.view(np.uint64)).view(np.int64))
-
-    rank = crowded.get_indexer(different)
-    members = np.where(rank >= 0, rank + (1 << 62), members)
-    names = np.where(rank >= 0, different, names)
+    lists = [shard[name].combine_chunks() for name in ("tag", "value", "id_step")]
+    tags, values, steps = (column.flatten().to_numpy() for column in lists)
+    lengths, ids = lists[0].value_lengths().to_numpy(), steps.cumsum()
+    ids -= np.repeat((ids - steps)[lengths.cumsum() - lengths], lengths)
+
+    tags = tags.view(np.uint8).astype(np.int64)
+    bucket, keys = pd.factorize(tags << 32 | values.view(np.uint32))
+    names = np.zeros(len(keys), np.int64)
+    np.add.at(names, bucket, mix(ids.view(np.uint64) + GOLDEN).view(np.int64))
+    is_counted = keys < _CROWDED << 32
+    members = np.where(is_counted, np.bincount(bucket), keys)
+    names = np.where(is_counted, names, keys)
 
     shared = (members[bucket] > 1).nonzero()[0]
-    columns = {
-        "id": ids[shared],
-        "band": signatures[shared] & ((1 << BAND_BITS) - 1),
-        "spare": spares[shared],
-        "members": members[bucket[shared]],
-        "bucket": names[bucket[shared]],
-    }
-    grouped = pa.table(columns).group_by(list(columns), use_threads=False)
-    return grouped.aggregate([([], "count_all")]).rename_columns({"count_all": "segments"})
+    tags, bucket = tags[shared], bucket[shared]
+    columns = ids[shared], tags % _CROWDED, members[bucket], names[bucket]
+    segments = np.where(tags >= _SPARE, -values[shared], 1)
+    rows = pa.table([*columns, segments], names=["id", "band", "members", "bucket", "segments"])
+    grouped = rows.group_by(rows.column_names[:-1], use_threads=False)
+    return grouped.aggregate([("segments", "sum")]).rename_columns(rows.column_names)
