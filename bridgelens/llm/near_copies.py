@@ -26,7 +26,7 @@ from bridgelens.llm.parity import Similarity, fold, fold_alike
 from bridgelens.llm.tasks import map_batches_to_rows, map_rows
 from bridgelens.session import shuffle_partitions
 
-TILE_ROWS = 512
+TILE_ROWS = 256
 
 
 class JaccardJoin:
