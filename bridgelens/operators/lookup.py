@@ -10,7 +10,7 @@ from bridgelens.operators.skew import salted_join
 
 _MAX_PUSHED_KEYS = 200
 _MAX_BROADCAST_KEYS = 500_000
-_MAX_HASHED_KEYS = 20_000_000
+_MAX_HASHED_KEYS = 5_000_000
 
 
 class Keys:
