@@ -55,5 +55,5 @@ def texts_by_id(documents: DataFrame, id_column: str, text_column: str) -> DataF
 
 def without_ids(documents: DataFrame, unwanted: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The documents, with all their columns, whose id does not occur among the `unwanted` rows."""
-    kept = documents.join(store(unwanted.select(id_column)).side, id_column, "left_anti")
+    kept = store(unwanted.select(id_column)).sift(documents, id_column, "left_anti")
     return kept.select(*(f"`{name}`" for name in documents.columns))

@@ -158,7 +158,7 @@ def find_copies(
     is_shared = F.col("group_size") > 1
     shared_keys = store(keys.rows.where(is_shared).select("key"))
     contested = store(shared_keys.attach_to(keyed.select("id", "key"), ["key"], "id"))
-    contents = texts.join(contested.side, "id").select("id", "key", _content().alias("content"))
+    contents = contested.sift(texts, "id").select("id", "key", _content().alias("content"))
     groups = contents.groupBy("key", "content").agg(*summary)
 
     capacity = min(math.ceil(2 * keys.count / shuffle_partitions(spark)), _MAX_BUCKET_KEYS)

@@ -6,10 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bridgelens.functions.bits import bit
 from bridgelens.operators.lineage import materialize_measured
 from bridgelens.operators.skew import hot_keys, salted_join
 
 BROADCAST_BYTES = 16 << 20
+_FILTER_WORDS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,28 @@ class Stored:
         """The rows as one side of a join without hot keys: broadcast if small, else shuffled."""
         return F.broadcast(self.rows) if self.is_small else self.rows
 
+    def sift(self, bulky: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """Join to bulky rows of which few match, moving as few of them as possible.
+
+        Rows that are too many to broadcast are stood in for by a Bloom filter of a fixed size, and
+        only the bulky rows that it lets through are shuffled.
+        """
+        if self.is_small:
+            return bulky.join(self.side, key, how)
+
+        def slot(rows: DataFrame) -> tuple[Column, Column]:
+            value = rows[key].cast(self.rows.schema[key].dataType)
+            return F.pmod(F.xxhash64(value), _FILTER_WORDS), F.pmod(F.hash(value), 64)
+
+        word, place = slot(self.rows)
+        words = self.rows.groupBy(word.alias("word")).agg(F.bit_or(bit(place)).alias("bits"))
+        word, place = slot(bulky)
+        is_set = (word == words["word"]) & (F.getbit(words["bits"], place) == 1)
+        met = bulky.join(F.broadcast(words), is_set, "left_semi").join(self.rows, key, how)
+        if how in ("inner", "left_semi"):
+            return met
+        return met.unionByName(bulky.join(F.broadcast(words), is_set, "left_anti"), True)
+
     def attach_to(
         self, rows: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner"
     ) -> DataFrame:

@@ -50,7 +50,7 @@ class JaccardJoin:
         self._stars = stars(texts, self._copies, shingle_count, similarity).rows
 
         ends = self._stars.select(F.explode(F.array("leader", "id")).alias("id"))
-        involved = texts.join(store(ends.distinct()).side, "id", "left_semi")
+        involved = store(ends.distinct()).sift(texts, "id", "left_semi")
         columns = "id bigint, size bigint, folded binary, sketch binary"
         sketched = map_batches_to_rows(involved, partial(_describe, similarity, _forms), columns)
         self._sketches = store(sketched).rows

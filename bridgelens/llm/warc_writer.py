@@ -56,7 +56,7 @@ def write_archives(
         F.coalesce(F.col(html_column).cast("binary"), F.lit(b"")).alias("payload"),
     )
     rows = one_row_per_id(rows, "id")
-    planned = rows.join(_revisits(rows, min_revisit_bytes).side, "id", "left")
+    planned = _revisits(rows, min_revisit_bytes).sift(rows, "id", "left")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_partition, uri, compress, uuid.uuid4(), date)
     return store(map_rows(planned, write, "file string, records bigint")).rows
