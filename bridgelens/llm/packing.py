@@ -98,41 +98,34 @@ class Packing:
             yield window, True
 
 
-def tokenize(
+def pack(
     documents: DataFrame,
     tokenizer_path: str,
+    packing: Packing = Packing(),
     end_id: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Per document: its id, and the packed `ids` that a `tokenizers` file gives, then `end_id`.
+    """Tokenise each text by a `tokenizers` file, add `end_id`, and place every id in one piece.
 
-    A null or empty text is just the end. The strings of special tokens are ordinary text. Rows
+    Returns per piece: the document's id, `start`, `length`, the packed `ids`, `doc_tokens`, and the
+    piece's `sequence_id` and `offset`. Offsets run from 0 without gaps; sequence ids are unique but
+    not consecutive. Of equally good windows, the one that has waited longest is taken.
+
+    A null or empty text is just the end, and the strings of special tokens are ordinary text. Rows
     without an id are left out, and of rows that share an id the greatest text counts.
     """
-    work = partial(_tokenize, Path(tokenizer_path).read_text(encoding="utf-8"), pack_ids([end_id]))
-    texts = texts_by_id(documents, id_column, text_column)
-    return map_batches_to_rows(texts, work, "id bigint, ids binary").toDF(id_column, "ids")
-
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
-def pack(tokens: DataFrame, packing: Packing = Packing(), id_column: str = "doc_id") -> DataFrame:
-    """Place every id of every row in exactly one piece of one sequence.
+    def place_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        return _place(packing, 0, _tokenize(definition, pack_ids([end_id]), batches))
 
-    Returns per piece: the document's id, `start`, `length`, `ids`, `doc_tokens`, and the piece's
-    `sequence_id` and `offset`. Offsets run from 0 without gaps; sequence ids are unique but not
-    consecutive. Of equally good windows, the one that has waited longest is taken. Null `ids` give
-    no piece, and repeated rows are each packed.
-    """
-    ids = F.coalesce("ids", F.lit(b""))
-    doc_tokens = (F.length(ids) / ID_BYTES).cast("bigint")
-    waiting = tokens.select(F.col(id_column).cast("bigint"), F.lit(0), doc_tokens, ids)
+    texts = texts_by_id(documents, id_column, text_column)
+    placed, levels = map_batches_to_rows(texts, place_texts, _PLACED), []
     is_left_open = F.col("left_open_in").isNotNull()
-    levels = []
-    for level in count():
-        placed = map_rows(waiting.toDF(*Piece._fields), partial(_place, packing, level), _PLACED)
+    while True:
         placed, seen = materialize_measured(placed, last=F.max("left_open_in"))
-        if seen["last"] is None or (level and not seen["last"]):
-            levels.append(placed)
+        if seen["last"] is None or (levels and not seen["last"]):
             break
         levels.append(placed.where(~is_left_open))
         merger = (F.col("left_open_in") / MERGED_PARTITIONS).cast("int")
@@ -142,8 +135,9 @@ def pack(tokens: DataFrame, packing: Packing = Packing(), id_column: str = "doc_
             .sortWithinPartitions(F.desc("length"), "id", "start")
             .select(*Piece._fields)
         )
+        placed = map_rows(waiting, partial(_place, packing, len(levels)), _PLACED)
     columns = "start", "length", "ids", "doc_tokens", "sequence_id", "offset"
-    return union_all(levels).select(F.col("id").alias(id_column), *columns)
+    return union_all([*levels, placed]).select(F.col("id").alias(id_column), *columns)
 
 
 def assemble(pieces: DataFrame, packing: Packing = Packing(), padding_id: int = 0) -> DataFrame:
@@ -173,7 +167,7 @@ def _place(packing: Packing, level: int, pieces: Iterator[tuple]) -> Iterator[tu
             offset += piece.length
 
 
-def _tokenize(definition: str, end: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _tokenize(definition: str, end: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
@@ -186,7 +180,8 @@ def _tokenize(definition: str, end: bytes, batches: Iterator[pa.RecordBatch]) ->
             encoded = (pack_ids(encoding.ids) for encoding in encodings)
         else:
             encoded = encoder.encode_texts(texts)
-        yield from zip(batch["id"].to_pylist(), (ids + end for ids in encoded), strict=True)
+        for identity, ids in zip(batch["id"].to_pylist(), encoded, strict=True):
+            yield Piece(identity, 0, len(ids) // ID_BYTES + 1, ids + end)
 
 
 def _piece_encoder(tokenizer: Tokenizer) -> PieceEncoder | None:

@@ -85,8 +85,7 @@ def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
     documents = read_table(spark, sf_dir, "documents")
-    tokens = packing.tokenize(documents, tokenizer_file("byte_bpe_50k.json"))
-    return piece_layout(packing.pack(tokens))
+    return piece_layout(packing.pack(documents, tokenizer_file("byte_bpe_50k.json")))
 
 
 def piece_layout(pieces: DataFrame) -> DataFrame:

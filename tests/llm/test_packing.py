@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from bridgelens.llm import packing, queries
-from bridgelens.llm.packing import Packing, Piece, pack, tokenize
+from bridgelens.llm.packing import Packing, Piece, pack
 from bridgelens.llm.pieces import (
     PRE_TOKEN,
     character_classes,
@@ -16,14 +16,14 @@ from bridgelens.llm.pieces import (
     pre_tokens,
     tokenizer_file,
 )
-from tests.builders import frame
 from tests.llm.corpus import documents, prose, stored_rows
 from tests.support import records, tuples
 
+BYTE_LEVEL = "byte_bpe_50k.json"
 CLASSES = character_classes()
 
 
-def library_ids(texts: dict[int, str | None], name: str = "byte_bpe_50k.json") -> dict[int, list]:
+def library_ids(texts: dict[int, str | None], name: str = BYTE_LEVEL) -> dict[int, list]:
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     tokenizer.encode_special_tokens = True
     return {
@@ -78,31 +78,30 @@ def test_odd_texts_survive_several_levels_of_merging(spark, monkeypatch):
     odd = [None, "", "<|endoftext|> it's  \0\x85\xad 漢😀\n\n", "long " * 20_000, *["tie"] * 9]
     texts = dict(enumerate([*odd, *(" ".join(prose(seed, seed % 17)) for seed in range(150))]))
     rows = documents(spark, [*texts.items(), (3, texts[3]), (None, "lost")])
-    tokens = tokenize(rows, tokenizer_file("byte_bpe_50k.json")).repartition(5)
-    pieces = queries.piece_layout(pack(tokens, Packing(64, open_windows=3, max_padding=4)))
+    rule = Packing(64, open_windows=3, max_padding=4)
+    pieces = queries.piece_layout(pack(rows.repartition(5), tokenizer_file(BYTE_LEVEL), rule))
     assert sum(fill < 60 for fill in checked_fills(records(pieces), library_ids(texts), 64)) <= 3
 
 
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
-    lists = [[1] * 8, [2] * 5, [3] * 4, [4] * 2]
-    tokens = frame(spark, {"doc_id": "bigint", "ids": "binary"}, enumerate(map(pack_ids, lists)))
-    rule = Packing(capacity=8)
-    assert tuples(packing.assemble(pack(tokens.coalesce(1), rule), rule, 9), "ids", "lengths") == [
-        (pack_ids(lists[0]), [8]),
-        (pack_ids([*lists[1], *lists[3], 9]), [5, 2]),
-        (pack_ids(lists[2]), [4]),
+    texts = {number: "a" + " a" * (length - 2) for number, length in enumerate([8, 5, 4, 2])}
+    ids, rule = library_ids(texts), Packing(capacity=8)
+    pieces = pack(documents(spark, texts.items()), tokenizer_file(BYTE_LEVEL), rule)
+    assert sorted(tuples(packing.assemble(pieces, rule, 9), "lengths", "ids")) == [
+        ([4], pack_ids(ids[2])),
+        ([5, 2], pack_ids([*ids[1], *ids[3], 9])),
+        ([8], pack_ids(ids[0])),
     ]
 
 
 def test_other_kinds_of_tokenizer_work_too(spark):
-    texts = {1: "Hello,  World", 2: None}
-    found = tokenize(documents(spark, texts.items()), tokenizer_file("word_bpe_49k.json"))
-    expected = library_ids(texts, "word_bpe_49k.json")
-    assert tuples(found) == [(identity, pack_ids(ids)) for identity, ids in expected.items()]
+    texts, name = {1: "Hello,  World", 2: None}, "word_bpe_49k.json"
+    found = tuples(pack(documents(spark, texts.items()), tokenizer_file(name)), "doc_id", "ids")
+    assert found == [(number, pack_ids(ids)) for number, ids in library_ids(texts, name).items()]
 
 
 def test_no_documents_give_no_rows(spark):
-    assert pack(tokenize(documents(spark, []), tokenizer_file("byte_bpe_50k.json"))).isEmpty()
+    assert pack(documents(spark, []), tokenizer_file(BYTE_LEVEL)).isEmpty()
 
 
 def test_the_sample_is_packed_tightly(spark, sample_dir):
