@@ -18,7 +18,7 @@ from bridgelens.llm.documents import one_row_per_id, read_table, without_ids
 from bridgelens.llm.exact_copies import find_copies
 from bridgelens.llm.language import fit_language_model, has_letter
 from bridgelens.llm.near_copies import JaccardJoin
-from bridgelens.llm.packing import pack, tokenize
+from bridgelens.llm.packing import pack
 from bridgelens.llm.pieces import tokenizer_file
 from bridgelens.llm.toxicity import fit_toxicity_model
 from bridgelens.operators.lineage import materialize
@@ -57,7 +57,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents' tokens into pieces, and place those in sequences of 1,024."""
-    pieces = pack(tokenize(docs, tokenizer_file("byte_bpe_50k.json")))
+    pieces = pack(docs, tokenizer_file("byte_bpe_50k.json"))
     layout = "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(*layout)
 
