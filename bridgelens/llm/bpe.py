@@ -20,9 +20,10 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bridgelens.llm.arrays import text_slices
 from bridgelens.llm.documents import texts_by_id
 from bridgelens.llm.pieces import ID_BYTES, PRE_TOKEN, PieceEncoder
-from bridgelens.llm.tasks import map_rows
+from bridgelens.llm.tasks import map_batches_to_rows, map_rows
 from bridgelens.session import shuffle_partitions
 
 # The scanner looks at most this far beyond a boundary, as when it tells 'll from 'l.
@@ -72,7 +73,8 @@ def encode(
         raise ValueError("a chunk needs a positive length and no negative overlap")
     texts = texts_by_id(documents, id_column, text_column)
     is_one_chunk = F.octet_length("text") <= chunk_length
-    whole = map_rows(texts.where(is_one_chunk), partial(_encode_single, vocabulary), _ENCODED)
+    encode_single = partial(_encode_single, vocabulary)
+    whole = map_batches_to_rows(texts.where(is_one_chunk), encode_single, _ENCODED)
 
     tasks, chunk = shuffle_partitions(documents.sparkSession), "id bigint, start int, text string"
     chunks = map_rows(texts.where(~is_one_chunk), partial(_cut, chunk_length, overlap), chunk)
@@ -129,10 +131,11 @@ def stitch(text: str, chunks: list[np.ndarray]) -> list[int]:
     return bounds
 
 
-def _encode_single(vocabulary: Vocabulary, texts: Iterator[tuple]) -> Iterator[tuple]:
+def _encode_single(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     encoder = vocabulary.piece_encoder()
-    for identity, text in texts:
-        yield identity, encoder.encode(PRE_TOKEN.findall(text))
+    for batch in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+        encoded = encoder.encode_texts(batch["text"].to_pylist())
+        yield from zip(batch["id"].to_pylist(), encoded, strict=True)
 
 
 def _cut(length: int, overlap: int, texts: Iterator[tuple]) -> Iterator[tuple]:
