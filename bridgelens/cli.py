@@ -117,10 +117,12 @@ def run_all(call: Call) -> None:
     run.run_all(call.data, call.out, call.settings)
 
 
-@command("logs", "transactions")
+@command("logs", "transactions", "--database")
 def run_nightly(call: Call) -> None:
     """Merge two new extracts into the warehouse and update the marts, resuming a stopped run."""
     nightly.run_nightly(call.args.logs, call.args.transactions, call.out, call.settings)
+    if call.args.database:
+        publish.share_marts(call.spark, call.out.marts, call.args.database)
     _show(call.out.table(nightly.CHANGED_BRIDGERS).read())
 
 

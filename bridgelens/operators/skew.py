@@ -49,8 +49,8 @@ def hot_keys(
         .limit(_MAX_HOT_KEYS)
     )
     return {
-        key_hash: math.ceil(_PARTS_PER_PARTITION * filled)
-        for key_hash, _, filled in frequent.collect()
+        key_hash: min(math.ceil(_PARTS_PER_PARTITION * filled), sampled)
+        for key_hash, sampled, filled in frequent.collect()
     }
 
 

@@ -119,16 +119,16 @@ class Database:
     def _writer(self, rows: DataFrame, table: str, indexed_by: str | None) -> DataFrameWriter:
         options = {"url": self.url, "dbtable": table, "batchsize": 10_000}
         # Where digits are scarce, whole digits are given up; Spark by itself gives up decimals.
-        narrowed = [
+        column_types = [
             f"{column.name} decimal({self.decimal_digits},{column.dataType.scale})"
             for column in rows.schema
             if isinstance(column.dataType, DecimalType)
             and column.dataType.precision > self.decimal_digits
         ]
         if indexed_by:
-            narrowed.append(f"{indexed_by} varchar({_KEY_LENGTH})")
-        if narrowed:
-            options["createTableColumnTypes"] = ", ".join(narrowed)
+            column_types.append(f"{indexed_by} varchar({_KEY_LENGTH})")
+        if column_types:
+            options["createTableColumnTypes"] = ", ".join(column_types)
         return rows.write.format("jdbc").options(**{**options, **self.properties})
 
 

@@ -8,6 +8,7 @@ from bridgelens.sources.feeds import FollowedTable
 from bridgelens.sources.files import Journal
 from bridgelens.sources.tables import Layout, Table
 
+_WAREHOUSE = ("warehouse/deposits", "warehouse/transactions")
 # A wallet's rows lie together in each month, and the hash divides even the busiest wallet's.
 _BY_SENDER = Layout("block_time", ("from_address", "tx_hash"), sought_by="tx_hash")
 # These share the journal of the two warehouse tables, so that a load changes all five at once.
@@ -29,10 +30,7 @@ class Workspace:
         self.marts = f"{folder}/marts"
 
         self._load_journal = Journal(spark, f"{folder}/warehouse/journal")
-        self.deposits, self.transactions = (
-            FollowedTable(spark, f"{folder}/warehouse/{name}", _BY_SENDER, self._load_journal)
-            for name in ("deposits", "transactions")
-        )
+        self.deposits, self.transactions = map(self.table, _WAREHOUSE)
         by_wallet = Layout("activity_month", ("user_address",))
         self.monthly_activity = self.table("warehouse/monthly_activity", by_wallet)
         self.milestones = self.table("warehouse/milestones")
@@ -44,8 +42,11 @@ class Workspace:
 
     def table(self, name: str, layout: Layout = Layout()) -> Table:
         """The stored table at a path below the workspace."""
+        path = f"{self.folder}/{name}"
+        if name in _WAREHOUSE:
+            return FollowedTable(self.spark, path, _BY_SENDER, self._load_journal)
         journal = self._load_journal if name in _PART_OF_A_LOAD else None
-        return Table(self.spark, f"{self.folder}/{name}", layout, journal)
+        return Table(self.spark, path, layout, journal)
 
     def copy_warehouse(self, deposits: DataFrame, transactions: DataFrame) -> None:
         """Make the two warehouse tables copies of tables that already keep their constraints."""

@@ -65,6 +65,7 @@ def test_a_stopped_and_repeated_run_equals_a_full_build(spark, workspace, tmp_pa
     }
     assert workspace.quarantine("merged_raw_logs").read().count() == 1
 
-    assert cli.main(["run-nightly", *paths, "--out", workspace.folder]) == 0
+    assert cli.main(["run-nightly", *paths, "--database", "night", "--out", workspace.folder]) == 0
+    assert tuples(spark.table("night.user_dimension")) == rebuilt["user_dimension"]
     assert mart_rows(spark, workspace.marts) == rebuilt and changed.read().isEmpty()
-    assert tuples(workspace.transactions.read()) == tuples(tables[1])
+    assert tuples(workspace.table("warehouse/transactions").read()) == tuples(tables[1])
