@@ -207,8 +207,8 @@ class Table:
             writer.option(f"parquet.bloom.filter.enabled#{sought}", True)
             writer.option("parquet.bloom.filter.adaptive.enabled", True)
         writer.parquet(target := f"{self.path}/data/{folder}")
-        months = [name.partition("=")[2] for name in files.subfolders(self.spark, target)]
-        return [Part(folder, seen.get["rows"], months)]
+        partitions = files.subfolders(self.spark, target) if by_month else ()
+        return [Part(folder, seen.get["rows"], [name.partition("=")[2] for name in partitions])]
 
     def _existing(self, entries: int | None = None) -> Version:
         if (version := self.version(entries)) is None:
