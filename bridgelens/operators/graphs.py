@@ -41,6 +41,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the lowest of
     itself and its neighbours under a new hash in every step. The graph shrinks by a constant
     factor each time, so a long chain takes logarithmically many steps, each cheaper than the last.
+
+    In every other step, a node with a single neighbour merges into it whatever their hashes, so a
+    hub takes in all its leaves at once. Done in every step, two lone nodes would swap for ever.
     """
     edges, remaining = materialize_counted(_simple(edges, "src", "dst"))
     merges = []
@@ -50,8 +53,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             for end in ("src", "dst")
         )
         arcs = _both_ways(edges)
-        lowest = F.min(F.least(*lots))["node"].alias("component")
-        merged, nodes = materialize_counted(arcs.groupBy(F.col("src").alias("node")).agg(lowest))
+        target = F.min(F.least(*lots))["node"]
+        if seed % 2 == 0:
+            target = F.when(F.count("*") == 1, F.min("dst")).otherwise(target)
+        merged = arcs.groupBy(F.col("src").alias("node")).agg(target.alias("component"))
+        merged, nodes = materialize_counted(merged)
         merges.append((merged, nodes))
 
         hubs = hot_keys(arcs, ["src"], remaining)

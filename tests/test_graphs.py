@@ -46,6 +46,14 @@ def test_components_of_a_long_chain_take_few_steps(spark, monkeypatch):
     assert set().union(*found.values()) == {src for src, dst in both_ways if src != dst}
 
 
+def test_a_hub_and_a_lone_pair_are_contracted_in_two_steps(spark, monkeypatch):
+    edges = [(-2, -1), *((0, leaf) for leaf in range(1, 3000))]
+    monkeypatch.setattr(graphs, "discard", end_of_step := Mock(wraps=graphs.discard))
+    labels = tuples(graphs.connected_components(frame(spark, EDGE, edges)), "component")
+    assert sorted(Counter(labels).values()) == [2, 3000]
+    assert end_of_step.call_count == 2
+
+
 def test_parents_are_followed_to_a_root_or_into_a_loop(spark):
     parents = {node + 1: node for node in range(70)} | {100: 101, 101: 100, 102: 101, 103: 103}
     traced = graphs.follow_parents(frame(spark, {"node": "int", "parent": "int"}, parents.items()))
