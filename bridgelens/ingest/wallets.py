@@ -1,6 +1,6 @@
 """The wallets whose histories are tracked, and the selection of those histories."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bridgelens.functions.dates import midnight
@@ -30,8 +30,17 @@ def tracked_pages(transaction_pages: DataFrame, wallets: DataFrame) -> DataFrame
 
 def records_in_range(records: DataFrame, span: BlockRange) -> DataFrame:
     """The raw transactions whose block number is plain digits within the range."""
-    block = F.col("block_number")
-    return records.where(span.holds_parsed(has_form(block, DIGITS), block.try_cast("bigint")))
+    return records.where(_is_in_range(F.col("block_number"), span))
+
+
+def wallets_in_range(opened_pages: DataFrame, span: BlockRange) -> DataFrame:
+    """Every `wallet` that has such a transaction. Of its records, only the blocks are read."""
+    has_one = F.exists("records.blockNumber", lambda block: _is_in_range(block, span))
+    return opened_pages.where(has_one).select("wallet").distinct()
+
+
+def _is_in_range(block: Column, span: BlockRange) -> Column:
+    return span.holds_parsed(has_form(block, DIGITS), block.try_cast("bigint"))
 
 
 def histories(transactions: DataFrame, wallets: DataFrame, span: BlockRange) -> DataFrame:

@@ -45,17 +45,18 @@ def extract_transactions(
     opened = materialize(pages.open_transaction_pages(requested))
 
     records = wallets.records_in_range(pages.transaction_records(opened), span)
-    _, (active_count, rows), failed = together(
+    records, written = observed(records, rows=F.count("*"))
+    _, active_count, failed = together(
         data.spark,
         lambda: write_csv(records, workspace.raw_transactions),
-        lambda: records.agg(F.count_distinct("wallet"), F.count("*")).first(),
+        wallets.wallets_in_range(opened, span).count,
         lambda: workspace.set_aside("transaction_pages", pages.failed_pages(opened)),
     )
 
     report = {
         "wallets_tracked": tracked_count,
         "wallets_with_transactions": active_count,
-        "rows": rows,
+        **written.get,
         "failed_pages": failed,
     }
     log.info("extracted transactions: %s", report)

@@ -5,9 +5,13 @@ import re
 import pytest
 
 from bridgelens.catalog import QUERIES
+from bridgelens.ingest.blocks import BlockRange
 from bridgelens.ingest.logs import decode_logs
+from bridgelens.ingest.wallets import wallets_in_range
 from bridgelens.models import retention, users
+from bridgelens.operators.lineage import materialize
 from bridgelens.sources.dataset import Dataset
+from bridgelens.sources.pages import open_transaction_pages
 from tests.support import session_conf
 
 
@@ -50,6 +54,13 @@ def test_call_data_is_not_read_for_deduplication(spark, sample_dir, plan_of):
     assert "call_data" not in plan_of(QUERIES["dedup_transactions"](spark, sample_dir))
 
 
+def test_active_wallets_are_counted_without_unpacking_pages(spark, sample_dir, plan_of):
+    opened = materialize(open_transaction_pages(Dataset(spark, sample_dir).table("tx_pages")))
+    plan = plan_of(wallets_in_range(opened, BlockRange(0, 10**9)))
+    assert "Generate" not in steps(plan)
+    assert "ReadSchema: struct<wallet:string,records:array<struct<blockNumber:string>>>" in plan
+
+
 def test_leaders_are_picked_before_the_shuffle(spark, sample_dir, plan_of):
     assert "row_number(), 10, Partial" in plan_of(QUERIES["top_contracts"](spark, sample_dir))
 
