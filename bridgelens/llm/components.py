@@ -1,42 +1,19 @@
 """Naming each connected component of a graph after its lowest id."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bridgelens.llm.joins import Stored, store
 from bridgelens.operators.graphs import connected_components
 
-EDGES_PER_TASK = 500_000
-
 
-def lowest_reachable(edges: DataFrame, edge_count: int) -> Stored:
+def lowest_reachable(edges: DataFrame) -> Stored:
     """For each `id` in the edges `src`, `dst`: the lowest id that it reaches, its `component`.
 
-    A graph that is light work for one task is settled there in a single step. Any other is
-    contracted by joins, in logarithmically many steps. Both give the same labels.
+    A graph of any size is contracted by salted joins, so no task ever holds a whole component.
+    An edge from an id to itself is ignored.
     """
-    if edge_count <= EDGES_PER_TASK:
-        whole = edges.select("src", "dst").coalesce(1)
-        return store(whole.mapInArrow(_label_in_memory, "id bigint, component bigint"))
     labels = store(connected_components(edges)).rows
     lowest = store(labels.groupBy("component").agg(F.min("node").alias("lowest")))
     named = lowest.attach_to(labels, ["component"], "node")
     return store(named.select(F.col("node").alias("id"), F.col("lowest").alias("component")))
-
-
-def _label_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook each tree under the lowest tree beside it and flatten, until no edge joins two."""
-    ends = [np.stack([batch["src"].to_numpy(), batch["dst"].to_numpy()]) for batch in batches]
-    if not ends:
-        return
-    ids, edges = np.unique(np.hstack(ends), return_inverse=True)
-    root = np.arange(len(ids))
-    while ((roots := root[edges])[0] != roots[1]).any():
-        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pa.record_batch({"id": ids, "component": ids[root]})

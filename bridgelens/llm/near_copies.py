@@ -11,6 +11,7 @@ share an id the greatest text counts. Shingles are told apart by 64-bit hashes.
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -24,6 +25,7 @@ from bridgelens.llm.documents import texts_by_id
 from bridgelens.llm.joins import Stored, store
 from bridgelens.llm.parity import Similarity, fold, fold_alike
 from bridgelens.llm.tasks import map_batches_to_rows, map_rows
+from bridgelens.operators.skew import hot_keys, salted_join
 from bridgelens.session import shuffle_partitions
 
 TILE_ROWS = 256
@@ -47,9 +49,9 @@ class JaccardJoin:
         self._profiles = store(profiles).rows
         self._copies = _copies(self._profiles)
         shingle_count = self._profiles.agg(F.sum("size")).first()[0] or 0
-        self._stars = stars(texts, self._copies, shingle_count, similarity).rows
+        self._stars = stars(texts, self._copies, shingle_count, similarity)
 
-        ends = self._stars.select(F.explode(F.array("leader", "id")).alias("id"))
+        ends = self._stars.rows.select(F.explode(F.array("leader", "id")).alias("id"))
         involved = store(ends.distinct()).sift(texts, "id", "left_semi")
         columns = "id bigint, size bigint, folded binary, sketch binary"
         sketched = map_batches_to_rows(involved, partial(_describe, similarity, _forms), columns)
@@ -61,7 +63,7 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Every link between two classes: `class_a`, the greater `class_b`, and their `jaccard`."""
-        members = self._stars.withColumn("component", F.col("id"))
+        members = self._stars.rows.withColumn("component", F.col("id"))
         links = self._leader_links().rows.union(self._member_links(members).rows)
         ends = F.least("src", "dst").alias("class_a"), F.greatest("src", "dst").alias("class_b")
         return links.select(*ends, "jaccard").distinct()
@@ -72,12 +74,11 @@ class JaccardJoin:
         Members of a star are compared with its leader first. Only those that are still apart are
         then compared with each other, so a family of near copies costs linear work.
         """
-        first = self._leader_links()
-        labels = lowest_reachable(first.rows, first.count)
-        members = labels.attach_to(self._stars, ["id"], "leader", "left")
+        labels = lowest_reachable(self._leader_links().rows)
+        members = labels.attach_to(self._stars.rows, ["id"], "leader", "left")
         more = self._member_links(members.withColumn("component", F.coalesce("component", "id")))
         if more.count:
-            labels = lowest_reachable(first.rows.union(more.rows), first.count + more.count)
+            labels = lowest_reachable(more.rows.select("src", "dst").union(labels.rows))
 
         classes = self._classes().toDF("document", "n_shingles", "id")
         return labels.attach_to(classes, ["id"], "document", "left").select(
@@ -91,10 +92,10 @@ class JaccardJoin:
         return joined.select("id", "size", F.coalesce("original", "id"))
 
     def _leader_links(self) -> Stored:
-        pairs = self._stars.select(F.col("id").alias("src"), F.col("leader").alias("dst"))
+        pairs = replace(self._stars, rows=self._stars.rows.selectExpr("id AS src", "leader AS dst"))
         screen = partial(_screen_pairs, self._similarity)
         plausible = map_rows(self._with(pairs, "size", "folded"), screen, "src bigint, dst bigint")
-        return self._verified(plausible)
+        return self._verified(store(plausible))
 
     def _member_links(self, members: DataFrame) -> Stored:
         """The links between members of one star that lie in different components."""
@@ -110,20 +111,23 @@ class JaccardJoin:
         )
         screen = partial(_screen_tiles, self._similarity)
         plausible = map_rows(tiles.select("members"), screen, "src bigint, dst bigint")
-        return self._verified(store(plausible.distinct()).rows)
+        return self._verified(store(plausible.distinct()))
 
-    def _verified(self, pairs: DataFrame) -> Stored:
+    def _verified(self, pairs: Stored) -> Stored:
         verify = partial(_verify, self._similarity)
         columns = "src bigint, dst bigint, jaccard double"
         return store(map_rows(self._with(pairs, "sketch"), verify, columns))
 
-    def _with(self, pairs: DataFrame, *columns: str) -> DataFrame:
-        """Add columns of `src` and then of `dst`. Adaptive execution splits a leader's pairs."""
-        for end in ("src", "dst"):
+    def _with(self, pairs: Stored, *columns: str) -> DataFrame:
+        """Add columns of `src` and then of `dst`. A document with very many pairs is salted."""
+        joined = pairs.rows
+        for end, other in (("src", "dst"), ("dst", "src")):
             named = (F.col(name).alias(f"{end}_{name}") for name in columns)
-            pairs = pairs.join(self._sketches.select(F.col("id").alias(end), *named), end)
+            described = self._sketches.select(F.col("id").alias(end), *named)
+            hubs = hot_keys(pairs.rows, [end], pairs.count)
+            joined = salted_join(joined, described, [end], [other], hot=hubs)
         added = (f"{end}_{name}" for end in ("src", "dst") for name in columns)
-        return pairs.select("src", "dst", *added)
+        return joined.select("src", "dst", *added)
 
 
 def _copies(profiles: DataFrame) -> Stored:

@@ -2,10 +2,9 @@
 
 from itertools import combinations
 from random import Random
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -66,12 +65,14 @@ def test_crowded_segments_and_tiled_stars_lose_no_link(spark, monkeypatch, nothi
     assert tuples(found) == brute_force(texts)[0]
 
 
-def test_a_large_family_is_verified_in_linear_work(spark):
+def test_a_large_family_is_verified_in_linear_work_by_many_tasks(spark, monkeypatch):
     family = [(number, " ".join([*prose(0, 80), str(number)])) for number in range(1500)]
+    monkeypatch.setattr(near_copies, "salted_join", join := Mock(wraps=near_copies.salted_join))
     with patch.object(JaccardJoin, "_with", autospec=True, side_effect=JaccardJoin._with) as fetch:
         found = JaccardJoin(documents(spark, family)).components()
     assert set(tuples(found, "component_id")) == {(0,)}
-    assert max(call.args[1].count() for call in fetch.call_args_list) < 5 * len(family)
+    assert max(call.args[1].count for call in fetch.call_args_list) < 5 * len(family)
+    assert max(parts for call in join.call_args_list for parts in call.kwargs["hot"].values()) >= 8
 
 
 def test_no_documents_give_no_rows(spark):
@@ -82,12 +83,10 @@ def test_the_sample_matches_its_definition(spark, sample_dir):
     assert_matches_sql(queries.near_copy_groups(spark, sample_dir), "near_copy_groups", sample_dir)
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 100])
-def test_components_are_named_alike_by_one_task_and_by_many(spark, monkeypatch, edges_per_task):
-    monkeypatch.setattr(components, "EDGES_PER_TASK", edges_per_task)
-    edges = frame(spark, {"src": "bigint", "dst": "bigint"}, [(9, 2), (9, 7), (-1, 7), (5, 4)])
-    labels = components.lowest_reachable(edges, 4).rows
-    assert tuples(labels) == [(-1, -1), (2, -1), (4, 4), (5, 4), (7, -1), (9, -1)]
+def test_components_are_named_after_their_lowest_id(spark):
+    links = [(9, 2), (9, 7), (-1, 7), (5, 4), (4, 5), (4, 4), (8, 8)]
+    labels = components.lowest_reachable(frame(spark, {"src": "bigint", "dst": "bigint"}, links))
+    assert tuples(labels.rows) == [(-1, -1), (2, -1), (4, 4), (5, 4), (7, -1), (9, -1)]
 
 
 @settings(deadline=None, max_examples=300)
