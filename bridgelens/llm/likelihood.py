@@ -2,7 +2,8 @@
 
 Texts are lower-cased from A to Z and split at ASCII white space; words are told apart by 64-bit
 hashes. The root of the tree is the whole vocabulary, which grows with the corpus and so stays a
-table. The deeper levels are grown one pass at a time, and their thresholds bound their size.
+table. Tasks get only the words that are frequent enough to enter a deeper level, and the others are
+joined. The deeper levels are grown one pass at a time, and their thresholds bound their size.
 """
 
 import math
@@ -20,16 +21,15 @@ from bridgelens.llm.arrays import tally, text_slices
 from bridgelens.llm.documents import texts_by_id
 from bridgelens.llm.suffix_tree import Growth, Level, SuffixTree, extensions, tokens_of
 from bridgelens.operators.lineage import materialize, materialize_measured
-
-WORDS_IN_TASKS = 1_000_000
+from bridgelens.operators.skew import salted_join
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A tree, and the counts of the `rare_words`, if any, for which its root has no room."""
+    """A tree, and the counts of the `rare_words` that its first level leaves out."""
 
     tree: SuffixTree
-    rare_words: DataFrame | None
+    rare_words: DataFrame
     train_tokens: int
 
     def score(
@@ -46,8 +46,7 @@ class SuffixTreeModel:
             "id bigint, n_tokens bigint, n_known bigint, log_counts double, gain double, "
             "rare array<bigint>",
         )
-        if self.rare_words is not None:
-            sums = self._with_rare_words(materialize(sums))
+        sums = self._with_rare_words(materialize(sums))
         base = F.col("log_counts") - F.col("n_tokens") * math.log10(self.tree.root_total)
         return sums.select(
             F.col("id").alias(id_column),
@@ -59,8 +58,9 @@ class SuffixTreeModel:
         )
 
     def _with_rare_words(self, sums: DataFrame) -> DataFrame:
-        """Look up what the tasks could not. Adaptive execution splits a frequent unknown word."""
-        uses = sums.select("id", F.explode("rare").alias("value")).join(self.rare_words, "value")
+        """Look up what the tasks could not. A word that was rare in training may be hot here."""
+        uses = sums.select("id", F.explode("rare").alias("value"))
+        uses = salted_join(uses, self.rare_words, ["value"], ["id"])
         log_counts = F.log10(F.col("count") + 1).alias("log_counts")
         more = uses.select("id", F.lit(1).alias("n_known"), log_counts)
         parts = sums.drop("rare").unionByName(more, allowMissingColumns=True)
@@ -81,9 +81,8 @@ def fit_suffix_tree(
     tokens = totals["tokens"] or 0
     least_symbol = growth.least_count(growth.min_symbol_share, tokens)
     least_context = max(growth.least_count(growth.min_context_share, tokens), least_symbol)
-    least_word = _least_shipped_count(vocabulary, totals["words"], least_symbol)
 
-    levels = [_level(vocabulary, least_word)]
+    levels = [_level(vocabulary, least_symbol)]
     while len(levels) <= growth.max_depth and (levels[-1].counts >= least_context).any():
         runs = _count(texts, partial(extensions, tuple(levels), least_context, least_symbol))
         if not len((level := _level(runs, least_symbol)).counts):
@@ -91,8 +90,7 @@ def fit_suffix_tree(
         levels.append(level)
 
     tree = SuffixTree.pruned(levels, tokens + totals["words"] + 1, growth)
-    rare_words = vocabulary.where(F.col("count") < least_word) if least_word > 1 else None
-    return SuffixTreeModel(tree, rare_words, tokens)
+    return SuffixTreeModel(tree, vocabulary.where(F.col("count") < least_symbol), tokens)
 
 
 def _tokens(texts: pa.Array) -> np.ndarray:
@@ -110,17 +108,6 @@ def _count(texts: DataFrame, values_of: Callable[[pa.Array], np.ndarray]) -> Dat
     return partial_counts.groupBy("value").agg(F.sum("count").alias("count"))
 
 
-def _least_shipped_count(vocabulary: DataFrame, words: int, least_symbol: int) -> int:
-    """Leave the rarest words in their table until the rest fit a task; scores stay the same."""
-    least = 1
-    if words > WORDS_IN_TASKS:
-        rare = vocabulary.where(F.col("count") < least_symbol)
-        for count, with_count in sorted(rare.groupBy("count").agg(F.count("*")).collect()):
-            if words > WORDS_IN_TASKS:
-                words, least = words - with_count, count + 1
-    return least
-
-
 def _level(counts: DataFrame, least: int) -> Level:
     frequent = counts.where(F.col("count") >= least).toArrow().sort_by(
         [("count", "descending"), ("value", "ascending")]

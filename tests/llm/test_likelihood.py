@@ -27,7 +27,8 @@ def probability(tree, context: str, word: str) -> float:
     """Of a word after the start of a text; the empty word is the end."""
     tokens, starts = tokens_of(pa.array([f"{context} {word}"]))
     words, place = tree.levels[0].codes.get_indexer(tokens), len(context.split())
-    return 10 ** (tree.log_counts(words) + tree.gains(words, starts))[place] / tree.root_total
+    count = sum([*words_of(text), ""].count(word) for text in training_texts())
+    return 10 ** tree.gains(words, starts)[place] * (count + 1) / tree.root_total
 
 
 def base_rows(training: list[str | None], texts: dict[int, str | None]) -> list[tuple]:
@@ -59,16 +60,25 @@ def test_a_context_is_as_long_as_it_is_telling(model):
     assert [level.is_retained.sum() for level in model.tree.branches[1:]] == [2, 0]
 
 
-def test_scores_are_the_same_when_rare_words_are_joined(spark, model, monkeypatch):
+def test_joining_rare_words_scores_like_a_tree_that_holds_them_all(spark, model, monkeypatch):
     texts = {1: None, 2: "", 3: "A\tx P once twice never", 4: "b x q once " * 100_000}
     rows = documents(spark, [*texts.items(), (3, texts[3]), (None, "a")])
-    shipped = tuples(model.score(rows))
-    assert [row[:5] for row in shipped] == base_rows(training_texts(), texts)
-
-    monkeypatch.setattr(likelihood, "WORDS_IN_TASKS", 3)
-    lean = fit_suffix_tree(documents(spark, enumerate(training_texts())))
-    assert lean.rare_words.count() == 2
-    assert tuples(lean.score(rows)) == [pytest.approx(row) for row in shipped]
+    joined = tuples(model.score(rows))
+    assert model.rare_words.count() == 2
+    assert [row[:5] for row in joined] == base_rows(training_texts(), texts)
+
+    level, leasts = likelihood._level, iter([1])
+    monkeypatch.setattr(likelihood, "_level", lambda runs, least: level(runs, next(leasts, least)))
+    whole = fit_suffix_tree(documents(spark, enumerate(training_texts())))
+    assert len(whole.tree.levels[0].counts) == len(model.tree.levels[0].counts) + 2
+    assert tuples(whole.score(rows)) == [pytest.approx(row) for row in joined]
+
+
+def test_a_score_is_the_product_of_its_tokens_probabilities(spark, model):
+    words = ["b", "x", "q", "twice", "a", "x", "once", "never", ""]
+    steps = (probability(model.tree, " ".join(words[:n]), word) for n, word in enumerate(words))
+    found = model.score(documents(spark, [(1, " ".join(words))]))
+    assert tuples(found, "score") == [(pytest.approx(math.log10(math.prod(steps))),)]
 
 
 def test_no_documents_give_a_flat_model_and_no_rows(spark):
