@@ -14,8 +14,9 @@ from tests.builders import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A task gets a second attempt, as it would on a cluster."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
