@@ -4,7 +4,9 @@ A code is cut into m segments, each with a hash table. A code within distance d
 d / m of it in some segment. So the search probes ever wider radii, one segment after the other,
 verifies what it finds, and stops as soon as nothing unseen can be as near as the k-th result.
 
-Rows are divided into shards and queries into blocks, both by id, so equal codes crowd no task.
+Rows are divided into shards and queries into blocks, both by id, so equal codes crowd no task. A
+task indexes only the k copies of a code that can win a tie, and searches once for equal queries,
+so a large group of copies costs linear work.
 """
 
 import math
@@ -118,6 +120,13 @@ def _stored_codes(frame: DataFrame, id_column: str, code_column: str) -> tuple[D
     return one_row_per_id(codes.dropna(), "id"), measures
 
 
+def first_copies(codes: np.ndarray, k: int) -> np.ndarray:
+    """The numbers of the rows that have fewer than k equal rows before them, in ascending order."""
+    _, kinds, copies = np.unique(codes, axis=0, return_inverse=True, return_counts=True)
+    by_kind = np.argsort(kinds.ravel(), kind="stable")
+    return np.sort(by_kind[ranges(copies.cumsum() - copies, np.minimum(copies, k))])
+
+
 def _search_cell(k: int, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Index one shard, and search it for one block of queries."""
     cell = pa.Table.from_batches(batches).sort_by("id")
@@ -130,9 +139,11 @@ def _search_cell(k: int, width: int, batches: Iterator[pa.RecordBatch]) -> Itera
         padded = b"".join(code.ljust(8 * words, b"\0") for code in table["code"].to_pylist())
         return np.frombuffer(padded, "<u8").reshape(-1, words)
 
-    ids = rows["id"].to_numpy()
-    index = MultiIndex(matrix(rows), math.ceil(width / _SEGMENT.itemsize))
-    for query_id, code in zip(queries["id"].to_pylist(), matrix(queries), strict=True):
+    contenders = first_copies(codes := matrix(rows), k)
+    ids = rows["id"].to_numpy()[contenders]
+    index = MultiIndex(codes[contenders], math.ceil(width / _SEGMENT.itemsize))
+    asked = queries.group_by("code", use_threads=False).aggregate([("id", "list")])
+    for query_ids, code in zip(asked["id_list"].to_pylist(), matrix(asked), strict=True):
         distances, places = index.nearest(code, k)
         for neighbour_id, distance in zip(ids[places].tolist(), distances.tolist(), strict=True):
-            yield query_id, neighbour_id, distance
+            yield from ((query_id, neighbour_id, distance) for query_id in query_ids)

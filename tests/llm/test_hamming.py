@@ -4,6 +4,7 @@ from random import Random
 from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +51,19 @@ def test_a_search_stops_as_soon_as_its_result_is_certain(monkeypatch):
     assert sum(call.args[1].sum() for call in fetch.call_args_list) < 200
 
 
+def test_a_large_group_of_copies_is_searched_once(monkeypatch):
+    ids, asked = list(range(30_000)), list(range(0, 30_000, 20))
+    cell = {
+        "id": ids + asked,
+        "code": [b"\7\7" if identity % 3 else b"\7\6" for identity in ids + asked],
+        "is_query": [False] * len(ids) + [True] * len(asked),
+    }
+    monkeypatch.setattr(hamming, "distinct", rank := Mock(wraps=hamming.distinct))
+    found = sorted(hamming._search_cell(2, 2, iter([pa.record_batch(cell)])))
+    assert found == [(one, other, 0) for one in asked for other in ((1, 2) if one % 3 else (0, 3))]
+    assert sum(len(call.args[0]) for call in rank.call_args_list) == 4
+
+
 def test_signs_become_bits(spark):
     vector = F.lit([1.0, -1.0, 0.0, None, float("nan"), 2.0]).cast("array<float>")
     vectors = vector, F.lit(None).cast("array<float>"), F.array().cast("array<float>")
