@@ -24,7 +24,6 @@ UNDETERMINED = "und"
 _LETTER = r"\pL"
 _HASH_BITS = 20
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
-_MAX_LANDMARK_GRAMS = (1 << 15) - 1
 _TEXTS_PER_PRODUCT = 16
 _TRAINING_TASKS = 8
 
@@ -54,7 +53,7 @@ class Spectra:
     def times(self, texts: list[str | None], matrix: np.ndarray) -> np.ndarray:
         """The texts' vectors multiplied by a matrix with a row per n-gram, a batch at a time."""
         unknown = len(self.grams)
-        column_of = np.full(1 << _HASH_BITS, unknown, np.int16)
+        column_of = np.full(1 << _HASH_BITS, unknown, np.min_scalar_type(unknown))
         column_of[self.grams] = np.arange(unknown)
         products = np.empty((len(texts), matrix.shape[1]))
         for start in range(0, len(texts), _TEXTS_PER_PRODUCT):
@@ -117,6 +116,7 @@ def fit_language_model(
     landmarks: int = 256,
     max_length: int = 4,
     ridge: float = 0.1,
+    max_grams: int = (1 << 15) - 1,
 ) -> LanguageModel:
     """Learn from the documents that have a label and a letter. Copies of a text count once.
 
@@ -126,6 +126,7 @@ def fit_language_model(
         landmarks: how many of the examples span the model, taken from the languages in turn.
         max_length: the longest n-gram.
         ridge: the penalty on a regression's norm.
+        max_grams: the bound of the model, which weighs the n-grams that most landmarks contain.
     """
     labelled = documents.select(
         F.col(text_column).alias("text"), F.col(label_column).cast("string").alias("language")
@@ -139,7 +140,7 @@ def fit_language_model(
     chosen = examples.orderBy("place", "language").limit(max(landmarks, len(languages)))
     landmark_spectra = [spectrum(row["text"], max_length) for row in chosen.collect()]
     grams, holders = np.unique(np.concatenate(landmark_spectra), return_counts=True)
-    spectra = Spectra(max_length, grams[np.argsort(-holders, kind="stable")[:_MAX_LANDMARK_GRAMS]])
+    spectra = Spectra(max_length, grams[np.argsort(-holders, kind="stable")[:max_grams]])
 
     summing = partial(_normal_equations, spectra, landmark_spectra, languages)
     parts = examples.repartition(_TRAINING_TASKS).mapInArrow(summing, "sums binary").collect()
