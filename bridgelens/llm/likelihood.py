@@ -1,36 +1,48 @@
 """Scoring texts by a suffix tree language model that is counted from the whole corpus.
 
-Texts are lower-cased from A to Z and split at ASCII white space; words are told apart by 64-bit
-hashes. The root of the tree is the whole vocabulary, which grows with the corpus and so stays a
-table. Tasks get only the words that are frequent enough to enter a deeper level, and the others are
-joined. The deeper levels are grown one pass at a time, and their thresholds bound their size.
+Texts are lower-cased from A to Z and split at ASCII white space; words and runs of words are told
+apart by 64-bit hashes. The tree grows with the corpus and so stays a table, to which the runs of a
+text are joined. Tasks get a copy of its most frequent runs and a Bloom filter of all of them. Both
+only save rows in that join: scores never depend on them.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bridgelens.llm.arrays import tally, text_slices
+from bridgelens.llm.arrays import text_slices
 from bridgelens.llm.documents import texts_by_id
-from bridgelens.llm.suffix_tree import Growth, Level, SuffixTree, extensions, tokens_of
-from bridgelens.operators.lineage import materialize, materialize_measured
+from bridgelens.llm.runs import RunFilter, tokens_of, walk
+from bridgelens.llm.suffix_tree import Growth, SuffixTree, grow
+from bridgelens.operators.lineage import materialize
 from bridgelens.operators.skew import salted_join
 
+_COPIED_RUNS = 1 << 20
+_TERMS = ("n_known", "log_counts", "gain")
+
+
+class _Shortcuts(NamedTuple):
+    """What tasks know of a tree. `terms` has a row for each of the `frequent` runs."""
+
+    listed: RunFilter
+    frequent: pd.Index
+    terms: np.ndarray
+
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A tree, and the counts of the `rare_words` that its first level leaves out."""
+    """Scores texts by a tree."""
 
     tree: SuffixTree
-    rare_words: DataFrame
-    train_tokens: int
 
     def score(
         self, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text"
@@ -41,31 +53,25 @@ class SuffixTreeModel:
         A null or empty text is one token, the end. Rows without an id are left out, and of rows
         that share an id the greatest text counts.
         """
+        terms = _terms(self.tree)
+        shortcuts = documents.sparkSession.sparkContext.broadcast(_shortcuts(terms))
         sums = texts_by_id(documents, id_column, text_column).mapInArrow(
-            partial(_score, self.tree),
+            partial(_score, shortcuts, self.tree.depth),
             "id bigint, n_tokens bigint, n_known bigint, log_counts double, gain double, "
             "rare array<bigint>",
         )
-        sums = self._with_rare_words(materialize(sums))
+        sums = _with_rare_runs(materialize(sums), terms)
+        shortcuts.destroy()
         base = F.col("log_counts") - F.col("n_tokens") * math.log10(self.tree.root_total)
         return sums.select(
             F.col("id").alias(id_column),
             "n_tokens",
             "n_known",
-            F.lit(self.train_tokens).cast("bigint").alias("train_tokens"),
+            F.lit(self.tree.train_tokens).cast("bigint").alias("train_tokens"),
             base.alias("base_score"),
             (base + F.col("gain")).alias("score"),
         )
 
-    def _with_rare_words(self, sums: DataFrame) -> DataFrame:
-        """Look up what the tasks could not. A word that was rare in training may be hot here."""
-        uses = sums.select("id", F.explode("rare").alias("value"))
-        uses = salted_join(uses, self.rare_words, ["value"], ["id"])
-        log_counts = F.log10(F.col("count") + 1).alias("log_counts")
-        more = uses.select("id", F.lit(1).alias("n_known"), log_counts)
-        parts = sums.drop("rare").unionByName(more, allowMissingColumns=True)
-        return parts.groupBy("id").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
-
 
 def fit_suffix_tree(
     documents: DataFrame, text_column: str = "text", growth: Growth = Growth()
@@ -74,61 +80,68 @@ def fit_suffix_tree(
 
     Without any row, the model knows only the unknown token and gives it probability 1.
     """
-    texts = documents.select(F.col(text_column).alias("text"))
-    vocabulary, totals = materialize_measured(
-        _count(texts, _tokens), tokens=F.sum("count"), words=F.count("*")
+    return SuffixTreeModel(grow(documents.select(F.col(text_column).alias("text")), growth))
+
+
+def _terms(tree: SuffixTree) -> DataFrame:
+    """What each use of a run adds to a text's sums. Every use of a context precedes one token."""
+    is_word = (F.col("depth") == 0).cast("bigint")
+    return tree.runs.fillna(0, ["log_backoff", "log_lift"]).select(
+        "run",
+        "count",
+        is_word.alias("n_known"),
+        (is_word * F.log10(F.col("count") + 1)).alias("log_counts"),
+        (F.col("log_backoff") + F.col("log_lift")).alias("gain"),
     )
-    tokens = totals["tokens"] or 0
-    least_symbol = growth.least_count(growth.min_symbol_share, tokens)
-    least_context = max(growth.least_count(growth.min_context_share, tokens), least_symbol)
-
-    levels = [_level(vocabulary, least_symbol)]
-    while len(levels) <= growth.max_depth and (levels[-1].counts >= least_context).any():
-        runs = _count(texts, partial(extensions, tuple(levels), least_context, least_symbol))
-        if not len((level := _level(runs, least_symbol)).counts):
-            break
-        levels.append(level)
-
-    tree = SuffixTree.pruned(levels, tokens + totals["words"] + 1, growth)
-    return SuffixTreeModel(tree, vocabulary.where(F.col("count") < least_symbol), tokens)
 
 
-def _tokens(texts: pa.Array) -> np.ndarray:
-    return tokens_of(texts)[0]
-
-
-def _count(texts: DataFrame, values_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """How often each `value` occurs. Tasks count first, so a frequent one is a row per task."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = (batch["text"] for batch in batches)
-        return tally(values_of(column[part]) for column in columns for part in text_slices(column))
-
-    partial_counts = texts.mapInArrow(count, "value bigint, count bigint")
-    return partial_counts.groupBy("value").agg(F.sum("count").alias("count"))
+def _shortcuts(terms: DataFrame) -> _Shortcuts:
+    """Copy the runs from the lowest power of two in count on at which they still fit a task."""
+    power = F.floor(F.log2("count"))
+    sizes = dict(terms.groupBy(power).count().collect())
+    fitting = (n for n in range(1, 65) if sum(sizes[m] for m in sizes if m >= n) <= _COPIED_RUNS)
+    copied = terms.where(power >= min(fitting)).select("run", *_TERMS).toArrow()
+    return _Shortcuts(
+        RunFilter.of(terms, sum(sizes.values())),
+        pd.Index(copied["run"].to_numpy()),
+        np.column_stack([copied[name].to_numpy() for name in _TERMS]),
+    )
 
 
-def _level(counts: DataFrame, least: int) -> Level:
-    frequent = counts.where(F.col("count") >= least).toArrow().sort_by(
-        [("count", "descending"), ("value", "ascending")]
-    )
-    return Level(pd.Index(frequent["value"].to_numpy()), frequent["count"].to_numpy())
+def _with_rare_runs(sums: DataFrame, terms: DataFrame) -> DataFrame:
+    """Look up what the tasks could not. A run that was rare in training may be hot here."""
+    uses = sums.select("id", F.explode("rare").alias("run"))
+    more = salted_join(uses, terms, ["run"], ["id"]).select("id", *_TERMS)
+    parts = sums.drop("rare").unionByName(more, allowMissingColumns=True)
+    return parts.groupBy("id").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
 
 
-def _score(tree: SuffixTree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score(
+    shortcuts: Broadcast, depth: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    listed, frequent, terms = shortcuts.value
     for batch in batches:
         for part in text_slices(batch["text"]):
             tokens, starts = tokens_of(batch["text"][part])
-            words = tree.levels[0].codes.get_indexer(tokens)
-            n_tokens = np.diff(starts, append=len(tokens))
-            n_known = np.add.reduceat(words >= 0, starts, dtype=np.int64)
-            offsets = pa.array(np.cumsum([0, *(n_tokens - n_known)]), pa.int32())
+            steps = list(walk(tokens, starts, depth))
+            wanted = np.column_stack([fits & listed.passes(runs) for runs, fits in steps])
+            places = np.flatnonzero(wanted)
+            runs = np.column_stack([runs for runs, _ in steps]).take(places)
+            bounds = np.append(places.searchsorted(starts * len(steps)), len(places))
+            rows = frequent.get_indexer(runs)
+            known, rare = np.flatnonzero(rows >= 0), np.flatnonzero(rows < 0)
+            owners = np.repeat(np.arange(len(starts)), np.diff(known.searchsorted(bounds)))
+            n_known, log_counts, gain = (
+                np.bincount(owners, values, len(starts)).astype(float)
+                for values in terms.take(rows[known], axis=0).T
+            )
+            offsets = pa.array(rare.searchsorted(bounds), pa.int32())
             columns = {
                 "id": batch["id"][part],
-                "n_tokens": n_tokens,
-                "n_known": n_known,
-                "log_counts": np.add.reduceat(tree.log_counts(words), starts),
-                "gain": np.add.reduceat(tree.gains(words, starts), starts),
-                "rare": pa.ListArray.from_arrays(offsets, tokens[words < 0]),
+                "n_tokens": np.diff(starts, append=len(tokens)),
+                "n_known": n_known.astype(np.int64),
+                "log_counts": log_counts,
+                "gain": gain,
+                "rare": pa.ListArray.from_arrays(offsets, runs[rare]),
             }
             yield pa.record_batch(columns)

@@ -1,151 +1,161 @@
-"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), held as arrays.
+"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), held as tables.
 
-Level 0 lists words by hash. Level d lists the frequent runs of d + 1 tokens, each coded by the
-number of its context on level d - 1 and the number of its last word. A text's tokens are its words
-and then an end, which also serves as the context of a first word.
+Each depth is a table of all runs that reach a minimum count, whatever the size of the corpus. Only
+the comparison of a context with its suffix decides whether it is retained.
+
+The finished tree is one table of runs, whose base-10 logarithms are steps from one depth to the
+next. A token's probability after its longest retained context is then the root's, plus the
+`log_backoff` of all runs that end just before it, plus the `log_lift` of all that end at it.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import pairwise
-from typing import NamedTuple
+from functools import reduce
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bridgelens.llm.arrays import split_words
+from bridgelens.llm.runs import RunFilter, count_runs, count_words
+from bridgelens.operators.lineage import (
+    discard,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+)
+from bridgelens.operators.skew import HotKeys, hot_keys, salted_join
 
-END = 0
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
 class Growth:
-    """What enters a tree. Thresholds are shares of all tokens, so they mean the same at any size.
+    """What enters a tree.
 
     Attributes:
         max_depth: the words in the longest context.
-        min_context_share: a rarer context is not considered.
-        min_symbol_share, min_count: a symbol that follows a context more rarely than either gets
-            its probability from the context's suffix. A level has at most 1 / share entries.
+        min_count: a symbol that follows a context more rarely gets its probability from the
+            context's suffix.
         min_divergence: the least Kullback-Leibler divergence from its suffix, in nats, at which a
             context is retained. It must also pay for its symbols by the Bayesian criterion.
         discount: what is taken from each count and left to the other symbols.
     """
 
     max_depth: int = 3
-    min_context_share: float = 1e-4
-    min_symbol_share: float = 1e-6
     min_count: int = 3
     min_divergence: float = 0.01
     discount: float = 0.75
 
-    def least_count(self, share: float, total: int) -> int:
-        """The count that a share stands for."""
-        return max(self.min_count, math.ceil(share * total))
-
-
-class Level(NamedTuple):
-    """The codes of a level's entries, and how often each occurs in the training texts."""
-
-    codes: pd.Index
-    counts: np.ndarray
-
-
-class Branches(NamedTuple):
-    """The distributions after the contexts of one length, as base-10 logarithms."""
-
-    is_retained: np.ndarray
-    log_backoff: np.ndarray
-    log_probability: np.ndarray
-
-
-def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of some texts, and where each text's begin."""
-    hashes, _, bounds = split_words(texts)
-    return np.insert(hashes.view(np.int64), bounds[1:], END), bounds[:-1] + np.arange(len(texts))
-
-
-def walk(
-    levels: Sequence[Level], words: np.ndarray, starts: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per level and token: the entry that ends at it, and the one just before it; else -1."""
-    width, entry = len(levels[0].codes), words
-    context = np.roll(entry, 1)
-    context[starts] = levels[0].codes.get_indexer([END])
-    yield entry, context
-    for level in levels[1:]:
-        possible = ((context >= 0) & (entry >= 0)).nonzero()[0]
-        entry = np.full(len(words), -1)
-        entry[possible] = level.codes.get_indexer(context[possible] * width + words[possible])
-        context = np.roll(entry, 1)
-        context[starts] = -1
-        yield entry, context
-
-
-def extensions(
-    levels: Sequence[Level], least_context: int, least_symbol: int, texts: pa.Array
-) -> np.ndarray:
-    """The code of each run that could be frequent on the next level, as both its ends are."""
-    tokens, starts = tokens_of(texts)
-    words = levels[0].codes.get_indexer(tokens)
-    *_, (entry, context) = walk(levels, words, starts)
-    counts = np.append(levels[-1].counts, 0)
-    promising = (counts[context] >= least_context) & (counts[entry] >= least_symbol)
-    return context[promising] * len(levels[0].codes) + words[promising]
-
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """The root gives a word counted c times the probability (c + 1) / `root_total`."""
+    """The root gives a word counted c times the probability (c + 1) / `root_total`.
 
-    levels: list[Level]
-    branches: list[Branches]
+    Attributes:
+        runs: the `run`, `depth` and `count` of every word, retained context and symbol after one.
+            Only the contexts have a `log_backoff`, and only their symbols a `log_lift`.
+        depth: no run is deeper.
+    """
+
+    runs: DataFrame
+    depth: int
+    train_tokens: int
     root_total: int
 
-    @classmethod
-    def pruned(cls, levels: list[Level], root_total: int, growth: Growth) -> "SuffixTree":
-        """Retain the contexts that diverge from their suffix, and the suffixes of those."""
-        width, branches = len(levels[0].codes), []
-        probabilities, suffixes = (levels[0].counts + 1) / root_total, []
-        for parents, level in pairwise(levels):
-            context, suffix = np.divmod(level.codes.to_numpy(), width)
-            if suffixes:
-                suffix = parents.codes.get_indexer(suffixes[-1][context] * width + suffix)
-            inherited = probabilities[suffix]
-            probabilities = (level.counts - growth.discount) / parents.counts[context]
-            per_symbol = (None, level.counts, probabilities, inherited)
-            symbols, listed, own_mass, inherited_mass, gain = (
-                np.bincount(context, values, len(parents.counts))
-                for values in (*per_symbol, level.counts * np.log(probabilities / inherited))
+
+def grow(texts: DataFrame, growth: Growth) -> SuffixTree:
+    """Count the column `text` in one pass per depth, and prune."""
+    spark = texts.sparkSession
+    with _freeing_shuffles(spark):
+        words, totals = materialize_measured(
+            count_words(texts), tokens=F.sum("count"), words=F.count("*")
+        )
+        tokens, size = totals["tokens"] or 0, totals["words"]
+        root_total, levels = tokens + size + 1, []
+        parents = words.withColumns(
+            {"suffix": F.lit(None).cast("bigint"), "probability": (F.col("count") + 1) / root_total}
+        )
+        while size and len(levels) < growth.max_depth:
+            shorter = spark.sparkContext.broadcast(RunFilter.of(parents, size))
+            counted, size = materialize_counted(
+                count_runs(texts, len(levels) + 1, growth.min_count, shorter, tokens)
             )
-            backoff = (1 - own_mass) / (1 - inherited_mass)
-            gain += (parents.counts - listed) * np.log(backoff)
-            price = symbols * math.log(root_total) / 2
-            diverges = gain > np.maximum(growth.min_divergence * parents.counts, price)
-            branches.append(Branches(diverges, np.log10(backoff), np.log10(probabilities)))
-            suffixes.append(suffix)
-        for depth in reversed(range(len(branches) - 1)):
-            branches[depth].is_retained[suffixes[depth][branches[depth + 1].is_retained]] = True
-        return cls(levels, branches, root_total)
-
-    def log_counts(self, words: np.ndarray) -> np.ndarray:
-        """log10(c + 1) of each word number, and 0 for -1."""
-        logs, is_listed = np.zeros(len(words)), words >= 0
-        logs[is_listed] = np.log10(self.levels[0].counts[words[is_listed]] + 1)
-        return logs
-
-    def gains(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after its longest retained context, over the root's.
-
-        That needs no count for a word that level 0 leaves out, since it always backs off.
-        """
-        at_root = self.log_counts(words) - math.log10(self.root_total)
-        logs, steps = at_root.copy(), pairwise(walk(self.levels, words, starts))
-        for branches, ((_, context), (entry, _)) in zip(self.branches, steps, strict=True):
-            inside = (context >= 0) & branches.is_retained[context]
-            logs[inside] += branches.log_backoff[context[inside]]
-            listed = inside & (entry >= 0)
-            logs[listed] = branches.log_probability[entry[listed]]
-        return logs - at_root
+            shorter.destroy()
+            if size:
+                hot = {end: hot_keys(counted, [end], size) for end in ("context", "suffix")}
+                parents = materialize(_with_probabilities(counted, parents, hot, growth))
+                levels.append((parents, hot["context"]))
+            discard(counted)
+        runs = _pruned(words, levels, root_total, growth)
+    for stored in (words, *(level for level, _ in levels)):
+        discard(stored)
+    return SuffixTree(runs, len(levels), tokens, root_total)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop a step's shuffle once its result is stored, so the passes do not pile up."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _with_probabilities(
+    runs: DataFrame, parents: DataFrame, hot: dict[str, HotKeys], growth: Growth
+) -> DataFrame:
+    """Add a run's `probability` and `inherited` one, and its context's `total` and `fallback`."""
+    suffixes = parents.select("run", "probability").toDF("suffix", "inherited")
+    contexts = parents.select("run", "count", "suffix").toDF("context", "total", "fallback")
+    runs = salted_join(runs, suffixes, ["suffix"], ["run"], hot=hot["suffix"])
+    runs = salted_join(runs, contexts, ["context"], ["run"], hot=hot["context"])
+    return runs.withColumn("probability", (F.col("count") - growth.discount) / F.col("total"))
+
+
+def _retained(
+    level: DataFrame, longer: DataFrame | None, root_total: int, growth: Growth
+) -> DataFrame:
+    """The contexts that diverge from their suffix, or are the suffix of a `longer` retained one."""
+    count, total = F.col("count"), F.col("total")
+    contexts = level.groupBy("context", "total", "fallback").agg(
+        F.count("*").alias("symbols"),
+        F.sum(count).alias("listed"),
+        F.sum(count * F.log(F.col("probability") / F.col("inherited"))).alias("gain"),
+        ((1 - F.sum("probability")) / (1 - F.sum("inherited"))).alias("backoff"),
+    )
+    gain = F.col("gain") + (total - F.col("listed")) * F.log("backoff")
+    price = F.col("symbols") * math.log(root_total) / 2
+    stays = gain > F.greatest(growth.min_divergence * total, price)
+    if longer is not None:
+        needed = longer.groupBy(F.col("fallback").alias("context")).agg(F.count("*").alias("heirs"))
+        contexts = contexts.join(needed, "context", "left")
+        stays |= F.col("heirs").isNotNull()
+    log_backoff = F.log10("backoff").alias("log_backoff")
+    return contexts.where(stays).select("context", "total", "fallback", log_backoff)
+
+
+def _pruned(
+    words: DataFrame, levels: list[tuple[DataFrame, HotKeys]], root_total: int, growth: Growth
+) -> DataFrame:
+    parts, retained = [words.withColumn("depth", F.lit(0))], {}
+    lift = F.log10(F.col("probability") / F.col("inherited")) - F.col("log_backoff")
+    for depth, (level, hot) in reversed(list(enumerate(levels, 1))):
+        kept = materialize(_retained(level, retained.get(depth + 1), root_total, growth))
+        retained[depth], backoffs = kept, kept.select("context", "log_backoff")
+        symbols = salted_join(level, backoffs, ["context"], ["run"], hot=hot)
+        contexts = kept.drop("fallback").withColumnsRenamed({"context": "run", "total": "count"})
+        parts += [
+            symbols.select("run", "count", F.lit(depth).alias("depth"), lift.alias("log_lift")),
+            contexts.withColumn("depth", F.lit(depth - 1)),
+        ]
+    steps = dict.fromkeys(("log_backoff", "log_lift"), F.lit(None).cast("double"))
+    parts[0] = parts[0].withColumns(steps)
+    rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+    sums = (F.sum(name).alias(name) for name in steps)
+    runs = materialize(rows.groupBy("run", "depth", "count").agg(*sums))
+    for stored in retained.values():
+        discard(stored)
+    return runs

@@ -2,16 +2,17 @@
 
 import math
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from bridgelens.llm import likelihood, queries
+from bridgelens.llm import likelihood, queries, runs
 from bridgelens.llm.likelihood import fit_suffix_tree
-from bridgelens.llm.suffix_tree import tokens_of
+from bridgelens.llm.runs import tokens_of, walk
 from tests.llm.corpus import documents, stored_rows, words_of
 from tests.support import tuples
 
@@ -23,12 +24,20 @@ def training_texts() -> list[str | None]:
     return [*texts, texts[0], None, "", "once twice twice"]
 
 
+@cache
+def steps_of(tree) -> tuple[Counter, Counter]:
+    rows = tree.runs.fillna(0).collect()
+    return tuple(Counter({row.run: row[n] for row in rows}) for n in ("log_backoff", "log_lift"))
+
+
 def probability(tree, context: str, word: str) -> float:
     """Of a word after the start of a text; the empty word is the end."""
     tokens, starts = tokens_of(pa.array([f"{context} {word}"]))
-    words, place = tree.levels[0].codes.get_indexer(tokens), len(context.split())
+    (backoffs, lifts), place, gain = steps_of(tree), len(context.split()), 0
+    for hashes, fits in walk(tokens, starts, tree.depth):
+        gain += fits[place - 1] * backoffs[hashes[place - 1]] + fits[place] * lifts[hashes[place]]
     count = sum([*words_of(text), ""].count(word) for text in training_texts())
-    return 10 ** tree.gains(words, starts)[place] * (count + 1) / tree.root_total
+    return 10**gain * (count + 1) / tree.root_total
 
 
 def base_rows(training: list[str | None], texts: dict[int, str | None]) -> list[tuple]:
@@ -41,6 +50,44 @@ def base_rows(training: list[str | None], texts: dict[int, str | None]) -> list[
     return rows
 
 
+def plain_scores(training: list[str | None], texts: list[str | None]) -> list[float]:
+    """The default tree in dictionaries, with each token backing off from its longest context."""
+
+    def steps(text: str | None) -> list[tuple]:
+        tokens = (None, *words_of(text), None)
+        return [(tokens[max(n - 3, 0) : n], tokens[n]) for n in range(1, len(tokens))]
+
+    after = defaultdict(Counter)
+    for context, word in (step for text in training for step in steps(text)):
+        for start in range(len(context) + 1):
+            after[context[start:]][word] += 1
+    totals = {context: counts.total() for context, counts in after.items()}
+    root_total = totals[()] + len(after[()]) + 1
+
+    def own(context: tuple, word: str | None) -> float:
+        count = after[context][word]
+        return (count - 0.75) / totals[context] if context else (count + 1) / root_total
+
+    backoffs, retained = {}, set()
+    for context, counts in after.items():
+        if context and (listed := [word for word in counts if counts[word] >= 3]):
+            rows = [(counts[word], own(context, word), own(context[1:], word)) for word in listed]
+            n, p, q = np.array(rows).T
+            backoffs[context] = (1 - p.sum()) / (1 - q.sum())
+            gain = n @ np.log(p / q) + (totals[context] - n.sum()) * math.log(backoffs[context])
+            if gain > max(0.01 * totals[context], len(listed) * math.log(root_total) / 2):
+                retained.update(context[start:] for start in range(len(context)))
+
+    def chance(context: tuple, word: str | None) -> float:
+        if context and context not in retained:
+            return chance(context[1:], word)
+        if context and after[context][word] < 3:
+            return backoffs[context] * chance(context[1:], word)
+        return own(context, word)
+
+    return [sum(math.log10(chance(*step)) for step in steps(text)) for text in texts]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return fit_suffix_tree(documents(spark, enumerate(training_texts())))
@@ -57,21 +104,34 @@ def test_a_context_is_as_long_as_it_is_telling(model):
     for context in ("a x", "n0 a x", "p a x"):
         assert probability(model.tree, context, "p") == pytest.approx((uses - 0.75) / uses)
     assert probability(model.tree, "unseen x", "p") == pytest.approx(0.5, abs=0.05)
-    assert [level.is_retained.sum() for level in model.tree.branches[1:]] == [2, 0]
+    contexts = model.tree.runs.dropna(subset="log_backoff").collect()
+    lengths = Counter(row.depth + 1 for row in contexts)
+    assert [lengths[2], lengths[3]] == [2, 0]
 
 
-def test_joining_rare_words_scores_like_a_tree_that_holds_them_all(spark, model, monkeypatch):
+def test_a_telling_context_is_retained_however_small_its_share_of_the_corpus(spark):
+    texts = [*["filler " * 400_000] * 10, *["a x p", "b x q"] * 3, *["x z"] * 300]
+    model = fit_suffix_tree(documents(spark, enumerate(texts)))
+    scores = model.score(documents(spark, enumerate(["a x p", "a x q"])))
+    (_, seen), (_, crossed) = tuples(scores, "doc_id", "score")
+    assert seen > crossed + 2
+
+
+def test_joining_rare_runs_scores_like_a_tree_that_holds_them_all(spark, model, monkeypatch):
     texts = {1: None, 2: "", 3: "A\tx P once twice never", 4: "b x q once " * 100_000}
     rows = documents(spark, [*texts.items(), (3, texts[3]), (None, "a")])
     joined = tuples(model.score(rows))
-    assert model.rare_words.count() == 2
+    assert model.tree.runs.where("count < 3").count() == 2
     assert [row[:5] for row in joined] == base_rows(training_texts(), texts)
 
-    level, leasts = likelihood._level, iter([1])
-    monkeypatch.setattr(likelihood, "_level", lambda runs, least: level(runs, next(leasts, least)))
-    whole = fit_suffix_tree(documents(spark, enumerate(training_texts())))
-    assert len(whole.tree.levels[0].counts) == len(model.tree.levels[0].counts) + 2
-    assert tuples(whole.score(rows)) == [pytest.approx(row) for row in joined]
+    whole = plain_scores(training_texts(), list(texts.values()))
+    assert [row[5] for row in joined] == pytest.approx(whole)
+
+    monkeypatch.setattr(likelihood, "_COPIED_RUNS", 0)
+    monkeypatch.setattr(runs, "_FILTER_CELLS", 1)
+    monkeypatch.setattr(runs, "_RUNS_PER_BUCKET", 100)
+    unaided = fit_suffix_tree(documents(spark, enumerate(training_texts())))
+    assert tuples(unaided.score(rows)) == [pytest.approx(row) for row in joined]
 
 
 def test_a_score_is_the_product_of_its_tokens_probabilities(spark, model):
@@ -92,6 +152,8 @@ def test_the_tree_beats_its_root_on_held_out_documents(spark, sample_dir):
     training = [text for doc, text in texts.items() if zlib.crc32(str(doc).encode()) % 7 != 2]
     found = tuples(queries.document_likelihoods(spark, sample_dir))
     assert [(row[0], *row[2:6]) for row in found] == base_rows(training, texts)
+    whole = plain_scores(training, [texts[row[0]] for row in found])
+    assert [row[-1] for row in found] == pytest.approx(whole, rel=1e-9)
     base, score = np.array([row[-2:] for row in found if row[1]]).T
     assert len(base) == len(texts) - len(training)
     assert score.sum() > 0.98 * base.sum() and np.mean(score > base) > 0.8
