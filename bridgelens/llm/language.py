@@ -6,7 +6,7 @@ regression per language separates it from the rest. Following Nyström, each is
 kernels with a few landmark texts, so neither training nor scoring ever holds an n by n matrix.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bridgelens.llm.arrays import distinct
+from bridgelens.llm.arrays import distinct, ranges
 from bridgelens.operators.lineage import materialize
 
 UNDETERMINED = "und"
@@ -24,7 +24,6 @@ UNDETERMINED = "und"
 _LETTER = r"\pL"
 _HASH_BITS = 20
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
-_TEXTS_PER_PRODUCT = 16
 _TRAINING_TASKS = 8
 
 
@@ -51,26 +50,42 @@ class Spectra:
     grams: np.ndarray
 
     def times(self, texts: list[str | None], matrix: np.ndarray) -> np.ndarray:
-        """The texts' vectors multiplied by a matrix with a row per n-gram, a batch at a time."""
-        unknown = len(self.grams)
-        column_of = np.full(1 << _HASH_BITS, unknown, np.min_scalar_type(unknown))
-        column_of[self.grams] = np.arange(unknown)
+        """The texts' vectors multiplied by a matrix with a row per n-gram."""
+        row_of = np.full(1 << _HASH_BITS, -1, np.int32)
+        row_of[self.grams] = np.arange(len(self.grams))
         products = np.empty((len(texts), matrix.shape[1]))
-        for start in range(0, len(texts), _TEXTS_PER_PRODUCT):
-            batch = texts[start : start + _TEXTS_PER_PRODUCT]
-            presence = np.zeros((len(batch), unknown + 1), matrix.dtype)
-            for row, text in zip(presence, batch, strict=True):
-                grams = spectrum(text, self.max_length)
-                row[column_of.take(grams)] = len(grams) ** -0.5
-            products[start : start + len(batch)] = presence[:, :unknown] @ matrix
+        for product, text in zip(products, texts, strict=True):
+            rows = row_of.take(spectrum(text, self.max_length))
+            product[:] = np.einsum("gc->c", matrix.take(rows[rows >= 0], axis=0)) / len(rows) ** 0.5
         return products
 
-    def matrix(self, spectra: list[np.ndarray]) -> np.ndarray:
-        """The vectors of some texts' spectra, as columns."""
-        columns = np.zeros((len(self.grams), len(spectra)), np.float32)
-        for place, grams in enumerate(spectra):
-            columns[np.isin(self.grams, grams, kind="table"), place] = len(grams) ** -0.5
-        return columns
+
+class Landmarks:
+    """The landmarks' unit vectors, held sparsely: for each n-gram, the landmarks that have it."""
+
+    def __init__(self, spectra: list[np.ndarray]):
+        sizes, grams = np.array([len(own) for own in spectra]), np.concatenate(spectra)
+        self.spectra = spectra
+        self.grams = distinct(grams)
+        self._scales = sizes**-0.5
+        self._holders = np.repeat(np.arange(len(spectra)), sizes)[grams.argsort()]
+        self._counts = np.bincount(grams, minlength=1 << _HASH_BITS)
+        self._starts = self._counts.cumsum() - self._counts
+
+    def kernels(self, spectra: Iterable[np.ndarray]) -> np.ndarray:
+        """A row per spectrum, of its kernels with all landmarks."""
+        rows, width = [], len(self.spectra)
+        for grams in spectra:
+            holders = self._holders.take(ranges(self._starts[grams], self._counts[grams]))
+            rows.append(np.bincount(holders, minlength=width) / len(grams) ** 0.5)
+        return np.reshape(rows, (-1, width)) * self._scales
+
+    def times(self, coefficients: np.ndarray) -> np.ndarray:
+        """The vectors multiplied by a matrix with a row per landmark: a row for each of `grams`."""
+        products = np.zeros((len(self.grams), coefficients.shape[1]))
+        for grams, scale, row in zip(self.spectra, self._scales, coefficients, strict=True):
+            products[self.grams.searchsorted(grams)] += scale * row
+        return products
 
 
 @dataclass(frozen=True)
@@ -116,7 +131,6 @@ def fit_language_model(
     landmarks: int = 256,
     max_length: int = 4,
     ridge: float = 0.1,
-    max_grams: int = (1 << 15) - 1,
 ) -> LanguageModel:
     """Learn from the documents that have a label and a letter. Copies of a text count once.
 
@@ -126,7 +140,6 @@ def fit_language_model(
         landmarks: how many of the examples span the model, taken from the languages in turn.
         max_length: the longest n-gram.
         ridge: the penalty on a regression's norm.
-        max_grams: the bound of the model, which weighs the n-grams that most landmarks contain.
     """
     labelled = documents.select(
         F.col(text_column).alias("text"), F.col(label_column).cast("string").alias("language")
@@ -139,17 +152,16 @@ def fit_language_model(
     examples = materialize(_sample(labelled, counts, max_examples_per_language))
     chosen = examples.orderBy("place", "language").limit(max(landmarks, len(languages)))
     landmark_spectra = [spectrum(row["text"], max_length) for row in chosen.collect()]
-    grams, holders = np.unique(np.concatenate(landmark_spectra), return_counts=True)
-    spectra = Spectra(max_length, grams[np.argsort(-holders, kind="stable")[:max_grams]])
 
-    summing = partial(_normal_equations, spectra, landmark_spectra, languages)
+    summing = partial(_normal_equations, max_length, landmark_spectra, languages)
     parts = examples.repartition(_TRAINING_TASKS).mapInArrow(summing, "sums binary").collect()
     sums = sum(np.frombuffer(part["sums"]) for part in parts).reshape(len(landmark_spectra), -1)
     squares, targets = np.hsplit(sums, [len(landmark_spectra)])
 
-    vectors = spectra.matrix(landmark_spectra)
-    coefficients, *_ = np.linalg.lstsq(squares + ridge * (vectors.T @ vectors), targets, rcond=1e-9)
-    return LanguageModel(languages, spectra, np.einsum("gl,lc->gc", vectors, coefficients))
+    basis = Landmarks(landmark_spectra)
+    penalty = ridge * basis.kernels(landmark_spectra)
+    coefficients, *_ = np.linalg.lstsq(squares + penalty, targets, rcond=1e-9)
+    return LanguageModel(languages, Spectra(max_length, basis.grams), basis.times(coefficients))
 
 
 def _sample(labelled: DataFrame, counts: dict[str, int], limit: int) -> DataFrame:
@@ -162,16 +174,16 @@ def _sample(labelled: DataFrame, counts: dict[str, int], limit: int) -> DataFram
 
 
 def _normal_equations(
-    spectra: Spectra,
+    max_length: int,
     landmark_spectra: list[np.ndarray],
     languages: list[str],
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """K'K and K'Y side by side, for the kernels K of a task's examples and their labels Y."""
-    vectors = spectra.matrix(landmark_spectra)
+    basis = Landmarks(landmark_spectra)
     sums = np.zeros((len(landmark_spectra), len(landmark_spectra) + len(languages)))
     for batch in batches:
-        kernels = spectra.times(batch["text"].to_pylist(), vectors)
+        kernels = basis.kernels(spectrum(text, max_length) for text in batch["text"].to_pylist())
         labels = np.array(batch["language"].to_pylist())[:, None] == np.array(languages)
         sums += kernels.T @ np.hstack([kernels, labels])
     yield pa.record_batch({"sums": [sums.tobytes()]})

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from bridgelens.llm import queries
-from bridgelens.llm.language import fit_language_model
+from bridgelens.llm.language import fit_language_model, spectrum
 from tests.llm.corpus import documents, stored_rows
 from tests.support import tuples
 
@@ -46,6 +46,21 @@ def test_with_every_example_a_landmark_it_is_kernel_ridge_regression(spark, mode
     assert scores == pytest.approx(fitted.max(axis=1) + (1 - fitted.sum(axis=1)) / 3, abs=1e-4)
 
 
+def test_every_n_gram_of_the_landmarks_counts_in_a_large_alphabet(spark):
+    # Made up for the test: random ideographs, from a range of its own for each language.
+    codes = np.random.default_rng(0).integers(0, 5000, (2, 15_000)) + [[0x4E00], [0x7000]]
+    texts = ["".join(map(chr, row)) for row in codes]
+    model = fit_language_model(documents(spark, list(zip((1, 2), texts, "ab")), lang="string"))
+    a, b = (set(spectrum(text, 4).tolist()) for text in texts)
+    shared = len(a & b) / (len(a) * len(b)) ** 0.5
+    gram = np.array([[1, shared], [shared, 1]])
+    fitted = gram @ np.linalg.inv(gram + 0.1 * np.eye(2))
+    languages, scores = zip(*predictions(spark, model, texts), strict=True)
+    assert languages == ("a", "b")
+    assert scores == pytest.approx(fitted.max(axis=1) + (1 - fitted.sum(axis=1)) / 2)
+    assert set(model.spectra.grams.tolist()) == a | b
+
+
 def test_texts_without_letters_are_undetermined_and_long_ones_are_read_to_the_end(spark, model):
     long = "1" * 1_000_000 + " быстрая лиса"
     found = predictions(spark, model, [None, "", "1 + 2 ½ 😀", long, long])
