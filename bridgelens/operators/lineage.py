@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 from bridgelens.scratch import scratch_path
 from bridgelens.sources.files import locate
 
+# Hashes and addresses in hex shrink by half under this codec, and hardly at all under the default.
+HEX_CODEC = "zstd"
+
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, codec: str | None = None
+) -> DataFrame:
     """Write the rows to the shared checkpoint folder and continue from there.
 
     A Parquet table cuts the lineage like a checkpoint does, and in addition lets later steps
@@ -20,10 +25,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
     Args:
         spark: the session to continue in, if not that of the rows.
+        codec: the Parquet compression, if not the session's.
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=codec)
     stored = spark.read.schema(rows.schema).parquet(path)
     _folders[stored] = path
     return stored

@@ -1,24 +1,57 @@
 """Fetching the rows of some keys from a table that is far larger than their list."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bridgelens.functions.bits import bit
 from bridgelens.operators.lineage import materialize_counted
 from bridgelens.operators.skew import salted_join
 
 _MAX_PUSHED_KEYS = 200
 _MAX_BROADCAST_KEYS = 500_000
-_MAX_HASHED_KEYS = 5_000_000
+_FILTER_CELLS = 1 << 20
+_KEYS_PER_CELL = 4
+# With more keys than this, the Bloom filter would be too full to hold much back.
+_MAX_HASHED_KEYS = 32 * _FILTER_CELLS
+_BIT_FIELDS = (46, 52, 58)
+
+
+def sift(table: DataFrame, keys: DataFrame, key_count: int) -> tuple[DataFrame, DataFrame]:
+    """Divide a table, without shuffling it, into the rows that may have a key and those that don't.
+
+    A broadcast Bloom filter of bounded size decides. The fuller it is, the more rows without a key
+    are in the first part, but no row with one is ever in the second.
+
+    Args:
+        keys: stored values of some of the table's columns.
+        key_count: about how many they are, which sets the size of the filter.
+    """
+    types = dict(table.dtypes)
+    hashed = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in keys.columns))
+    cell = F.pmod("_hashed", F.lit(min(key_count // _KEYS_PER_CELL + 1, _FILTER_CELLS)))
+    bits = (bit(F.shiftright("_hashed", field).bitwiseAND(63).cast("int")) for field in _BIT_FIELDS)
+    mask = reduce(Column.bitwiseOR, bits)
+    by_cell = keys.withColumn("_hashed", hashed).groupBy(cell.alias("_cell"))
+    cells = F.broadcast(by_cell.agg(F.bit_or(mask).alias("_mask")))
+    probed = table.withColumn("_hashed", hashed).join(cells, cell == F.col("_cell"), "left")
+    passes = F.col("_mask").bitwiseAND(mask).eqNullSafe(mask)
+    return probed.where(passes).select(*table.columns), probed.where(~passes).select(*table.columns)
 
 
 class Keys:
-    """The distinct, stored values of some columns. Their number only chooses the plan."""
+    """The distinct, stored values of some columns. Their number only chooses the plan.
+
+    Args:
+        ready: the rows are stored and have distinct keys already, which saves a shuffle and a copy.
+    """
 
-    def __init__(self, rows: DataFrame, columns: Sequence[str]):
-        self.columns = list(columns)
-        self.rows, self.count = materialize_counted(rows.select(*columns).distinct())
+    def __init__(self, rows: DataFrame, columns: Sequence[str], ready: bool = False):
+        self.columns, keys = list(columns), rows.select(*columns)
+        counted = (keys, keys.count()) if ready else materialize_counted(keys.distinct())
+        self.rows, self.count = counted
 
     def within(self, table: DataFrame) -> DataFrame:
         """The rows of a table that have one of the keys.
@@ -33,7 +66,6 @@ class Keys:
             found = table.join(F.broadcast(self.rows), self.columns, "left_semi")
         else:
             if self.count <= _MAX_HASHED_KEYS:
-                hashes = F.broadcast(self.rows.select(F.hash(*self.columns).alias("_hash")))
-                table = table.join(hashes, F.hash(*self.columns) == F.col("_hash"), "left_semi")
+                table, _ = sift(table, self.rows, self.count)
             found = salted_join(table, self.rows, self.columns, table.columns, "left_semi")
         return found.select(*table.columns)

@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bridgelens.functions.dates import month_of
-from bridgelens.operators.lineage import materialize_measured, observed
-from bridgelens.operators.lookup import Keys
+from bridgelens.operators.lineage import HEX_CODEC, materialize_measured, observed
+from bridgelens.operators.lookup import Keys, sift
 from bridgelens.schemas import Schema, ddl
 from bridgelens.sources import files
 
 FILE = "table_file"
 MAX_PARTS = 16
 _MONTH = "table_month"
+_SMALL_FILE_ROWS = 10_000
 
 
 class Layout(NamedTuple):
@@ -151,18 +152,24 @@ class Table:
     ) -> None:
         """Take out rows, given as by `locate`, and put in their successors and any wholly new rows.
 
-        Only the files that lose a row are rewritten.
+        Only the files that lose a row are rewritten. Their other rows are already arranged, and so
+        are copied without a shuffle, unless the files are small enough to be worth merging.
         """
         version = self._existing()
-        old, found = materialize_measured(old, files=F.collect_set(FILE))
+        old, found = materialize_measured(old, files=F.collect_set(FILE), rows=F.count("*"))
         hit = sorted(found["files"])
         rewritten = self._files(version, hit)
+        by_folder = rewritten.groupBy(F.substring_index(FILE, "/", 1)).count()
+        lost = dict(by_folder.collect() if hit else ())
+
+        copied = None
+        if sum(lost.values()) > _SMALL_FILE_ROWS * len(hit):
+            rewritten, untouched = sift(rewritten, old.drop(FILE), found["rows"])
+            copied = untouched.drop(FILE)
         staying = rewritten.join(old, old.columns, "left_anti").drop(FILE)
-        written = self._write(changed.unionByName(staying), uuid.uuid4().hex)
+        written = self._write(changed.unionByName(staying), uuid.uuid4().hex, copied)
         written += [] if added is None else self._write_new(added, version)
 
-        by_folder = rewritten.groupBy(F.substring_index(FILE, "/", 1)).count()
-        lost = dict(by_folder.collect() if hit else ())
         parts = [
             part._replace(
                 rows=part.rows - lost.get(part.folder, 0),
@@ -196,17 +203,23 @@ class Table:
         """Write rows that the table has never held."""
         return self._write(rows, uuid.uuid4().hex)
 
-    def _write(self, rows: DataFrame, folder: str) -> list[Part]:
-        """Each task gets one range of the layout's order, so the size sets the number of files."""
+    def _write(self, rows: DataFrame, folder: str, copied: DataFrame | None = None) -> list[Part]:
+        """Each task gets one range of the layout's order, so the size sets the number of files.
+
+        Args:
+            copied: more rows, from the table's own files, which stay in the task that reads them.
+        """
         by_month = [_MONTH] if self.layout.month_column else []
-        rows = rows.withColumn(_MONTH, self._month()) if by_month else rows
+        month = {name: self._month() for name in by_month}
         order = [*by_month, *self.layout.sorted_by]
-        rows, seen = observed(rows.repartitionByRange(*order) if order else rows, rows=F.count("*"))
+        rows = rows.withColumns(month).repartitionByRange(*order) if order else rows
+        rows = rows if copied is None else rows.unionByName(copied.withColumns(month))
+        rows, seen = observed(rows, rows=F.count("*"))
         writer = (rows.sortWithinPartitions(*order) if order else rows).write.partitionBy(by_month)
         if sought := self.layout.sought_by:
             writer.option(f"parquet.bloom.filter.enabled#{sought}", True)
             writer.option("parquet.bloom.filter.adaptive.enabled", True)
-        writer.parquet(target := f"{self.path}/data/{folder}")
+        writer.parquet(target := f"{self.path}/data/{folder}", compression=HEX_CODEC)
         partitions = files.subfolders(self.spark, target) if by_month else ()
         return [Part(folder, seen.get["rows"], [name.partition("=")[2] for name in partitions])]
 

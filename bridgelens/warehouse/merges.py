@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from bridgelens import schemas
 from bridgelens.functions.labels import first_label
-from bridgelens.operators.lineage import materialize
-from bridgelens.operators.lookup import Keys
+from bridgelens.operators.lineage import HEX_CODEC, materialize, materialize_counted
+from bridgelens.operators.lookup import Keys, sift
 from bridgelens.operators.rows import REASON, first_per_key, last_per_key
 from bridgelens.operators.skew import salted_join
 from bridgelens.quality import constraints
@@ -29,7 +29,7 @@ def merge_transactions(transactions: DataFrame, workspace: Workspace) -> DataFra
     `transactions` has one row per hash. Returns each merged hash with its action: inserted,
     updated or unchanged.
     """
-    screened = constraints.TRANSACTIONS.screen(materialize(transactions), check_key=False)
+    screened = constraints.TRANSACTIONS.screen(_stored(transactions), check_key=False)
     workspace.set_aside("merged_transactions", screened.rejected)
     differs = ~F.struct(*schemas.TRANSACTION).eqNullSafe(F.col("stored"))
     return _merge(
@@ -51,10 +51,10 @@ def merge_deposits(deposits: DataFrame, workspace: Workspace) -> DataFrame:
     """
     key = schemas.DEPOSIT_KEY
     in_block = [*key, "block_number"]
-    screened = constraints.DEPOSITS.screen(materialize(deposits.distinct()), check_key=False)
+    screened = constraints.DEPOSITS.screen(_stored(deposits.distinct()), check_key=False)
 
     per_block = first_per_key(screened.accepted, in_block, [], versions=F.count("*"))
-    latest = materialize(last_per_key(per_block, key, ["block_number"]))
+    latest = _stored(last_per_key(per_block, key, ["block_number"]))
     contested = latest.where(F.col("versions") > 1).select(*in_block)
     tied = salted_join(screened.accepted, contested, in_block, deposits.columns, "left_semi")
     tied = tied.withColumn(REASON, F.lit("tied for the highest block"))
@@ -70,6 +70,10 @@ def merge_deposits(deposits: DataFrame, workspace: Workspace) -> DataFrame:
     )
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    return materialize(rows, codec=HEX_CODEC)
+
+
 def _merge(
     table: Table,
     source: DataFrame,
@@ -78,25 +82,32 @@ def _merge(
     replaces: Column,
     actions: tuple[str, str],
 ) -> DataFrame:
-    """Apply source rows with distinct keys, and return their keys and actions.
+    """Apply stored source rows with distinct keys, and return their keys and actions.
 
     Args:
         replaces: whether a source row replaces the struct `stored`, the table's row of its key.
         actions: what to call it when it does, and when it does not.
     """
     table.create({**schema, "loaded_at": "timestamp"})
-    stored = table.matching(Keys(source, key)).select(*key, FILE, F.struct(*schema).alias("stored"))
+    held = table.matching(Keys(source, key, ready=True))
+    stored, count = materialize_counted(held.select(*key, FILE, F.struct(*schema).alias("stored")))
+    refetched, new = sift(source, stored.select(*key), count)
     replaced, left_alone = actions
     action = first_label([(F.col("stored").isNull(), "inserted"), (replaces, replaced)], left_alone)
-    joined = source.join(stored, list(key), "left")
-    decided = materialize(joined.select(*schema, FILE, action.alias(ACTION)))
+    joined = refetched.join(stored, list(key), "left").unionByName(new, allowMissingColumns=True)
+    decided = _stored(joined.select(*schema, FILE, action.alias(ACTION)))
     outdated, inserted = (decided.where(F.col(ACTION) == name) for name in (replaced, "inserted"))
     table.swap(outdated.select(*key, FILE), stamped(outdated, schema), stamped(inserted, schema))
     return decided.select(*key, ACTION)
 
 
 def with_actions(table: Table, actions: DataFrame) -> DataFrame:
-    """The whole table after a merge, with each row's action; rows not in the source were kept."""
+    """The whole table after a merge, with each row's action; rows not in the source were kept.
+
+    Only the rows that may have been in the source are shuffled to meet their action.
+    """
     rows = table.read().drop("loaded_at")
     key = [name for name in actions.columns if name != ACTION]
-    return rows.join(actions, key, "left").fillna("kept", [ACTION]).select(*rows.columns, ACTION)
+    offered, others = sift(rows, actions.select(*key), actions.count())
+    merged = offered.join(actions, key, "left").unionByName(others, allowMissingColumns=True)
+    return merged.fillna("kept", [ACTION]).select(*rows.columns, ACTION)

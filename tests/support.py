@@ -1,6 +1,7 @@
 """Comparing results, running the SQL definitions, and interrupting jobs."""
 
 import math
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -80,6 +81,24 @@ def session_conf(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def shuffle_volume(spark: SparkSession) -> Iterator[Counter]:
+    """Count the `rows` and `bytes` that a block shuffles when only hinted joins broadcast."""
+    context, group, volume = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            yield volume
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}):
+        metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
+        volume.update(rows=metrics.shuffleWriteRecords(), bytes=metrics.shuffleWriteBytes())
+
+
 def query(folder: str | Path, sql: str) -> list[tuple]:
     """The rows of a DuckDB query over a data folder."""
     with connect(folder) as connection:

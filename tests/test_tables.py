@@ -96,6 +96,14 @@ def test_keys_are_found_alike_however_many_there_are(spark, workspace, monkeypat
     assert tuples(table.matching(lookup.Keys(keys, list(SCHEMA))).drop(FILE)) == [("a", MARCH)]
 
 
+@pytest.mark.parametrize("key_count", [0, 100])
+def test_sifting_loses_no_row_however_full_its_filter_is(spark, key_count):
+    keys = spark.range(0, 1000, 10).select(F.col("id").cast("int"))
+    maybe, others = map(tuples, lookup.sift(spark.range(1000), keys.union(keys), key_count))
+    assert sorted(maybe + others) == [(number,) for number in range(1000)]
+    assert set(tuples(keys)) <= set(maybe)
+
+
 def test_a_keyed_table_shows_the_latest_rows_before_and_after_compaction(spark, workspace):
     table = KeyedTable(workspace.table("latest"), ["key"], compact_after=2)
     batches = [[("a", MARCH), ("b", MARCH)], [("a", JANUARY)], [("c", JANUARY)], [("b", JANUARY)]]

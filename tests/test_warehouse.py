@@ -14,7 +14,14 @@ from bridgelens.sources.jdbc import Database
 from bridgelens.sources.tables import Table
 from bridgelens.warehouse import ledger, loads, merges, refresh
 from tests.builders import EXPORT_HEADER, WEI, at, deposit, export_line, frame, transaction
-from tests.support import Stopped, assert_matches_definition, session_conf, stop_after, tuples
+from tests.support import (
+    Stopped,
+    assert_matches_definition,
+    session_conf,
+    shuffle_volume,
+    stop_after,
+    tuples,
+)
 
 INCREMENTAL_FROM = date(2025, 12, 1)
 
@@ -98,6 +105,26 @@ def test_a_merge_stamps_only_changed_transactions_and_can_be_repeated(
     assert len(merged) == 4 and tuples(table.read()) == merged
 
 
+def test_a_merge_does_not_shuffle_the_rows_that_it_keeps(spark, workspace):
+    many = spark.range(30_000).crossJoin(frame(spark, "wallet_txs", [transaction("a")]))
+    table = workspace.transactions
+    table.replace(many.withColumn("tx_hash", F.nullif(F.hex("id"), F.lit("0"))).drop("id"))
+    fetched = [transaction("a", tx_hash="1"), transaction("b", "2025-09-01", tx_hash="2")]
+    source = frame(spark, schemas.TRANSACTION, [*fetched, transaction("c", tx_hash="new")])
+
+    with shuffle_volume(spark) as shuffled:
+        merged = merges.with_actions(table, merges.merge_transactions(source, workspace))
+        assert tuples(merged.groupBy("from_address", "merge_action").count()) == [
+            ("a", "kept", 29_998),
+            ("a", "unchanged", 1),
+            ("b", "updated", 1),
+            ("c", "inserted", 1),
+        ]
+    assert 0 < shuffled["rows"] < 1000
+    assert sum(part.rows for part in table.version().parts) == 30_001
+    assert tuples(table.read(["2025-09"]), "tx_hash") == [("2",)]
+
+
 def test_deposits_follow_a_reorganisation_but_not_a_tie(spark, workspace):
     def seen(name: str, block: int, eth: int = 1) -> dict:
         return deposit("a", eth=eth, tx_hash=name, message_hash=None, block_number=block)
