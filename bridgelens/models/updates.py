@@ -22,6 +22,9 @@ from bridgelens.sources.workspace import Workspace
 
 CHANGE, UNCHANGED, REMOVED = "row_change", "unchanged", "removed"
 _WALLET = ["user_address"]
+# All that the marts read of a deposit and of a transaction.
+_DEPOSIT_COLUMNS = ["from_address", "block_time", "value_eth"]
+_TRANSACTION_COLUMNS = [*_DEPOSIT_COLUMNS, "function_name"]
 
 # How many entries each table's journal had when the marts were last right, by the table's name.
 Baseline = dict[str, int]
@@ -101,13 +104,16 @@ class MartUpdate:
 
     @cached_property
     def _old_rows(self) -> list[DataFrame]:
-        tables = self.workspace.deposits, self.workspace.transactions
-        return [materialize(self.senders.within(self._before(table))) for table in tables]
+        return self._of_senders(self._before)
 
     @cached_property
     def _new_rows(self) -> list[DataFrame]:
-        tables = self.workspace.deposits, self.workspace.transactions
-        return [materialize(self.senders.within(table.read())) for table in tables]
+        return self._of_senders(Table.read)
+
+    def _of_senders(self, read: Callable[[Table], DataFrame]) -> list[DataFrame]:
+        deposits = read(self.workspace.deposits).select(_DEPOSIT_COLUMNS)
+        transactions = read(self.workspace.transactions).select(_TRANSACTION_COLUMNS)
+        return [materialize(self.senders.within(rows)) for rows in (deposits, transactions)]
 
     def _resummed(self, name: str, cell: Sequence[str], contribution: Callable) -> DataFrame:
         old, new = contribution(*self._old_rows), contribution(*self._new_rows)

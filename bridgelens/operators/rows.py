@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bridgelens.operators.lineage import materialize
+from bridgelens.operators.lineage import HEX_CODEC, materialize
 from bridgelens.schemas import Schema, ddl
 
 REASON = "reject_reason"
@@ -106,7 +106,7 @@ class Screened:
 
     def stored(self) -> "Screened":
         """Run the step once, for a job that reads both sides."""
-        return Screened(materialize(self.rows))
+        return Screened(materialize(self.rows, codec=HEX_CODEC))
 
 
 def fill_gaps(series: DataFrame, step: str) -> DataFrame:

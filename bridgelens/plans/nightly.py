@@ -47,9 +47,11 @@ def run_nightly(
         audit.run("transaction_validation", workspace)
 
     def note_senders() -> None:
+        logs = Keys(deposits.read(), schemas.DEPOSIT_KEY)
+        hashes = Keys(transactions.read(), schemas.TRANSACTION_KEY, ready=True)
         concerned = [
-            _senders(deposits.read(), workspace.deposits.read(), schemas.DEPOSIT_KEY),
-            _senders(transactions.read(), workspace.transactions.read(), schemas.TRANSACTION_KEY),
+            _senders(deposits.read(), workspace.deposits.read(), logs),
+            _senders(transactions.read(), workspace.transactions.read(), hashes),
         ]
         senders.replace(union_all(concerned).distinct(), updates.baseline(workspace, settings))
 
@@ -73,7 +75,7 @@ def run_nightly(
     return run_steps(plan, [raw_logs, raw_transactions], workspace, settings)
 
 
-def _senders(offered: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+def _senders(offered: DataFrame, stored: DataFrame, keys: Keys) -> DataFrame:
     """The senders of the offered rows, and of the stored rows that those may replace."""
-    replaced = Keys(offered, key).within(stored.select(*key, "from_address"))
+    replaced = keys.within(stored.select(*keys.columns, "from_address"))
     return offered.select("from_address").union(replaced.select("from_address")).dropna()

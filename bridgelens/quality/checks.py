@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bridgelens.operators.lineage import observed
+from bridgelens.operators.lookup import Keys
 from bridgelens.operators.rows import literal_rows, union_all
 from bridgelens.sources.workspace import Workspace
 
@@ -123,6 +124,16 @@ def unique_key(check: Check, rows: DataFrame, key: Sequence[str]) -> Audit:
     return _single(check, repeated_keys(rows.select(*key).dropna(), key))
 
 
+def unique_long_key(check: Check, rows: DataFrame, key: Sequence[str]) -> Audit:
+    """`unique_key` for stored rows whose keys are long, such as hashes in hex.
+
+    Digests of 64 bits are counted first, and a key itself is shuffled only if its digest repeats.
+    """
+    digested = rows.select(*key).dropna().withColumn("_digest", F.xxhash64(*key))
+    repeats = Keys(repeated_keys(digested, ["_digest"]), ["_digest"])
+    return unique_key(check, repeats.within(digested), key)
+
+
 def accepted_values(check: Check, rows: DataFrame, column: str, values: Collection[str]) -> Audit:
     """Count the distinct non-null values of a column that are not in a list."""
     return _single(check, rows.where(~F.col(column).isin(*values)).groupBy(column).count())

@@ -22,6 +22,7 @@ class Expectations:
     not_null: Sequence[str]
     accepted: Mapping[str, Collection[str]] = field(default_factory=dict)
     invariants: Mapping[str, Column] = field(default_factory=dict)
+    long_key: bool = False
 
 
 def retention_invariants() -> dict[str, Column]:
@@ -57,6 +58,7 @@ def expectations(settings: Settings = DEFAULTS) -> dict[str, Expectations]:
         "stage_transactions": Expectations(
             unique=["transaction_hash"],
             not_null=["transaction_hash", "from_address", "block_timestamp"],
+            long_key=True,
         ),
         "user_cohorts": Expectations(
             unique=["user_address"],
@@ -97,10 +99,11 @@ def _audit(name: str, model: DataFrame, expected: Expectations) -> Audit:
 
     tests = {check("not_null", column): F.col(column).isNull() for column in expected.not_null}
     tests |= {check(test): broken for test, broken in expected.invariants.items()}
+    unique_key = checks.unique_long_key if expected.long_key else checks.unique_key
     return checks.combine(
         [
             checks.row_tests(model, tests),
-            checks.unique_key(check("unique"), model, expected.unique),
+            unique_key(check("unique"), model, expected.unique),
             *(
                 checks.accepted_values(check("accepted_values", column), model, column, values)
                 for column, values in expected.accepted.items()

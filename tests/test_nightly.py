@@ -1,13 +1,17 @@
 """The nightly run leaves the marts that a full build would, whatever its corrections and stops."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from bridgelens import cli
-from bridgelens.models import publish
+from bridgelens.models import publish, updates
+from bridgelens.operators.lookup import Keys
 from bridgelens.plans import nightly
+from bridgelens.quality import model_tests
+from bridgelens.settings import DEFAULTS
 from bridgelens.warehouse import merges
 from tests import builders as build
-from tests.support import Stopped, stop_after, tuples
+from tests.support import Stopped, shuffle_volume, stop_after, tuples
 
 STEADY, LEAVER, OVERTAKEN, NEWCOMER, MISNAMED, GROWER = map(build.address, range(1, 7))
 
@@ -69,3 +73,25 @@ def test_a_stopped_and_repeated_run_equals_a_full_build(spark, workspace, tmp_pa
     assert tuples(spark.table("night.user_dimension")) == rebuilt["user_dimension"]
     assert mart_rows(spark, workspace.marts) == rebuilt and changed.read().isEmpty()
     assert tuples(workspace.table("warehouse/transactions").read()) == tuples(tables[1])
+
+
+def test_an_update_copies_no_hashes_of_its_senders_rows(spark, workspace):
+    deposits = build.frame(spark, "bridge_deposits", [build.deposit(STEADY), build.deposit(LEAVER)])
+    sent = build.frame(spark, "wallet_txs", [build.transaction(STEADY)])
+    workspace.copy_warehouse(deposits, sent)
+    update = updates.MartUpdate(workspace, {}, Keys(sent, ["from_address"]), DEFAULTS)
+    for rows in update._new_rows:
+        assert tuples(rows, "from_address") == [(STEADY,)] and "tx_hash" not in rows.columns
+
+
+def test_repeated_hashes_are_found_without_shuffling_the_others(spark):
+    count, name = 50_000, "stage_transactions"
+    staged = spark.range(count + 2).select(
+        F.sha2((F.col("id") % count).cast("string"), 256).alias("transaction_hash"),
+        F.lit(STEADY).alias("from_address"),
+        F.lit(build.at("2025-03-01")).alias("block_timestamp"),
+    )
+    with shuffle_volume(spark) as shuffled:
+        audit = model_tests._audit(name, staged, model_tests.expectations()[name])
+        assert tuples(audit.findings, "check_name", "violations") == [(f"{name}/unique/*", 1)] * 2
+    assert 0 < shuffled["bytes"] < 20 * count
