@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 
 from bridgelens.operators.graphs import connected_components
 from bridgelens.operators.lineage import materialize, materialize_counted
+from bridgelens.operators.lookup import sift
 from bridgelens.operators.overlap import count_shared, fingerprint
 from bridgelens.operators.rows import first_per_key, last_per_key, union_all
 from bridgelens.operators.skew import hot_keys, pairing_join, salted_join
+from bridgelens.session import shuffle_partitions
 
 _MISS_CHANCE = 0.001
 # A bucket with more sets than this is divided further before its sets are paired.
 _CROWDED_ABOVE = 64
+_MEMBERS_FOR_ONE_TASK = 10_000
+_BUCKETS_PER_TASK = 200_000
 
 
 def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
@@ -29,7 +33,8 @@ class SimilarSets:
 
     Equal sets are folded into one `kind` before anything is compared. The kinds meet through
     MinHash bands, which miss a pair at the threshold once in a thousand times, at any size, and
-    closer pairs far less often. Every pair that counts has been verified exactly.
+    closer pairs far less often. Every pair that counts has been verified exactly. Most kinds are
+    alone in most of their buckets, and are left out of the steps that follow.
     """
 
     def __init__(self, memberships: DataFrame, min_size: int, threshold: Fraction):
@@ -42,16 +47,14 @@ class SimilarSets:
         self._kinds = self._sets.groupBy("kind", "size").agg(
             F.min("owner").alias("owner"), F.count("*").alias("owners")
         )
-        # Keeping a set's members together lets its MinHashes be finished before they are shuffled.
-        self._of_kind = materialize(
-            salted_join(memberships, self._kinds, ["owner"], ["member"])
-            .select(F.col("kind").alias("owner"), "size", "member")
-            .hint("rebalance", "owner")
-        )
+        of_kind = salted_join(memberships, self._kinds, ["owner"], ["member"])
+        of_kind = materialize(of_kind.select(F.col("kind").alias("owner"), "size", "member"))
         hashes = _band_length(self._set_count)
         agreement = min(float(threshold) ** hashes, 1 - _MISS_CHANCE)
         bands = math.ceil(math.log(_MISS_CHANCE) / math.log(1 - agreement))
-        buckets = materialize(_band_buckets(self._of_kind, bands, hashes))
+        buckets, entries = _shared(_band_buckets(of_kind, self._set_count, bands, hashes))
+        meeting, _ = sift(of_kind, buckets.select("owner"), min(entries, self._set_count))
+        self._of_kind = materialize(meeting)
         self._buckets, self._was_crowded = _divide_crowded(buckets, self._of_kind, threshold)
 
     def pairs(self) -> DataFrame:
@@ -142,6 +145,14 @@ def _labels(links: list[DataFrame]) -> DataFrame:
     return connected_components(union_all(links).select("a", "b").toDF("src", "dst"))
 
 
+def _shared(entries: DataFrame) -> tuple[DataFrame, int]:
+    """Store and count the entries that share their `bucket`; nearly all lone ones are left out."""
+    entries = materialize(entries)
+    repeated = entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
+    sharing, _ = sift(entries, *materialize_counted(repeated))
+    return materialize_counted(sharing)
+
+
 def _divide_crowded(
     buckets: DataFrame, of_kind: DataFrame, threshold: Fraction
 ) -> tuple[DataFrame, bool]:
@@ -175,7 +186,7 @@ def _divide_crowded(
         .withColumn("bucket", F.xxhash64("bucket", "member"))
     )
     entries = union_all([marked.where(F.col("sharers").isNull()), divided])
-    return materialize(entries.select(*buckets.columns)), True
+    return _shared(entries.select(*buckets.columns))[0], True
 
 
 def _band_length(set_count: int) -> int:
@@ -183,13 +194,24 @@ def _band_length(set_count: int) -> int:
     return max(4, math.ceil(math.log10(set_count + 1)) + 1)
 
 
-def _band_buckets(memberships: DataFrame, bands: int, hashes: int) -> DataFrame:
-    """One `bucket` per set and band. Sets with similarity J share it with a chance of J^hashes."""
-    minima = (F.min(F.xxhash64("token", "band", F.lit(index))) for index in range(hashes))
-    return (
-        memberships.withColumn("token", F.xxhash64("member"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy(*memberships.drop("member").columns, "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-        .drop("band")
-    )
+def _band_buckets(memberships: DataFrame, set_count: int, bands: int, hashes: int) -> DataFrame:
+    """One `bucket` per set and band. Sets with similarity J share it with a chance of J^hashes.
+
+    A set's members are brought to one task, so that its MinHashes, which far outnumber them, are
+    never shuffled. Only very large sets stay spread out.
+    """
+
+    def buckets_of(tokens: DataFrame) -> DataFrame:
+        minima = (F.min(F.xxhash64("token", "band", F.lit(index))) for index in range(hashes))
+        return (
+            tokens.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+            .groupBy("owner", "size", "band")
+            .agg(F.xxhash64(*minima).alias("bucket"))
+            .drop("band")
+        )
+
+    tokens = memberships.select("owner", "size", F.xxhash64("member").alias("token"))
+    tasks = max(shuffle_partitions(tokens.sparkSession), set_count * bands // _BUCKETS_PER_TASK)
+    is_large = F.col("size") > _MEMBERS_FOR_ONE_TASK
+    gathered = tokens.where(~is_large).repartition(tasks, "owner")
+    return buckets_of(gathered).union(buckets_of(tokens.where(is_large)))

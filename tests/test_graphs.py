@@ -12,7 +12,7 @@ import pytest
 from bridgelens.graph import communities, queries
 from bridgelens.operators import graphs, overlap, similarity
 from tests.builders import call, frame
-from tests.support import assert_matches_definition, records, stop_after, tuples
+from tests.support import assert_matches_definition, records, shuffle_volume, stop_after, tuples
 
 EDGE = {"src": "int", "dst": "int"}
 
@@ -165,6 +165,23 @@ def test_a_farm_of_unequal_sets_is_not_compared_pairwise(spark, monkeypatch):
     assert sum(call.args[2] for call in counting.call_args_list) < 10 * len(sets)
 
 
+def test_a_farm_does_not_multiply_the_work_on_unrelated_sets(spark):
+    farm = {owner: {*range(12), 1000 + owner} for owner in range(150)}
+    others = {owner: set(range(10 * owner, 10 * owner + 8)) for owner in range(1000, 9000)}
+    rows = memberships(spark, farm | others)
+    with shuffle_volume(spark) as shuffled:
+        found = tuples(similarity.SimilarSets(rows, 8, Fraction(4, 5)).families())
+    assert found == [(owner, 0, 150, 13) for owner in farm]
+    assert 0 < shuffled["rows"] < 80 * len(others)
+
+
+def test_sets_too_large_for_one_task_meet_smaller_ones(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_MEMBERS_FOR_ONE_TASK", 9)
+    sets = {size: set(range(size)) for size in (9, 10, 30)}
+    found = similarity.SimilarSets(memberships(spark, sets), 8, Fraction(4, 5)).pairs()
+    assert tuples(found) == [(9, 10, 9, 0.9)]
+
+
 def test_hundreds_of_wide_members_bring_few_candidates(spark, monkeypatch):
     """Five bots call all 900 contracts, and each of 300 other wallets most of a group of 30."""
     random = Random(0)
