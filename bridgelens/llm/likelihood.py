@@ -19,14 +19,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bridgelens.llm.arrays import text_slices
+from bridgelens.llm.arrays import gather, text_slices
 from bridgelens.llm.documents import texts_by_id
+from bridgelens.llm.run_uses import PACK, bucket_count, pack_uses, sum_over_uses
 from bridgelens.llm.runs import RunFilter, tokens_of, walk
 from bridgelens.llm.suffix_tree import Growth, SuffixTree, grow
 from bridgelens.operators.lineage import materialize
-from bridgelens.operators.skew import salted_join
 
 _COPIED_RUNS = 1 << 20
+_USES_PACKED_AT_ONCE = 1 << 19
 _TERMS = ("n_known", "log_counts", "gain")
 
 
@@ -38,6 +39,14 @@ class _Shortcuts(NamedTuple):
     terms: np.ndarray
 
 
+class _Scored(NamedTuple):
+    """The `sums` of some texts by the frequent runs, and each use of a `rare` one with its id."""
+
+    sums: pa.Table
+    ids: np.ndarray
+    rare: np.ndarray
+
+
 @dataclass(frozen=True)
 class SuffixTreeModel:
     """Scores texts by a tree."""
@@ -55,12 +64,12 @@ class SuffixTreeModel:
         """
         terms = _terms(self.tree)
         shortcuts = documents.sparkSession.sparkContext.broadcast(_shortcuts(terms))
-        sums = texts_by_id(documents, id_column, text_column).mapInArrow(
-            partial(_score, shortcuts, self.tree.depth),
-            "id bigint, n_tokens bigint, n_known bigint, log_counts double, gain double, "
-            "rare array<bigint>",
+        buckets = bucket_count(documents.sparkSession, terms.count())
+        scored = texts_by_id(documents, id_column, text_column).mapInArrow(
+            partial(_score, shortcuts, self.tree.depth, buckets),
+            f"id bigint, n_tokens bigint, n_known bigint, log_counts double, gain double, {PACK}",
         )
-        sums = _with_rare_runs(materialize(sums), terms)
+        sums = _with_rare_runs(materialize(scored), terms, buckets)
         shortcuts.destroy()
         base = F.col("log_counts") - F.col("n_tokens") * math.log10(self.tree.root_total)
         return sums.select(
@@ -108,40 +117,48 @@ def _shortcuts(terms: DataFrame) -> _Shortcuts:
     )
 
 
-def _with_rare_runs(sums: DataFrame, terms: DataFrame) -> DataFrame:
+def _with_rare_runs(scored: DataFrame, terms: DataFrame, buckets: int) -> DataFrame:
     """Look up what the tasks could not. A run that was rare in training may be hot here."""
-    uses = sums.select("id", F.explode("rare").alias("run"))
-    more = salted_join(uses, terms, ["run"], ["id"]).select("id", *_TERMS)
-    parts = sums.drop("rare").unionByName(more, allowMissingColumns=True)
+    is_pack = F.col("bucket").isNotNull()
+    sums = scored.where(~is_pack).select("id", "n_tokens", *_TERMS)
+    more = sum_over_uses(scored.where(is_pack), terms.select("run", *_TERMS), buckets)
+    parts = sums.unionByName(more, allowMissingColumns=True)
     return parts.groupBy("id").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
 
 
 def _score(
-    shortcuts: Broadcast, depth: int, batches: Iterator[pa.RecordBatch]
+    shortcuts: Broadcast, depth: int, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    listed, frequent, terms = shortcuts.value
-    for batch in batches:
-        for part in text_slices(batch["text"]):
-            tokens, starts = tokens_of(batch["text"][part])
-            steps = list(walk(tokens, starts, depth))
-            wanted = np.column_stack([fits & listed.passes(runs) for runs, fits in steps])
-            places = np.flatnonzero(wanted)
-            runs = np.column_stack([runs for runs, _ in steps]).take(places)
-            bounds = np.append(places.searchsorted(starts * len(steps)), len(places))
-            rows = frequent.get_indexer(runs)
-            known, rare = np.flatnonzero(rows >= 0), np.flatnonzero(rows < 0)
-            owners = np.repeat(np.arange(len(starts)), np.diff(known.searchsorted(bounds)))
-            n_known, log_counts, gain = (
-                np.bincount(owners, values, len(starts)).astype(float)
-                for values in terms.take(rows[known], axis=0).T
-            )
-            offsets = pa.array(rare.searchsorted(bounds), pa.int32())
-            columns = {
-                "id": batch["id"][part],
-                "n_tokens": np.diff(starts, append=len(tokens)),
-                "n_known": n_known.astype(np.int64),
-                "log_counts": log_counts,
-                "gain": gain,
-                "rare": pa.ListArray.from_arrays(offsets, runs[rare]),
-            }
-            yield pa.record_batch(columns)
+    """Two kinds of rows from one pass: each text's sums, and packs of the runs left to look up."""
+    slices = (batch[part] for batch in batches for part in text_slices(batch["text"]))
+    scored = (_by_frequent_runs(shortcuts.value, depth, texts) for texts in slices)
+    for group in gather(scored, _USES_PACKED_AT_ONCE, lambda part: len(part.sums) + len(part.rare)):
+        sums, ids, rare = zip(*group, strict=True)
+        packs = pack_uses(np.concatenate(ids), np.concatenate(rare), buckets)
+        yield from pa.concat_tables([*sums, packs], promote_options="default").to_batches()
+
+
+def _by_frequent_runs(shortcuts: _Shortcuts, depth: int, texts: pa.RecordBatch) -> _Scored:
+    listed, frequent, terms = shortcuts
+    tokens, starts = tokens_of(texts["text"])
+    steps = list(walk(tokens, starts, depth))
+    wanted = np.column_stack([fits & listed.passes(runs) for runs, fits in steps])
+    places = np.flatnonzero(wanted)
+    runs = np.column_stack([runs for runs, _ in steps]).take(places)
+    bounds = np.append(places.searchsorted(starts * len(steps)), len(places))
+    rows = frequent.get_indexer(runs)
+    known, rare = np.flatnonzero(rows >= 0), np.flatnonzero(rows < 0)
+    owners = np.repeat(np.arange(len(starts)), np.diff(known.searchsorted(bounds)))
+    n_known, log_counts, gain = (
+        np.bincount(owners, values, len(starts)).astype(float)
+        for values in terms.take(rows[known], axis=0).T
+    )
+    sums = {
+        "id": texts["id"],
+        "n_tokens": np.diff(starts, append=len(tokens)),
+        "n_known": n_known.astype(np.int64),
+        "log_counts": log_counts,
+        "gain": gain,
+    }
+    ids = np.repeat(texts["id"].to_numpy(), np.diff(rare.searchsorted(bounds)))
+    return _Scored(pa.table(sums), ids, runs[rare])

@@ -26,7 +26,12 @@ from bridgelens.operators.lineage import (
 )
 from bridgelens.operators.skew import HotKeys, hot_keys, salted_join
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_TRAINING_CONF = {
+    # Drops a step's shuffle once its result is stored, so the passes do not pile up.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Joins the levels without sorting them, if all their partitions prove small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 @dataclass(frozen=True)
@@ -67,7 +72,7 @@ class SuffixTree:
 def grow(texts: DataFrame, growth: Growth) -> SuffixTree:
     """Count the column `text` in one pass per depth, and prune."""
     spark = texts.sparkSession
-    with _freeing_shuffles(spark):
+    with _training_conf(spark):
         words, totals = materialize_measured(
             count_words(texts), tokens=F.sum("count"), words=F.count("*")
         )
@@ -94,14 +99,15 @@ def grow(texts: DataFrame, growth: Growth) -> SuffixTree:
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark drop a step's shuffle once its result is stored, so the passes do not pile up."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
+def _training_conf(spark: SparkSession) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in _TRAINING_CONF}
+    for key, value in _TRAINING_CONF.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def _with_probabilities(

@@ -10,11 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from bridgelens.llm import likelihood, queries, runs
+from bridgelens.llm import likelihood, queries, run_uses, runs
 from bridgelens.llm.likelihood import fit_suffix_tree
 from bridgelens.llm.runs import tokens_of, walk
 from tests.llm.corpus import documents, stored_rows, words_of
-from tests.support import tuples
+from tests.support import shuffle_volume, tuples
 
 
 def training_texts() -> list[str | None]:
@@ -134,6 +134,19 @@ def test_joining_rare_runs_scores_like_a_tree_that_holds_them_all(spark, model,
     assert tuples(unaided.score(rows)) == [pytest.approx(row) for row in joined]
 
 
+def test_uses_of_rare_runs_are_not_shuffled_one_by_one_and_may_be_salted(spark, model, monkeypatch):
+    monkeypatch.setattr(likelihood, "_COPIED_RUNS", 0)
+    texts = [f"a x p once never n{number} " * 2000 for number in range(8)]
+    rows = documents(spark, enumerate(texts)).repartition(4)
+    with shuffle_volume(spark) as shuffled:
+        scores = tuples(model.score(rows))
+    assert [row[5] for row in scores] == pytest.approx(plain_scores(training_texts(), texts))
+    assert 0 < shuffled["rows"] < 2000
+
+    monkeypatch.setattr(run_uses, "_USES_PER_GROUP", 1000)
+    assert tuples(model.score(rows)) == [pytest.approx(row) for row in scores]
+
+
 def test_a_score_is_the_product_of_its_tokens_probabilities(spark, model):
     words = ["b", "x", "q", "twice", "a", "x", "once", "never", ""]
     steps = (probability(model.tree, " ".join(words[:n]), word) for n, word in enumerate(words))
