@@ -6,11 +6,15 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bridgelens.functions.addresses import packed, unpacked
 from bridgelens.functions.kinds import is_call
 from bridgelens.operators import overlap, similarity
-from bridgelens.operators.lineage import materialize, materialize_counted
+from bridgelens.operators.lineage import HEX_CODEC, materialize, materialize_counted
 from bridgelens.operators.ordering import with_position
-from bridgelens.operators.skew import hot_keys, salted_join
+from bridgelens.operators.skew import hot_keys, is_hot, salted_join
+from bridgelens.session import shuffle_partitions
+
+_TRANSACTIONS_PER_TASK = 250_000
 
 
 def contract_usage(transactions: DataFrame) -> DataFrame:
@@ -19,6 +23,31 @@ def contract_usage(transactions: DataFrame) -> DataFrame:
     return calls.toDF("wallet", "contract").distinct()
 
 
+def call_counts(transactions: DataFrame) -> DataFrame:
+    """Store `contract_usage` with each pair's number of `calls`, and of `days` with a call.
+
+    A wallet's calls are brought to one task and its pairs stored side by side, so that sums per
+    wallet later shuffle one row each. Only hot wallets stay spread out.
+    """
+
+    def counted(calls: DataFrame) -> DataFrame:
+        daily = calls.groupBy("wallet", "contract", "day").count()
+        return daily.groupBy("wallet", "contract").agg(F.sum("count"), F.count("*"))
+
+    made = transactions.where(is_call())
+    is_busy = is_hot(["from_address"], hot_keys(made, ["from_address"]))
+    columns = packed("from_address"), packed("to_address"), F.to_date("block_time")
+    busy, others = (
+        made.where(side).select(*columns).toDF("wallet", "contract", "day")
+        for side in (is_busy, ~is_busy)
+    )
+    tasks = transactions.count() // _TRANSACTIONS_PER_TASK
+    gathered = others.repartition(max(tasks, shuffle_partitions(made.sparkSession)), "wallet")
+    pairs = counted(gathered).union(counted(busy)).toDF("wallet", "contract", "calls", "days")
+    addresses = {name: unpacked(name) for name in ("wallet", "contract")}
+    return materialize(pairs.sortWithinPartitions("wallet").withColumns(addresses), codec=HEX_CODEC)
+
+
 @dataclass(frozen=True)
 class Catalogue:
     """Contract usage with the contracts numbered from 1, which makes pairs of them cheap.
@@ -68,14 +97,22 @@ def affinities(transactions: DataFrame, count: int = 5) -> DataFrame:
 
 
 def look_alikes(
-    transactions: DataFrame, min_contracts: int = 8, threshold: Fraction = Fraction(4, 5)
+    transactions: DataFrame,
+    min_contracts: int = 8,
+    threshold: Fraction = Fraction(4, 5),
+    usage: DataFrame | None = None,
 ) -> similarity.SimilarSets:
-    """The wallets with enough contracts, compared by the Jaccard similarity of their sets."""
-    usage = materialize(contract_usage(transactions)).toDF("owner", "member")
-    return similarity.SimilarSets(usage, min_contracts, threshold)
+    """The wallets with enough contracts, compared by the Jaccard similarity of their sets.
+
+    Args:
+        usage: the result of `call_counts`, if it is known.
+    """
+    usage = call_counts(transactions) if usage is None else usage
+    memberships = usage.select("wallet", "contract").toDF("owner", "member")
+    return similarity.SimilarSets(memberships, min_contracts, threshold)
 
 
-def families(transactions: DataFrame) -> DataFrame:
+def families(transactions: DataFrame, usage: DataFrame | None = None) -> DataFrame:
     """Each wallet that has look-alikes, with the family that they form over any number of steps."""
-    found = look_alikes(transactions).families()
+    found = look_alikes(transactions, usage=usage).families()
     return found.toDF("user_address", "family_id", "family_size", "contract_count")

@@ -9,11 +9,9 @@ unrelated wallets, or grows merely because a wallet has been around for long.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bridgelens.functions.bits import bit
-from bridgelens.functions.kinds import is_call
+from bridgelens.functions.addresses import packed, unpacked
 from bridgelens.graph.funding import funding_trails
-from bridgelens.graph.usage import families
-from bridgelens.models.users import by_sender
+from bridgelens.graph.usage import call_counts, families
 from bridgelens.operators.lineage import materialize_counted
 from bridgelens.operators.ordering import with_running
 from bridgelens.operators.skew import hot_keys, salted_join
@@ -41,31 +39,29 @@ def _with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
 
 def _timing(transactions: DataFrame) -> DataFrame:
     """Clockwork pauses, pauses too short for a person, and activity around the clock."""
+    sent = transactions.select(packed("from_address"), "block_time", F.hash("tx_hash"))
     paced = with_running(
-        by_sender(transactions).select("user_address", "block_time", "tx_hash"),
-        ["user_address"],
+        sent.toDF("sender", "block_time", "lot"),
+        ["sender"],
         ["block_time"],
         previous={"time_before": "block_time"},
-        spread_by=["tx_hash"],
+        spread_by=["lot"],
     )
     pause = F.unix_seconds("block_time") - F.unix_seconds("time_before")
-    daily = paced.groupBy("user_address", F.to_date("block_time")).agg(
-        F.count("*").alias("sent"),
-        F.bit_count(F.bit_or(bit(F.hour("block_time")))).alias("hours"),
-        F.count_if(pause <= _QUICK_SECONDS).alias("quick"),
-        F.sum(pause).alias("waited"),
-        F.sum(pause.cast("double") ** 2).alias("squares"),
-    )
-    pauses = F.when(F.sum("sent") > _MIN_PAUSES, F.sum("sent") - 1)
-    unevenness = F.try_divide(pauses * F.sum("squares"), F.sum("waited") ** 2) - 1
+    # In time order, every active day and hour has exactly one transaction that opens it.
+    opens_day = ~F.to_date("block_time").eqNullSafe(F.to_date("time_before"))
+    opens_hour = opens_day | (F.hour("block_time") != F.hour("time_before"))
+    pauses = F.when(F.count("*") > _MIN_PAUSES, F.count("*") - 1)
+    unevenness = F.try_divide(pauses * F.sum(pause.cast("double") ** 2), F.sum(pause) ** 2) - 1
     signs = (
         _ramp(F.sqrt(F.abs(unevenness)), 0.5, 0.1),
-        _ramp(F.sum("quick") / pauses, 0.4, 0.9),
-        _WEAK * _ramp(F.avg("hours"), 12, 20),
+        _ramp(F.count_if(pause <= _QUICK_SECONDS) / pauses, 0.4, 0.9),
+        _WEAK * _ramp(F.try_divide(F.count_if(opens_hour), F.count_if(opens_day)), 12, 20),
     )
-    return daily.groupBy("user_address").agg(
-        F.sum("sent").alias("tx_count"), F.greatest(*signs).alias("timing_score")
+    scores = paced.groupBy("sender").agg(
+        F.count("*").alias("tx_count"), F.greatest(*signs).alias("timing_score")
     )
+    return scores.select(unpacked("sender").alias("user_address"), "tx_count", "timing_score")
 
 
 def _funding(deposits: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -79,15 +75,12 @@ def _funding(deposits: DataFrame, transactions: DataFrame) -> DataFrame:
 
 def _calls(transactions: DataFrame) -> DataFrame:
     """A family of verified look-alikes, or the same contract over and over within a day."""
-    repeats = (
-        by_sender(transactions.where(is_call()))
-        .groupBy("user_address", "to_address", F.to_date("block_time"))
-        .count()
-        .groupBy("user_address")
-        .agg(F.avg("count").alias("repeats"))
+    usage = call_counts(transactions)
+    repeats = usage.groupBy(F.col("wallet").alias("user_address")).agg(
+        (F.sum("calls") / F.sum("days")).alias("repeats")
     )
     score = F.greatest(_ramp("family_size", 1, 3), _WEAK * _ramp("repeats", 10, 100))
-    compared = repeats.join(families(transactions), "user_address", "left")
+    compared = repeats.join(families(transactions, usage), "user_address", "left")
     return compared.select("user_address", score.alias("call_score"))
 
 

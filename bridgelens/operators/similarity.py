@@ -4,13 +4,15 @@ As in `overlap`, `memberships` are distinct, stored rows of (`owner`, `member`).
 """
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bridgelens.functions.bits import bit
 from bridgelens.operators.graphs import connected_components
-from bridgelens.operators.lineage import materialize, materialize_counted
+from bridgelens.operators.lineage import HEX_CODEC, materialize, materialize_counted
 from bridgelens.operators.lookup import sift
 from bridgelens.operators.overlap import count_shared, fingerprint
 from bridgelens.operators.rows import first_per_key, last_per_key, union_all
@@ -34,28 +36,30 @@ class SimilarSets:
     Equal sets are folded into one `kind` before anything is compared. The kinds meet through
     MinHash bands, which miss a pair at the threshold once in a thousand times, at any size, and
     closer pairs far less often. Every pair that counts has been verified exactly. Most kinds are
-    alone in most of their buckets, and are left out of the steps that follow.
+    alone in most of their buckets, and are left out of the steps that follow. Members travel as
+    hashes, and are themselves fetched only for the kinds that remain to be compared.
     """
 
     def __init__(self, memberships: DataFrame, min_size: int, threshold: Fraction):
-        self._threshold = threshold
+        self._memberships, self._threshold = memberships, threshold
+        self._hot_owners = hot_keys(memberships, ["owner"])
+        marks = F.bit_or(bit(F.pmod(F.hash("member"), F.lit(64))))
         self._sets, self._set_count = materialize_counted(
             memberships.groupBy("owner")
-            .agg(F.count("*").alias("size"), fingerprint().alias("kind"))
+            .agg(F.count("*").alias("size"), fingerprint().withField("marks", marks).alias("kind"))
             .where(F.col("size") >= min_size)
         )
-        self._kinds = self._sets.groupBy("kind", "size").agg(
-            F.min("owner").alias("owner"), F.count("*").alias("owners")
+        self._kinds = materialize(
+            self._sets.groupBy("kind", "size").agg(
+                F.min("owner").alias("owner"), F.count("*").alias("owners")
+            )
         )
-        of_kind = salted_join(memberships, self._kinds, ["owner"], ["member"])
-        of_kind = materialize(of_kind.select(F.col("kind").alias("owner"), "size", "member"))
+        tokens = self._of_kinds(memberships.withColumn("member", F.xxhash64("member")), self._kinds)
         hashes = _band_length(self._set_count)
         agreement = min(float(threshold) ** hashes, 1 - _MISS_CHANCE)
         bands = math.ceil(math.log(_MISS_CHANCE) / math.log(1 - agreement))
-        buckets, entries = _shared(_band_buckets(of_kind, self._set_count, bands, hashes))
-        meeting, _ = sift(of_kind, buckets.select("owner"), min(entries, self._set_count))
-        self._of_kind = materialize(meeting)
-        self._buckets, self._was_crowded = _divide_crowded(buckets, self._of_kind, threshold)
+        buckets = _shared(_band_buckets(tokens, self._set_count, bands, hashes))
+        self._buckets, self._was_crowded = _divide_crowded(buckets, self._members, threshold)
 
     def pairs(self) -> DataFrame:
         """Each similar pair `a` < `b`, with `shared` and `jaccard`."""
@@ -95,6 +99,18 @@ class SimilarSets:
         members = self._spread(self._sets, named.where(F.col("family_size") > 1), "kind", "owner")
         return members.select("owner", "family", "family_size", "size")
 
+    def _of_kinds(self, memberships: DataFrame, kinds: DataFrame) -> DataFrame:
+        """Store the memberships of one set per kind, with the kind as `owner` and its `size`."""
+        rows = salted_join(memberships, kinds, ["owner"], ["member"], hot=self._hot_owners)
+        rows = rows.select(F.col("kind").alias("owner"), "size", "member")
+        return materialize(rows, codec=HEX_CODEC)
+
+    def _members(self, wanted: DataFrame) -> DataFrame:
+        """`_of_kinds` for the kinds in a column, without a shuffle of all other sets."""
+        kinds = self._kinds.join(wanted.toDF("kind").distinct(), "kind", "left_semi")
+        kinds, kind_count = materialize_counted(kinds)
+        return self._of_kinds(sift(self._memberships, kinds.select("owner"), kind_count)[0], kinds)
+
     def _spread(self, rows: DataFrame, other: DataFrame, key: str, by: str) -> DataFrame:
         return salted_join(rows, other, [key], [by], hot=hot_keys(rows, [key], self._set_count))
 
@@ -132,10 +148,19 @@ class SimilarSets:
         return entries.where(~is_inside), entries.where(is_inside)
 
     def _verified(self, meetings: DataFrame) -> DataFrame:
-        candidates, pair_count = materialize_counted(meetings.distinct())
-        shared, either = F.col("shared"), F.col("size_a") + F.col("size_b") - F.col("shared")
+        """The meetings that reach the threshold.
+
+        Chance meetings grow faster than the sets do, so they are ruled out before any shuffle:
+        each bit in which two kinds' `marks` differ stands for a member that one of them lacks.
+        """
+        unshared = F.bit_count(F.col("a.marks").bitwiseXOR(F.col("b.marks")))
+        sizes = F.col("size_a") + F.col("size_b")
+        possible = meetings.where(_at_least(sizes - unshared, self._threshold, sizes + unshared))
+        candidates, pair_count = materialize_counted(possible.distinct())
+        members = self._members(candidates.select(F.explode(F.array("a", "b"))))
+        shared, either = F.col("shared"), sizes - F.col("shared")
         return materialize(
-            count_shared(candidates, self._of_kind, pair_count)
+            count_shared(candidates, members, pair_count)
             .where(_at_least(shared, self._threshold, either))
             .select("a", "b", shared, (shared / either).alias("jaccard"))
         )
@@ -145,16 +170,16 @@ def _labels(links: list[DataFrame]) -> DataFrame:
     return connected_components(union_all(links).select("a", "b").toDF("src", "dst"))
 
 
-def _shared(entries: DataFrame) -> tuple[DataFrame, int]:
-    """Store and count the entries that share their `bucket`; nearly all lone ones are left out."""
+def _shared(entries: DataFrame) -> DataFrame:
+    """Store the entries that share their `bucket`; nearly all lone ones are left out."""
     entries = materialize(entries)
     repeated = entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
     sharing, _ = sift(entries, *materialize_counted(repeated))
-    return materialize_counted(sharing)
+    return materialize(sharing)
 
 
 def _divide_crowded(
-    buckets: DataFrame, of_kind: DataFrame, threshold: Fraction
+    buckets: DataFrame, members_of: Callable[[DataFrame], DataFrame], threshold: Fraction
 ) -> tuple[DataFrame, bool]:
     """Split crowded buckets by their sets' rarest members, and say whether there were any.
 
@@ -171,8 +196,8 @@ def _divide_crowded(
 
     marked = materialize(salted_join(buckets, crowded, ["bucket"], ["owner"], "left"))
     in_crowd = marked.where(F.col("sharers").isNotNull()).select("owner", "label", "bucket")
-    members = salted_join(of_kind, in_crowd.select("owner").distinct(), ["owner"], ["member"])
-    frequencies, common = of_kind.groupBy("member").count(), hot_keys(of_kind, ["member"])
+    members = members_of(in_crowd.select("owner"))
+    frequencies, common = members.groupBy("member").count(), hot_keys(members, ["member"])
 
     # Each of these sets resembles many others, so none dominates the window.
     size, from_here_on = F.col("size"), F.col("from_here_on")
@@ -186,7 +211,7 @@ def _divide_crowded(
         .withColumn("bucket", F.xxhash64("bucket", "member"))
     )
     entries = union_all([marked.where(F.col("sharers").isNull()), divided])
-    return _shared(entries.select(*buckets.columns))[0], True
+    return _shared(entries.select(*buckets.columns)), True
 
 
 def _band_length(set_count: int) -> int:
@@ -194,7 +219,7 @@ def _band_length(set_count: int) -> int:
     return max(4, math.ceil(math.log10(set_count + 1)) + 1)
 
 
-def _band_buckets(memberships: DataFrame, set_count: int, bands: int, hashes: int) -> DataFrame:
+def _band_buckets(hashed: DataFrame, set_count: int, bands: int, hashes: int) -> DataFrame:
     """One `bucket` per set and band. Sets with similarity J share it with a chance of J^hashes.
 
     A set's members are brought to one task, so that its MinHashes, which far outnumber them, are
@@ -210,7 +235,7 @@ def _band_buckets(memberships: DataFrame, set_count: int, bands: int, hashes: in
             .drop("band")
         )
 
-    tokens = memberships.select("owner", "size", F.xxhash64("member").alias("token"))
+    tokens = hashed.withColumnRenamed("member", "token")
     tasks = max(shuffle_partitions(tokens.sparkSession), set_count * bands // _BUCKETS_PER_TASK)
     is_large = F.col("size") > _MEMBERS_FOR_ONE_TASK
     gathered = tokens.where(~is_large).repartition(tasks, "owner")

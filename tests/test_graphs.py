@@ -156,6 +156,18 @@ def test_sets_that_only_share_a_core_are_never_compared(spark, monkeypatch):
     assert compared.count() <= len(sets)
 
 
+def test_sets_that_meet_by_chance_are_ruled_out_before_members_are_fetched(spark, monkeypatch):
+    random = Random(0)
+    sets = {owner: set(random.sample(range(24), 8)) for owner in range(400)}
+    sets |= {400: set(range(100, 109)), 401: set(range(100, 110))}
+    counting = Mock(wraps=similarity.count_shared)
+    monkeypatch.setattr(similarity, "count_shared", counting)
+    found = similarity.SimilarSets(memberships(spark, sets), 8, Fraction(4, 5)).pairs()
+    assert tuples(found.where("jaccard < 1")) == [(400, 401, 9, 0.9)]
+    _, members, pair_count = counting.call_args.args
+    assert pair_count < 20 and members.count() < 400
+
+
 def test_a_farm_of_unequal_sets_is_not_compared_pairwise(spark, monkeypatch):
     sets = {owner: {*range(12), 1000 + owner} for owner in range(1000)}
     counting = Mock(wraps=similarity.count_shared)

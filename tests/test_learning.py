@@ -16,7 +16,7 @@ from bridgelens.learning.queries import TRAINING_CUTOFF
 from bridgelens.settings import DEFAULTS
 from bridgelens.sources.dataset import Dataset
 from tests.builders import at, call, deposit, frame, payment, transaction, write_tables
-from tests.support import query, records, tuples
+from tests.support import query, records, shuffle_volume, tuples
 
 EARLY = f"block_time < '{TRAINING_CUTOFF}'"
 
@@ -188,6 +188,32 @@ def test_scores_ignore_unrelated_wallets_and_spare_a_loyal_one(spark):
     assert tuples(among_many, "user_address", "bot_score", "is_bot") == alone
 
 
+def test_senders_stay_apart_however_they_are_spelled(spark):
+    # Made-up addresses: a regular one, and texts that resemble it or its bytes.
+    regular = "0x" + "6a" * 20
+    names = [regular, regular.upper(), "0x" + "6A" * 20, f"{regular}\n", regular[:-2], "j" * 20, ""]
+    random, start = Random(0), at("2025-03-01")
+    minutes = [60 * hour + random.randrange(60) for hour in range(16) for _ in range(4)]
+    sent = [call(name, name, start + timedelta(minutes=n)) for name in names for n in minutes]
+    deposits = frame(spark, "bridge_deposits", [])
+    scores = bots.score_wallets(deposits, frame(spark, "wallet_txs", sent))
+    found = tuples(scores, "user_address", "tx_count", "timing_score", "call_score")
+    assert found == [(name, 64, 0.25, 0.3) for name in sorted(names)]
+
+
+@pytest.mark.parametrize("job", [queries.bot_scores, queries.organic_retention])
+def test_scoring_wallets_shuffles_few_bytes_per_transaction(spark, tmp_path, job):
+    # Made-up addresses, random so that they compress no better than real ones.
+    random, start = Random(0), at("2025-03-01")
+    wallets, contracts = ([f"0x{random.randbytes(20).hex()}" for _ in range(1000)] for _ in "ab")
+    times = (start + timedelta(seconds=random.randrange(10**7)) for _ in range(30_000))
+    sent = [call(random.choice(wallets), random.choice(contracts), time) for time in times]
+    data = write_tables(tmp_path, wallet_txs=sent, bridge_deposits=map(deposit, wallets))
+    with shuffle_volume(spark) as shuffled:
+        assert records(job(spark, data))
+    assert 0 < shuffled["bytes"] < 200 * len(sent)
+
+
 def test_churned_means_silent_in_the_three_months_from_the_cutoff(spark):
     bridged = [deposit(name, "2025-10-01") for name in ("before", "first", "last", "after")]
     bridged += [deposit("too early", "2025-01-26"), deposit("too late", "2025-11-01")]
