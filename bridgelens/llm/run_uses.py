@@ -2,9 +2,11 @@
 
 Uses far outnumber both the texts and the table's rows, so they are shuffled as packs, one array per
 bucket of runs, and not as rows. A bucket with many uses is salted, as the hot key of a join is.
+A text gets a partial sum from every bucket that it uses, so those travel back in packs too, one
+array per shard of texts.
 """
 
-from itertools import pairwise
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -12,14 +14,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bridgelens.llm.arrays import run_starts
+from bridgelens.llm.arrays import gather, mix, run_starts
 from bridgelens.session import shuffle_partitions
 
 PACK = "bucket bigint, uses bigint, first_id bigint, runs binary, ids binary, lengths binary"
 
 _ARRAYS = ("runs", "ids", "lengths")
+_NUMBERS = {"bigint": np.int64, "double": np.float64}
 _RUNS_PER_BUCKET = 1 << 18
 _USES_PER_GROUP = 1 << 21
+_USES_PER_BATCH = 1 << 16
+_USES_PER_SHARD = 1 << 19
+_SUMS_PACKED_AT_ONCE = 1 << 18
 
 
 def bucket_count(spark: SparkSession, run_count: int) -> int:
@@ -36,35 +42,20 @@ def pack_uses(ids: np.ndarray, runs: np.ndarray, buckets: int) -> pa.Table:
     is_first = np.zeros(len(ids), bool)
     is_first[starts] = is_first[run_starts(ids)] = True
     firsts, bounds = np.flatnonzero(is_first), np.append(starts, len(ids))
-
-    def divided(values: np.ndarray, at: np.ndarray) -> pa.Array:
-        return pa.array([values[low:high].tobytes() for low, high in pairwise(at)], pa.binary())
-
     columns = {
         "bucket": bucket[starts],
         "uses": np.diff(bounds),
         "first_id": ids[starts],
-        "runs": divided(runs, bounds),
-        "ids": divided(ids[firsts], firsts.searchsorted(bounds)),
-        "lengths": divided(np.diff(firsts, append=len(ids)), firsts.searchsorted(bounds)),
+        "runs": _divided(runs, bounds),
+        "ids": _divided(ids[firsts], firsts.searchsorted(bounds)),
+        "lengths": _divided(np.diff(firsts, append=len(ids)), firsts.searchsorted(bounds)),
     }
     return pa.table(columns)
 
 
 def sum_over_uses(packs: DataFrame, table: DataFrame, buckets: int) -> DataFrame:
-    """Partial sums per `id` of the columns of a table with one row per `run`, for stored packs."""
+    """The sums per `id` of the columns of a table with one row per `run`, for stored packs."""
     values = {name: kind for name, kind in table.dtypes if name != "run"}
-
-    def add_up(asked: pa.Table, listed: pa.Table) -> pa.Table:
-        runs, ids, lengths = (
-            np.frombuffer(b"".join(asked[name].to_pylist()), np.int64) for name in _ARRAYS
-        )
-        # A run that is not listed gets row -1, where a zero is appended.
-        rows = pd.Index(listed["run"].to_numpy()).get_indexer(runs)
-        used = (np.append(listed[name].to_numpy(), 0)[rows] for name in values)
-        starts = lengths.cumsum() - lengths
-        return pa.table([ids, *(np.add.reduceat(terms, starts) for terms in used)], ["id", *values])
-
     salts = packs.groupBy("bucket").agg(F.ceil(F.sum("uses") / _USES_PER_GROUP).alias("salts"))
     group = (F.col("salt") * buckets + F.col("bucket")).alias("group")
     asking = (
@@ -78,5 +69,63 @@ def sum_over_uses(packs: DataFrame, table: DataFrame, buckets: int) -> DataFrame
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
         .select(group, *table.columns)
     )
+    uses = packs.agg(F.sum("uses")).first()[0] or 0
+    shards = max(shuffle_partitions(packs.sparkSession), uses // _USES_PER_SHARD)
+    answers = ", ".join(["shard bigint", *(f"{name} binary" for name in ("id", *values))])
     schema = ", ".join(f"{name} {kind}" for name, kind in {"id": "bigint", **values}.items())
-    return asking.groupBy("group").cogroup(answering.groupBy("group")).applyInArrow(add_up, schema)
+    return (
+        asking.groupBy("group")
+        .cogroup(answering.groupBy("group"))
+        .applyInArrow(lambda asked, listed: _answer(asked, listed, shards), answers)
+        .groupBy("shard")
+        .applyInArrow(lambda parts: _add_up(parts, values), schema)
+    )
+
+
+def _divided(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the values between each two bounds, without a copy."""
+    offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
+    buffers = [None, offsets, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def _partial_sums(asked: pa.Table, listed: pa.Table, names: list[str]) -> Iterator[tuple]:
+    """Ids and their sums for a few packs at a time, so that the uses are never copied whole."""
+    index = pd.Index(listed["run"].to_numpy())
+    # A run that is not listed gets row -1, where a zero is appended.
+    values = [np.append(listed[name].to_numpy(), 0) for name in names]
+    packs = zip(*(asked[name] for name in _ARRAYS), strict=True)
+    views = ([np.frombuffer(array.as_buffer(), np.int64) for array in pack] for pack in packs)
+    for group in gather(views, _USES_PER_BATCH, lambda pack: len(pack[0])):
+        runs, ids, lengths = map(np.concatenate, zip(*group, strict=True))
+        rows, starts = index.get_indexer(runs), lengths.cumsum() - lengths
+        yield ids, *(np.add.reduceat(terms[rows], starts) for terms in values)
+
+
+def _answer(asked: pa.Table, listed: pa.Table, shards: int) -> pa.Table:
+    """A group's partial sums as arrays per `shard`. A salt may have drawn no pack at all."""
+    names = listed.drop_columns(["group", "run"]).column_names
+    layout = pa.schema({"shard": pa.int64(), **dict.fromkeys(["id", *names], pa.binary())})
+    found, batches = _partial_sums(asked, listed, names), []
+    for group in gather(found, _SUMS_PACKED_AT_ONCE, lambda sums: len(sums[0])):
+        columns = [np.concatenate(parts) for parts in zip(*group, strict=True)]
+        shard = mix(columns[0].view(np.uint64)).view(np.int64) % shards
+        order = shard.astype(np.min_scalar_type(shards)).argsort(kind="stable")
+        starts = run_starts(shard := shard[order])
+        arrays = (_divided(column[order], np.append(starts, len(order))) for column in columns)
+        batches.append(pa.record_batch([shard[starts], *arrays], schema=layout))
+    return pa.Table.from_batches(batches, layout)
+
+
+def _add_up(parts: pa.Table, values: dict[str, str]) -> pa.Table:
+    """One row per id of a shard, for the names and Spark types in `values`."""
+
+    def column(name: str, kind: str) -> np.ndarray:
+        arrays = (np.frombuffer(part.as_buffer(), _NUMBERS[kind]) for part in parts[name])
+        return np.concatenate(list(arrays))
+
+    owners, ids = pd.factorize(column("id", "bigint"))
+    sums = {name: np.zeros(len(ids), _NUMBERS[kind]) for name, kind in values.items()}
+    for name, kind in values.items():
+        np.add.at(sums[name], owners, column(name, kind))
+    return pa.table({"id": ids, **sums})

@@ -20,6 +20,7 @@ from bridgelens.session import shuffle_partitions
 END = 0
 
 _RUNS_PER_TALLY = 1 << 20
+_RUNS_PER_BATCH = 1 << 14
 _RUNS_PER_BUCKET = 1 << 19
 _RUNS_PER_CELL = 4
 _FILTER_CELLS = 1 << 22
@@ -124,7 +125,7 @@ def _candidates(
     *_, (runs, fits) = walk(tokens, starts, depth - 1)
     passes = fits & shorter.passes(runs)
     ends = (passes & _of_context(passes, starts, depth)).nonzero()[0]
-    return np.stack([runs[ends - 1], runs[ends], np.ones(len(ends), np.int64)])
+    return np.stack([runs[ends - 1], runs[ends]])
 
 
 def _summed(tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -140,10 +141,23 @@ def _deal(
     depth: int, shorter: Broadcast, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     found = (_candidates(depth, shorter.value, *part) for part in _tokenized(batches))
-    for group in gather(found, _RUNS_PER_TALLY, lambda tallies: tallies.shape[1]):
-        runs, tallies = _summed(np.hstack(group))
-        group.clear()
-        bucket = ((runs >> 32) * buckets) >> 32
-        if len(starts := run_starts(bucket)):
-            parts = [part.tobytes() for part in np.hsplit(tallies, starts[1:])]
-            yield pa.record_batch({"bucket": bucket[starts], "tallies": parts})
+    for group in gather(found, _RUNS_PER_TALLY, lambda ends: ends.shape[1]):
+        yield from _tallied(group, buckets)
+
+
+def _tallied(group: list[np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Empty a list of contexts and suffixes into partial counts, in the order of their hashes.
+
+    They are copied and sent a small batch at a time, because both a Python worker and its executor
+    hold on to the memory that their largest batch took.
+    """
+    order = np.concatenate([_joined(*ends) for ends in group]).argsort()
+    ends = np.hstack(group)
+    group.clear()
+    for start in range(0, len(order), _RUNS_PER_BATCH):
+        batch = ends.take(order[start : start + _RUNS_PER_BATCH], axis=1)
+        firsts = run_starts(runs := _joined(*batch))
+        tallies = np.vstack([batch.take(firsts, axis=1), np.diff(firsts, append=len(runs))])
+        starts = run_starts(bucket := ((runs[firsts] >> 32) * buckets) >> 32)
+        parts = [part.tobytes() for part in np.hsplit(tallies, starts[1:])]
+        yield pa.record_batch({"bucket": bucket[starts], "tallies": parts})

@@ -1,10 +1,12 @@
 """The suffix tree model: exact base scores, proper distributions, and gains on held-out text."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -147,6 +149,45 @@ def test_uses_of_rare_runs_are_not_shuffled_one_by_one_and_may_be_salted(spark,
     assert tuples(model.score(rows)) == [pytest.approx(row) for row in scores]
 
 
+def test_counting_runs_takes_little_memory_and_sends_small_batches():
+    numbers = np.random.default_rng(0).integers(5000, size=(2500, 1000))
+    texts = pa.record_batch({"text": [" ".join(map(str, row)) for row in numbers.tolist()]})
+    passes_all = Mock(value=runs.RunFilter(np.array([-1])))
+    counted = largest = 0
+    tracemalloc.start()
+    try:
+        for batch in runs._deal(1, passes_all, 8, [texts]):
+            arrays = (np.frombuffer(part.as_buffer(), np.int64) for part in batch["tallies"])
+            counted += sum(array.reshape(3, -1)[2].sum() for array in arrays)
+            largest = max(largest, batch.nbytes)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert counted == numbers.size + len(numbers)
+    assert peak < 60e6 and largest < 1e6
+
+
+def test_uses_add_up_over_many_packs_and_empty_groups():
+    # Uses of 1,000 runs by 50 texts; only the even runs are listed.
+    ids, used = np.arange(300_000) // 6000, np.arange(300_000) % 1000
+    asked = run_uses.pack_uses(ids, used, 7)
+    listed = pa.table({"group": [0] * 500, "run": range(0, 1000, 2), "gain": [0.5] * 500})
+    for table, gain in ((listed, 1500), (listed[:0], 0)):
+        sums = run_uses._add_up(run_uses._answer(asked, table, 3), {"gain": "double"})
+        assert sums.sort_by("id").to_pydict() == {"id": list(range(50)), "gain": [gain] * 50}
+    assert not run_uses._answer(asked[:0], listed, 3).num_rows
+
+
+def test_a_text_gets_one_row_however_many_buckets_it_uses(spark):
+    ids, used = np.arange(100_000) // 100 - 500, np.arange(100_000) % 100
+    packs = spark.createDataFrame(run_uses.pack_uses(ids, used, 50))
+    table = spark.range(90).selectExpr("id AS run", "id AS weight", "0.5D AS gain")
+    with shuffle_volume(spark) as shuffled:
+        sums = tuples(run_uses.sum_over_uses(packs, table, 50))
+    assert sums == [(text, sum(range(90)), 45) for text in range(-500, 500)]
+    assert 0 < shuffled["rows"] < 1000
+
+
 def test_a_score_is_the_product_of_its_tokens_probabilities(spark, model):
     words = ["b", "x", "q", "twice", "a", "x", "once", "never", ""]
     steps = (probability(model.tree, " ".join(words[:n]), word) for n, word in enumerate(words))
