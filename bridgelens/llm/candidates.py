@@ -46,13 +46,13 @@ def stars(texts: DataFrame, skipped: Stored, shingle_count: int, similarity: Sim
     segments = F.sum("segments")
     beyond_spare = {"place": segments.over(own), "reach": segments.over(everything)}
     rarest = buckets.withColumns(beyond_spare).where(F.col("place") > 0)
-    rarest = store(rarest.select("id", "band", "bucket", "reach").distinct().drop("band")).rows
+    rarest = store(rarest.select("id", "band", "bucket", "reach").distinct().drop("band"))
 
     # The member with most in common with others is the likeliest to link with all of them.
     leader = F.min_by("id", F.struct(-F.col("reach"), "id")).alias("leader")
-    leaders = rarest.groupBy("bucket").agg(leader, F.count("*").alias("members"))
-    leaders = store(leaders.where(F.col("members") > 1).drop("members"))
-    pairs = leaders.attach_to(rarest, ["bucket"], "id").select("leader", "id")
+    leaders = rarest.rows.groupBy("bucket").agg(leader, F.count("*").alias("members"))
+    leaders = rarest.summary(leaders.where(F.col("members") > 1).drop("members"))
+    pairs = leaders.attach_to(rarest.rows, ["bucket"], "id").select("leader", "id")
     return store(pairs.where(F.col("leader") != F.col("id")).distinct())
 
 

@@ -1,5 +1,7 @@
 """Naming each connected component of a graph after its lowest id."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,14 @@ def lowest_reachable(edges: DataFrame) -> Stored:
     A graph of any size is contracted by salted joins, so no task ever holds a whole component.
     An edge from an id to itself is ignored.
     """
-    labels = store(connected_components(edges)).rows
-    lowest = store(labels.groupBy("component").agg(F.min("node").alias("lowest")))
-    named = lowest.attach_to(labels, ["component"], "node")
+    labels = store(connected_components(edges))
+    lowest = labels.summary(labels.rows.groupBy("component").agg(F.min("node").alias("lowest")))
+    named = lowest.attach_to(labels.rows, ["component"], "node")
     return store(named.select(F.col("node").alias("id"), F.col("lowest").alias("component")))
+
+
+def relabelled(rows: DataFrame, column: str, labels: Stored, spread_by: str) -> DataFrame:
+    """Replace the ids in a column by their labels from `lowest_reachable`. Other ids stay."""
+    named = replace(labels, rows=labels.rows.toDF(column, "_label"))
+    joined = named.attach_to(rows, [column], spread_by, "left")
+    return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)

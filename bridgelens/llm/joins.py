@@ -1,7 +1,7 @@
 """Stored intermediate results that know their size, and so how they may be joined."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,13 @@ class Stored:
         """The rows as one side of a join without hot keys: broadcast if small, else shuffled."""
         return F.broadcast(self.rows) if self.is_small else self.rows
 
+    def summary(self, groups: DataFrame) -> "Stored":
+        """An aggregate that is no larger than these rows, for use in one join.
+
+        That of small rows is known to be small, and so is not written just to be measured.
+        """
+        return replace(self, rows=groups) if self.is_small else store(groups)
+
     def sift(self, bulky: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """Join to bulky rows of which few match, moving as few of them as possible.
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bridgelens.llm.candidates import stars
-from bridgelens.llm.components import lowest_reachable
+from bridgelens.llm.components import lowest_reachable, relabelled
 from bridgelens.llm.documents import texts_by_id
 from bridgelens.llm.joins import Stored, store
 from bridgelens.llm.parity import Similarity, fold, fold_alike
@@ -46,16 +46,16 @@ class JaccardJoin:
 
         profile = partial(_describe, similarity, _fingerprint)
         profiles = map_batches_to_rows(texts, profile, "id bigint, size bigint, fingerprint binary")
-        self._profiles = store(profiles).rows
+        self._profiles = store(profiles)
         self._copies = _copies(self._profiles)
-        shingle_count = self._profiles.agg(F.sum("size")).first()[0] or 0
+        shingle_count = self._profiles.rows.agg(F.sum("size")).first()[0] or 0
         self._stars = stars(texts, self._copies, shingle_count, similarity)
 
         ends = self._stars.rows.select(F.explode(F.array("leader", "id")).alias("id"))
-        involved = store(ends.distinct()).sift(texts, "id", "left_semi")
+        involved = self._stars.summary(ends.distinct()).sift(texts, "id", "left_semi")
         columns = "id bigint, size bigint, folded binary, sketch binary"
         sketched = map_batches_to_rows(involved, partial(_describe, similarity, _forms), columns)
-        self._sketches = store(sketched).rows
+        self._sketches = store(sketched).side
 
     def classes(self) -> DataFrame:
         """Per document: its id, `n_shingles`, and the lowest id with an equal set, `class_id`."""
@@ -72,23 +72,25 @@ class JaccardJoin:
         """Per document: its id, `n_shingles`, and the lowest id that links reach, `component_id`.
 
         Members of a star are compared with its leader first. Only those that are still apart are
-        then compared with each other, so a family of near copies costs linear work.
+        then compared with each other, so a family of near copies costs linear work. Their links
+        join whole components, whose inner links are not followed again.
         """
         labels = lowest_reachable(self._leader_links().rows)
-        members = labels.attach_to(self._stars.rows, ["id"], "leader", "left")
-        more = self._member_links(members.withColumn("component", F.coalesce("component", "id")))
-        if more.count:
-            labels = lowest_reachable(more.rows.select("src", "dst").union(labels.rows))
+        members = self._stars.rows.withColumn("component", F.col("id"))
+        more = self._member_links(relabelled(members, "component", labels, "leader"))
 
-        classes = self._classes().toDF("document", "n_shingles", "id")
-        return labels.attach_to(classes, ["id"], "document", "left").select(
-            F.col("document").alias(self._id_column),
-            "n_shingles",
-            F.coalesce("component", "id").alias("component_id"),
-        )
+        classes = self._classes().toDF("id", "size", "component")
+        documents = relabelled(classes, "component", labels, "id")
+        if more.count:
+            between = more.rows.select("src", "dst", F.xxhash64("src", "dst").alias("lot"))
+            for end in ("src", "dst"):
+                between = relabelled(between, end, labels, "lot")
+            merged = lowest_reachable(between.drop("lot").distinct())
+            documents = relabelled(documents, "component", merged, "id")
+        return documents.toDF(self._id_column, "n_shingles", "component_id")
 
     def _classes(self) -> DataFrame:
-        joined = self._profiles.join(self._copies.side, "id", "left")
+        joined = self._profiles.rows.join(self._copies.side, "id", "left")
         return joined.select("id", "size", F.coalesce("original", "id"))
 
     def _leader_links(self) -> Stored:
@@ -99,7 +101,7 @@ class JaccardJoin:
 
     def _member_links(self, members: DataFrame) -> Stored:
         """The links between members of one star that lie in different components."""
-        plans = store(_tiling(members))
+        plans = self._stars.summary(_tiling(members))
         planned = plans.attach_to(members, ["leader"], "id")
         planned = planned.join(self._sketches.select("id", "size", "folded"), "id")
         member = F.struct("id", "component", "size", "folded", "is_row", "is_column")
@@ -130,15 +132,15 @@ class JaccardJoin:
         return joined.select("src", "dst", *added)
 
 
-def _copies(profiles: DataFrame) -> Stored:
+def _copies(profiles: Stored) -> Stored:
     """Each `id` that has the same shingles as a lower one, with the lowest as its `original`."""
     classes = (
-        profiles.where(F.col("size") > 0)
+        profiles.rows.where(F.col("size") > 0)
         .groupBy("fingerprint")
         .agg(F.min("id").alias("original"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
-    members = store(classes).attach_to(profiles, ["fingerprint"], "id")
+    members = profiles.summary(classes).attach_to(profiles.rows, ["fingerprint"], "id")
     return store(members.where(F.col("id") != F.col("original")).select("id", "original"))
 
 

@@ -20,6 +20,7 @@ from bridgelens.operators.skew import hot_keys, salted_join, with_every_salt, wi
 from bridgelens.session import shuffle_partitions
 
 _LINKS_PER_TASK = 50_000
+_MAX_BROADCAST_NODES = 50_000
 _UNMERGED_STEPS = 16
 
 
@@ -29,10 +30,15 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(*arcs)))
 
 
-def _simple(edges: DataFrame, one: str, other: str) -> DataFrame:
-    """The undirected edges between two columns, without loops and repeats."""
+def _undirected(edges: DataFrame, one: str, other: str) -> DataFrame:
+    """The undirected edges between two columns, without loops."""
     ends = F.least(one, other).alias("src"), F.greatest(one, other).alias("dst")
-    return edges.where(F.col(one) != F.col(other)).select(*ends).distinct()
+    return edges.where(F.col(one) != F.col(other)).select(*ends)
+
+
+def _join_side(labels: DataFrame, node_count: int) -> DataFrame:
+    """Spark would judge by the bytes of all files, which overstate a few rows in many of them."""
+    return F.broadcast(labels) if node_count <= _MAX_BROADCAST_NODES else labels
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -44,8 +50,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In every other step, a node with a single neighbour merges into it whatever their hashes, so a
     hub takes in all its leaves at once. Done in every step, two lone nodes would swap for ever.
+
+    Most steps see only a small rest of the graph, where a shuffle costs more than its rows do.
+    They shuffle once: labels are broadcast, and repeated edges, which change no label, stay.
     """
-    edges, remaining = materialize_counted(_simple(edges, "src", "dst"))
+    edges, remaining = materialize_counted(_undirected(edges, "src", "dst"))
     merges = []
     for seed in count():
         lots = (
@@ -55,23 +64,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
         arcs = _both_ways(edges)
         target = F.min(F.least(*lots))["node"]
         if seed % 2 == 0:
-            target = F.when(F.count("*") == 1, F.min("dst")).otherwise(target)
+            target = F.when(F.min("dst") == F.max("dst"), F.min("dst")).otherwise(target)
         merged = arcs.groupBy(F.col("src").alias("node")).agg(target.alias("component"))
         merged, nodes = materialize_counted(merged)
         merges.append((merged, nodes))
 
-        hubs = hot_keys(arcs, ["src"], remaining)
-        moved = salted_join(edges, merged.toDF("src", "new_src"), ["src"], ["dst"], hot=hubs)
-        moved = salted_join(moved, merged.toDF("dst", "new_dst"), ["dst"], ["src"], hot=hubs)
-        contracted, remaining = materialize_counted(_simple(moved, "new_src", "new_dst"))
+        hubs, targets = hot_keys(arcs, ["src"], remaining), _join_side(merged, nodes)
+        moved = salted_join(edges, targets.toDF("src", "new_src"), ["src"], ["dst"], hot=hubs)
+        moved = salted_join(moved, targets.toDF("dst", "new_dst"), ["dst"], ["src"], hot=hubs)
+        moved = _undirected(moved, "new_src", "new_dst")
+        if remaining > _LINKS_PER_TASK:
+            moved = moved.distinct()
+        contracted, remaining = materialize_counted(moved)
         discard(edges)
         edges = contracted
         if not remaining:
             break
 
-    labels, _ = merges.pop()
+    labels, labelled = merges.pop()
     for merged, nodes in reversed(merges):
-        later, hubs = labels.toDF("component", "later"), hot_keys(merged, ["component"], nodes)
+        later = _join_side(labels, labelled).toDF("component", "later")
+        hubs, labelled = hot_keys(merged, ["component"], nodes), nodes
         joined = salted_join(merged, later, ["component"], ["node"], "left", hubs)
         labels = joined.select("node", F.coalesce("later", "component").alias("component"))
     return labels

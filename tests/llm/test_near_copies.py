@@ -5,10 +5,11 @@ from random import Random
 from unittest.mock import Mock, patch
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from bridgelens.llm import candidates, components, near_copies, queries
+from bridgelens.llm import candidates, components, joins, near_copies, queries
 from bridgelens.llm.near_copies import JaccardJoin
 from bridgelens.llm.parity import Similarity, fold, fold_alike
 from tests.builders import frame
@@ -75,6 +76,21 @@ def test_a_large_family_is_verified_in_linear_work_by_many_tasks(spark, monkeypa
     assert max(parts for call in join.call_args_list for parts in call.kwargs["hot"].values()) >= 8
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1])
+def test_links_inside_a_component_are_followed_once(spark, monkeypatch, broadcast_bytes):
+    """Texts 1 to 6 form a chain, of which the stars' leaders see only two links."""
+    texts = {number: " ".join(prose(4, 200)[12 * number :][:100]) for number in range(1, 7)}
+    texts |= {0: " ".join(prose(5, 100)), 7: texts[4]}
+    pairs = [(1, 2), (3, 4), *((0, number) for number in range(1, 7))]
+    stars = joins.store(frame(spark, {"leader": "bigint", "id": "bigint"}, pairs))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(near_copies, "stars", Mock(return_value=stars))
+    with patch.object(near_copies, "lowest_reachable", wraps=components.lowest_reachable) as label:
+        found = JaccardJoin(documents(spark, texts.items())).components()
+    assert tuples(found) == brute_force(texts)[0]
+    assert tuples(label.call_args.args[0]) == [(1, 3), (3, 5), (5, 6)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert JaccardJoin(documents(spark, [])).components().isEmpty()
 

@@ -83,7 +83,7 @@ def session_conf(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
 
 @contextmanager
 def shuffle_volume(spark: SparkSession) -> Iterator[Counter]:
-    """Count the `rows` and `bytes` that a block shuffles when only hinted joins broadcast."""
+    """Count a block's `shuffles` and their `rows` and `bytes` when only hinted joins broadcast."""
     context, group, volume = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -97,6 +97,7 @@ def shuffle_volume(spark: SparkSession) -> Iterator[Counter]:
     for stage in filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}):
         metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
         volume.update(rows=metrics.shuffleWriteRecords(), bytes=metrics.shuffleWriteBytes())
+        volume["shuffles"] += metrics.shuffleWriteRecords() > 0
 
 
 def query(folder: str | Path, sql: str) -> list[tuple]:

@@ -54,6 +54,23 @@ def test_a_hub_and_a_lone_pair_are_contracted_in_two_steps(spark, monkeypatch):
     assert end_of_step.call_count == 2
 
 
+def test_a_small_graph_is_shuffled_once_per_step(spark, monkeypatch):
+    edges = frame(spark, EDGE, list(pairwise(range(40))))
+    monkeypatch.setattr(graphs, "discard", end_of_step := Mock(wraps=graphs.discard))
+    with shuffle_volume(spark) as shuffled:
+        labels = tuples(graphs.connected_components(edges), "component")
+    assert list(Counter(labels).values()) == [40]
+    assert shuffled["shuffles"] == end_of_step.call_count
+
+
+def test_labels_do_not_depend_on_whether_a_graph_counts_as_small(spark, monkeypatch):
+    edges = frame(spark, EDGE, [*pairwise(range(12)), *combinations(range(20, 32), 2), (1, 0)])
+    as_small = tuples(graphs.connected_components(edges))
+    monkeypatch.setattr(graphs, "_LINKS_PER_TASK", 0)
+    monkeypatch.setattr(graphs, "_MAX_BROADCAST_NODES", 0)
+    assert tuples(graphs.connected_components(edges)) == as_small
+
+
 def test_parents_are_followed_to_a_root_or_into_a_loop(spark):
     parents = {node + 1: node for node in range(70)} | {100: 101, 101: 100, 102: 101, 103: 103}
     traced = graphs.follow_parents(frame(spark, {"node": "int", "parent": "int"}, parents.items()))
