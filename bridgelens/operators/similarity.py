@@ -59,11 +59,14 @@ class SimilarSets:
         agreement = min(float(threshold) ** hashes, 1 - _MISS_CHANCE)
         bands = math.ceil(math.log(_MISS_CHANCE) / math.log(1 - agreement))
         buckets = _shared(_band_buckets(tokens, self._set_count, bands, hashes))
-        self._buckets, self._was_crowded = _divide_crowded(buckets, self._members, threshold)
+        self._sparse, self._crowded = _divide_crowded(buckets, self._members, threshold)
 
     def pairs(self) -> DataFrame:
         """Each similar pair `a` < `b`, with `shared` and `jaccard`."""
-        near = self._verified(self._meetings(self._buckets, self._buckets))
+        meetings = [self._meetings(self._sparse, self._sparse, crowded=False)]
+        if self._crowded is not None:
+            meetings.append(self._meetings(self._crowded, self._crowded))
+        near = self._verified(union_all(meetings))
         equal = self._kinds.where(F.col("owners") > 1).select("kind", "kind", "size", F.lit(1.0))
         kind_pairs = near.union(equal).toDF("kind_a", "kind_b", "shared", "jaccard")
 
@@ -82,13 +85,19 @@ class SimilarSets:
 
         Where buckets are crowded, their sets are first compared with one leader each. Only those
         that are then outside of a bucket's largest family are paired, so a farm costs linear work.
+        All other buckets are paired directly, except for sets that a leader has already joined.
         """
-        links, outside, inside = [], self._buckets, self._buckets.limit(0)
-        if self._was_crowded:
+        links, meetings, sparse = [], [], self._sparse
+        if self._crowded is not None:
             links.append(self._verified(self._meetings_with_leaders()))
-            outside, inside = self._apart(_labels(links))
-        meetings = self._meetings(outside, outside.union(inside))
-        links.append(self._verified(meetings.union(self._meetings(inside, outside))))
+            labels, label_count = materialize_counted(_labels(links).toDF("owner", "label"))
+            outside, inside = self._apart(labels)
+            meetings.append(self._meetings(outside, outside.union(inside)))
+            meetings.append(self._meetings(inside, outside))
+            joined, others = sift(sparse, labels.select("owner"), label_count)
+            sparse = others.unionByName(_labelled(joined, labels))
+        meetings.append(self._meetings(sparse, sparse, crowded=False))
+        links.append(self._verified(union_all(meetings)))
 
         kinds = self._kinds.join(_labels(links).toDF("kind", "label"), "kind", "left")
         kinds = materialize(kinds.withColumn("label", F.coalesce("label", "kind")))
@@ -107,40 +116,40 @@ class SimilarSets:
 
     def _members(self, wanted: DataFrame) -> DataFrame:
         """`_of_kinds` for the kinds in a column, without a shuffle of all other sets."""
-        kinds = self._kinds.join(wanted.toDF("kind").distinct(), "kind", "left_semi")
-        kinds, kind_count = materialize_counted(kinds)
+        wanted, kind_count = materialize_counted(wanted.toDF("kind").distinct())
+        kinds, _ = sift(self._kinds, wanted, kind_count)
+        kinds = materialize(kinds.join(wanted, "kind", "left_semi"))
         return self._of_kinds(sift(self._memberships, kinds.select("owner"), kind_count)[0], kinds)
 
     def _spread(self, rows: DataFrame, other: DataFrame, key: str, by: str) -> DataFrame:
         return salted_join(rows, other, [key], [by], hot=hot_keys(rows, [key], self._set_count))
 
-    def _meetings(self, smaller: DataFrame, larger: DataFrame) -> DataFrame:
+    def _meetings(self, smaller: DataFrame, larger: DataFrame, crowded: bool = True) -> DataFrame:
         """The pairs of comparable size and different labels that share a bucket."""
         columns = ["owner", "size", "label", "bucket"]
         one = smaller.where("as_smaller").select(columns).toDF("a", "size_a", "label_a", "bucket")
         other = larger.select(columns).toDF("b", "size_b", "label_b", "bucket")
         size_a, size_b = F.col("size_a"), F.col("size_b")
         in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b")))
-        crowded = hot_keys(other, ["bucket"], paired=True) if self._was_crowded else {}
+        hot = hot_keys(other, ["bucket"], paired=True) if crowded else {}
         return (
-            pairing_join(other, one, ["bucket"], ["b"], crowded)
+            pairing_join(other, one, ["bucket"], ["b"], hot)
             .where(in_order & _at_least(size_a, self._threshold, size_b))
             .where(F.col("label_a") != F.col("label_b"))
             .select("a", "size_a", "b", "size_b")
         )
 
     def _meetings_with_leaders(self) -> DataFrame:
-        """Each set with the smallest of each of its buckets, which has the least of its own."""
-        entries = self._buckets.select("bucket", "owner", "size")
+        """Each set of a crowded bucket with the smallest there, which has the least of its own."""
+        entries = self._crowded.select("bucket", "owner", "size")
         leaders = first_per_key(entries, ["bucket"], ["size", "owner"])
         leaders = leaders.toDF("bucket", "a", "size_a")
         met = salted_join(entries.toDF("bucket", "b", "size_b"), leaders, ["bucket"], ["b"])
         return met.where(F.col("a") != F.col("b")).select("a", "size_a", "b", "size_b")
 
     def _apart(self, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The buckets' labelled entries outside of, and inside, each bucket's commonest label."""
-        entries = self._buckets.drop("label").join(labels.toDF("owner", "label"), "owner", "left")
-        entries = materialize(entries.withColumn("label", F.coalesce("label", "owner")))
+        """The labelled entries outside of, and inside, each crowded bucket's commonest label."""
+        entries = materialize(_labelled(self._crowded, labels))
         counts = entries.groupBy("bucket", F.col("label").alias("commonest")).count()
         commonest = last_per_key(counts, ["bucket"], ["count"])
         entries = materialize(salted_join(entries, commonest, ["bucket"], ["owner"]))
@@ -170,6 +179,11 @@ def _labels(links: list[DataFrame]) -> DataFrame:
     return connected_components(union_all(links).select("a", "b").toDF("src", "dst"))
 
 
+def _labelled(entries: DataFrame, labels: DataFrame) -> DataFrame:
+    joined = entries.drop("label").join(labels, "owner", "left")
+    return joined.withColumn("label", F.coalesce("label", "owner"))
+
+
 def _shared(entries: DataFrame) -> DataFrame:
     """Store the entries that share their `bucket`; nearly all lone ones are left out."""
     entries = materialize(entries)
@@ -180,8 +194,8 @@ def _shared(entries: DataFrame) -> DataFrame:
 
 def _divide_crowded(
     buckets: DataFrame, members_of: Callable[[DataFrame], DataFrame], threshold: Fraction
-) -> tuple[DataFrame, bool]:
-    """Split crowded buckets by their sets' rarest members, and say whether there were any.
+) -> tuple[DataFrame, DataFrame | None]:
+    """The entries of sparse buckets, and of any crowded ones split by their sets' rarest members.
 
     Sets with a common core, such as the contracts of a campaign, fill one bucket without being
     similar enough. But if two sets do reach the threshold, each has one of their shared members
@@ -190,12 +204,14 @@ def _divide_crowded(
     """
     sharers = buckets.groupBy("bucket").agg(F.count("*").alias("sharers"))
     crowded, crowded_count = materialize_counted(sharers.where(F.col("sharers") > _CROWDED_ABOVE))
-    buckets = buckets.withColumns({"as_smaller": F.lit(True), "label": F.col("owner")})
+    undivided = {"as_smaller": F.lit(True), "label": F.col("owner")}
     if not crowded_count:
-        return buckets, False
+        return buckets.withColumns(undivided), None
 
-    marked = materialize(salted_join(buckets, crowded, ["bucket"], ["owner"], "left"))
-    in_crowd = marked.where(F.col("sharers").isNotNull()).select("owner", "label", "bucket")
+    suspects, sparse = sift(buckets, crowded.select("bucket"), crowded_count)
+    marked = materialize(salted_join(suspects, crowded, ["bucket"], ["owner"], "left"))
+    sparse = sparse.unionByName(marked.where(F.col("sharers").isNull()).drop("sharers"))
+    in_crowd = marked.where(F.col("sharers").isNotNull()).select("owner", "bucket")
     members = members_of(in_crowd.select("owner"))
     frequencies, common = members.groupBy("member").count(), hot_keys(members, ["member"])
 
@@ -208,10 +224,9 @@ def _divide_crowded(
         .where(_at_least(from_here_on, threshold, size))
         .withColumn("as_smaller", _at_least(from_here_on, 2 * threshold / (1 + threshold), size))
         .join(in_crowd, "owner")
-        .withColumn("bucket", F.xxhash64("bucket", "member"))
+        .withColumns({"bucket": F.xxhash64("bucket", "member"), "label": F.col("owner")})
     )
-    entries = union_all([marked.where(F.col("sharers").isNull()), divided])
-    return _shared(entries.select(*buckets.columns)), True
+    return sparse.withColumns(undivided), _shared(divided.select(*buckets.columns, *undivided))
 
 
 def _band_length(set_count: int) -> int:

@@ -204,6 +204,21 @@ def test_a_farm_does_not_multiply_the_work_on_unrelated_sets(spark):
     assert 0 < shuffled["rows"] < 80 * len(others)
 
 
+def test_only_crowded_buckets_are_searched_for_leaders(spark, monkeypatch):
+    farm = {owner: {*range(12), 1000 + owner} for owner in range(150)}
+    twins = {
+        owner: {owner // 2 * 100 + member for member in range(20 + owner % 2)}
+        for owner in range(1000, 1200)
+    }
+    monkeypatch.setattr(similarity, "first_per_key", lead := Mock(wraps=similarity.first_per_key))
+    found = similarity.SimilarSets(memberships(spark, farm | twins), 8, Fraction(4, 5)).families()
+    assert tuples(found, "owner", "family") == [
+        *((owner, 0) for owner in farm),
+        *((owner, owner - owner % 2) for owner in twins),
+    ]
+    assert set(tuples(lead.call_args.args[0], "size")) == {(13,)}
+
+
 def test_sets_too_large_for_one_task_meet_smaller_ones(spark, monkeypatch):
     monkeypatch.setattr(similarity, "_MEMBERS_FOR_ONE_TASK", 9)
     sets = {size: set(range(size)) for size in (9, 10, 30)}
