@@ -24,6 +24,8 @@ _MISS_CHANCE = 0.001
 _CROWDED_ABOVE = 64
 _MEMBERS_FOR_ONE_TASK = 10_000
 _BUCKETS_PER_TASK = 200_000
+# Members that fall on the same bit under one of these hashes seldom do under the other.
+_MARKS = {"marks": F.hash, "other_marks": F.xxhash64}
 
 
 def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
@@ -43,10 +45,12 @@ class SimilarSets:
     def __init__(self, memberships: DataFrame, min_size: int, threshold: Fraction):
         self._memberships, self._threshold = memberships, threshold
         self._hot_owners = hot_keys(memberships, ["owner"])
-        marks = F.bit_or(bit(F.pmod(F.hash("member"), F.lit(64))))
+        kind = fingerprint()
+        for name, hashed in _MARKS.items():
+            kind = kind.withField(name, F.bit_or(bit(F.pmod(hashed("member"), 64).cast("int"))))
         self._sets, self._set_count = materialize_counted(
             memberships.groupBy("owner")
-            .agg(F.count("*").alias("size"), fingerprint().withField("marks", marks).alias("kind"))
+            .agg(F.count("*").alias("size"), kind.alias("kind"))
             .where(F.col("size") >= min_size)
         )
         self._kinds = materialize(
@@ -162,7 +166,8 @@ class SimilarSets:
         Chance meetings grow faster than the sets do, so they are ruled out before any shuffle:
         each bit in which two kinds' `marks` differ stands for a member that one of them lacks.
         """
-        unshared = F.bit_count(F.col("a.marks").bitwiseXOR(F.col("b.marks")))
+        differences = (F.col("a")[name].bitwiseXOR(F.col("b")[name]) for name in _MARKS)
+        unshared = F.greatest(*map(F.bit_count, differences))
         sizes = F.col("size_a") + F.col("size_b")
         possible = meetings.where(_at_least(sizes - unshared, self._threshold, sizes + unshared))
         candidates, pair_count = materialize_counted(possible.distinct())
